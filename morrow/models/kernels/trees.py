@@ -1,0 +1,149 @@
+"""Gradient-boosted regression trees for a batch of small, independent training windows.
+
+The objective is the regularised squared error of Chen and Guestrin (2016), with their approximate
+split search: each tree tries a quantile grid per feature. The grid is shifted at random from tree
+to tree, so the ensemble resolves ``LEVELS`` quantiles at the price of ``BINS``.
+
+All windows of a batch grow their k-th tree in the same array operations. They share no statistic,
+so a model does not depend on the batch it was fitted in.
+"""
+
+from typing import NamedTuple
+
+import numpy as np
+
+from morrow.settings import TreeSettings
+
+BINS = 16
+LEVELS_PER_BIN = 16
+LEVELS = (BINS - 1) * LEVELS_PER_BIN
+
+
+class Ensembles(NamedTuple):
+    predictions: np.ndarray  # (window, tree): the origin's score after each tree
+    gains: np.ndarray  # (window, feature): loss reduction summed over the feature's splits
+    splits: np.ndarray  # (window, feature)
+
+
+def boost(features: np.ndarray, labels: np.ndarray, settings: TreeSettings) -> Ensembles:
+    """Fit one ensemble per window and score the window's last row, its origin.
+
+    ``features`` is (window, row, feature) and ``labels`` is (window, row). Rows with a NaN label
+    are not trained on, and the origin must be one of them. A window without labels scores NaN.
+    """
+    windows, _, width = features.shape
+    predictions = np.full((windows, settings.trees), np.nan)
+    models = Ensembles(predictions, np.zeros((windows, width)), np.zeros((windows, width), int))
+    labelled = ~np.isnan(labels).all(axis=1)
+    if labelled.any():
+        for result, fitted in zip(models, _boost(features[labelled], labels[labelled], settings)):
+            result[labelled] = fitted
+    return models
+
+
+def _boost(features: np.ndarray, labels: np.ndarray, settings: TreeSettings) -> Ensembles:
+    windows, rows, width = features.shape
+    known = ~np.isnan(labels)
+    levels = np.stack([_quantile_levels(x, k) for x, k in zip(features, known)], axis=-1)
+    base = np.nanmean(labels, axis=1)
+    residual = np.ascontiguousarray(np.where(known, labels - base[:, None], 0.0).T)
+    known = np.ascontiguousarray(known.T)
+    # Each row adds ``unit`` on top of its residual, so one weighted count yields both statistics.
+    unit = np.exp2(np.ceil(np.log2(8 * rows * np.abs(residual).max(axis=0) + 1e-30)))
+
+    random = np.random.default_rng(settings.seed)
+    predictions = np.empty((windows, settings.trees))
+    gains, splits = np.zeros((windows, width)), np.zeros((windows, width), np.int64)
+    for tree in range(settings.trees):
+        drawn = known & (random.random((rows, 1)) < settings.row_sample)
+        columns = random.permutation(width)[: max(1, int(width * settings.column_sample))]
+        shifts = random.integers(LEVELS_PER_BIN, size=(len(columns), 1), dtype=np.uint8)
+        bins = (levels[columns].reshape(len(columns), -1) + shifts) // LEVELS_PER_BIN
+        leaf, used, gain = _grow(bins, (residual + unit).ravel(), drawn.ravel(), unit, settings)
+
+        leaves = windows << settings.depth
+        total = np.bincount(leaf, (residual * drawn).ravel(), leaves)
+        count = np.bincount(leaf, drawn.ravel(), leaves)
+        value = settings.learning_rate * _shrink(total, settings) / _damp(count, settings)
+        residual -= value.take(leaf).reshape(rows, windows)
+
+        predictions[:, tree] = base - residual[-1]
+        np.add.at(gains, (np.arange(windows), columns[used]), gain)
+        np.add.at(splits, (np.arange(windows), columns[used]), gain > 0)
+    return Ensembles(predictions, gains, splits)
+
+
+def _quantile_levels(features: np.ndarray, known: np.ndarray) -> np.ndarray:
+    """Rank each value like the nearest training value; a missing one ranks like the median."""
+    levels = np.empty(features.T.shape, np.uint8)
+    for column, ordered in enumerate(np.sort(features[known].T, axis=1)):
+        ranks = np.flatnonzero(np.append(True, ordered[1:] != ordered[:-1]))
+        distinct = ordered[ranks]
+        values = np.where(np.isnan(features[:, column]), ordered[len(ordered) // 2], features[:, column])
+        nearest = np.searchsorted((distinct[:-1] + distinct[1:]) / 2, values)
+        levels[column] = ranks[nearest] * LEVELS // len(ordered)
+    return levels
+
+
+def _grow(bins, weights, drawn, unit, settings):
+    """Grow one tree per window; return each row's leaf and each node's split column and gain.
+
+    Nodes are numbered across windows. The larger child keeps its parent's number, and only the
+    smaller one is counted: its sibling's statistics follow by subtraction.
+    """
+    windows, size = len(unit), bins.shape[1]
+    position = np.arange(size)
+    node = np.tile(np.arange(windows), size // windows)
+    sample = np.flatnonzero(drawn)
+    left = _left_statistics(bins, weights, node, sample, unit)
+    used, gains = [], []
+    for level in range(settings.depth):
+        column, gain, smaller_side = _best_splits(left, settings)
+        used.append(column)
+        gains.append(gain)
+        row_bin = bins.ravel().take((column * size).take(node) + position)
+        moves = smaller_side.ravel().take(node * BINS + row_bin)
+        if level + 1 < settings.depth:
+            smaller = _left_statistics(bins, weights, node, np.flatnonzero(moves & drawn), np.tile(unit, 1 << level))
+            left = np.concatenate([left - smaller, smaller], axis=-1)
+        node += moves * (windows << level)
+    return node, np.concatenate(used).reshape(-1, windows), np.concatenate(gains).reshape(-1, windows)
+
+
+def _left_statistics(bins, weights, node, sample, unit):
+    """Residual sum and row count up to each bin, shaped (2, bin, column, node)."""
+    nodes = len(unit)
+    cells = bins.take(sample, axis=1).astype(np.min_scalar_type(BINS * nodes)) * nodes
+    cells += node.take(sample).astype(cells.dtype)
+    weights = weights.take(sample)
+    packed = np.empty((BINS, len(cells), nodes))
+    for column, cell in enumerate(cells):
+        packed[:, column] = np.bincount(cell, weights, BINS * nodes).reshape(BINS, nodes)
+    for upper in range(1, BINS):
+        packed[upper] += packed[upper - 1]
+    count = np.rint(packed * (1 / unit))
+    return np.array([packed - count * unit, count], np.float32)
+
+
+def _best_splits(left, settings):
+    """Per node: the best column, its gain, and which bins fall on the smaller side of its cut."""
+    total, count = left
+    score = np.square(_shrink(total, settings)) / _damp(count, settings)
+    unsplit = score[-1, 0].copy()
+    score += np.square(_shrink(total[-1] - total, settings)) / _damp(count[-1] - count, settings)
+    nodes = np.arange(score.shape[-1])
+    column = score.max(axis=0).argmax(axis=0)
+    cut = score[:, column, nodes].argmax(axis=0)
+    below = count[cut, column, nodes]
+    above = count[-1, 0] - below
+    gain = np.where((below > 0) & (above > 0), np.fmax(score[cut, column, nodes] - unsplit, 0), 0)
+    smaller_side = (np.arange(BINS) <= cut[:, None]) == (below <= above)[:, None]
+    return column, gain, smaller_side & (gain > 0)[:, None]
+
+
+def _shrink(total, settings):
+    return total - total.clip(-settings.l1_penalty, settings.l1_penalty)
+
+
+def _damp(count, settings):
+    return count + max(settings.l2_penalty, 1e-6)

@@ -8,20 +8,25 @@ All windows of a batch grow their k-th tree in the same array operations. They s
 so a model does not depend on the batch it was fitted in.
 """
 
+from itertools import product
 from typing import NamedTuple
 
 import numpy as np
 
 from morrow.settings import TreeSettings
 
-BINS = 16
-LEVELS_PER_BIN = 16
+BINS = 8
+LEVELS_PER_BIN = 32
 LEVELS = (BINS - 1) * LEVELS_PER_BIN
+# Weights are multiples of this, so their sums are exact in whatever order they are added.
+WEIGHT_STEP = 2.0**-38
+# Turns the joint histogram of two columns into the cumulative histogram of each.
+_UP_TO_BIN = np.hstack([np.tri(BINS).repeat(BINS, axis=1), np.tile(np.tri(BINS), BINS)]).reshape(2 * BINS, -1)
 
 
 class Ensembles(NamedTuple):
     predictions: np.ndarray  # (window, tree): the origin's score after each tree
-    gains: np.ndarray  # (window, feature): loss reduction summed over the feature's splits
+    gains: np.ndarray  # (window, feature): squared error removed by the splits on the feature
     splits: np.ndarray  # (window, feature)
 
 
@@ -31,119 +36,125 @@ def boost(features: np.ndarray, labels: np.ndarray, settings: TreeSettings) -> E
     ``features`` is (window, row, feature) and ``labels`` is (window, row). Rows with a NaN label
     are not trained on, and the origin must be one of them. A window without labels scores NaN.
     """
-    windows, _, width = features.shape
-    predictions = np.full((windows, settings.trees), np.nan)
-    models = Ensembles(predictions, np.zeros((windows, width)), np.zeros((windows, width), int))
-    labelled = ~np.isnan(labels).all(axis=1)
-    if labelled.any():
-        for result, fitted in zip(models, _boost(features[labelled], labels[labelled], settings)):
-            result[labelled] = fitted
-    return models
-
-
-def _boost(features: np.ndarray, labels: np.ndarray, settings: TreeSettings) -> Ensembles:
     windows, rows, width = features.shape
     known = ~np.isnan(labels)
-    levels = np.stack([_quantile_levels(x, k) for x, k in zip(features, known)], axis=-1)
-    base = np.nanmean(labels, axis=1)
-    residual = np.ascontiguousarray(np.where(known, labels - base[:, None], 0.0).T)
-    known = np.ascontiguousarray(known.T)
-    # Each row adds ``unit`` on top of its residual, so one weighted count yields both statistics.
-    unit = np.exp2(np.ceil(np.log2(8 * rows * np.abs(residual).max(axis=0) + 1e-30)))
+    levels = _quantile_levels(features, known)
+    base = np.array([y[k].mean() if k.any() else np.nan for y, k in zip(labels, known)])
+    residual = np.where(known, labels - base[:, None], 0.0)
 
     random = np.random.default_rng(settings.seed)
-    predictions = np.empty((windows, settings.trees))
-    gains, splits = np.zeros((windows, width)), np.zeros((windows, width), np.int64)
-    for tree in range(settings.trees):
-        drawn = known & (random.random((rows, 1)) < settings.row_sample)
+    steps, used, gains = [], [], []
+    for _ in range(settings.trees):
+        drawn = known & (random.random(rows) < settings.row_sample)
         columns = random.permutation(width)[: max(1, int(width * settings.column_sample))]
-        shifts = random.integers(LEVELS_PER_BIN, size=(len(columns), 1), dtype=np.uint8)
-        bins = (levels[columns].reshape(len(columns), -1) + shifts) // LEVELS_PER_BIN
-        leaf, used, gain = _grow(bins, (residual + unit).ravel(), drawn.ravel(), unit, settings)
-
-        leaves = windows << settings.depth
-        total = np.bincount(leaf, (residual * drawn).ravel(), leaves)
-        count = np.bincount(leaf, drawn.ravel(), leaves)
-        value = settings.learning_rate * _shrink(total, settings) / _damp(count, settings)
-        residual -= value.take(leaf).reshape(rows, windows)
+        columns = np.append(columns, columns[: len(columns) % 2])
+        bins = levels[columns]
+        bins += random.integers(LEVELS_PER_BIN, size=(len(columns), 1, 1), dtype=np.uint8)
+        bins //= LEVELS_PER_BIN
+        values, column, gain = _grow(bins, residual, drawn, settings)
+        residual -= values * known
+        steps.append(values[:, -1].copy())
+        used.append(columns[column])
+        gains.append(gain)
 
-        predictions[:, tree] = base - residual[-1]
-        np.add.at(gains, (np.arange(windows), columns[used]), gain)
-        np.add.at(splits, (np.arange(windows), columns[used]), gain > 0)
-    return Ensembles(predictions, gains, splits)
+    cells, gains = (np.reshape(used, (-1, windows)) + np.arange(windows) * width).ravel(), np.ravel(gains)
+    gains, splits = (np.bincount(cells, part, windows * width).reshape(windows, width) for part in (gains, gains > 0))
+    return Ensembles((base + np.cumsum(steps, axis=0)).T, gains, splits)
 
 
 def _quantile_levels(features: np.ndarray, known: np.ndarray) -> np.ndarray:
-    """Rank each value like the nearest training value; a missing one ranks like the median."""
-    levels = np.empty(features.T.shape, np.uint8)
-    for column, ordered in enumerate(np.sort(features[known].T, axis=1)):
-        ranks = np.flatnonzero(np.append(True, ordered[1:] != ordered[:-1]))
-        distinct = ordered[ranks]
-        values = np.where(np.isnan(features[:, column]), ordered[len(ordered) // 2], features[:, column])
-        nearest = np.searchsorted((distinct[:-1] + distinct[1:]) / 2, values)
-        levels[column] = ranks[nearest] * LEVELS // len(ordered)
+    """Each value's level, shaped (feature, window, row): that of the nearest training value, or of the median."""
+    columns = features.transpose(2, 0, 1)
+    ascending, counts = np.sort(np.where(known, columns, np.inf)), known.sum(axis=1)
+    levels = np.zeros(columns.shape, np.uint8)
+    for column, window in product(range(len(columns)), np.flatnonzero(counts)):
+        values, training = columns[column, window], ascending[column, window, : counts[window]]
+        ranks = np.flatnonzero(np.append(True, training[1:] != training[:-1]))
+        midpoints = (training[ranks[:-1]] + training[ranks[1:]]) / 2
+        nearest = np.searchsorted(midpoints, np.where(np.isnan(values), training[len(training) // 2], values))
+        levels[column, window] = ranks[nearest] * LEVELS // len(training)
     return levels
 
 
-def _grow(bins, weights, drawn, unit, settings):
-    """Grow one tree per window; return each row's leaf and each node's split column and gain.
+def _grow(bins: np.ndarray, residual: np.ndarray, drawn: np.ndarray, settings: TreeSettings) -> tuple[np.ndarray, ...]:
+    """Grow one tree per window; return each row's leaf value, and each node's split column and gain.
 
     Nodes are numbered across windows. The larger child keeps its parent's number, and only the
     smaller one is counted: its sibling's statistics follow by subtraction.
     """
-    windows, size = len(unit), bins.shape[1]
-    position = np.arange(size)
-    node = np.tile(np.arange(windows), size // windows)
-    sample = np.flatnonzero(drawn)
-    left = _left_statistics(bins, weights, node, sample, unit)
-    used, gains = [], []
+    windows, rows = drawn.shape
+    # A row weighs one plus its residual scaled far down, so a sum of weights is a count plus a residual sum.
+    scale = 4 * rows * np.abs(residual).max(axis=1) + 1e-30
+    weights = (1 + np.rint(residual * (1 / WEIGHT_STEP / scale[:, None])) * WEIGHT_STEP) * drawn
+    pairs = (bins[0::2] * BINS + bins[1::2]).reshape(-1, drawn.size)
+
+    window = np.arange(windows)
+    left = _left_statistics(pairs, weights.ravel(), window.repeat(rows), scale)
+    members, leaf, used, gains = np.ones_like(drawn), np.zeros(drawn.shape, np.uint16), [], []
     for level in range(settings.depth):
-        column, gain, smaller_side = _best_splits(left, settings)
+        column, cut, gain, below, above = _best_splits(left, settings)
         used.append(column)
         gains.append(gain)
-        row_bin = bins.ravel().take((column * size).take(node) + position)
-        moves = smaller_side.ravel().take(node * BINS + row_bin)
+        below_is_smaller = below[1] <= above[1]
+        moved = bins[column, window] > cut[:, None]
+        moved[below_is_smaller] = ~moved[below_is_smaller]
+        moved &= members
+        leaf += moved.reshape(-1, windows, rows).any(axis=0) * np.uint16(1 << level)
         if level + 1 < settings.depth:
-            smaller = _left_statistics(bins, weights, node, np.flatnonzero(moves & drawn), np.tile(unit, 1 << level))
+            found = np.flatnonzero(moved.reshape(-1, windows, rows) & drawn)
+            sample = found - found // drawn.size * drawn.size
+            smaller = _left_statistics(pairs.take(sample, axis=1), weights.take(sample), found // rows, scale[window])
             left = np.concatenate([left - smaller, smaller], axis=-1)
-        node += moves * (windows << level)
-    return node, np.concatenate(used).reshape(-1, windows), np.concatenate(gains).reshape(-1, windows)
-
-
-def _left_statistics(bins, weights, node, sample, unit):
-    """Residual sum and row count up to each bin, shaped (2, bin, column, node)."""
-    nodes = len(unit)
-    cells = bins.take(sample, axis=1).astype(np.min_scalar_type(BINS * nodes)) * nodes
-    cells += node.take(sample).astype(cells.dtype)
-    weights = weights.take(sample)
-    packed = np.empty((BINS, len(cells), nodes))
-    for column, cell in enumerate(cells):
-        packed[:, column] = np.bincount(cell, weights, BINS * nodes).reshape(BINS, nodes)
-    for upper in range(1, BINS):
-        packed[upper] += packed[upper - 1]
-    count = np.rint(packed * (1 / unit))
-    return np.array([packed - count * unit, count], np.float32)
-
-
-def _best_splits(left, settings):
-    """Per node: the best column, its gain, and which bins fall on the smaller side of its cut."""
-    total, count = left
-    score = np.square(_shrink(total, settings)) / _damp(count, settings)
-    unsplit = score[-1, 0].copy()
-    score += np.square(_shrink(total[-1] - total, settings)) / _damp(count[-1] - count, settings)
-    nodes = np.arange(score.shape[-1])
+            members, window = np.concatenate([members ^ moved, moved]), np.concatenate([window, window])
+
+    total, count = np.hstack(np.where(below_is_smaller, (above, below), (below, above)), dtype=float)
+    values = settings.learning_rate * _shrink(total, settings) / _damp(count, settings)
+    first_leaf = np.arange(windows)[:, None] << settings.depth
+    return values.reshape(-1, windows).T.take(first_leaf + leaf), np.concatenate(used), np.concatenate(gains)
+
+
+def _left_statistics(pairs: np.ndarray, weights: np.ndarray, node: np.ndarray, scale: np.ndarray) -> np.ndarray:
+    """Residual sum and row count up to each bin, shaped (2, bin, column, node), counting two columns at once."""
+    nodes = len(scale)
+    cells = pairs.astype(np.min_scalar_type(BINS * BINS * nodes))
+    cells *= nodes
+    cells += node.astype(cells.dtype)
+    sums = [_UP_TO_BIN.dot(np.bincount(cell, weights, BINS * BINS * nodes).reshape(-1, nodes)) for cell in cells]
+    sums = np.concatenate([both.reshape(BINS, 2, nodes) for both in sums], axis=1)
+    count = np.rint(sums)
+    sums -= count
+    statistics = np.array([sums, count], np.float32)
+    statistics[0] *= scale.astype(np.float32)
+    return statistics
+
+
+def _best_splits(left: np.ndarray, settings: TreeSettings) -> tuple[np.ndarray, ...]:
+    """Per node: the best column, its last bin below the cut, the gain, and both sides' statistics.
+
+    A node that no cut improves is cut after the last bin, which moves no row.
+    """
+    right = left[:, -1:] - left
+    score = _score(left, settings)
+    score += _score(right, settings)
+    node = np.arange(score.shape[-1])
     column = score.max(axis=0).argmax(axis=0)
-    cut = score[:, column, nodes].argmax(axis=0)
-    below = count[cut, column, nodes]
-    above = count[-1, 0] - below
-    gain = np.where((below > 0) & (above > 0), np.fmax(score[cut, column, nodes] - unsplit, 0), 0)
-    smaller_side = (np.arange(BINS) <= cut[:, None]) == (below <= above)[:, None]
-    return column, gain, smaller_side & (gain > 0)[:, None]
+    score = score[:, column, node]
+    cut = score.argmax(axis=0)
+    gain = (score[cut, node] - score[-1]) * (left[1, cut, column, node] * right[1, cut, column, node] > 0)
+    cut[gain == 0] = BINS - 1
+    return column, cut.astype(np.uint8), gain, left[:, cut, column, node], right[:, cut, column, node]
+
+
+def _score(side: np.ndarray, settings: TreeSettings) -> np.ndarray:
+    score = _shrink(side[0], settings)
+    score *= score
+    score /= _damp(side[1], settings)
+    return score
 
 
-def _shrink(total, settings):
+def _shrink(total: np.ndarray, settings: TreeSettings) -> np.ndarray:
     return total - total.clip(-settings.l1_penalty, settings.l1_penalty)
 
 
-def _damp(count, settings):
+def _damp(count: np.ndarray, settings: TreeSettings) -> np.ndarray:
     return count + max(settings.l2_penalty, 1e-6)

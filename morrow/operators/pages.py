@@ -18,7 +18,8 @@ RUN_MONTHS = Timeline(("run_id",), "begin_date")
 PAGE_KEY = [*RUN_MONTHS.columns, "page_no"]
 MONTH_STATUS = [*RUN_MONTHS.columns, "pages_read", "stop_reason", "committed", "articles"]
 
-DOC = "struct<article_id: string, abstract: string, pub_date: string, headline: struct<main: string>, tags: array<string>>"
+DOC = """struct<article_id: string, abstract: string, pub_date: string, headline: struct<main: string>,
+    tags: array<string>>"""
 HTTP_OK = 200
 HTTP_RATE_LIMITED = 429
 

@@ -1,10 +1,12 @@
 import os
+from itertools import count
 from pathlib import Path
 
 import pytest
 
 from morrow.session import get_session
 from morrow.sources.folders import Folder
+from tests.odd_feeds import land_odd_feeds
 
 
 @pytest.fixture(scope="session")
@@ -30,6 +32,28 @@ def medium_feeds(data_root) -> str:
     return str(data_root / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def odd_feeds(spark, tmp_path_factory) -> str:
+    return land_odd_feeds(tmp_path_factory.mktemp("odd"))
+
+
 @pytest.fixture
 def out(spark, tmp_path) -> Folder:
     return Folder(spark, str(tmp_path / "out"))
+
+
+@pytest.fixture
+def fail_commit(monkeypatch):
+    """Make the n-th write from now on stop after its files are written and before they become current."""
+
+    def arm(n: int) -> None:
+        commits, write_json = count(1), Folder.write_json
+
+        def stop_once(*arguments):
+            if next(commits) == n:
+                raise InterruptedError
+            write_json(*arguments)
+
+        monkeypatch.setattr(Folder, "write_json", stop_once)
+
+    return arm

@@ -6,14 +6,19 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def is_finite(name: str) -> Column:
+    """Whether a number is finite. Spark orders NaN above infinity, so it fails too."""
+    return F.expr(f"abs(`{name}`) < double('inf')")
+
+
 def finite(name: str) -> Column:
     """The column with NaN and infinities turned into null."""
-    return F.when(F.abs(name) < math.inf, F.col(name))
+    return F.when(is_finite(name), F.col(name))
 
 
 def is_usable_price(name: str) -> Column:
-    """Whether a price is finite and positive. Spark orders NaN above infinity, so it fails too."""
-    return (F.col(name) > 0) & (F.col(name) < math.inf)
+    """Whether a price is finite and positive, as a range that reaches the scan."""
+    return F.expr(f"`{name}` > 0 AND `{name}` < double('inf')")
 
 
 def price_fault(name: str) -> Column:

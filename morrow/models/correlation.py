@@ -9,8 +9,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from morrow.functions.numbers import pearson
 from morrow.models.kernels.dependence import shared_correlations
 from morrow.operators.series import Timeline
 from morrow.session import checkpoint
@@ -31,20 +31,24 @@ class PartnerSearch:
 def correlation_matrix(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """Per series and ordered pair of columns: ``pair_rows`` where both are known, and their correlation there.
 
-    One triangle is aggregated and then mirrored, so the matrix is exactly symmetric.
+    The correlation is null if either column is constant over those rows. A few matrix products per
+    series give all pairs, at a fraction of the cost of an aggregate for each.
     """
-    size, names = len(columns), F.lit(list(columns))
-    triangle = ", ".join(str(a * size + b) for a in range(size) for b in range(a, size))
-    cells = (
-        rows.select(*keys, F.array(*columns).alias("values"))
-        .withColumn("cell", F.expr(f"explode(array({triangle}))"))
-        .selectExpr(*keys, "cell", f"values[int(cell DIV {size})] AS x", f"values[cell % {size}] AS y")
-        .groupBy(*keys, "cell")
-        .agg(F.regr_count("x", "y").alias("pair_rows"), pearson("x", "y").alias("correlation"))
-    )
-    a, b = names[F.expr(f"int(cell DIV {size})")], names[F.col("cell") % size]
-    both_ways = F.array(*(F.struct(x.alias("column_a"), y.alias("column_b")) for x, y in ((a, b), (b, a))))
-    return cells.select(*keys, F.inline(F.array_distinct(both_ways)), "pair_rows", "correlation")
+
+    def correlate(series: pa.Table) -> pa.Table:
+        values = np.array([series[name].to_numpy() for name in columns], float)
+        shared, correlation = shared_correlations(values, values, min_shared=2, min_spread=0)
+        cells = {
+            "column_a": np.repeat(columns, len(columns)),
+            "column_b": np.tile(columns, len(columns)),
+            "pair_rows": shared.ravel(),
+            "correlation": pa.array(correlation.ravel(), from_pandas=True),
+        }
+        return pa.table({key: pa.repeat(series[key][0], shared.size) for key in keys} | cells)
+
+    cell = StructType.fromDDL("column_a string, column_b string, pair_rows bigint, correlation double")
+    returns = StructType([*rows.select(*keys).schema, *cell])
+    return rows.select(*keys, *columns).groupBy(*keys).applyInArrow(correlate, returns)
 
 
 def series_vectors(rows: DataFrame, timeline: Timeline, column: str) -> DataFrame:

@@ -54,8 +54,8 @@ def shared_correlations(
     Columns are dates and NaN is a missing value. A correlation is NaN with fewer than ``min_shared``
     dates, or if a side varies by no more than ``min_spread`` over them.
     """
-    has_x, has_y = (1.0 - np.isnan(side) for side in (left, right))
-    x, y = (np.nan_to_num(side - np.nanmean(side, axis=1, keepdims=True)) for side in (left, right))
+    has_x, has_y = 1.0 - np.isnan(left), 1.0 - np.isnan(right)
+    x, y = _centred(left), _centred(right)
     shared, sum_x, sum_y = has_x @ has_y.T, x @ has_y.T, has_x @ y.T
     squares_x, squares_y = (x * x) @ has_y.T, has_x @ (y * y).T
     with np.errstate(invalid="ignore", divide="ignore"):
@@ -71,5 +71,12 @@ def shared_correlations(
 def _centred_correlations(series: np.ndarray, others: np.ndarray, min_spread: float) -> np.ndarray:
     pairs = np.where(np.isnan(series + others), np.nan, np.broadcast_arrays(series, others))
     vary = (np.nanmax(pairs, axis=2) - np.nanmin(pairs, axis=2) > min_spread).all(axis=0)
-    x, y = np.nan_to_num(pairs - np.nanmean(pairs, axis=2, keepdims=True))
+    x, y = _centred(pairs)
     return np.where(vary, np.vecdot(x, y) / np.sqrt(np.vecdot(x, x) * np.vecdot(y, y)), np.nan)
+
+
+def _centred(values: np.ndarray) -> np.ndarray:
+    """Each row less its mean, with zero for a missing value."""
+    known = ~np.isnan(values)
+    values = np.where(known, values, 0)
+    return (values - values.sum(axis=-1, keepdims=True) / known.sum(axis=-1, keepdims=True).clip(1)) * known

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from morrow.functions.dates import days_between, local_date, months_between
-from morrow.functions.numbers import finite
+from morrow.functions.numbers import is_finite
 from morrow.operators.series import MONTHS, OBSERVATIONS, Timeline, since
 from morrow.settings import HISTORY_START
 
@@ -75,7 +75,7 @@ def daily_yearly_change(observations: DataFrame, last_day: Column) -> DataFrame:
 
 def known_at_month_ends(observations: DataFrame) -> DataFrame:
     """The latest-dated value that had been fetched by each month end, in the version then current."""
-    monthly = _latest_per_month(observations.where(finite("obs_value").isNotNull()), local_date("fetched_at"))
+    monthly = _latest_per_month(observations.where(is_finite("obs_value")), local_date("fetched_at"))
     known = monthly.withColumn("latest", F.max("latest").over(MONTHS.so_far))
     return every_month(known).select(
         *MONTHS.columns, F.col("latest.obs_date").alias("known_date"), F.col("latest.obs_value").alias("known_value")
@@ -84,5 +84,5 @@ def known_at_month_ends(observations: DataFrame) -> DataFrame:
 
 def _latest_per_month(observations: DataFrame, day: Column) -> DataFrame:
     """One aggregate picks both the latest date with a value and that date's newest version."""
-    version = F.when(finite("obs_value").isNotNull(), F.struct("obs_date", "fetched_at", "obs_value"))
+    version = F.when(is_finite("obs_value"), F.struct("obs_date", "fetched_at", "obs_value"))
     return observations.groupBy("series_id", F.last_day(day).alias("month_end")).agg(F.max(version).alias("latest"))

@@ -11,14 +11,18 @@ from morrow.settings import LAGS, Lags
 LABEL = "target"
 
 
-def build_features(panel: DataFrame, lags: Lags = LAGS) -> DataFrame:
+def build_features(panel: DataFrame, lags: Lags = LAGS, last: int | None = None) -> DataFrame:
     """Append ``target``, ``t``, the lags of ``price`` and those of every other value column.
 
-    Rows with nulls stay, so that each origin can decide what to train on.
+    Rows with nulls stay, so that each origin can decide what to train on. With ``last``, only that
+    many rows at the end of each ticker are built, with the values they have in the whole table.
     """
-    regressors = {name: lags.regressors for name in value_columns(panel, TRADING_DAYS) if name != "price"}
+    reach = {"price": lags.price} | {c: lags.regressors for c in value_columns(panel, TRADING_DAYS) if c != "price"}
     labelled = panel.withColumns({LABEL: TRADING_DAYS.lead("price"), "t": TRADING_DAYS.index()})
-    return add_lags(labelled, TRADING_DAYS, {"price": lags.price, **regressors})
+    if last is None:
+        return add_lags(labelled, TRADING_DAYS, reach)
+    tail = labelled.withColumn("first_t", TRADING_DAYS.length() - last).where(f"t >= first_t - {max(reach.values())}")
+    return add_lags(tail, TRADING_DAYS, reach).where("t >= first_t").drop("first_t")
 
 
 def feature_names(features: DataFrame) -> list[str]:

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from morrow.operators.series import Timeline, forward_fill, value_columns
+from morrow.operators.series import Timeline, forward_fill, in_time_order, value_columns
 from morrow.operators.versions import last_fetched
 
 
@@ -15,15 +15,16 @@ def align(observations: DataFrame, names: Sequence[str]) -> DataFrame:
     This is the full outer join of all the series, and the choice among their versions, in one aggregate.
     """
     known = observations.where(F.col("series_id").isin(*names) & F.isnotnull("obs_value"))
-    columns = [last_fetched(F.when(F.col("series_id") == name, F.col("obs_value")))["value"] for name in names]
-    return known.groupBy("obs_date").agg(*(column.alias(name) for column, name in zip(columns, names)))
+    versions = [last_fetched("obs_value", F.col("series_id") == name).alias(name) for name in names]
+    values = [f"`{name}`.obs_value AS `{name}`" for name in names]
+    return known.groupBy("obs_date").agg(*versions).selectExpr("obs_date", *values)
 
 
 def join_by_date(rows: DataFrame, signal: DataFrame, day: str) -> DataFrame:
     """Left-join a signal that all series share. One that holds a date twice stops the job rather than double rows."""
     columns = [name for name in signal.columns if name != day]
-    clash = F.raise_error(F.concat(F.lit("the signal holds a date twice: "), day))
-    values = [F.when(F.count("*") > 1, clash).otherwise(F.max(name)).alias(name) for name in columns]
+    clash = f"raise_error(concat('the signal holds a date twice: ', `{day}`))"
+    values = [F.expr(f"if(count(*) > 1, {clash}, max(`{name}`)) AS `{name}`") for name in columns]
     # Grouping by date bounds this side to 366 rows a year, however large the feeds behind it are.
     by_date = F.broadcast(signal.groupBy(day).agg(*values))
     return rows.join(by_date, day, "left").select(*rows.columns, *columns)
@@ -34,7 +35,9 @@ def attach_signal(rows: DataFrame, signal: DataFrame, timeline: Timeline) -> Dat
 
     Values dated on a day that a series lacks never show in it; ``asof_join`` keeps them.
     """
-    return forward_fill(join_by_date(rows, signal, timeline.time), timeline, value_columns(signal, timeline))
+    # Ordering first means that rows are shuffled and sorted before the join widens them.
+    joined = join_by_date(in_time_order(rows, timeline), signal, timeline.time)
+    return forward_fill(joined, timeline, value_columns(signal, timeline))
 
 
 def asof_join(

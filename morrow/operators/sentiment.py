@@ -19,6 +19,10 @@ QUESTION_GAIN, MANY_QUESTIONS_GAIN = 0.18, 0.96
 NORMALISER = 15
 SCORE_DECIMALS = 4
 
+_PUNCTUATION_GAIN = f"""{EXCLAMATION_GAIN}d * least(exclamations, {MAX_EXCLAMATIONS})
+    + CASE WHEN questions > 3 THEN {MANY_QUESTIONS_GAIN}d
+           WHEN questions > 1 THEN {QUESTION_GAIN}d * questions ELSE 0 END"""
+
 
 def score_sentiment(rows: DataFrame, text: str, lexicon: DataFrame) -> DataFrame:
     """Add the ``score`` of each whole text. A text without a known word scores 0.
@@ -27,18 +31,17 @@ def score_sentiment(rows: DataFrame, text: str, lexicon: DataFrame) -> DataFrame
     tokens before it, and each negation among those turns it round. What follows the first contrast
     word outweighs what precedes it. Exclamation and question marks push the sum away from zero.
     """
-    matched = match_lexicon(rows, text, lexicon).withColumns(
-        {
-            "mixed_case": has_lower_case(text),
-            "contrast_at": F.expr("get(filter(matches, m -> m.kind = 'contrast'), 0).position"),
-        }
-    )
-    valence = F.col("valence")
-    emphasised = F.col("emphasised")
+    marks = {
+        name: F.expr(f"octet_length(`{text}`) - octet_length(replace(`{text}`, '{mark}'))")
+        for name, mark in (("exclamations", "!"), ("questions", "?"))
+    }
+    contrast_at = F.expr("get(matches, int(array_position(matches.kind, 'contrast')) - 1).position")
     return (
-        matched.withColumn("valence", F.round(_total_valence(), 9))
-        .withColumn("emphasised", valence + F.signum(valence) * _punctuation_gain(text))
-        .withColumn("score", F.round(emphasised / F.sqrt(emphasised * emphasised + NORMALISER), SCORE_DECIMALS))
+        match_lexicon(rows, text, lexicon)
+        .withColumns({**marks, "mixed_case": has_lower_case(text), "contrast_at": contrast_at})
+        .withColumn("valence", F.round(_total_valence(), 9))
+        .withColumn("strength", F.expr(f"valence + sign(valence) * ({_PUNCTUATION_GAIN})"))
+        .withColumn("score", F.expr(f"round(strength / sqrt(strength * strength + {NORMALISER}), {SCORE_DECIMALS})"))
         .select(*rows.columns, "score")
     )
 
@@ -103,9 +106,3 @@ def _total_valence() -> Column:
                 * CASE WHEN m.position < contrast_at THEN {BEFORE_CONTRAST}d
                        WHEN m.position > contrast_at THEN {AFTER_CONTRAST}d ELSE 1 END)),
             0d, (total, value) -> total + value)""")
-
-
-def _punctuation_gain(text: str) -> Column:
-    exclamations, questions = (F.octet_length(text) - F.octet_length(F.replace(text, F.lit(mark))) for mark in "!?")
-    asking = F.when(questions > 3, MANY_QUESTIONS_GAIN).when(questions > 1, QUESTION_GAIN * questions).otherwise(0)
-    return EXCLAMATION_GAIN * F.least(exclamations, F.lit(MAX_EXCLAMATIONS)) + asking

@@ -8,6 +8,7 @@ what is left of it.
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 from datetime import date
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -27,17 +28,17 @@ class Timeline:
         """The columns that identify a row."""
         return [*self.keys, self.time]
 
-    @property
+    @cached_property
     def ordered(self) -> WindowSpec:
         """Each series in time order."""
         return Window.partitionBy(*self.keys).orderBy(self.time)
 
-    @property
+    @cached_property
     def so_far(self) -> WindowSpec:
         """The row and all earlier rows of its series."""
         return self.ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
-    @property
+    @cached_property
     def whole(self) -> WindowSpec:
         """All rows of the series."""
         return self.ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -46,9 +47,13 @@ class Timeline:
         """The row and up to ``rows - 1`` earlier ones."""
         return self.ordered.rowsBetween(1 - rows, Window.currentRow)
 
+    def over(self, function: str) -> str:
+        """The SQL of a window function over ``ordered``. For many columns, text is far quicker to build."""
+        return f"{function} OVER (PARTITION BY {', '.join(f'`{key}`' for key in self.keys)} ORDER BY `{self.time}`)"
+
     def index(self) -> Column:
         """The row's number in its series, from 0."""
-        return F.row_number().over(self.ordered).cast("bigint") - 1
+        return F.expr(f"{self.over('row_number()')} - 1L")
 
     def length(self) -> Column:
         """The number of rows in the series."""
@@ -115,21 +120,14 @@ def forward_fill(rows: DataFrame, timeline: Timeline, columns: Iterable[str]) ->
     return rows.withColumns({name: timeline.filled(name) for name in columns})
 
 
-def lag_names(column: str, lags: int) -> list[str]:
-    """The names that ``add_lags`` gives to a column's first ``lags`` lags."""
-    return [f"{column}_lag_{lag}" for lag in range(1, lags + 1)]
-
-
 def add_lags(rows: DataFrame, timeline: Timeline, lags: Mapping[str, int]) -> DataFrame:
-    """Append, for each column in ``lags``, its values from one to that many rows earlier."""
-    ordered = timeline.ordered
-    return rows.withColumns(
-        {
-            name: F.lag(column, lag).over(ordered)
-            for column, count in lags.items()
-            for lag, name in enumerate(lag_names(column, count), start=1)
-        }
-    )
+    """Append, for each column in ``lags``, its values from one to that many rows earlier as ``<column>_lag_<n>``."""
+    lagged = [
+        f"{timeline.over(f'lag(`{column}`, {lag})')} AS `{column}_lag_{lag}`"
+        for column, count in lags.items()
+        for lag in range(1, count + 1)
+    ]
+    return rows.selectExpr("*", *lagged)
 
 
 def last_n(rows: DataFrame, timeline: Timeline, n: int) -> DataFrame:
@@ -138,17 +136,12 @@ def last_n(rows: DataFrame, timeline: Timeline, n: int) -> DataFrame:
     return rows.withColumn("from_end", from_end).where(F.col("from_end") <= n).drop("from_end")
 
 
-def latest(rows: DataFrame, timeline: Timeline) -> DataFrame:
-    """Each series' last row."""
-    return last_n(rows, timeline, 1)
-
-
 def in_time_order(rows: DataFrame, timeline: Timeline) -> DataFrame:
     """Bring each series together in time order, without a global sort."""
     return rows.repartition(*timeline.keys).sortWithinPartitions(*timeline.columns)
 
 
-def as_array(value: Column | str, order: str) -> Column:
-    """Aggregate: one series' values as an array sorted by the ``order`` column."""
-    value = F.col(value) if isinstance(value, str) else value
-    return F.sort_array(F.collect_list(F.struct(order, value.alias("value"))))["value"]
+def as_array(column: str, order: str) -> Column:
+    """Aggregate: one series' non-null values as an array sorted by the ``order`` column."""
+    point = f"if(`{column}` IS NULL, NULL, struct(`{order}` AS place, `{column}` AS value))"
+    return F.expr(f"sort_array(collect_list({point})).value")

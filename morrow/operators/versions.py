@@ -12,13 +12,13 @@ from itertools import pairwise
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from morrow.functions.numbers import finite, is_usable_price, price_fault
+from morrow.functions.numbers import finite, is_finite, is_usable_price, price_fault
 from morrow.operators.series import MODEL_FORECASTS, OBSERVATIONS, TRADING_DAYS, since
 
 
-def last_fetched(value: Column) -> Column:
-    """Aggregate: ``fetched_at`` and ``value`` of the last-fetched non-null value, the greatest on a tie."""
-    return F.max(F.when(value.isNotNull(), F.struct("fetched_at", value.alias("value"))))
+def last_fetched(column: str, condition: Column) -> Column:
+    """Aggregate: ``fetched_at`` and the column in the last-fetched row that meets a condition, greatest on a tie."""
+    return F.max(F.when(condition, F.expr(f"struct(fetched_at, {column})")))
 
 
 def usable_bars(bars: DataFrame, start: date | None = None) -> DataFrame:
@@ -52,9 +52,9 @@ def closes(bars: DataFrame, start: date | None = None) -> DataFrame:
 
 def newest_observations(observations: DataFrame, *also: Column) -> DataFrame:
     """One row per series and date, plus any further aggregates; the value is null if none was finite."""
-    newest = last_fetched(finite("obs_value"))
+    newest = last_fetched("obs_value", is_finite("obs_value"))
     return observations.groupBy(*OBSERVATIONS.columns).agg(
-        newest["value"].alias("obs_value"), newest["fetched_at"].alias("fetched_at"), *also
+        newest["obs_value"].alias("obs_value"), newest["fetched_at"].alias("fetched_at"), *also
     )
 
 

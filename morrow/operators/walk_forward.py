@@ -39,22 +39,22 @@ def require_history(rows: DataFrame, rows_needed: int) -> DataFrame:
 
 
 def mark_origins(rows: DataFrame, walk: WalkForward) -> DataFrame:
-    """Number the rows as ``t`` and add the range of origins, ``first_origin`` to ``last_origin``.
+    """Add the range of origins, ``first_origin`` to ``last_origin``, and the row number ``t`` if it is missing.
 
     Every row also gets the ``ORIGIN_FIELDS``: what a forecast made there starts from, and the next
     row's date and price. After the last row comes the next business day, with no actual.
     """
-    t, length = TRADING_DAYS.index(), TRADING_DAYS.length()
-    marked = rows.withColumns(
+    numbered = rows if "t" in rows.columns else rows.withColumn("t", TRADING_DAYS.index())
+    last = F.max("t").over(TRADING_DAYS.whole)
+    marked = numbered.withColumns(
         {
-            "t": t,
-            "first_origin": F.greatest(length - 1 - walk.horizon, F.lit(walk.min_window - 1)),
-            "last_origin": length - (1 if walk.tomorrow else 2),
+            "first_origin": F.greatest(last - walk.horizon, F.lit(walk.min_window - 1)),
+            "last_origin": last if walk.tomorrow else last - 1,
             "origin_date": F.col("trade_date"),
             "last_price": F.col("price"),
             "forecast_date": F.coalesce(TRADING_DAYS.lead("trade_date"), next_business_day("trade_date")),
             "actual": TRADING_DAYS.lead("price"),
-            "window_rows": F.least(t + 1, F.lit(walk.window)).cast("int"),
+            "window_rows": F.expr(f"int(least(t + 1, {walk.window}))"),
         }
     )
     return marked.where("first_origin <= last_origin AND t <= last_origin")
@@ -65,11 +65,6 @@ def is_origin() -> Column:
     return F.expr("t >= first_origin")
 
 
-def within_windows(marked: DataFrame, walk: WalkForward) -> DataFrame:
-    """The rows of ``mark_origins`` that lie in the window of at least one origin."""
-    return marked.where(f"t > first_origin - {walk.window}")
-
-
 def window_members(marked: DataFrame, walk: WalkForward, origins_per_block: int = 1) -> DataFrame:
     """Repeat each row for every ``origin_t`` whose window holds it, without a join or a shuffle.
 
@@ -78,7 +73,7 @@ def window_members(marked: DataFrame, walk: WalkForward, origins_per_block: int
     """
     first = f"first_origin + (greatest(t - first_origin, 0) DIV {origins_per_block}) * {origins_per_block}"
     origins = F.expr(f"sequence({first}, least(t + {walk.window - 1}, last_origin), {origins_per_block})")
-    return within_windows(marked, walk).withColumn("origin_t", F.explode(origins))
+    return marked.where(f"t > first_origin - {walk.window}").withColumn("origin_t", F.explode(origins))
 
 
 def pack_windows(
@@ -93,6 +88,6 @@ def pack_windows(
     members = window_members(marked.withColumn("values", values), walk, origins_per_block)
     members = members.where(f"t < origin_t + {origins_per_block}")
     origin = F.when(F.expr("t >= origin_t"), F.struct(*ORIGIN_FIELDS, *carry))
-    return members.groupBy("ticker", "origin_t").agg(
-        F.flatten(as_array("values", "t")).alias("history"), F.sort_array(F.collect_list(origin)).alias("origins")
-    ).drop("origin_t")
+    history, origins = F.flatten(as_array("values", "t")), F.sort_array(F.collect_list(origin))
+    blocks = members.groupBy("ticker", "origin_t").agg(history.alias("history"), origins.alias("origins"))
+    return blocks.drop("origin_t")

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from morrow.functions.dates import in_period, month_start
-from morrow.functions.numbers import finite
+from morrow.functions.numbers import is_finite
 from morrow.operators.accuracy import accuracy, forecast_error, percent_error, rank_by_mape, scored_forecasts
 from morrow.operators.joins import asof_join
 from morrow.operators.profile import value_range
@@ -60,8 +60,8 @@ def forecast_history_merge(
     stored too, and a load's dates are recounted from them, so repeating a load counts no file twice.
     """
     published, out = Landed(spark, data_dir)["forecast_archive"], output_folder(spark, output_dir)
-    publications = KeyedTable(out / "publications", published.schema, "year(forecast_date)")
-    history = KeyedTable(out / "history", _summarise(published).schema, "year(forecast_date)")
+    publications = KeyedTable(out / "publications", published.schema, ("ticker",), "forecast_date")
+    history = KeyedTable(out / "history", _summarise(published).schema, ("ticker",), "forecast_date")
     for load in split_into_loads(published, "published_at", cutoffs):
         publications.merge(load, lambda rows: rows.dropDuplicates([*MODEL_FORECASTS.columns, "published_at"]))
         dates = checkpoint(load.select(MODEL_FORECASTS.columns).distinct())
@@ -153,7 +153,7 @@ def live_forecast_settlement(spark: SparkSession, data_dir: str) -> DataFrame:
         landed["forecast_archive"]
         .groupBy(*MODEL_FORECASTS.keys, "published_at")
         .agg(*(F.max_by(name, "forecast_date").alias(name) for name in ("forecast_date", "prediction", "actual")))
-        .where(finite("prediction").isNotNull() & (F.isnull("actual") | F.isnan("actual")))
+        .where(is_finite("prediction") & (F.isnull("actual") | F.isnan("actual")))
         .drop("actual")
     )
     outcome = F.when(F.isnull("trade_date"), "pending").when(F.expr("trade_date > forecast_date"), "moved")
@@ -182,7 +182,7 @@ def _scored(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _summarise(publications: DataFrame) -> DataFrame:
-    known_at = {name: F.when(finite(name).isNotNull(), F.col("published_at")) for name in ("prediction", "actual")}
+    known_at = {name: F.when(is_finite(name), F.col("published_at")) for name in ("prediction", "actual")}
     return publications.groupBy(*MODEL_FORECASTS.columns).agg(
         F.min_by("prediction", known_at["prediction"]).alias("first_prediction"),
         *(F.max_by(name, published_at).alias(name) for name, published_at in known_at.items()),

@@ -11,7 +11,7 @@ from morrow.models.diagnostics import MIN_TEST_ROWS, adf_test, rolling_adf_test
 from morrow.models.studies import arima_study
 from morrow.models.trend import detrend
 from morrow.operators.accuracy import backtest_accuracy
-from morrow.operators.series import FORECASTS, TRADING_DAYS, Timeline, last_n
+from morrow.operators.series import FORECASTS, TRADING_DAYS, last_n
 from morrow.session import checkpoint
 from morrow.settings import ARIMA_ORDER, NEXT_DAY_WALK, RESEARCH_WALK, SCORED_YEAR, TREND_DEGREE, WalkForward
 from morrow.sources.folders import output_folder
@@ -27,7 +27,13 @@ def adf_rolling_stationarity(spark: SparkSession, data_dir: str, output_dir: str
     out = output_folder(spark, output_dir)
     tests = save(rolling_adf_test(research_closes(Landed(spark, data_dir))), out / "window_tests")
     save(_stationarity_report(tests), out / "stationarity_report")
-    return tests
+    return tests.drop("window_rows", "p_value")
+
+
+def adf_window_warnings(spark: SparkSession, data_dir: str, *, level: float = 0.05) -> DataFrame:
+    """List the backtest windows whose residuals may need differencing, with the p-value that says so."""
+    tests = rolling_adf_test(research_closes(Landed(spark, data_dir)))
+    return tests.where(F.col("p_value") >= level).drop("stationary")
 
 
 def adf_differencing_advice(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,8 +44,8 @@ def adf_differencing_advice(spark: SparkSession, data_dir: str) -> DataFrame:
         "detrended": F.col("residual"),
         "differenced": F.col("log_price") - TRADING_DAYS.lag("log_price"),
     }
-    series = rows.withColumns(forms).unpivot(["ticker", "t"], list(forms), "series_form", "value").dropna()
-    return adf_test(series, Timeline(("ticker", "series_form"), "t"), "value")
+    tests = adf_test(rows.withColumns(forms), TRADING_DAYS, list(forms))
+    return tests.withColumnRenamed("column_name", "series_form").drop("p_value")
 
 
 def arma_order_search(

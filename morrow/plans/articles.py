@@ -15,7 +15,7 @@ from morrow.settings import FRESH_NEWS_START, NEWS_TOPIC
 from morrow.sources.csv_files import read_shards, write_shards
 from morrow.sources.folders import output_folder
 from morrow.sources.landed import Landed
-from morrow.sources.tables import KeyedTable, hash_buckets, save
+from morrow.sources.tables import KeyedTable, save
 
 SHARD_CUTOFFS = (datetime(2025, 1, 1, tzinfo=UTC), datetime(2026, 3, 10, tzinfo=UTC))
 # The days that the frozen sentiment history covers.
@@ -49,8 +49,7 @@ def article_store_upsert(
     articles = Landed(spark, data_dir)["news_articles"].selectExpr(
         "topic", "article_id", "shard_id", "abstract", "pub_date", "fetched_at", "fetched_at AS first_fetched_at"
     )
-    folder = output_folder(spark, output_dir) / "articles"
-    stored = KeyedTable(folder, articles.schema, hash_buckets(spark, "topic", "article_id"))
+    stored = KeyedTable(output_folder(spark, output_dir) / "articles", articles.schema, ("topic", "article_id"))
     for load in split_into_loads(articles, "fetched_at", cutoffs):
         stored.merge(load, lambda rows: newest_articles(rows, F.min("first_fetched_at").alias("first_fetched_at")))
     return stored.read()

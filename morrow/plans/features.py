@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from morrow.datasets import production_panel, research_panel
 from morrow.functions.dates import next_business_day
 from morrow.operators.features import LABEL, build_features, feature_names, feature_vector, is_complete
-from morrow.operators.series import TRADING_DAYS, latest
-from morrow.operators.walk_forward import is_origin, mark_origins, require_history, window_members, within_windows
+from morrow.operators.series import TRADING_DAYS
+from morrow.operators.walk_forward import mark_origins, pack_windows, require_history, window_members
 from morrow.settings import DAILY_WALK, LAGS, RESEARCH_WALK, Lags, WalkForward
 from morrow.sources.folders import output_folder
 from morrow.sources.landed import Landed
@@ -24,8 +24,8 @@ def feature_matrix_build(
 
 def latest_scoring_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each ticker's newest feature vector, in training order, with the business day it forecasts."""
-    features = build_features(production_panel(Landed(spark, data_dir)))
-    newest = latest(features, TRADING_DAYS).select(
+    features = build_features(production_panel(Landed(spark, data_dir)), last=1)
+    newest = features.select(
         *TRADING_DAYS.columns,
         next_business_day("trade_date").alias("forecast_date"),
         feature_vector(feature_names(features)).alias("features"),
@@ -38,20 +38,32 @@ def walk_forward_splits(spark: SparkSession, data_dir: str, *, walk: WalkForward
 
     Trees hardly predict beyond their labels, so such days explain the backtest's largest errors.
     """
-    features = build_features(require_history(research_panel(Landed(spark, data_dir)), walk.rows_needed))
+    panel = require_history(research_panel(Landed(spark, data_dir)), walk.rows_needed)
+    features = build_features(panel, last=walk.rows_needed)
     label = F.when(is_complete(features.columns), F.col(LABEL))
-    before_origin = TRADING_DAYS.ordered.rowsBetween(1 - walk.window, -1)
-    windows = {
-        "window_start": TRADING_DAYS.lag("trade_date", walk.window - 1),
-        "train_rows": F.count(label).over(before_origin).cast("int"),
-        "target_min": F.min(label).over(before_origin),
-        "target_max": F.max(label).over(before_origin),
-    }
+    reach = walk.window - 1
+    rows = (
+        mark_origins(features, walk)
+        .withColumn("labels_before", F.count(label).over(TRADING_DAYS.so_far) - label.isNotNull().cast("int"))
+        .withColumn("train_rows", (F.col("labels_before") - TRADING_DAYS.lag("labels_before", reach)).cast("int"))
+        .withColumn("window_start", TRADING_DAYS.lag("trade_date", reach))
+    )
+    # Slices of one array per ticker are far cheaper than a sliding minimum and maximum.
     return (
-        within_windows(mark_origins(features, walk), walk)
-        .withColumns(windows)
-        .where(is_origin())
-        .selectExpr("ticker", "t AS origin_t", "origin_date", *windows, "forecast_date", "actual")
+        pack_windows(rows, walk, F.array(label), walk.horizon + 1, carry=["t", "window_start", "train_rows"])
+        .select("ticker", "history", F.posexplode("origins").alias("place", "origin"))
+        .selectExpr("ticker", "origin.*", f"slice(history, place + 1, {reach}) AS labels")
+        .selectExpr(
+            "ticker",
+            "t AS origin_t",
+            "origin_date",
+            "window_start",
+            "train_rows",
+            "array_min(labels) AS target_min",
+            "array_max(labels) AS target_max",
+            "forecast_date",
+            "actual",
+        )
         .withColumn("out_of_range", F.expr("actual NOT BETWEEN target_min AND target_max"))
     )
 
@@ -64,7 +76,8 @@ def walk_forward_training_rows(
     Each set holds the complete rows before its origin, with role 'train', and the origin itself,
     with role 'score' and its label hidden. The result lists the members without their features.
     """
-    features = build_features(require_history(production_panel(Landed(spark, data_dir)), walk.rows_needed))
+    panel = require_history(production_panel(Landed(spark, data_dir)), walk.rows_needed)
+    features = build_features(panel, last=walk.rows_needed)
     trains = F.col("t") < F.col("origin_t")
     sets = (
         window_members(mark_origins(features, walk), walk)

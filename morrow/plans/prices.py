@@ -37,19 +37,22 @@ def closes_load(
     *,
     start: date = HISTORY_START,
     run_date: date = RUN_DATE,
+    tickers: Sequence[str] | None = None,
 ) -> DataFrame:
     """Load price and index bars dated from ``start`` up to, but not including, the run date.
 
     Writes ``closes``, divided by year so that a date range reads few files, and ``rejected_bars``.
-    Each close tells how many good and bad bars landed for it.
+    Each close tells how many good and bad bars landed for it. Without ``tickers``, all are loaded.
     """
     out = output_folder(spark, output_dir)
     bars = since(Landed(spark, data_dir).all_bars(), TRADING_DAYS, start).where(F.col("trade_date") < run_date)
-    good_close = F.when(is_usable_price("close_price"), F.col("close_price"))
+    if tickers is not None:
+        bars = bars.where(F.col("ticker").isin(*tickers))
+    is_good = is_usable_price("close_price")
     loaded = bars.groupBy("feed", *TRADING_DAYS.columns).agg(
-        last_fetched(good_close)["value"].alias("close_price"),
-        F.count(good_close).alias("good_bars"),
-        F.count_if(good_close.isNull()).alias("bad_bars"),
+        last_fetched("close_price", is_good)["close_price"].alias("close_price"),
+        F.count_if(is_good).alias("good_bars"),
+        (F.count("*") - F.count_if(is_good)).alias("bad_bars"),
     )
     by_year = loaded.where("good_bars > 0").withColumn("year", F.year("trade_date"))
     saves = [partial(save, by_year, out / "closes", "year"), partial(save, rejected_bars(bars), out / "rejected_bars")]
@@ -65,7 +68,7 @@ def closes_upsert(
     simply run again.
     """
     bars = usable_bars(Landed(spark, data_dir)["price_bars"]).withColumn("first_fetched_at", F.col("fetched_at"))
-    stored = KeyedTable(output_folder(spark, output_dir) / "closes", bars.schema, "year(trade_date)")
+    stored = KeyedTable(output_folder(spark, output_dir) / "closes", bars.schema, ("ticker",), "trade_date")
     for download in split_into_loads(bars, "fetched_at", cutoffs):
         stored.merge(download, lambda rows: newest_bars(rows, F.min("first_fetched_at").alias("first_fetched_at")))
     return stored.read()

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from morrow.datasets import numeric_panel, production_closes, production_panel, research_closes
-from morrow.functions.numbers import finite, pearson
+from morrow.functions.numbers import is_finite, pearson
 from morrow.models.correlation import PartnerSearch, correlation_matrix, series_vectors, strongest_partners
 from morrow.models.diagnostics import MAX_LAG, autocorrelations, lag_information
 from morrow.models.trend import detrend
@@ -48,7 +48,7 @@ def sentiment_return_correlation(spark: SparkSession, data_dir: str) -> DataFram
     landed = Landed(spark, data_dir)
     next_return = TRADING_DAYS.lead("price") / F.col("price") - 1
     returns = closes(landed["price_bars"]).withColumn("next_return", next_return).where(F.isnotnull("next_return"))
-    signals = landed["sentiment_history"].where(finite("sentiment").isNotNull())
+    signals = landed["sentiment_history"].where(is_finite("sentiment"))
     return (
         returns.join(signals, F.col("trade_date") == F.col("news_date"))
         .groupBy("ticker", "topic")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from morrow.datasets import production_closes, refreshed_sentiment
 from morrow.functions.dates import local_date, month_start
-from morrow.functions.numbers import finite
+from morrow.functions.numbers import is_finite
 from morrow.operators.articles import rejected_articles, usable_articles
 from morrow.operators.calendars import every_day
 from morrow.operators.joins import attach_signal
@@ -15,10 +15,11 @@ from morrow.operators.lexicon import match_lexicon
 from morrow.operators.panel import last_trading_day
 from morrow.operators.sentiment import daily_sentiment, mean_score, score_sentiment, scored_articles
 from morrow.operators.series import NEWS_DAYS, TRADING_DAYS, in_time_order
+from morrow.plans import collection
 from morrow.session import run_together
 from morrow.settings import NEWS_TOPIC
-from morrow.sources.csv_files import write_sentiment
-from morrow.sources.folders import output_folder
+from morrow.sources.csv_files import read_shards, write_sentiment
+from morrow.sources.folders import current_version, output_folder
 from morrow.sources.landed import Landed
 from morrow.sources.tables import save, save_all
 
@@ -60,6 +61,17 @@ def news_sentiment_run(
     return daily
 
 
+def collected_sentiment_run(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Build a sentiment history from scratch: collect the raw pages into CSV shards, then score those files.
+
+    Writes all that ``article_collection_run`` does, and the ``daily_sentiment`` of the shards.
+    """
+    out = output_folder(spark, output_dir)
+    collection.article_collection_run(spark, data_dir, out.path)
+    articles = read_shards(current_version(out / "shards").folder, "topic string, abstract string, pub_date string")
+    return save(daily_sentiment(articles, Landed(spark, data_dir)["sentiment_lexicon"]), out / "daily_sentiment")
+
+
 def sentiment_history_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Score the news collected since the frozen history ended, and append its daily means to a copy of it.
 
@@ -135,7 +147,7 @@ def sentiment_lexicon_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 def sentiment_asof_trading_days(spark: SparkSession, data_dir: str, *, topic: str = NEWS_TOPIC) -> DataFrame:
     """Give every close the latest stored sentiment, weekend news included, beside the panel's same-day rule."""
     landed = Landed(spark, data_dir)
-    signals = landed["sentiment_history"].where((F.col("topic") == topic) & finite("sentiment").isNotNull())
+    signals = landed["sentiment_history"].where((F.col("topic") == topic) & is_finite("sentiment"))
     calendar = every_day(signals, NEWS_DAYS, until=last_trading_day(landed["price_bars"])).selectExpr(
         "calendar_date AS trade_date",
         "news_date AS asof_date",

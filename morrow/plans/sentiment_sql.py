@@ -50,15 +50,20 @@ SELECT topic, news_date, row_number() OVER w - 1 AS row_no, articles, sentiment,
 FROM ({DAILY_SENTIMENT}) WINDOW w AS (PARTITION BY topic ORDER BY news_date ROWS 29 PRECEDING)
 """
 
-FRESH_ARTICLES = f"""
+COLLECTED_ARTICLES = f"""
 SELECT topic, abstract, {NEWS_DATE} AS news_date FROM ({ARTICLE_COLLECTION_RUN})
-WHERE abstract IS NOT NULL AND news_date >= '2026-03-10'
+WHERE abstract IS NOT NULL AND news_date IS NOT NULL
+"""
+
+COLLECTED_SENTIMENT_RUN = f"""
+SELECT topic, news_date, count(*) AS articles, avg(score) AS sentiment
+FROM ({SCORES_OF.format(articles=COLLECTED_ARTICLES)}) GROUP BY ALL
 """
 
 SENTIMENT_HISTORY_REFRESH = f"""
 SELECT *, count(*) OVER (PARTITION BY topic, news_date) > 1 AS clash FROM (
-    SELECT topic, news_date, 'fresh' AS source, count(*) AS articles, avg(score) AS sentiment
-    FROM ({SCORES_OF.format(articles=FRESH_ARTICLES)}) GROUP BY ALL
+    SELECT topic, news_date, 'fresh' AS source, articles, sentiment
+    FROM ({COLLECTED_SENTIMENT_RUN}) WHERE news_date >= '2026-03-10'
     UNION ALL SELECT topic, news_date, 'stored', NULL, if(isfinite(sentiment), sentiment, NULL) FROM sentiment_history
 )
 """

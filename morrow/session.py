@@ -18,7 +18,10 @@ def get_session(master: str | None = None, config: dict[str, str] | None = None)
         "spark.sql.session.timeZone": "UTC",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
+        # Recording a call site for every column expression slows plan building down by a third.
         "spark.python.sql.dataFrameDebugging.enabled": "false",
+        # Keeps forty years of one daily series in a plain array.
+        "spark.sql.windowExec.buffer.in.memory.threshold": "16384",
     }
     builder = SparkSession.builder.appName("morrow").config(map=defaults | (config or {}))
     return (builder.master(master) if master else builder).getOrCreate()

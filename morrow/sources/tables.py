@@ -1,10 +1,11 @@
 """Parquet tables that are replaced whole, and keyed ones that are updated partition by partition."""
 
-from collections.abc import Callable
+import math
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -13,6 +14,9 @@ from morrow.sources.folders import Folder, current_version, find_version, new_ve
 
 Transform = Callable[[DataFrame], DataFrame]
 
+# Years divide a dated table further, so it needs this many times fewer buckets.
+TYPICAL_YEARS = 8
+
 
 def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """An empty table that the optimiser knows to be empty."""
@@ -43,31 +47,30 @@ def load(table: Folder) -> DataFrame:
     return table.spark.read.schema(schema).parquet(version.folder.path)
 
 
-def hash_buckets(spark: SparkSession, *columns: str) -> str:
-    """A partitioning that spreads the keys over as many buckets as the cluster has cores."""
-    return f"pmod(xxhash64({', '.join(columns)}), {spark.sparkContext.defaultParallelism})"
-
-
 @dataclass(frozen=True)
 class KeyedTable:
     """A table whose updates rewrite only the partitions they touch, and take effect all at once.
 
-    ``partitioning`` is an integer SQL expression on key columns with a bounded number of values,
-    such as a year or ``hash_buckets``. A table keeps the one that it was first written with.
+    A partition is a hash bucket of ``keys`` and, if the table is ``dated``, one year of that column.
+    Last night's rows of all series thus rewrite one year, and one series' whole history one bucket.
+    The number of ``buckets`` follows the cluster's size, and stays what it was at the first write.
     """
 
     folder: Folder
     schema: StructType | str
-    partitioning: str
+    keys: tuple[str, ...]
+    dated: str | None = None
+    buckets: int | None = None
 
     def read(self) -> DataFrame:
         """All rows; none before the first update."""
-        return _read_parts(self.folder, self.schema, list(self._state()["parts"].values()))
+        state = self._state()
+        return self._read(state, state["parts"])
 
     def rows_of(self, keys: DataFrame) -> DataFrame:
         """The rows that match a row of ``keys``, read from their partitions alone."""
         state = self._state()
-        return self._read(state, self._touched(state, keys)).join(keys, keys.columns, "semi")
+        return self._read(state, _among(state["parts"], self._touched(state, keys))).join(keys, keys.columns, "semi")
 
     def merge(self, rows: DataFrame, combine: Transform, batch_id: int | None = None) -> None:
         """Add ``rows`` and let ``combine`` reduce stored and new rows to one per key.
@@ -85,29 +88,47 @@ class KeyedTable:
         """Drop the stored rows that match a row of ``keys`` and put ``rows``, which match one, in their place."""
         self._rewrite(self._state(), keys, lambda stored: rows.unionByName(stored.join(keys, keys.columns, "anti")))
 
+    def bucket(self) -> Column:
+        """The number of the bucket that a row belongs in."""
+        return self._bucket(self._state())
+
     def _state(self) -> dict:
-        version = find_version(self.folder)
-        return version.facts if version else {"partitioning": self.partitioning, "parts": {}}
+        if version := find_version(self.folder):
+            return version.facts
+        cores = self.folder.spark.sparkContext.defaultParallelism
+        return {"buckets": self.buckets or math.ceil(cores / (TYPICAL_YEARS if self.dated else 1)), "parts": {}}
+
+    def _bucket(self, state: dict) -> Column:
+        return F.pmod(F.xxhash64(*self.keys), F.lit(state["buckets"]))
+
+    def _part(self, state: dict, rows: DataFrame) -> Column:
+        """'7_2025' for bucket 7 in that year, or '7' for the whole bucket where rows have no date."""
+        return F.concat_ws("_", self._bucket(state), F.year(self.dated) if self.dated in rows.columns else F.lit(None))
 
     def _touched(self, state: dict, rows: DataFrame) -> set[str]:
-        return {f"part={value}" for (value,) in rows.selectExpr(state["partitioning"]).distinct().collect()}
+        return {f"part={part}" for (part,) in rows.select(self._part(state, rows)).distinct().collect()}
 
-    def _read(self, state: dict, parts: set[str]) -> DataFrame:
-        return _read_parts(self.folder, self.schema, [path for part, path in state["parts"].items() if part in parts])
+    def _read(self, state: dict, parts: Iterable[str]) -> DataFrame:
+        return _read_parts(self.folder, self.schema, [state["parts"][part] for part in parts])
 
     def _rewrite(self, state: dict, touching: DataFrame, change: Transform) -> None:
         touched = self._touched(state, touching)
-        if not touched:
+        if not touched and find_version(self.folder):
             return
-        stored = self._read(state, touched)
-        changed = change(stored).withColumn("part", F.expr(state["partitioning"]))
+        outdated = _among(state["parts"], touched)
+        stored = self._read(state, outdated)
+        changed = change(stored).withColumn("part", self._part(state, stored))
         with new_version(self.folder) as version:
             changed.hint("rebalance", "part").write.partitionBy("part").parquet(version.folder.path)
-            kept = {part: path for part, path in state["parts"].items() if part not in touched}
-            written = {part: f"{version.name}/{part}" for part in version.folder.names() if part in touched}
+            kept = {part: path for part, path in state["parts"].items() if part not in outdated}
+            written = {part: f"{version.name}/{part}" for part in _among(version.folder.names(), touched)}
             version.facts.update(state, schema=stored.schema.jsonValue(), parts=kept | written)
 
 
+def _among(parts: Iterable[str], touched: set[str]) -> set[str]:
+    return {part for part in parts if part in touched or part.partition("_")[0] in touched}
+
+
 def _read_parts(table: Folder, schema: StructType | str, parts: list[str]) -> DataFrame:
     paths = [(table / part).path for part in parts]
     return table.spark.read.schema(schema).parquet(*paths) if paths else no_rows(table.spark, schema)

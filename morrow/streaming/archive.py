@@ -8,13 +8,16 @@ from morrow.operators.series import MODEL_FORECASTS
 from morrow.operators.versions import newest_forecasts
 from morrow.sources.folders import Folder, output_folder
 from morrow.sources.landed import Landed
-from morrow.streaming.inbox import Derived, arriving, refresh_by_key, replay
+from morrow.streaming.inbox import arriving, replay
+from morrow.streaming.refresh import SeriesStream
+
+_ACCURACY = "ticker string, model_name string, scored_days bigint, open_days bigint, mae double, mape double"
 
 
 def follow_accuracy(inbox: Folder, out: Folder) -> DataFrame:
     """Keep each model's running ``accuracy``. A newer publication of a date replaces the older one's share in it."""
-    published = arriving(inbox, "forecast_archive")
-    return refresh_by_key(published, "ticker", newest_forecasts, out, Derived("accuracy", _running_accuracy))
+    published = SeriesStream(arriving(inbox, "forecast_archive"), MODEL_FORECASTS, newest_forecasts, out)
+    return published.replace_series("accuracy", _ACCURACY, _running_accuracy)
 
 
 def stream_forecast_accuracy(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -8,13 +8,17 @@ from morrow.operators.versions import newest_observations
 from morrow.settings import HISTORY_START
 from morrow.sources.folders import Folder, output_folder
 from morrow.sources.landed import Landed
-from morrow.streaming.inbox import Derived, arriving, refresh_by_key, replay
+from morrow.streaming.inbox import arriving, replay
+from morrow.streaming.refresh import SeriesStream
+
+_CHANGES = "series_id string, month_end date, month_value double, yoy double, yoy_lagged double"
 
 
 def follow_yearly_changes(inbox: Folder, out: Folder) -> DataFrame:
     """Keep ``yearly_changes`` current. A revision also reaches the months filled from it, and those a year on."""
     observations = since(arriving(inbox, "macro_observations"), OBSERVATIONS, HISTORY_START)
-    return refresh_by_key(observations, "series_id", newest_observations, out, Derived("yearly_changes", yearly_change))
+    stream = SeriesStream(observations, OBSERVATIONS, newest_observations, out)
+    return stream.upsert_dates("yearly_changes", _CHANGES, yearly_change, "month_end")
 
 
 def stream_macro_yoy(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

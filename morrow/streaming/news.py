@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from morrow.operators.pages import MONTH_STATUS, PAGE_KEY, committed_articles, parse_pages, walk_months
 from morrow.operators.sentiment import daily_means, daily_totals, scored_articles
 from morrow.operators.series import NEWS_DAYS
-from morrow.session import checkpoint
+from morrow.session import checkpoint, run_together
 from morrow.sources.folders import Folder, output_folder
 from morrow.sources.landed import Landed
-from morrow.sources.tables import KeyedTable
-from morrow.streaming.inbox import Derived, arriving, drain, refresh_by_key, replay
+from morrow.sources.tables import KeyedTable, no_rows
+from morrow.streaming.inbox import arriving, drain, replay
 
 _DAILY = "topic string, news_date date, articles bigint, points bigint, sentiment double"
 
@@ -23,7 +23,7 @@ def follow_daily_sentiment(inbox: Folder, out: Folder, lexicon: DataFrame) -> Da
     The table keeps counts and sums beside the means, so no article is scored twice. It also notes
     the last batch added, so one that is replayed after a stop does not count twice.
     """
-    daily = KeyedTable(out / "daily_sentiment", _DAILY, "year(news_date)")
+    daily = KeyedTable(out / "daily_sentiment", _DAILY, NEWS_DAYS.keys, "news_date")
 
     def add_up(rows: DataFrame) -> DataFrame:
         sums = (F.sum(name).alias(name) for name in ("articles", "points"))
@@ -37,11 +37,26 @@ def follow_daily_sentiment(inbox: Folder, out: Folder, lexicon: DataFrame) -> Da
 
 
 def follow_collection(inbox: Folder, out: Folder) -> DataFrame:
-    """Keep ``month_status`` and the committed ``articles`` current. Each page's body is parsed once, on arrival."""
-    status = Derived("month_status", lambda pages: walk_months(pages).select(MONTH_STATUS))
-    articles = Derived("articles", lambda pages: committed_articles(walk_months(pages)))
-    parsed = parse_pages(arriving(inbox, "news_pages"))
-    return refresh_by_key(parsed, "run_id", lambda pages: pages.dropDuplicates(PAGE_KEY), out, status, articles)
+    """Keep ``month_status`` and the committed ``articles`` current for the runs that a batch touches.
+
+    A body is parsed on arrival and stored in ``pages``, so walking a run again parses nothing.
+    """
+    arrivals = arriving(inbox, "news_pages")
+    no_pages = parse_pages(no_rows(out.spark, arrivals.schema))
+    no_months = walk_months(no_pages)
+    pages = KeyedTable(out / "pages", no_pages.schema, ("run_id",))
+    status = KeyedTable(out / "month_status", no_months.select(MONTH_STATUS).schema, ("run_id",))
+    articles = KeyedTable(out / "articles", committed_articles(no_months).schema, ("run_id",))
+
+    def apply(batch: DataFrame, _: int) -> None:
+        runs = checkpoint(batch.select("run_id").distinct())
+        pages.merge(parse_pages(batch), lambda rows: rows.dropDuplicates(PAGE_KEY))
+        months = walk_months(pages.rows_of(runs))
+        updates = [(status, months.select(MONTH_STATUS)), (articles, committed_articles(months))]
+        run_together(out.spark, [partial(table.replace, runs, rows) for table, rows in updates])
+
+    drain(arrivals, apply, out)
+    return status.read()
 
 
 def stream_daily_sentiment(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -13,7 +13,7 @@ from morrow.session import checkpoint, run_together
 from morrow.settings import PRODUCTION_START
 from morrow.sources.folders import Folder, output_folder
 from morrow.sources.landed import Landed
-from morrow.sources.tables import KeyedTable, hash_buckets
+from morrow.sources.tables import KeyedTable
 from morrow.streaming.inbox import arriving, drain, replay
 
 FEEDS = ("price_bars", "index_bars", "core_observations")
@@ -30,9 +30,9 @@ def follow_panel(inbox: Folder, out: Folder, start: date = PRODUCTION_START) ->
     """
     bars = usable_bars(arriving(inbox, "price_bars"), start)
     regressors = regressor_observations(arriving(inbox, "index_bars"), arriving(inbox, "core_observations"))
-    closes = KeyedTable(out / "closes", bars.schema, hash_buckets(out.spark, "ticker"))
-    observations = KeyedTable(out / "observations", regressors.schema, hash_buckets(out.spark, "series_id"))
-    panel = KeyedTable(out / "panel", _PANEL, "year(trade_date)")
+    closes = KeyedTable(out / "closes", bars.schema, TRADING_DAYS.keys, "trade_date")
+    observations = KeyedTable(out / "observations", regressors.schema, ("series_id",))
+    panel = KeyedTable(out / "panel", _PANEL, TRADING_DAYS.keys, "trade_date")
 
     def apply(batch: DataFrame, _: int) -> None:
         batch = checkpoint(batch)

@@ -1,15 +1,17 @@
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from morrow.models.correlation import PartnerSearch, series_vectors, strongest_partners
 from morrow.models.diagnostics import adf_test, lag_information
+from morrow.models.kernels.residuals import dickey_fuller, p_values
 from morrow.operators.series import TRADING_DAYS
-from morrow.plans.arma import adf_differencing_advice, adf_rolling_stationarity
+from morrow.plans.arma import adf_differencing_advice, adf_rolling_stationarity, adf_window_warnings
 from morrow.plans.screening import lag_mutual_information
 from morrow.sources.tables import load
 from tests import brute_force
-from tests.support import NAN, closes_of, land, nightly_bars, random_walk, tuples, weekdays
+from tests.support import NAN, assert_same_rows, closes_of, land, nightly_bars, random_walk, tuples, weekdays
 
 PRICES = {"long": random_walk(1, 900), "short": random_walk(2, 70), "flat": [5.5] * 40, "tiny": random_walk(3, 30)}
 
@@ -47,18 +49,29 @@ def test_advice_tests_three_forms_of_each_history(spark, feeds):
 
 def test_noise_is_stationary_and_few_random_walks_seem_so(spark):
     noise = np.random.default_rng(0).normal(size=(100, 504))
+    rows = closes_of(spark, **{f"s{n}": row for n, row in enumerate(noise)})
+    tests = adf_test(rows.withColumn("walk", F.sum("price").over(TRADING_DAYS.so_far)), TRADING_DAYS, ["price", "walk"])
+    passed = dict(tuples(tests.groupBy("column_name").agg(F.count_if("stationary"))))
+    assert passed["price"] == 100
+    assert passed["walk"] <= 12
 
-    def stationary(series: np.ndarray) -> int:
-        closes = closes_of(spark, **{f"s{n}": row for n, row in enumerate(series)})
-        return adf_test(closes, TRADING_DAYS, "price").where("stationary").count()
 
-    assert stationary(noise) == 100
-    assert stationary(noise.cumsum(axis=1)) <= 12
+def test_p_values_of_random_walks_are_uniform():
+    walks = np.random.default_rng(1).normal(size=(4000, 400)).cumsum(axis=1)
+    levels = [0.01, 0.05, 0.25, 0.5, 0.75, 0.95]
+    assert np.quantile(p_values(dickey_fuller(walks)[1]), levels) == pytest.approx(levels, abs=0.02)
+    assert p_values(np.array([-2.8616, -99, 99])) == pytest.approx([0.05, 0, 1], abs=1e-3)
+
+
+def test_warnings_are_the_windows_that_fail_the_test(spark, feeds):
+    failed = adf_rolling_stationarity(spark, feeds).where("NOT stationary").drop("stationary")
+    assert not failed.isEmpty()
+    assert_same_rows(adf_window_warnings(spark, feeds).select(failed.columns), failed)
 
 
 def test_a_singular_regression_gives_no_verdict(spark):
     closes = closes_of(spark, line=np.arange(80), seesaw=[1, 2] * 40, late_jump=[1] * 79 + [2])
-    assert {row[2:] for row in tuples(adf_test(closes, TRADING_DAYS, "price"))} == {(None, None, None)}
+    assert [row[3:] for row in tuples(adf_test(closes, TRADING_DAYS, ["price"]))] == [(None,) * 4] * 3
 
 
 def test_mutual_information_equals_the_estimate_over_all_pairs(spark, feeds):

@@ -34,10 +34,10 @@ def shuffle_keys(plan: str) -> list[str]:
     "name",
     [
         "closes_calendar_fill",
-        "residual_autocorrelation",
         "series_coverage_report",
         "trend_backtest_metrics",
         "trend_degree_sweep",
+        "trend_detrend_full_history",
     ],
 )
 def test_versions_collapse_before_the_one_shuffle_by_ticker_and_python_is_not_needed(plan_of, name):
@@ -46,10 +46,15 @@ def test_versions_collapse_before_the_one_shuffle_by_ticker_and_python_is_not_ne
     assert not re.search("Python|Arrow|Pandas|SinglePartition", plan)
 
 
-def test_the_model_table_shuffles_prices_twice_and_never_by_date_alone(plan_of):
+def test_packing_a_series_for_python_adds_no_shuffle(plan_of):
+    assert shuffle_keys(plan_of(JOBS["residual_autocorrelation"])) == ["ticker", "ticker, trade_date"]
+
+
+def test_the_model_table_shuffles_prices_twice_before_it_widens_them(plan_of):
     plan = plan_of(lambda spark, data_dir: build_features(production_panel(Landed(spark, data_dir))))
     assert [keys for keys in shuffle_keys(plan) if "ticker" in keys] == ["ticker", "ticker, trade_date"]
     assert "SortMergeJoin [trade_date" not in plan
+    assert plan.rindex("BroadcastHashJoin [trade_date") < plan.index("Exchange hashpartitioning(ticker")
 
 
 def test_filters_and_columns_reach_the_scan(plan_of):

@@ -13,7 +13,7 @@ from morrow.operators.accuracy import accuracy
 from morrow.operators.calendars import every_day, month_ranges, yearly_change
 from morrow.operators.joins import asof_join, attach_signal
 from morrow.operators.profile import refuse_repeated_dates
-from morrow.operators.series import FORECASTS, TRADING_DAYS, add_lags, last_n, latest
+from morrow.operators.series import FORECASTS, TRADING_DAYS, add_lags, last_n
 from morrow.operators.walk_forward import is_origin, mark_origins, pack_windows, require_history, window_members
 from morrow.settings import WalkForward
 from morrow.sources.landed import SCHEMAS
@@ -115,7 +115,7 @@ def test_month_ranges_are_clipped_and_a_reversed_range_has_none(spark):
 def test_last_rows_and_required_history(spark):
     closes = closes_of(spark, A=[1, 2, 3], B=[4, 5])
     assert tuples(last_n(closes, TRADING_DAYS, 2), "price") == [(2,), (3,), (4,), (5,)]
-    assert tuples(latest(closes, TRADING_DAYS), "price") == [(3,), (5,)]
+    assert tuples(last_n(closes, TRADING_DAYS, 1), "price") == [(3,), (5,)]
     assert tuples(require_history(closes, 3), "price") == [(1,), (2,), (3,)]
 
 

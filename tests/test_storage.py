@@ -2,6 +2,7 @@
 
 import csv
 import random
+from dataclasses import replace
 from pathlib import Path
 from unittest.mock import Mock
 
@@ -11,23 +12,37 @@ from pyspark.sql import functions as F
 from morrow.operators.series import TRADING_DAYS
 from morrow.session import broadcast_if_small, shared_path
 from morrow.sources import csv_files
-from morrow.sources.folders import output_folder
+from morrow.sources.folders import current_version, output_folder
 from morrow.sources.tables import KeyedTable, load, save
 from tests.support import NAN, assert_same_rows, closes_of, day, tuples
 
+COUNTS = "id bigint, date date, n bigint"
+
 
 def csv_rows(folder, pattern: str = "**/*.csv") -> list[list[list[str]]]:
     return [list(csv.reader(path.read_text().splitlines())) for path in sorted(Path(folder.path).glob(pattern))]
 
 
 def add_up(rows):
-    return rows.groupBy("id").agg(F.sum("n").alias("n"))
+    return rows.groupBy("id", "date").agg(F.sum("n").alias("n"))
+
+
+def counts(spark, ids, *years: int, n: int = 1):
+    return spark.createDataFrame([(key, day(f"{year}-01-01"), n) for key in ids for year in years], COUNTS)
+
+
+def totals(table: KeyedTable) -> list[int]:
+    return [total for _, total in tuples(load(table.folder).groupBy("id").sum("n"))]
+
+
+def newest_parts(table: KeyedTable) -> list[str]:
+    return [name for name in current_version(table.folder).folder.names() if name.startswith("part=")]
 
 
 @pytest.fixture
 def counters(spark, out):
-    table = KeyedTable(out, "id bigint, n bigint", "id % 3")
-    table.merge(spark.range(6).selectExpr("id", "1L AS n"), add_up)
+    table = KeyedTable(out, COUNTS, ("id",), "date", buckets=2)
+    table.merge(counts(spark, range(6), 2023, 2024, 2025), add_up)
     return table
 
 
@@ -47,28 +62,36 @@ def test_an_empty_table_keeps_its_columns_and_a_missing_one_is_an_error(spark, o
         load(out / "missing")
 
 
-def test_a_merge_rewrites_only_the_partitions_it_touches(spark, counters):
-    before = set(counters.read().inputFiles())
-    counters.merge(spark.sql("SELECT 3L AS id, 5L AS n"), add_up)
-    assert dict(tuples(load(counters.folder))) == {0: 1, 1: 1, 2: 1, 3: 6, 4: 1, 5: 1}
-    assert {Path(path).parent.name for path in before - set(counters.read().inputFiles())} == {"part=0"}
+def test_a_night_rewrites_one_year_and_a_history_one_bucket(spark, counters):
+    counters.merge(counts(spark, range(6), 2025), add_up)
+    assert newest_parts(counters) == ["part=0_2025", "part=1_2025"]
+    counters.merge(counts(spark, [3], 2023, 2024, 2025), add_up)
+    assert [part[-4:] for part in newest_parts(counters)] == ["2023", "2024", "2025"]
+    assert totals(counters) == [4, 4, 4, 7, 4, 4]
 
 
 def test_a_numbered_batch_is_merged_once(spark, counters):
     for batch_id in (0, 0, 1, 0):
-        counters.merge(spark.sql("SELECT 0L AS id, 10L AS n"), add_up, batch_id)
-    assert tuples(counters.rows_of(spark.range(1))) == [(0, 21)]
+        counters.merge(counts(spark, [0], 2025, n=10), add_up, batch_id)
+    assert tuples(counters.rows_of(spark.range(1)), "n") == [(1,), (1,), (21,)]
+
+
+def test_replacing_a_series_drops_its_other_years_and_can_empty_a_partition(spark, counters):
+    counters.replace(spark.range(5), counts(spark, [1], 2026, n=9))
+    assert totals(counters) == [9, 3]
 
 
-def test_replacing_can_empty_a_partition(spark, counters):
-    counters.replace(spark.range(6).where("id IN (0, 1, 3)"), spark.sql("SELECT 1L AS id, 9L AS n"))
-    assert tuples(counters.read()) == [(1, 9), (2, 1), (4, 1), (5, 1)]
+def test_a_table_keeps_its_first_number_of_buckets(spark, counters):
+    replace(counters, buckets=7).merge(counts(spark, range(6), 2024), add_up)
+    assert (totals(counters), counters.read().count()) == ([4] * 6, 18)
 
 
-def test_a_table_keeps_its_first_partitioning(spark, counters):
-    reopened = KeyedTable(counters.folder, counters.schema, "id % 2")
-    reopened.merge(spark.sql("SELECT 4L AS id, 1L AS n"), add_up)
-    assert dict(tuples(reopened.read())) == {0: 1, 1: 1, 2: 1, 3: 1, 4: 2, 5: 1}
+def test_shards_from_other_tools_are_united_by_their_headers(spark, out):
+    out.create()
+    Path(out.path, "one.csv").write_bytes(b'web_url,abstract,headline.main\r\nx,"a, ""b""",top\r\n')
+    Path(out.path, "two.csv").write_bytes(b"words,abstract\r\n7,c\r\n")
+    shards = csv_files.read_shards(out, "abstract string, headline_main string, words int", line_break="\r\n")
+    assert tuples(shards) == [('a, "b"', "top", None), ("c", None, 7)]
 
 
 def test_shards_keep_every_character(spark, out):

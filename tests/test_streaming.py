@@ -5,13 +5,17 @@ from functools import partial
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from morrow.operators.series import TRADING_DAYS
+from morrow.plans.macro_sql import MACRO_YOY_LAGGED
 from morrow.plans.panels_sql import RECENT_PANEL
 from morrow.sources.landed import SCHEMAS
 from morrow.sources.tables import KeyedTable, load
-from morrow.streaming.inbox import Derived, arriving, refresh_by_key
+from morrow.streaming.inbox import arriving
+from morrow.streaming.macro import follow_yearly_changes
 from morrow.streaming.news import follow_collection, follow_daily_sentiment, stream_daily_sentiment
 from morrow.streaming.panel import FEEDS, follow_panel
 from morrow.streaming.prices import follow_price_lags
+from morrow.streaming.refresh import SeriesStream
 from tests.odd_feeds import LEXICON
 from tests.support import (
     answer,
@@ -56,12 +60,26 @@ def test_only_touched_keys_are_recomputed(inbox, out):
 
     for rows in ([bar(name, "2024-01-02", 1.0) for name in "ABCDEFGHIJKLMNOPQRST"], [bar("C", "2024-01-03", 2.0)]):
         deliver(inbox, "price_bars", rows)
-        derived = Derived("tickers", note_tickers, "ticker string")
-        tickers = refresh_by_key(arriving(inbox, "price_bars"), "ticker", lambda bars: bars.distinct(), out, derived)
+        stream = SeriesStream(arriving(inbox, "price_bars"), TRADING_DAYS, lambda bars: bars.distinct(), out)
+        tickers = stream.replace_series("tickers", "ticker string", note_tickers)
     assert seen[1] == [("C", 1.0), ("C", 2.0)]
     assert tickers.count() == 20
 
 
+def test_a_release_upserts_the_months_it_affects_and_leaves_earlier_years(inbox, out, tmp_path):
+    arrivals = [
+        [observation("cpi", date, 100.0) for date in ("2019-03-01", "2020-11-01")],
+        [observation("cpi", "2022-02-01", 110.0)],
+        [observation("cpi", "2022-02-01", 111.0, at("2026-02-01")), observation("cpi", "2022-03-01", None)],
+    ]
+    for step, rows in enumerate(arrivals, start=1):
+        deliver(inbox, "macro_observations", rows)
+        changes = follow_yearly_changes(inbox, out)
+        so_far = land(tmp_path / f"step{step}", macro_observations=sum(arrivals[:step], []))
+        assert_same_rows(changes, run_sql(MACRO_YOY_LAGGED, so_far))
+    assert [path.split("/")[-2][-4:] for path in changes.inputFiles() if "/v00000001/" in path] == ["2019"]
+
+
 def test_a_batch_replayed_after_its_write_counts_once(spark, inbox, out, monkeypatch):
     follow = partial(follow_daily_sentiment, inbox, out, spark.createDataFrame(LEXICON, SCHEMAS["sentiment_lexicon"]))
     merge = KeyedTable.merge

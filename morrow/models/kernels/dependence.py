@@ -1,12 +1,14 @@
 """Dependence between series: nearest-neighbour mutual information, and correlations over shared dates."""
 
+import math
+
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 
 # Values become whole numbers on this grid, which makes every distance exact; noise separates equal ones.
 GRID_PER_DEVIATION = 2.0**44
 NOISE_STEPS = 2**18
-SCAN_STEP = 24
+SCAN_STEP = 32
 # Raw moments lose the digits by which a sum of squares exceeds the variance in it.
 MAX_CANCELLATION = 1e3
 
@@ -31,19 +33,28 @@ def mutual_information(x: np.ndarray, y: np.ndarray, neighbours: int) -> float:
 
 
 def _neighbour_distances(x: np.ndarray, y: np.ndarray, k: int) -> np.ndarray:
-    """Each point's maximum-norm distance to its k-th neighbour, scanning along sorted x until x alone is farther."""
+    """Each point's maximum-norm distance to its k-th neighbour, for points sorted by x.
+
+    All points first meet those at most sqrt(n) places away, which settles most. The rest scan on
+    in both directions until x alone is farther than their k-th best.
+    """
+    best, near = np.full((k, len(x)), np.inf), math.isqrt(len(x))
+    for apart in range(1, near + 1):
+        distance = np.maximum(x[apart:] - x[:-apart], np.abs(y[apart:] - y[:-apart]))
+        for ranked in (best[:, apart:], best[:, :-apart]):
+            np.minimum(ranked[1:], np.maximum(ranked[:-1], distance), out=ranked[1:])
+            np.minimum(ranked[0], distance, out=ranked[0])
+
     margin = len(x) + SCAN_STEP
     xs, ys = (sliding_window_view(np.pad(side, margin, constant_values=np.inf), SCAN_STEP) for side in (x, y))
-    radius, pending, nearest, scanned = np.empty(len(x)), np.arange(len(x)), np.full((len(x), k), np.inf), 0
-    while len(pending):
-        starts = pending[:, None] + margin + [-scanned - SCAN_STEP, scanned + 1]
-        across = np.abs(xs[starts] - x[pending, None, None])
-        distance = np.maximum(across, np.abs(ys[starts] - y[pending, None, None])).reshape(len(pending), -1)
-        nearest = np.sort(np.concatenate([nearest, distance], axis=1))[:, :k]
-        radius[pending] = nearest[:, -1]
-        unsettled = np.minimum(across[:, 0, 0], across[:, 1, -1]) < nearest[:, -1]
-        pending, nearest, scanned = pending[unsettled], nearest[unsettled], scanned + SCAN_STEP
-    return radius
+    for way in (1, -1):
+        points, apart = np.arange(len(x)), near
+        while len(points := points[np.abs(xs[points + margin + way * apart, 0] - x[points]) < best[-1, points]]):
+            ahead = points + margin + (apart + 1 if way > 0 else -apart - SCAN_STEP)
+            distance = np.maximum(np.abs(xs[ahead] - x[points, None]), np.abs(ys[ahead] - y[points, None]))
+            best[:, points] = np.sort(np.hstack([best[:, points].T, distance]))[:, :k].T
+            apart += SCAN_STEP
+    return best[-1]
 
 
 def shared_correlations(

@@ -20,6 +20,9 @@ def get_session(master: str | None = None, config: dict[str, str] | None = None)
         "spark.ui.showConsoleProgress": "false",
         # Recording a call site for every column expression slows plan building down by a third.
         "spark.python.sql.dataFrameDebugging.enabled": "false",
+        # Streams and waves run the same plans again and again; these two let them reuse the generated code.
+        "spark.sql.codegen.cache.maxEntries": "1000",
+        "spark.sql.artifact.isolation.enabled": "false",
         # Keeps forty years of one daily series in a plain array.
         "spark.sql.windowExec.buffer.in.memory.threshold": "16384",
     }

@@ -11,7 +11,12 @@ from tests.odd_feeds import land_odd_feeds
 
 @pytest.fixture(scope="session")
 def spark():
-    config = {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "4g"}
+    config = {
+        "spark.sql.shuffle.partitions": "8",
+        "spark.driver.memory": "4g",
+        # Queries on small feeds end before the JVM's optimising compiler would pay off.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+    }
     session = get_session("local[*]", config)
     session.sparkContext.setLogLevel("ERROR")
     return session

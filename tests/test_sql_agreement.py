@@ -1,7 +1,9 @@
 """Every job whose result SQL can state gives that result, on realistic feeds and on odd ones."""
 
+from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 from importlib.util import find_spec
+from operator import itemgetter
 
 import pytest
 
@@ -24,9 +26,24 @@ def test_only_fitted_models_and_estimates_lack_sql():
     assert others == {"model_comparison_run", "stream_forecast_refresh"}
 
 
+@pytest.fixture(scope="module")
+def results(spark, request, tmp_path_factory):
+    """The selected jobs' results as futures. On small feeds a job mostly waits, so several run at once."""
+
+    def run(name: str, data_dir: str, output_dir: str):
+        output = {"output_dir": output_dir} if "output_dir" in JOBS[name].__annotations__ else {}
+        return JOBS[name](spark, data_dir, **output).toArrow()
+
+    cases = [item.callspec.params for item in request.session.items if item.function is test_job_equals_its_sql]
+    pool = ThreadPoolExecutor(4)
+    yield {
+        (name, feeds): pool.submit(run, name, request.getfixturevalue(feeds), str(tmp_path_factory.mktemp(name)))
+        for name, feeds in map(itemgetter("name", "feeds"), cases)
+    }
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("feeds", ["medium_feeds", "odd_feeds"])
 @pytest.mark.parametrize("name", STATED)
-def test_job_equals_its_sql(spark, request, tmp_path, name, feeds):
-    job, data_dir = JOBS[name], request.getfixturevalue(feeds)
-    output = {"output_dir": str(tmp_path)} if "output_dir" in job.__annotations__ else {}
-    assert_same_rows(job(spark, data_dir, **output), run_sql(statement_of(name), data_dir))
+def test_job_equals_its_sql(results, request, name, feeds):
+    assert_same_rows(results[name, feeds].result(), run_sql(statement_of(name), request.getfixturevalue(feeds)))

@@ -10,6 +10,7 @@ from morrow.operators.panel import attach_sentiment, build_panel, regressor_obse
 from morrow.operators.sentiment import append_history, daily_sentiment, prefer_fresh
 from morrow.operators.series import NEWS_DAYS, since
 from morrow.operators.versions import closes
+from morrow.session import broadcast_if_small
 from morrow.settings import FRESH_NEWS_START, NEWS_TOPIC, PAGES_PER_MONTH, PRODUCTION_START, RESEARCH_START
 from morrow.sources.landed import Landed
 
@@ -46,7 +47,7 @@ def refreshed_sentiment(landed: Landed, topic: str | None = None) -> DataFrame:
     wanted = F.lit(True) if topic is None else F.col("topic") == topic
     if topic is not None:
         # Whole runs are kept, because any page of a run can end one of its months.
-        pages = pages.join(pages.where(wanted).select("run_id").distinct(), "run_id", "semi")
+        pages = pages.join(broadcast_if_small(pages.where(wanted).select("run_id").distinct()), "run_id", "semi")
     articles = committed_articles(walk_months(parse_pages(pages))).where(wanted)
     fresh = since(daily_sentiment(articles, landed["sentiment_lexicon"]), NEWS_DAYS, FRESH_NEWS_START)
     return append_history(landed["sentiment_history"].where(wanted), fresh)

@@ -68,18 +68,25 @@ def strongest_partners(series: DataFrame, search: PartnerSearch, candidates: Dat
     best. Those are then ranked across tiles.
     """
     left, rows = _in_blocks(series, search)
-    right, columns = (left, rows) if candidates is None else _in_blocks(candidates, search)
-    tiles = rows * columns
-    left = left.selectExpr("*", "true AS is_left", f"sequence(block * {columns}, (block + 1) * {columns} - 1) AS tile")
-    right = right.selectExpr("*", "false AS is_left", f"sequence(block, {tiles - 1}, {columns}) AS tile")
-    skip_self = candidates is None
+    if among_themselves := candidates is None:
+        # One tile serves both of its blocks, so only half of all tiles are needed.
+        tiles = rows * (rows + 1) // 2
+        members = _meeting(left, rows).selectExpr(
+            "name", "points", "least(block, other) AS row", "greatest(block, other) AS col", "block <= other AS is_left"
+        )
+    else:
+        right, columns = _in_blocks(candidates, search)
+        tiles = rows * columns
+        left = _meeting(left, columns).selectExpr("name", "points", "block AS row", "other AS col", "true AS is_left")
+        right = _meeting(right, rows).selectExpr("name", "points", "other AS row", "block AS col", "false AS is_left")
+        members = left.unionByName(right)
+
+    tasks = min(tiles, MAX_TASKS_PER_CORE * series.sparkSession.sparkContext.defaultParallelism)
     best = (
-        left.unionByName(right)
-        .withColumn("tile", F.explode("tile"))
-        .repartition(min(tiles, MAX_TASKS_PER_CORE * series.sparkSession.sparkContext.defaultParallelism), "tile")
-        .groupBy("tile")
+        members.repartition(tasks, "row", "col")
+        .groupBy("row", "col")
         .applyInArrow(
-            lambda tile: _best_in_tile(tile, search, skip_self),
+            lambda tile: _best_in_tile(tile, search, among_themselves),
             "name string, partner string, pair_rows bigint, correlation double, strength double",
         )
     )
@@ -97,26 +104,42 @@ def _in_blocks(series: DataFrame, search: PartnerSearch) -> tuple[DataFrame, int
     return series.withColumn("block", F.pmod(F.xxhash64("name"), F.lit(blocks))), blocks
 
 
-def _best_in_tile(tile: pa.Table, search: PartnerSearch, skip_self: bool) -> pa.Table:
+def _meeting(series: DataFrame, blocks: int) -> DataFrame:
+    return series.withColumn("other", F.expr(f"explode(sequence(0L, {blocks - 1}L))"))
+
+
+def _best_in_tile(tile: pa.Table, search: PartnerSearch, among_themselves: bool) -> pa.Table:
     tile = tile.sort_by("name")
     points = tile["points"].combine_chunks()
     days, column = np.unique(points.flatten().field("day"), return_inverse=True)
     values = np.full((len(tile), len(days)), np.nan)
     values[pc.list_parent_indices(points), column] = points.flatten().field("value")
-    names, is_left = tile["name"].to_numpy(), tile["is_left"].to_numpy()
 
-    shared, correlation = shared_correlations(values[is_left], values[~is_left], search.min_shared, search.min_spread)
-    if skip_self:
-        _, as_left, as_right = np.intersect1d(names[is_left], names[~is_left], return_indices=True)
-        correlation[as_left, as_right] = np.nan
+    names, left = tile["name"].to_numpy(), tile["is_left"].to_numpy()
+    on_diagonal = among_themselves and tile["row"][0] == tile["col"][0]
+    right = left if on_diagonal else ~left
+    shared, correlation = shared_correlations(values[left], values[right], search.min_shared, search.min_spread)
+    if on_diagonal:
+        correlation = (correlation + correlation.T) / 2
+        np.fill_diagonal(correlation, np.nan)
+    best = [_best_per_row(names[left], names[right], shared, correlation, search.top)]
+    if among_themselves and not on_diagonal:
+        best.append(_best_per_row(names[right], names[left], shared.T, correlation.T, search.top))
+    return pa.concat_tables(best)
+
+
+def _best_per_row(
+    names: np.ndarray, partners: np.ndarray, shared: np.ndarray, correlation: np.ndarray, top: int
+) -> pa.Table:
+    """The partners are in name order, so a stable sort breaks ties by name."""
     strength = np.abs(correlation).round(9)
-    best = np.argsort(-strength, axis=1, kind="stable")[:, : search.top]
+    best = np.argsort(-strength, axis=1, kind="stable")[:, :top]
     row, place = np.nonzero(~np.isnan(np.take_along_axis(strength, best, axis=1)))
     partner = best[row, place]
     return pa.table(
         {
-            "name": pa.array(names[is_left][row], pa.string()),
-            "partner": pa.array(names[~is_left][partner], pa.string()),
+            "name": pa.array(names[row], pa.string()),
+            "partner": pa.array(partners[partner], pa.string()),
             "pair_rows": shared[row, partner],
             "correlation": correlation[row, partner],
             "strength": strength[row, partner],

@@ -7,7 +7,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 
 # Values become whole numbers on this grid, which makes every distance exact; noise separates equal ones.
 GRID_PER_DEVIATION = 2.0**44
-NOISE_STEPS = 2**18
+NOISE_STEPS = 2**15
 SCAN_STEP = 32
 # Raw moments lose the digits by which a sum of squares exceeds the variance in it.
 MAX_CANCELLATION = 1e3

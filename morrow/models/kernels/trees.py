@@ -39,7 +39,7 @@ def boost(features: np.ndarray, labels: np.ndarray, settings: TreeSettings) -> E
     windows, rows, width = features.shape
     known = ~np.isnan(labels)
     levels = _quantile_levels(features, known)
-    base = np.array([y[k].mean() if k.any() else np.nan for y, k in zip(labels, known)])
+    base = np.array([y[k].mean().clip(y[k].min(), y[k].max()) if k.any() else np.nan for y, k in zip(labels, known)])
     residual = np.where(known, labels - base[:, None], 0.0)
 
     random = np.random.default_rng(settings.seed)

@@ -15,18 +15,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from morrow.functions.text import has_lower_case, tokens
-from morrow.session import MAX_BROADCAST_ROWS
+
+MAX_SHIPPED_ENTRIES = 200_000
 
 _MATCH = "struct<position: int, kind: string, weight: double, capitals: boolean>"
 
 
-def match_lexicon(rows: DataFrame, text: str, lexicon: DataFrame, max_shipped: int = MAX_BROADCAST_ROWS) -> DataFrame:
+def match_lexicon(rows: DataFrame, text: str, lexicon: DataFrame, max_shipped: int = MAX_SHIPPED_ENTRIES) -> DataFrame:
     """Add each text's ``token_count`` and its ``matches`` in text order.
 
     A match has the token's ``position``, the entry's ``kind`` and ``weight``, and whether the token
     was written in ``capitals``, that is, without a lower-case letter.
     """
-    entries = lexicon.select("token", "kind", "weight").limit(max_shipped + 1).toArrow()
+    entries = lexicon.select("token", "kind", "weight").where("token != ''").limit(max_shipped + 1).toArrow()
     if entries.num_rows > max_shipped:
         return _match_by_join(rows, text, lexicon)
 

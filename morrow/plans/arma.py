@@ -78,11 +78,11 @@ def arma_backtest_run(
     """
     out = output_folder(spark, output_dir)
     study = arima_study(WalkForward(window, horizon), order, degree)
-    predictions = study.run(research_closes(Landed(spark, data_dir)), out / "predictions")
-    report = _stationarity_report(predictions, failed_fits="prediction IS NULL", not_converged="NOT converged")
-    save_all(out, accuracy=backtest_accuracy(predictions, year), fit_report=report)
+    fits = study.run(research_closes(Landed(spark, data_dir)), out / "finished")
+    report = _stationarity_report(fits, failed_fits="prediction IS NULL", not_converged="NOT converged")
+    saved = save_all(out, predictions=fits, accuracy=backtest_accuracy(fits, year), fit_report=report)
     columns = ["trend_prediction", "residual_forecast", "prediction", "actual", "stationary"]
-    return predictions.select(*FORECASTS.columns, *columns)
+    return saved["predictions"].select(*FORECASTS.columns, *columns)
 
 
 def arma_next_day_forecast(

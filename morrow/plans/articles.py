@@ -20,7 +20,7 @@ from morrow.sources.tables import KeyedTable, save
 SHARD_CUTOFFS = (datetime(2025, 1, 1, tzinfo=UTC), datetime(2026, 3, 10, tzinfo=UTC))
 # The days that the frozen sentiment history covers.
 HISTORY_FIRST_DAY, HISTORY_LAST_DAY = date(2023, 1, 2), FRESH_NEWS_START - timedelta(days=1)
-# 2^14 registers give a standard error of 0.8 %.
+# A sketch keeps the 2^14 smallest hashes: exact up to that many, with a standard error of 0.8 % beyond.
 SKETCH_BITS = 14
 
 
@@ -99,18 +99,19 @@ def article_keyword_search(
 def approx_distinct_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate how many different articles stand behind each topic's sentiment, by year and overall.
 
-    Only sketches are shuffled, and the overall estimate is the union of the yearly ones.
+    Only sketches are shuffled, and the overall estimate is the union of the yearly ones. Neither
+    repeated rows nor their order change an estimate.
     """
     yearly = (
         usable_articles(Landed(spark, data_dir)["news_articles"])
         .groupBy("topic", F.substring("pub_date", 1, 4).alias("year"))
-        .agg(F.count("*").alias("rows"), F.hll_sketch_agg(F.xxhash64("article_id"), SKETCH_BITS).alias("sketch"))
+        .agg(F.count("*").alias("rows"), F.theta_sketch_agg(F.xxhash64("article_id"), SKETCH_BITS).alias("sketch"))
     )
     return (
         yearly.withColumn("period", F.explode(F.array("year", F.lit("all"))))
         .groupBy("topic", "period")
         .agg(
             F.sum("rows").alias("usable_rows"),
-            F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("distinct_articles"),
+            F.theta_sketch_estimate(F.theta_union_agg("sketch", SKETCH_BITS)).alias("distinct_articles"),
         )
     )

@@ -110,3 +110,11 @@ def current_version(output: Folder) -> Version:
     if version is None:
         raise FileNotFoundError(f"nothing has been written to {output.path}")
     return version
+
+
+def superseded_versions(output: Folder) -> list[Folder]:
+    """The folders of earlier writes that the current version no longer uses, for a retention job to expire."""
+    current = current_version(output)
+    in_use = {part.split("/")[0] for part in current.facts.get("parts", {}).values()}
+    folders = [match[0] for match in map(_VERSION.fullmatch, output.names()) if match and not match[2]]
+    return [output / name for name in folders if name < current.name and name not in in_use]

@@ -30,6 +30,7 @@ LEXICON = [
     ("bad", "valence", -2.5),
     ("élan", "valence", 1.1),
     ("meh", "valence", 0.0),
+    ("", "valence", 3.0),
     ("very", "booster", 0.293),
     ("barely", "booster", -0.293),
     ("not", "negation", 0.0),

@@ -62,7 +62,7 @@ def test_a_model_does_not_depend_on_its_batch():
 
 def test_degenerate_windows_are_scored():
     features = np.arange(40.0).reshape(20, 2)
-    assert predict(features, np.full(20, 7.5), features[0], FEW_TREES) == 7.5
+    assert predict(features, np.full(20, 0.1), features[0], FEW_TREES) == 0.1
     assert predict(features[:1], [3.0], features[5], FEW_TREES) == 3.0
     assert 0 < predict(features, features[:, 0], [NAN, NAN], FEW_TREES) < 38
     assert 30 < predict(features, features[:, 0], [1e9, 1e9], replace(FEW_TREES, l1_penalty=0, l2_penalty=0)) < 40
@@ -123,4 +123,10 @@ def test_the_pooled_model_learns_across_price_levels_and_survives_saving(news_dr
     trained, reloaded = (tuples(m.transform(unseen), "t", "prediction", "target") for m in (model, load_model(out)))
     assert trained == reloaded
     assert np.median([abs(prediction / target - 1) for _, prediction, target in trained]) < 0.005
-    assert fit_pooled(features.limit(0), names) is None
+
+
+def test_the_pooled_model_needs_one_training_row(news_driven):
+    features = build_features(news_driven, Lags(1, 1)).where("t = 5")
+    assert fit_pooled(features.limit(0), feature_names(features)) is None
+    scored = fit_pooled(features, feature_names(features), TreeSettings(trees=8, row_sample=0.4)).transform(features)
+    assert scored.first().prediction == pytest.approx(scored.first().target, rel=0.15)

@@ -108,4 +108,7 @@ def test_strongest_partners_equal_a_comparison_of_all_pairs(spark, series_per_bl
         best = sorted(row.drop(name).dropna().items(), key=lambda pair: (-round(abs(pair[1]), 9), pair[0]))[:3]
         for rank, (other, value) in enumerate(best, start=1):
             expected.append((name, rank, other, len(frame[[name, other]].dropna()), pytest.approx(value, abs=1e-10)))
-    assert tuples(ours) == expected
+    rows = tuples(ours)
+    assert rows == expected
+    listed = {(name, other): value for name, _, other, _, value in rows}
+    assert all(listed.get((other, name), value) == value for (name, other), value in listed.items())

@@ -109,3 +109,9 @@ def test_distinct_articles_are_estimated_within_five_percent(spark, medium_feeds
         estimates, exact = tuples(approx_distinct_articles(spark, feeds)), tuples(run_sql(DISTINCT_ARTICLES, feeds))
         assert [row[:3] for row in estimates] == [row[:3] for row in exact]
         assert [row[3] for row in estimates] == pytest.approx([row[3] for row in exact], rel=0.05, abs=2)
+
+
+def test_repeating_and_reordering_rows_changes_no_estimate(spark, tmp_path):
+    rows = [article(f"id{n}", "", f"{2023 + n % 5 // 3}-05-01T10:00:00+0000") for n in range(60_000)]
+    once, twice = land(tmp_path / "once", news_articles=rows), land(tmp_path / "twice", news_articles=rows[::-1] + rows)
+    assert_same_rows(*(approx_distinct_articles(spark, feeds).drop("usable_rows") for feeds in (once, twice)))

@@ -71,8 +71,8 @@ def test_yearly_change_equals_pandas(spark, rows):
 @given(series(30), series(30))
 def test_asof_join_equals_a_search(spark, forward, strict, asked, offered):
     left = spark.createDataFrame([row[:2] for row in asked] * 2 + [("C", day("2020-01-05"))], "ticker string, due date")
-    joined = asof_join(left, spark.createDataFrame(offered, SERIES), TRADING_DAYS, "due", forward=forward, strict=strict)
-    rows = tuples(joined)
+    right = spark.createDataFrame(offered, SERIES)
+    rows = tuples(asof_join(left, right, TRADING_DAYS, "due", forward=forward, strict=strict))
     assert len(rows) == 2 * len(asked) + 1
     for ticker, due, *match in rows:
         distances = {(d - due if forward else due - d).days: [d, v] for key, d, v in offered if key == ticker}

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from morrow.operators.series import TRADING_DAYS
 from morrow.session import broadcast_if_small, shared_path
 from morrow.sources import csv_files
-from morrow.sources.folders import current_version, output_folder
+from morrow.sources.folders import current_version, output_folder, superseded_versions
 from morrow.sources.tables import KeyedTable, load, save
 from tests.support import NAN, assert_same_rows, closes_of, day, tuples
 
@@ -70,6 +70,12 @@ def test_a_night_rewrites_one_year_and_a_history_one_bucket(spark, counters):
     assert totals(counters) == [4, 4, 4, 7, 4, 4]
 
 
+def test_a_version_is_superseded_once_none_of_its_partitions_is_in_use(spark, counters):
+    for _ in range(2):
+        counters.merge(counts(spark, range(6), 2025), add_up)
+    assert superseded_versions(counters.folder) == [counters.folder / "v00000002"]
+
+
 def test_a_numbered_batch_is_merged_once(spark, counters):
     for batch_id in (0, 0, 1, 0):
         counters.merge(counts(spark, [0], 2025, n=10), add_up, batch_id)

@@ -3,6 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+LOWER_CASE_LETTER = r"\p{Ll}"
 WORD_CHARACTER = r"[\p{L}\p{N}]"
 OTHER_CHARACTER = r"[^\p{L}\p{N}]"
 # A run without ASCII white space, less the ASCII punctuation at both ends.
@@ -16,7 +17,7 @@ def tokens(text: Column | str) -> Column:
 
 def has_lower_case(text: Column | str) -> Column:
     """Whether the text holds a lower-case letter of any script."""
-    return F.regexp_like(text, F.lit(r"\p{Ll}"))
+    return F.regexp_like(text, F.lit(LOWER_CASE_LETTER))
 
 
 def words(text: Column | str) -> Column:

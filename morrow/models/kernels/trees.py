@@ -39,6 +39,7 @@ def boost(features: np.ndarray, labels: np.ndarray, settings: TreeSettings) -> E
     windows, rows, width = features.shape
     known = ~np.isnan(labels)
     levels = _quantile_levels(features, known)
+    # The clip makes the mean of equal labels exactly that label.
     base = np.array([y[k].mean().clip(y[k].min(), y[k].max()) if k.any() else np.nan for y, k in zip(labels, known)])
     residual = np.where(known, labels - base[:, None], 0.0)
 
@@ -47,7 +48,7 @@ def boost(features: np.ndarray, labels: np.ndarray, settings: TreeSettings) -> E
     for _ in range(settings.trees):
         drawn = known & (random.random(rows) < settings.row_sample)
         columns = random.permutation(width)[: max(1, int(width * settings.column_sample))]
-        columns = np.append(columns, columns[: len(columns) % 2])
+        columns = np.append(columns, columns[: len(columns) % 2])  # Columns are counted in pairs.
         bins = levels[columns]
         bins += random.integers(LEVELS_PER_BIN, size=(len(columns), 1, 1), dtype=np.uint8)
         bins //= LEVELS_PER_BIN
@@ -63,7 +64,10 @@ def boost(features: np.ndarray, labels: np.ndarray, settings: TreeSettings) -> E
 
 
 def _quantile_levels(features: np.ndarray, known: np.ndarray) -> np.ndarray:
-    """Each value's level, shaped (feature, window, row): that of the nearest training value, or of the median."""
+    """Each value's level, shaped (feature, window, row): that of the nearest training value.
+
+    A missing value, which only the origin and untrained rows can have, takes the median's level.
+    """
     columns = features.transpose(2, 0, 1)
     ascending, counts = np.sort(np.where(known, columns, np.inf)), known.sum(axis=1)
     levels = np.zeros(columns.shape, np.uint8)

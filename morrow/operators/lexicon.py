@@ -6,7 +6,6 @@ larger one is joined to the tokens instead, with the same result.
 """
 
 import string
-import unicodedata
 
 import numpy as np
 import pyarrow as pa
@@ -14,18 +13,18 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from morrow.functions.text import has_lower_case, tokens
+from morrow.functions.text import LOWER_CASE_LETTER, has_lower_case, tokens
 
 MAX_SHIPPED_ENTRIES = 200_000
 
-_MATCH = "struct<position: int, kind: string, weight: double, capitals: boolean>"
+_MATCH = "struct<position: int, kind: string, weight: double, shouted: boolean>"
 
 
 def match_lexicon(rows: DataFrame, text: str, lexicon: DataFrame, max_shipped: int = MAX_SHIPPED_ENTRIES) -> DataFrame:
     """Add each text's ``token_count`` and its ``matches`` in text order.
 
     A match has the token's ``position``, the entry's ``kind`` and ``weight``, and whether the token
-    was written in ``capitals``, that is, without a lower-case letter.
+    is ``shouted``: without a lower-case letter, in a text that has one.
     """
     entries = lexicon.select("token", "kind", "weight").where("token != ''").limit(max_shipped + 1).toArrow()
     if entries.num_rows > max_shipped:
@@ -33,20 +32,20 @@ def match_lexicon(rows: DataFrame, text: str, lexicon: DataFrame, max_shipped: i
 
     @F.arrow_udf(f"token_count int, matches array<{_MATCH}>")
     def lookup(texts: pa.Array) -> pa.Array:
-        return _match_batch(texts, entries)
+        return _match_batch(texts.fill_null(""), entries)
 
     return rows.withColumn("found", lookup(text)).select(*rows.columns, "found.*")
 
 
 def _match_batch(texts: pa.Array, entries: pa.Table) -> pa.StructArray:
     """Match a batch of texts. Each distinct spelling in it is stripped and looked up once."""
-    pieces = pc.ascii_split_whitespace(texts.fill_null(""))
+    pieces = pc.ascii_split_whitespace(texts)
     spelling = pieces.flatten().dictionary_encode()
     index = spelling.indices.to_numpy()
     stripped = pc.ascii_trim(spelling.dictionary, string.punctuation).to_pylist()
     entry = pc.index_in(pa.array(map(str.lower, stripped), entries["token"].type), entries["token"])
     known = entry.is_valid().to_numpy(zero_copy_only=False)
-    capitals = np.array([hit and "Ll" not in map(unicodedata.category, word) for hit, word in zip(known, stripped)])
+    capitals, mixed_case = ~_has_lower_case(spelling.dictionary), _has_lower_case(texts)
 
     tokens_before = np.append(0, np.array([word != "" for word in stripped], bool)[index].cumsum()).astype(np.int32)
     bounds = pieces.offsets.to_numpy()
@@ -57,16 +56,20 @@ def _match_batch(texts: pa.Array, entries: pa.Table) -> pa.StructArray:
         "position": pa.array(tokens_before[hits] - np.repeat(tokens_before[bounds[:-1]], np.diff(offsets))),
         "kind": found["kind"].combine_chunks(),
         "weight": found["weight"].combine_chunks(),
-        "capitals": pa.array(capitals[index[hits]].astype(bool)),
+        "shouted": pa.array(capitals[index[hits]] & np.repeat(mixed_case, np.diff(offsets))),
     }
     matches = pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays(fields.values(), fields))
     return pa.StructArray.from_arrays([np.diff(tokens_before[bounds]), matches], ["token_count", "matches"])
 
 
+def _has_lower_case(texts: pa.Array) -> np.ndarray:
+    return pc.match_substring_regex(texts, LOWER_CASE_LETTER).to_numpy(zero_copy_only=False)
+
+
 def _match_by_join(rows: DataFrame, text: str, lexicon: DataFrame) -> DataFrame:
-    keyed = rows.withColumn("digest", F.sha2(text, 256))
-    words = keyed.select("digest", F.posexplode(tokens(text)).alias("position", "word"))
-    match = F.struct("position", "kind", "weight", (~has_lower_case("word")).alias("capitals"))
+    keyed = rows.withColumns({"digest": F.sha2(text, 256), "mixed_case": has_lower_case(text)})
+    words = keyed.select("digest", "mixed_case", F.posexplode(tokens(text)).alias("position", "word"))
+    match = F.struct("position", "kind", "weight", (F.col("mixed_case") & ~has_lower_case("word")).alias("shouted"))
     matches = (
         words.join(lexicon, F.lower("word") == F.col("token"))
         .groupBy("digest")

@@ -4,7 +4,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from morrow.functions.numbers import finite
-from morrow.functions.text import has_lower_case
 from morrow.operators.articles import usable_articles
 from morrow.operators.lexicon import match_lexicon
 from morrow.operators.series import NEWS_DAYS
@@ -38,7 +37,7 @@ def score_sentiment(rows: DataFrame, text: str, lexicon: DataFrame) -> DataFrame
     contrast_at = F.expr("get(matches, int(array_position(matches.kind, 'contrast')) - 1).position")
     return (
         match_lexicon(rows, text, lexicon)
-        .withColumns({**marks, "mixed_case": has_lower_case(text), "contrast_at": contrast_at})
+        .withColumns({**marks, "contrast_at": contrast_at})
         .withColumn("valence", F.round(_total_valence(), 9))
         .withColumn("strength", F.expr(f"valence + sign(valence) * ({_PUNCTUATION_GAIN})"))
         .withColumn("score", F.expr(f"round(strength / sqrt(strength * strength + {NORMALISER}), {SCORE_DECIMALS})"))
@@ -84,8 +83,8 @@ def append_history(history: DataFrame, fresh: DataFrame) -> DataFrame:
 
 
 def prefer_fresh(appended: DataFrame) -> DataFrame:
-    """One row of ``append_history`` per topic and day: on a clash, the fresh one."""
-    return appended.where("source = 'fresh' OR NOT clash")
+    """One topic's rows of ``append_history`` as one ``sentiment`` per day: on a clash, the fresh one."""
+    return appended.groupBy("news_date").agg(F.expr("max_by(sentiment, source = 'fresh') AS sentiment"))
 
 
 def _total_valence() -> Column:
@@ -101,7 +100,7 @@ def _total_valence() -> Column:
     return F.expr(f"""
         aggregate(
             transform(matches, (m, i) -> if(m.kind != 'valence', 0,
-                (m.weight + sign(m.weight) * (if(m.capitals AND mixed_case, {CAPITALS_GAIN}d, 0) + {boosts}))
+                (m.weight + sign(m.weight) * (if(m.shouted, {CAPITALS_GAIN}d, 0) + {boosts}))
                 * {negations}
                 * CASE WHEN m.position < contrast_at THEN {BEFORE_CONTRAST}d
                        WHEN m.position > contrast_at THEN {AFTER_CONTRAST}d ELSE 1 END)),

@@ -11,7 +11,7 @@ from morrow.models.diagnostics import MIN_TEST_ROWS, adf_test, rolling_adf_test
 from morrow.models.studies import arima_study
 from morrow.models.trend import detrend
 from morrow.operators.accuracy import backtest_accuracy
-from morrow.operators.series import FORECASTS, TRADING_DAYS, last_n
+from morrow.operators.series import FORECASTS, TRADING_DAYS
 from morrow.session import checkpoint
 from morrow.settings import ARIMA_ORDER, NEXT_DAY_WALK, RESEARCH_WALK, SCORED_YEAR, TREND_DEGREE, WalkForward
 from morrow.sources.folders import output_folder
@@ -98,8 +98,7 @@ def arma_next_day_forecast(
 
     Writes the ``coefficients`` with the forecasts, and lists the fits that are ``not_converged``.
     """
-    out = output_folder(spark, output_dir)
-    closes = checkpoint(last_n(research_closes(Landed(spark, data_dir)), TRADING_DAYS, window))
+    out, closes = output_folder(spark, output_dir), research_closes(Landed(spark, data_dir))
     fits = save(backtest_arima(closes, replace(NEXT_DAY_WALK, window=window), order, degree), out / "coefficients")
     save(fits.where("NOT converged OR prediction IS NULL"), out / "not_converged")
     p, _, q = order

@@ -133,6 +133,13 @@ def test_a_file_with_other_columns_is_refused(spark, out):
         csv_files.read_dated_csv(files, "ticker string, trade_date date, volume double").collect()
 
 
+def test_columns_can_be_named_by_position(out):
+    out.create()
+    Path(out.path, "panel.csv").write_text(",Close,Dollar\n2024-01-02,2060.5,\n")
+    panel = csv_files.read_dated_csv(out / "panel.csv", "trade_date date, price double, dxy double", by_position=True)
+    assert tuples(panel) == [(day("2024-01-02"), 2060.5, None)]
+
+
 def test_sentiment_files_start_with_an_unnamed_row_number(spark, out):
     rows = [("r&d/é", day("2024-01-09"), 0.5), ("r&d/é", day("2024-01-02"), -0.25), ("", day("2024-01-02"), NAN)]
     files = csv_files.write_sentiment(spark.createDataFrame(rows, ["topic", "news_date", "sentiment"]), out)

@@ -1,7 +1,7 @@
 """One boosted-tree model for all tickers together, trained across the cluster by MLlib.
 
 Prices of different tickers are not comparable, so the model sees each price relative to the row's
-own and learns the next day's move in percent. Nothing dated after a row enters its rescaling.
+own and learns the next day's move. Nothing dated after a row enters its rescaling.
 """
 
 import math
@@ -18,6 +18,10 @@ from morrow.settings import TREES, TreeSettings
 from morrow.sources.folders import Folder, current_version, new_version
 
 TRAINING_ROWS_PER_TASK = 5_000
+# The move is about the percent change while that is small, and damped beyond. Otherwise a few closes
+# in the wrong unit would dominate the squared error, and spoil the forecasts of every ticker.
+MOVE = f"asinh(100 * ln({LABEL} / price))"
+PRICE_AFTER_MOVE = "price * exp(sinh(predicted_move) / 100)"
 
 
 def fit_pooled(training: DataFrame, features: list[str], settings: TreeSettings = TREES) -> PipelineModel | None:
@@ -47,8 +51,8 @@ def fit_pooled(training: DataFrame, features: list[str], settings: TreeSettings
         subsamplingRate=settings.row_sample,
         featureSubsetStrategy=str(float(settings.column_sample)),
         seed=settings.seed,
-    ).fit(checkpoint(examples.selectExpr("features", f"100 * ({LABEL} / price - 1) AS move")))
-    return PipelineModel([rescale, assemble, trees, _adding("price * (1 + predicted_move / 100) AS prediction")])
+    ).fit(checkpoint(examples.selectExpr("features", f"{MOVE} AS move")))
+    return PipelineModel([rescale, assemble, trees, _adding(f"{PRICE_AFTER_MOVE} AS prediction")])
 
 
 def save_model(model: PipelineModel, features: list[str], output: Folder) -> None:

@@ -125,6 +125,16 @@ def test_the_pooled_model_learns_across_price_levels_and_survives_saving(news_dr
     assert np.median([abs(prediction / target - 1) for _, prediction, target in trained]) < 0.005
 
 
+def test_one_tickers_wrong_units_do_not_spoil_the_pooled_model(spark):
+    cents = np.where(np.random.default_rng(0).random(400) < 0.03, 100, 1)
+    features = build_features(closes_of(spark, clean=random_walk(1, 400), dirty=random_walk(2, 400) * cents)).dropna()
+    model = fit_pooled(features.where("t < 300"), feature_names(features), TreeSettings(trees=3))
+    errors = model.transform(features.where("t >= 300 AND ticker = 'clean'")).selectExpr(
+        "median(abs(prediction / target - 1)) AS model", "median(abs(price / target - 1)) AS naive"
+    )
+    assert errors.where("model < 1.5 * naive").count() == 1
+
+
 def test_the_pooled_model_needs_one_training_row(news_driven):
     features = build_features(news_driven, Lags(1, 1)).where("t = 5")
     assert fit_pooled(features.limit(0), feature_names(features)) is None

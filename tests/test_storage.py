@@ -100,6 +100,14 @@ def test_shards_from_other_tools_are_united_by_their_headers(spark, out):
     assert tuples(shards) == [('a, "b"', "top", None), ("c", None, 7)]
 
 
+def test_a_subfolder_of_shards_with_different_headers_is_refused(out):
+    (out / "mixed").create()
+    Path(out.path, "mixed", "one.csv").write_text("abstract,pub_date\na,b\n")
+    Path(out.path, "mixed", "two.csv").write_text("pub_date,abstract\nb,a\n")
+    with pytest.raises(Exception, match="header|FAILED_READ_FILE"):
+        csv_files.read_shards(out, "abstract string").collect()
+
+
 def test_shards_keep_every_character(spark, out):
     # Made-up texts of the characters that CSV handles worst.
     pick, awkward = random.Random(1), "a ,\"\\\n\r\t\x00#\ufeffé📉'N\x1a\u2028\x85"

@@ -47,6 +47,7 @@ def _match_batch(texts: pa.Array, entries: pa.Table) -> pa.StructArray:
     known = entry.is_valid().to_numpy(zero_copy_only=False)
     capitals, mixed_case = ~_has_lower_case(spelling.dictionary), _has_lower_case(texts)
 
+    # The pieces of all texts lie end to end; ``bounds`` and ``offsets`` say where each text's pieces and hits begin.
     tokens_before = np.append(0, np.array([word != "" for word in stripped], bool)[index].cumsum()).astype(np.int32)
     bounds = pieces.offsets.to_numpy()
     hits = np.flatnonzero(known[index])

@@ -1,4 +1,4 @@
-"""Walk-forward evaluation as data: origins, their windows, and the closes they are judged by.
+"""Walk-forward evaluation as data: origins, their windows, and the closes that followed them.
 
 No origin depends on another, so a backtest is not a loop. Origins become rows, and their windows
 either rows too (``window_members``) or compact blocks for fitting (``pack_windows``).

@@ -44,7 +44,7 @@ WITH checked AS ({ARTICLE_PAGE_VALIDATION}), slots AS (
 ), stops AS (
     SELECT * FROM walked WHERE reason != 'ok'
     QUALIFY row_number() OVER (PARTITION BY run_id, begin_date ORDER BY page_no) = 1
-), judged AS (
+), decided AS (
     SELECT *, NOT EXISTS (
         SELECT 1 FROM stops e WHERE e.run_id = s.run_id AND e.begin_date <= s.begin_date AND e.reason = 'rate_limited'
     ) AS committed
@@ -52,7 +52,7 @@ WITH checked AS ({ARTICLE_PAGE_VALIDATION}), slots AS (
 )
 SELECT run_id, begin_date, page_no::INT AS pages_read, reason AS stop_reason, committed,
     if(committed, coalesce(docs_before, 0), 0)::BIGINT AS articles
-FROM judged
+FROM decided
 """
 
 ARTICLE_COLLECTION_RUN = f"""
@@ -81,12 +81,17 @@ GROUP BY ALL
 
 COLLECTION_MATCH_COUNTS = rf"""
 WITH pieces AS ({COLLECTION_REQUEST_PLAN}), candidates AS MATERIALIZED (
-    SELECT run_id, begin_date, lower(p.topic) AS phrase, lower(abstract) AS text
+    SELECT run_id, begin_date, lower(p.topic) AS phrase,
+        string_split(chr(1) || lower(abstract) || chr(1), phrase) AS around
     FROM pieces p JOIN ({USABLE_ARTICLES}) ON news_date BETWEEN begin_date AND end_date
-    WHERE phrase != '' AND contains(text, phrase)
+    WHERE phrase != '' AND contains(lower(abstract), phrase)
 ), counts AS (
     SELECT run_id, begin_date, count(*) AS found FROM candidates
-    WHERE regexp_matches(text, '(^|[^\pL\pN])' || regexp_escape(phrase) || '($|[^\pL\pN])') GROUP BY ALL
+    WHERE list_bool_or([
+        NOT regexp_matches(right(phrase || around[i], 1) || left(around[i + 1] || phrase, 1), '[\pL\pN]')
+        FOR i IN range(1, len(around))
+    ])
+    GROUP BY ALL
 )
 SELECT run_id, begin_date, topic, coalesce(found, 0) AS matches, greatest(matches - 50, 0) AS beyond_cap
 FROM pieces LEFT JOIN counts USING (run_id, begin_date)

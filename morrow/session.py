@@ -18,6 +18,7 @@ def get_session(master: str | None = None, config: dict[str, str] | None = None)
         "spark.sql.session.timeZone": "UTC",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
+        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
         # Recording a call site for every column expression slows plan building down by a third.
         "spark.python.sql.dataFrameDebugging.enabled": "false",
         # Streams and waves run the same plans again and again; these two let them reuse the generated code.
@@ -31,16 +32,24 @@ def get_session(master: str | None = None, config: dict[str, str] | None = None)
 
 
 def shared_path(spark: SparkSession) -> str:
-    """The folder that all executors can reach: ``spark.checkpoint.dir``, which a cluster must set."""
+    """The folder that all executors can reach: ``spark.checkpoint.dir``, which a cluster must set.
+
+    Only a session that runs in a single process may leave it unset, and then gets a temporary folder.
+    """
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if context.getCheckpointDir() is None:
-        if not configured and not context.master.startswith("local"):
+        if not configured and context.master.partition("[")[0] != "local":
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
         context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="morrow-"))
     return configured or context.getCheckpointDir()
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """Into how many parts the session splits a shuffle, which tells how large its data is meant to be."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, where they outlive any executor."""
     shared_path(rows.sparkSession)

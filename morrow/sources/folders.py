@@ -88,6 +88,18 @@ def output_folder(spark: SparkSession, path: str | None) -> Folder:
     return Folder(spark, str(path)) if path else Folder(spark, shared_path(spark)) / f"run-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def scratch_folder(spark: SparkSession) -> Iterator[Folder]:
+    """Make a new folder under ``spark.checkpoint.dir``, and remove that folder when the block ends."""
+    folder = Folder(spark, shared_path(spark)) / f"scratch-{uuid.uuid4().hex}"
+    folder.create()
+    try:
+        yield folder
+    finally:
+        files, path = folder._open()
+        files.delete(path, True)
+
+
 @contextmanager
 def new_version(output: Folder) -> Iterator[Version]:
     """Give an unused version to fill. It becomes the current one if the block ends without an error."""

@@ -1,16 +1,18 @@
 """Parquet tables that are replaced whole, and keyed ones that are updated partition by partition."""
 
 import math
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
+from itertools import count
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from morrow.session import run_together
-from morrow.sources.folders import Folder, current_version, find_version, new_version
+from morrow.sources.folders import Folder, current_version, find_version, new_version, scratch_folder
 
 Transform = Callable[[DataFrame], DataFrame]
 
@@ -47,6 +49,24 @@ def load(table: Folder) -> DataFrame:
     return table.spark.read.schema(schema).parquet(version.folder.path)
 
 
+@contextmanager
+def staging(spark: SparkSession) -> Iterator[Callable[..., DataFrame]]:
+    """Give a function ``stage(rows, *partition_by)`` that computes rows once into a table in the shared folder.
+
+    Unlike a checkpoint, a staged table is columnar and has a known size, so later steps read only what they
+    need and joins on it can split hot keys. The tables last until the block ends.
+    """
+    numbers = count()
+    with scratch_folder(spark) as folder:
+
+        def stage(rows: DataFrame, *partition_by: str) -> DataFrame:
+            path = (folder / str(next(numbers))).path
+            rows.write.parquet(path, partitionBy=list(partition_by) or None)
+            return spark.read.schema(rows.schema).parquet(path).select(rows.columns)
+
+        yield stage
+
+
 @dataclass(frozen=True)
 class KeyedTable:
     """A table whose updates rewrite only the partitions they touch, and take effect all at once.

@@ -13,6 +13,9 @@ from morrow.llm.kernels.simhash import BLOCKS, BenchmarkIndex, flips_within
 from morrow.llm.kernels.texts import map_chunks
 from morrow.session import checkpoint
 
+# Enough text at a time that each table of the index is read many times while it is in the processor's cache.
+CHUNK_BYTES = 1 << 20
+
 _LEAKS = "array<struct<item_id long, similarity double, first_word int>>"
 _ARROW_LEAKS = pa.list_(pa.struct({"item_id": pa.int64(), "similarity": pa.float64(), "first_word": pa.int32()}))
 
@@ -44,7 +47,7 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, settings: LeakSetting
     shuffled unless the benchmark needs several passes.
 
     Null and empty texts leak nothing, and such items match nothing. A very short item matches wherever its words
-    occur. Of equally good windows the first counts. Ids may be null or repeated, and no rows give no rows.
+    occur. Of several verbatim copies the first is given. Ids may be null or repeated, and no rows give no rows.
     """
     # An item's text and word bounds, and two fingerprints that are each listed many times in every block's table.
     size = 4 * F.octet_length(text_bytes()) + 2 * BLOCKS * len(flips_within(settings.radius)) * 4
@@ -80,6 +83,6 @@ def _leaks(items: DataFrame, settings: LeakSettings) -> Column:
 
     @F.arrow_udf(_LEAKS)
     def search(texts: pa.Array) -> pa.Array:
-        return map_chunks(texts, search_chunk)
+        return map_chunks(texts, search_chunk, CHUNK_BYTES)
 
     return F.sort_array(F.array_distinct(search(text_bytes())))

@@ -14,27 +14,32 @@ MAX_WEIGHT = 8
 MAX_WINDOW = 4095
 # Windows come in a ladder of lengths, each this much longer than the one before.
 LADDER_STEP = 1.25
-WINDOWS_PER_PASS = 4096
+WINDOWS_PER_PASS = 2048
+MAX_LOOKUPS = 1 << 15
 BLOCKS = 4
 
-_SIGNS = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1).astype(np.int16) * 2 - 1
-# Row 256 * weight + byte holds plus or minus that weight for each of the byte's bits.
-_VOTES = (np.arange(MAX_WEIGHT + 1, dtype=np.int16)[:, None, None] * _SIGNS).reshape(-1, 8)
+_SIGNS = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1).astype(int) * 2 - 1
+# Row 256 * weight + byte holds, for each of the byte's bits, the greatest weight plus or minus that weight.
+_VOTES = (MAX_WEIGHT + np.arange(MAX_WEIGHT + 1)[:, None, None] * _SIGNS).astype(np.uint16).reshape(-1, 8)
 
 
-class Fingerprints:
-    """The SimHash (Charikar, 2002) of any window over weighted words, from running sums of their bits."""
+def window_fingerprints(hashes: np.ndarray, weights: np.ndarray, lengths: Sequence[int]) -> list[np.ndarray]:
+    """For each length, the SimHash (Charikar, 2002) of every window of that many weighted words.
 
-    def __init__(self, hashes: np.ndarray, weights: np.ndarray):
-        votes = _VOTES.take(hashes.view(np.uint8).reshape(-1, 8) + 256 * weights[:, None], axis=0).reshape(-1, 64)
-        self.sums = np.zeros((len(votes) + 1, 64), np.int16)
-        # The sums wrap around, but their differences over a window are right.
-        np.cumsum(votes, axis=0, out=self.sums[1:])
-
-    def of_windows(self, length: int, count: int) -> np.ndarray:
-        """The fingerprints of the first ``count`` windows of ``length`` words, or of as many as there are."""
-        ends = self.sums[length : length + count]
-        return np.packbits((ends - self.sums[: len(ends)]).ravel() > 0).view(np.uint64)
+    A window's votes are the difference of two running sums. Those are added four to a machine word and overflow
+    into each other, which the subtraction undoes.
+    """
+    fingerprints = [np.empty(max(len(hashes) - length + 1, 0), np.uint64) for length in lengths]
+    for first in range(0, len(hashes), WINDOWS_PER_PASS):
+        reach = slice(first, first + WINDOWS_PER_PASS + max(lengths, default=0))
+        votes = _VOTES.take(hashes[reach].view(np.uint8).reshape(-1, 8) + 256 * weights[reach, None], axis=0)
+        sums = np.zeros((len(votes) + 1, 16), np.uint64)
+        np.cumsum(votes.reshape(-1, 64).view(np.uint64), axis=0, out=sums[1:])
+        for length, found in zip(lengths, fingerprints):
+            ends = sums[length : length + WINDOWS_PER_PASS]
+            won = (ends - sums[: len(ends)]).ravel().view(np.uint16) > MAX_WEIGHT * length
+            found[first : first + WINDOWS_PER_PASS] = np.packbits(won).view(np.uint64)
+    return fingerprints
 
 
 class HammingIndex:
@@ -53,16 +58,20 @@ class HammingIndex:
             entries = (np.argsort(values, kind="stable") // len(flips)).astype(np.int32)
             self.tables.append((counts > 0, offsets_of(counts).astype(np.int32), entries))
 
-    def near(self, queries: np.ndarray) -> Iterator[tuple[int, int]]:
-        """The numbers of query and fingerprint for every pair within the radius, once per block that finds it."""
-        for block, (filled, offsets, entries) in zip(queries.view(np.uint16).reshape(-1, BLOCKS).T, self.tables):
-            query = np.flatnonzero(filled.take(block))
-            value = block.take(query).astype(np.intp)
-            starts = offsets.take(value)
-            counts = offsets.take(value + 1) - starts
-            query, entry = np.repeat(query, counts), entries.take(ranges(starts, counts))
-            close = np.bitwise_count(queries.take(query) ^ self.fingerprints.take(entry)) <= self.radius
-            yield from zip(query[close].tolist(), entry[close].tolist())
+    def near(self, queries: np.ndarray) -> Iterator[tuple[int, int, int]]:
+        """Query, fingerprint and distance for every pair within the radius, once for each block that finds it."""
+        batch = max(1, MAX_LOOKUPS // (1 + (len(self.tables[0][2]) >> 16)))
+        for first in range(0, len(queries), batch):
+            blocks = queries[first : first + batch].view(np.uint16).reshape(-1, BLOCKS).T.astype(np.intp, order="C")
+            for block, (filled, offsets, entries) in zip(blocks, self.tables):
+                query = np.flatnonzero(filled.take(block))
+                value = block.take(query)
+                starts = offsets.take(value)
+                counts = offsets.take(value + 1) - starts
+                query, entry = np.repeat(first + query, counts), entries.take(ranges(starts, counts))
+                distance = np.bitwise_count(queries.take(query) ^ self.fingerprints.take(entry))
+                close = np.flatnonzero(distance <= self.radius)
+                yield from zip(query[close].tolist(), entry[close].tolist(), distance[close].tolist())
 
 
 def flips_within(radius: int) -> np.ndarray:
@@ -81,7 +90,7 @@ class BenchmarkIndex:
         for item in np.flatnonzero(self.sizes).tolist():
             size, own = int(self.sizes[item]), slice(*self.items.offsets[item : item + 2])
             length = _ladder_length(size)
-            windows = Fingerprints(hashes[own], weights[own]).of_windows(length, size)
+            (windows,) = window_fingerprints(hashes[own], weights[own], [length])
             by_length.setdefault(length, []).extend((windows[at], (item, at)) for at in sorted({0, size - length}))
         self.indexes = {n: HammingIndex(np.array([f for f, _ in rows]), radius) for n, rows in by_length.items()}
         self.origins = {n: [origin for _, origin in rows] for n, rows in by_length.items()}
@@ -89,7 +98,7 @@ class BenchmarkIndex:
     def matches(self, texts: Sequence[bytes]) -> list[dict[int, tuple[float, int]]]:
         """For each text, the items that a window of it resembles: the best similarity, and that window's first word."""
         words, found = Words.folded(texts), [{} for _ in texts]
-        for row, item, start in sorted(self._candidates(words)):
+        for _, row, item, start in sorted(self._candidates(words)):
             if (best := found[row].get(item, (0.0,))[0]) == 1:
                 continue
             first, end = max(start, words.offsets[row]), min(start + self.sizes[item], words.offsets[row + 1])
@@ -99,18 +108,16 @@ class BenchmarkIndex:
                 found[row][item] = similarity, int(first - words.offsets[row])
         return found
 
-    def _candidates(self, words: Words) -> set[tuple[int, int, int]]:
-        """Text, item, and the word where the item would start, for all windows whose fingerprint is near an item's."""
-        hashes, weights, found = words.hashes(), np.minimum(words.lengths, MAX_WEIGHT), set()
-        for first in range(0, len(hashes), WINDOWS_PER_PASS):
-            reach = slice(first, first + WINDOWS_PER_PASS + max(self.indexes, default=0))
-            fingerprints = Fingerprints(hashes[reach], weights[reach])
-            for length, index in self.indexes.items():
-                for window, entry in index.near(fingerprints.of_windows(length, WINDOWS_PER_PASS)):
-                    # A window that straddles two texts counts for the one that has its middle.
-                    row = int(words.offsets.searchsorted(first + window + length // 2, "right")) - 1
+    def _candidates(self, words: Words) -> set[tuple[int, int, int, int]]:
+        """For windows whose fingerprint is near an item's: distance, text, item, and where the item would start."""
+        lengths, found = list(self.indexes), set()
+        fingerprints = window_fingerprints(words.hashes(), np.minimum(words.lengths, MAX_WEIGHT), lengths)
+        for length, queries in zip(lengths, fingerprints):
+            for window, entry, distance in self.indexes[length].near(queries):
+                row = int(words.offsets.searchsorted(window, "right")) - 1
+                if window + length <= words.offsets[row + 1]:
                     item, at = self.origins[length][entry]
-                    found.add((row, item, first + window - at))
+                    found.add((distance, row, item, window - at))
         return found
 
 

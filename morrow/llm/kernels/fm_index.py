@@ -70,8 +70,10 @@ class FmIndex:
         """Per position: how many symbols from there on, up to the cap, occur that often in the indexed texts.
 
         A match grows leftwards by backward search. Where it cannot, it is cut on the right to the next length that
-        has more occurrences, and tries again (Ohlebusch, Gog and Kügel, 2010). No match holds a separator.
+        has more occurrences, and tries again (Ohlebusch, Gog and Kügel, 2010). No match holds a separator, nor a
+        symbol that the texts lack.
         """
+        stream = np.where(stream >> len(self.transform.levels), SEPARATOR, stream)
         lengths = np.zeros(len(stream), np.int32)
         first = np.arange(0, len(stream), LANE_SYMBOLS)
         at = np.minimum(first + LANE_SYMBOLS + self.cap - 1, len(stream)) - 1

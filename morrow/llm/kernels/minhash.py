@@ -87,7 +87,7 @@ class ShingleSets:
         self.offsets, self.alphabet, self.threshold = offsets_of(self.n_shared), codes.max(initial=0) + 1, threshold
 
     def partners(self, probe: int, wanted: np.ndarray) -> np.ndarray:
-        """The ``wanted`` texts whose Jaccard similarity with the probe reaches the threshold."""
+        """The ``wanted`` other texts whose Jaccard similarity with the probe reaches the threshold."""
         others = np.flatnonzero(wanted)
         others = others[self._enough(np.minimum(self.n_shared[probe], self.n_shared[others]), probe, others)]
         in_probe = np.zeros(self.alphabet, bool)

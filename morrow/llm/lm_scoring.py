@@ -31,7 +31,7 @@ PIECE_TOKENS = 4096
 
 @dataclass(frozen=True)
 class LmSettings:
-    """Every token is trained on ``epochs`` times; in each epoch, the workers' networks are averaged ``rounds`` times."""
+    """Every token is trained on ``epochs`` times; per epoch, the workers' networks are averaged ``rounds`` times."""
 
     shape: Shape = Shape()
     epochs: int = 1
@@ -108,7 +108,8 @@ def score_pseudo_likelihood(documents: DataFrame, model: LanguageModel) -> DataF
 
 def _count(documents: DataFrame) -> tuple[Vocabulary, np.ndarray]:
     """The vocabulary and the tokens' prior, from exact counts of all words and of the byte pairs in them."""
-    partial = documents.select(text_bytes().alias("text")).mapInArrow(_count_batches, "is_word boolean, id long, n long")
+    texts = documents.select(text_bytes().alias("text"))
+    partial = texts.mapInArrow(_count_batches, "is_word boolean, id long, n long")
     with staging(documents.sparkSession) as stage:
         counts = stage(partial.groupBy("is_word", "id").agg(F.sum("n").alias("n")))
         frequent = counts.where("is_word").orderBy(F.desc("n"), "id").limit(VOCABULARY_WORDS).toArrow()

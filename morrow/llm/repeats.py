@@ -80,9 +80,11 @@ def search_shards(passages: DataFrame, search: Callable[[pa.Table], pa.Table], s
     A shard holds either whole homes, and its column ``parts`` is 1, or one of that many parts of a single home.
     """
     size = F.sum(F.octet_length("text"))
-    homes = checkpoint(passages.groupBy("home").agg(size.alias("size")))
-    shards = math.ceil((homes.where(F.col("size") <= shard_bytes).agg(F.sum("size")).first()[0] or 1) / shard_bytes)
-    crowded = homes.select("home", F.ceil(F.col("size") / shard_bytes).alias("parts")).where(F.col("parts") > 1)
+    # A part has several passages even if they are huge, or passing them on would never make them fewer.
+    parts = F.least(F.ceil(size / shard_bytes), F.ceil(F.count("*") / 4))
+    homes = checkpoint(passages.groupBy("home").agg(size.alias("size"), parts.alias("parts")))
+    shards = math.ceil((homes.where(F.col("parts") == 1).agg(F.sum("size")).first()[0] or 1) / shard_bytes)
+    crowded = homes.where(F.col("parts") > 1).drop("size")
     dealt = passages.join(crowded, "home", "left").fillna(1, "parts")
     part = F.xxhash64("home", F.pmod(F.xxhash64("key", "start"), "parts"))
     dealt = dealt.withColumn("shard", F.when(F.col("parts") > 1, part).otherwise(F.pmod("home", F.lit(shards))))

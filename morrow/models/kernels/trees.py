@@ -1,27 +1,20 @@
 """Gradient-boosted regression trees for a batch of small, independent training windows.
 
-The objective is the regularised squared error of Chen and Guestrin (2016), with their approximate
-split search: each tree tries a quantile grid per feature. The grid is shifted at random from tree
-to tree, so the ensemble resolves ``LEVELS`` quantiles at the price of ``BINS``.
+The objective is the regularised squared error of Chen and Guestrin (2016), with their exact split
+search: every node tries every boundary between two distinct values of every sampled feature.
 
 All windows of a batch grow their k-th tree in the same array operations. They share no statistic,
 so a model does not depend on the batch it was fitted in.
 """
 
-from itertools import product
 from typing import NamedTuple
 
 import numpy as np
 
 from morrow.settings import TreeSettings
 
-BINS = 8
-LEVELS_PER_BIN = 32
-LEVELS = (BINS - 1) * LEVELS_PER_BIN
-# Weights are multiples of this, so their sums are exact in whatever order they are added.
-WEIGHT_STEP = 2.0**-38
-# Turns the joint histogram of two columns into the cumulative histogram of each.
-_UP_TO_BIN = np.hstack([np.tri(BINS).repeat(BINS, axis=1), np.tile(np.tri(BINS), BINS)]).reshape(2 * BINS, -1)
+# A node's deviations from its mean are scaled to integers with this sum of sizes, so that running sums are exact.
+RESOLUTION = 2.0**30
 
 
 class Ensembles(NamedTuple):
@@ -30,6 +23,17 @@ class Ensembles(NamedTuple):
     splits: np.ndarray  # (window, feature)
 
 
+class _Columns(NamedTuple):
+    """The features of a batch, whose rows are numbered across its windows."""
+
+    values: np.ndarray  # (feature, row)
+    entries: np.ndarray  # (feature, training row): window by window in ascending order, the value's rank above the row
+    row_mask: int
+
+    def rows_of(self, entries: np.ndarray) -> np.ndarray:
+        return (entries & self.row_mask).astype(np.intp)
+
+
 def boost(features: np.ndarray, labels: np.ndarray, settings: TreeSettings) -> Ensembles:
     """Fit one ensemble per window and score the window's last row, its origin.
 
@@ -38,126 +42,129 @@ def boost(features: np.ndarray, labels: np.ndarray, settings: TreeSettings) -> E
     """
     windows, rows, width = features.shape
     known = ~np.isnan(labels)
-    levels = _quantile_levels(features, known)
+    columns = _sorted_columns(features, known)
     # The clip makes the mean of equal labels exactly that label.
     base = np.array([y[k].mean().clip(y[k].min(), y[k].max()) if k.any() else np.nan for y, k in zip(labels, known)])
     residual = np.where(known, labels - base[:, None], 0.0)
 
     random = np.random.default_rng(settings.seed)
-    steps, used, gains = [], [], []
+    steps, made = [], []
     for _ in range(settings.trees):
         drawn = known & (random.random(rows) < settings.row_sample)
-        columns = random.permutation(width)[: max(1, int(width * settings.column_sample))]
-        columns = np.append(columns, columns[: len(columns) % 2])  # Columns are counted in pairs.
-        bins = levels[columns]
-        bins += random.integers(LEVELS_PER_BIN, size=(len(columns), 1, 1), dtype=np.uint8)
-        bins //= LEVELS_PER_BIN
-        values, column, gain = _grow(bins, residual, drawn, settings)
+        sampled = random.permutation(width)[: max(1, int(width * settings.column_sample))]
+        values, splits = _grow(columns, sampled, residual, drawn, settings)
         residual -= values * known
         steps.append(values[:, -1].copy())
-        used.append(columns[column])
-        gains.append(gain)
+        made += splits
 
-    cells, gains = (np.reshape(used, (-1, windows)) + np.arange(windows) * width).ravel(), np.ravel(gains)
-    gains, splits = (np.bincount(cells, part, windows * width).reshape(windows, width) for part in (gains, gains > 0))
-    return Ensembles((base + np.cumsum(steps, axis=0)).T, gains, splits)
+    node, feature, gain = map(np.concatenate, zip(*made))
+    cells = node % windows * width + feature
+    gains, splits = (np.bincount(cells, part, windows * width).reshape(windows, width) for part in (gain, None))
+    return Ensembles((base + np.cumsum(steps, axis=0)).T, gains.astype(float), splits)
 
 
-def _quantile_levels(features: np.ndarray, known: np.ndarray) -> np.ndarray:
-    """Each value's level, shaped (feature, window, row): that of the nearest training value.
+def _sorted_columns(features: np.ndarray, known: np.ndarray) -> _Columns:
+    """A missing value, which only the origin and untrained rows can have, counts as the training median."""
+    values, counts = features.transpose(2, 0, 1), known.sum(axis=1, keepdims=True)
+    order = np.argsort(np.where(known, values, np.nan), kind="stable")
+    ascending = np.take_along_axis(values, order, axis=2)
+    values = np.where(np.isnan(values), np.take_along_axis(ascending, counts[None] // 2, axis=2), values)
 
-    A missing value, which only the origin and untrained rows can have, takes the median's level.
-    """
-    columns = features.transpose(2, 0, 1)
-    ascending, counts = np.sort(np.where(known, columns, np.inf)), known.sum(axis=1)
-    levels = np.zeros(columns.shape, np.uint8)
-    for column, window in product(range(len(columns)), np.flatnonzero(counts)):
-        values, training = columns[column, window], ascending[column, window, : counts[window]]
-        ranks = np.flatnonzero(np.append(True, training[1:] != training[:-1]))
-        midpoints = (training[ranks[:-1]] + training[ranks[1:]]) / 2
-        nearest = np.searchsorted(midpoints, np.where(np.isnan(values), training[len(training) // 2], values))
-        levels[column, window] = ranks[nearest] * LEVELS // len(training)
-    return levels
-
-
-def _grow(bins: np.ndarray, residual: np.ndarray, drawn: np.ndarray, settings: TreeSettings) -> tuple[np.ndarray, ...]:
-    """Grow one tree per window; return each row's leaf value, and each node's split column and gain.
-
-    Nodes are numbered across windows. The larger child keeps its parent's number, and only the
-    smaller one is counted: its sibling's statistics follow by subtraction.
+    row_bits, rows = known.size.bit_length(), known.shape[1]
+    ranks = np.cumsum(ascending != np.roll(ascending, 1, axis=2), axis=2)
+    entries = (ranks << row_bits | order + np.arange(0, known.size, rows)[:, None])[:, np.arange(rows) < counts]
+    entries = entries.astype(np.min_scalar_type((rows + 1) << row_bits), order="C")
+    return _Columns(np.ascontiguousarray(values).reshape(len(values), -1), entries, (1 << row_bits) - 1)
+
+
+def _grow(
+    columns: _Columns, sampled: np.ndarray, residual: np.ndarray, drawn: np.ndarray, settings: TreeSettings
+) -> tuple[np.ndarray, list[tuple]]:
+    """Grow one tree per window; return each row's leaf value, and node, feature and gain of each level's splits.
+
+    Nodes are numbered across windows, and every column holds its entries node by node. A lower child
+    keeps its parent's number, so moving all upper children's entries to the end keeps that order.
     """
-    windows, rows = drawn.shape
-    # A row weighs one plus its residual scaled far down, so a sum of weights is a count plus a residual sum.
-    scale = 4 * rows * np.abs(residual).max(axis=1) + 1e-30
-    weights = (1 + np.rint(residual * (1 / WEIGHT_STEP / scale[:, None])) * WEIGHT_STEP) * drawn
-    pairs = (bins[0::2] * BINS + bins[1::2]).reshape(-1, drawn.size)
-
-    window = np.arange(windows)
-    left = _left_statistics(pairs, weights.ravel(), window.repeat(rows), scale)
-    members, leaf, used, gains = np.ones_like(drawn), np.zeros(drawn.shape, np.uint16), [], []
+    nodes, members = len(drawn), np.flatnonzero(drawn)
+    node, targets = np.arange(nodes).repeat(drawn.shape[1]), residual.take(members)
+    entries, splits, every_row = columns.entries[sampled], [], np.arange(drawn.size)
+    entries = _select(entries, drawn.take(columns.rows_of(entries)))
     for level in range(settings.depth):
-        column, cut, gain, below, above = _best_splits(left, settings)
-        used.append(column)
-        gains.append(gain)
-        below_is_smaller = below[1] <= above[1]
-        moved = bins[column, window] > cut[:, None]
-        moved[below_is_smaller] = ~moved[below_is_smaller]
-        moved &= members
-        leaf += moved.reshape(-1, windows, rows).any(axis=0) * np.uint16(1 << level)
+        rows = columns.rows_of(entries)
+        boundaries = (entries[:, 1:] ^ entries[:, :-1]) > columns.row_mask
+        split, column, place, gain = _best_splits(rows, boundaries, members, targets, node, nodes, settings)
+        feature, threshold = np.zeros(nodes, np.intp), np.full(nodes, np.inf)
+        feature[split] = sampled[column]
+        below, above = (columns.values[feature[split], rows[column, at]] for at in (place, place + 1))
+        threshold[split] = np.minimum((below + above) / 2, np.nextafter(above, below))
+        splits.append((split, feature[split], gain))
+
+        is_upper = columns.values.take((feature * drawn.size).take(node) + every_row) > threshold.take(node)
+        node, nodes = node + is_upper * nodes, 2 * nodes
         if level + 1 < settings.depth:
-            found = np.flatnonzero(moved.reshape(-1, windows, rows) & drawn)
-            sample = found - found // drawn.size * drawn.size
-            smaller = _left_statistics(pairs.take(sample, axis=1), weights.take(sample), found // rows, scale[window])
-            left = np.concatenate([left - smaller, smaller], axis=-1)
-            members, window = np.concatenate([members ^ moved, moved]), np.concatenate([window, window])
+            moved = is_upper.take(rows)
+            entries = np.concatenate([_select(entries, ~moved), _select(entries, moved)], axis=1)
 
-    total, count = np.hstack(np.where(below_is_smaller, (above, below), (below, above)), dtype=float)
+    total, count = (np.bincount(node.take(members), weights, nodes) for weights in (targets, None))
     values = settings.learning_rate * _shrink(total, settings) / _damp(count, settings)
-    first_leaf = np.arange(windows)[:, None] << settings.depth
-    return values.reshape(-1, windows).T.take(first_leaf + leaf), np.concatenate(used), np.concatenate(gains)
+    return values.take(node).reshape(drawn.shape), splits
 
 
-def _left_statistics(pairs: np.ndarray, weights: np.ndarray, node: np.ndarray, scale: np.ndarray) -> np.ndarray:
-    """Residual sum and row count up to each bin, shaped (2, bin, column, node), counting two columns at once."""
-    nodes = len(scale)
-    cells = pairs.astype(np.min_scalar_type(BINS * BINS * nodes))
-    cells *= nodes
-    cells += node.astype(cells.dtype)
-    sums = [_UP_TO_BIN.dot(np.bincount(cell, weights, BINS * BINS * nodes).reshape(-1, nodes)) for cell in cells]
-    sums = np.concatenate([both.reshape(BINS, 2, nodes) for both in sums], axis=1)
-    count = np.rint(sums)
-    sums -= count
-    statistics = np.array([sums, count], np.float32)
-    statistics[0] *= scale.astype(np.float32)
-    return statistics
+def _select(entries: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+    return entries.take(np.flatnonzero(chosen)).reshape(len(entries), -1)
 
 
-def _best_splits(left: np.ndarray, settings: TreeSettings) -> tuple[np.ndarray, ...]:
-    """Per node: the best column, its last bin below the cut, the gain, and both sides' statistics.
+def _best_splits(
+    rows: np.ndarray,
+    boundaries: np.ndarray,
+    members: np.ndarray,
+    targets: np.ndarray,
+    node: np.ndarray,
+    nodes: int,
+    settings: TreeSettings,
+) -> tuple[np.ndarray, ...]:
+    """The nodes that a cut improves, each with the best column, its last place below the cut, and the gain.
 
-    A node that no cut improves is cut after the last bin, which moves no row.
+    All columns have the same number of rows below a place, and for a given number the gain is convex in
+    the sum of their residuals. So only each place's greatest and least sum over the columns are scored.
     """
-    right = left[:, -1:] - left
-    score = _score(left, settings)
-    score += _score(right, settings)
-    node = np.arange(score.shape[-1])
-    column = score.max(axis=0).argmax(axis=0)
-    score = score[:, column, node]
-    cut = score.argmax(axis=0)
-    gain = (score[cut, node] - score[-1]) * (left[1, cut, column, node] * right[1, cut, column, node] > 0)
-    cut[gain == 0] = BINS - 1
-    return column, cut.astype(np.uint8), gain, left[:, cut, column, node], right[:, cut, column, node]
-
-
-def _score(side: np.ndarray, settings: TreeSettings) -> np.ndarray:
-    score = _shrink(side[0], settings)
-    score *= score
-    score /= _damp(side[1], settings)
-    return score
+    own = node.take(members)
+    total, count = np.bincount(own, targets, nodes), np.bincount(own, minlength=nodes)
+    mean, first, filled = total / np.maximum(count, 1), count.cumsum() - count, np.flatnonzero(count)
+    deviation = targets - mean.take(own)
+    unit = np.bincount(own, np.abs(deviation), nodes) / RESOLUTION + 1e-300
+    steps = np.zeros(len(node), np.int32)
+    steps[members] = rounded = np.rint(deviation / unit.take(own))
+
+    sums = steps.take(rows)
+    # What rounding leaves over of one node must not run on into the next.
+    sums[:, first[filled[1:]]] -= np.bincount(own, rounded, nodes)[filled[:-1]].astype(np.int32)
+    sums = sums.cumsum(axis=1, dtype=np.int32)
+    # Rows that average their node's mean are never worth a cut, so zero rules out a place between equal values.
+    sums[:, :-1] *= boundaries
+    extremes = np.array([sums.max(axis=0), sums.min(axis=0)])
+
+    below = np.arange(1.0, len(members) + 1) - first.repeat(count)
+    above = count.repeat(count) - below
+    lower = extremes * unit.repeat(count) + below * mean.repeat(count)
+    scores = _score(lower, below, settings) + _score(total.repeat(count) - lower, above, settings)
+    scores *= (extremes != 0) & (above > 0)
+    score = np.maximum(*scores)
+    best = np.maximum.reduceat(score, first[filled])
+    tops = np.flatnonzero(score == best.repeat(count[filled]))
+    gain = best - _score(total, count, settings)[filled]
+    split = filled[gain > 0]
+    place = tops[np.searchsorted(tops, first[split])]
+    column = (sums[:, place] == extremes[scores[:, place].argmax(axis=0), place]).argmax(axis=0)
+    return split, column, place, gain[gain > 0]
+
+
+def _score(total: np.ndarray, count: np.ndarray, settings: TreeSettings) -> np.ndarray:
+    return _shrink(total, settings) ** 2 / _damp(count, settings)
 
 
 def _shrink(total: np.ndarray, settings: TreeSettings) -> np.ndarray:
-    return total - total.clip(-settings.l1_penalty, settings.l1_penalty)
+    return total - np.minimum(np.maximum(total, -settings.l1_penalty), settings.l1_penalty)
 
 
 def _damp(count: np.ndarray, settings: TreeSettings) -> np.ndarray:

@@ -82,7 +82,7 @@ def boosted_predictions(features: np.ndarray, labels: np.ndarray, origins: np.nd
         return np.where(is_left, *(grow(drawn[side[drawn]], columns, depth - 1) for side in (is_left, ~is_left)))
 
     for _ in range(settings.trees):
-        drawn = np.flatnonzero(random.random(len(labels)) < settings.row_sample)
+        drawn = np.flatnonzero(random.random(len(labels) + 1)[:-1] < settings.row_sample)
         columns = random.permutation(rows.T)[: int(rows.shape[1] * settings.column_sample)]
         scores += settings.learning_rate * grow(drawn, columns, settings.depth)
     return scores[len(labels) :]

@@ -3,7 +3,7 @@ import math
 import numpy as np
 import pytest
 
-from morrow.models.arima import backtest_arima, backtest_selected_orders
+from morrow.models.arima import backtest_arima, backtest_selected_orders, search_orders
 from morrow.models.kernels.arma import fit_arma
 from morrow.plans.arma import (
     arima_selected_order_backtest,
@@ -128,3 +128,9 @@ def test_only_windows_that_fail_the_test_are_differenced(spark, feeds, out):
     assert set(rows.d) == {0, 1}
     assert len(rows[["ticker", "p", "q"]].drop_duplicates()) == 4
     assert (rows.prediction / rows.actual - 1).abs().median() < 0.01
+
+
+def test_orders_too_long_for_a_ticker_are_reported_and_the_ticker_is_kept(spark):
+    trials = tuples(search_orders(closes_of(spark, A=random_walk(1, 60)), max_order=20), "p", "q", "outcome")
+    assert [p for p, q, outcome in trials if outcome == "too_short" and q == 0] == [16, 17, 18, 19, 20]
+    assert (15, 0, "converged") in trials

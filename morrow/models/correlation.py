@@ -3,6 +3,7 @@
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import combinations_with_replacement, product
 
 import numpy as np
 import pyarrow as pa
@@ -16,6 +17,8 @@ from morrow.operators.series import Timeline
 from morrow.session import checkpoint
 
 MAX_TASKS_PER_CORE = 64
+# A tile is compared in squares of this many series a side, so that blocks can be large and their copies few.
+SERIES_PER_SQUARE = 1_500
 
 
 @dataclass(frozen=True)
@@ -25,7 +28,7 @@ class PartnerSearch:
     top: int
     min_shared: int
     min_spread: float = 0.0
-    series_per_block: int = 1_500
+    series_per_block: int = 12_000
 
 
 def correlation_matrix(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
@@ -98,7 +101,9 @@ def strongest_partners(series: DataFrame, search: PartnerSearch, candidates: Dat
 def _in_blocks(series: DataFrame, search: PartnerSearch) -> tuple[DataFrame, int]:
     """Drop the series that can qualify with no partner, and hash the rest into enough blocks for all cores."""
     varies = F.array_max("points.value") - F.array_min("points.value") > search.min_spread
-    series = checkpoint(series.where((F.size("points") >= search.min_shared) & varies))
+    series = series.where((F.size("points") >= search.min_shared) & varies)
+    # Two plain arrays take a third of the bytes of one array of pairs.
+    series = checkpoint(series.withColumn("points", F.struct("points.day", "points.value")))
     cores = series.sparkSession.sparkContext.defaultParallelism
     blocks = math.ceil(max(series.count() / search.series_per_block, math.sqrt(cores)))
     return series.withColumn("block", F.pmod(F.xxhash64("name"), F.lit(blocks))), blocks
@@ -109,25 +114,33 @@ def _meeting(series: DataFrame, blocks: int) -> DataFrame:
 
 
 def _best_in_tile(tile: pa.Table, search: PartnerSearch, among_themselves: bool) -> pa.Table:
-    tile = tile.sort_by("name")
-    points = tile["points"].combine_chunks()
-    days, column = np.unique(points.flatten().field("day"), return_inverse=True)
-    values = np.full((len(tile), len(days)), np.nan)
-    values[pc.list_parent_indices(points), column] = points.flatten().field("value")
-
-    names, left = tile["name"].to_numpy(), tile["is_left"].to_numpy()
+    by_name, is_left = pc.sort_indices(tile["name"]).to_numpy(), tile["is_left"].to_numpy()
+    left, right = (
+        np.split(side, range(SERIES_PER_SQUARE, len(side), SERIES_PER_SQUARE))
+        for side in (by_name[is_left[by_name]], by_name[~is_left[by_name]])
+    )
     on_diagonal = among_themselves and tile["row"][0] == tile["col"][0]
-    right = left if on_diagonal else ~left
-    shared, correlation = shared_correlations(values[left], values[right], search.min_shared, search.min_spread)
-    if on_diagonal:
-        correlation = (correlation + correlation.T) / 2
-        np.fill_diagonal(correlation, np.nan)
-    best = [_best_per_row(names[left], names[right], shared, correlation, search.top)]
-    if among_themselves and not on_diagonal:
-        best.append(_best_per_row(names[right], names[left], shared.T, correlation.T, search.top))
+    names, points, best = tile["name"].to_numpy(), tile["points"].combine_chunks(), []
+    for rows, columns in combinations_with_replacement(left, 2) if on_diagonal else product(left, right):
+        values = np.split(_by_day(points.take(np.append(rows, columns))), [len(rows)])
+        shared, correlation = shared_correlations(*values, search.min_shared, search.min_spread)
+        if rows is columns:
+            correlation = (correlation + correlation.T) / 2
+            np.fill_diagonal(correlation, np.nan)
+        elif among_themselves:
+            best.append(_best_per_row(names[columns], names[rows], shared.T, correlation.T, search.top))
+        best.append(_best_per_row(names[rows], names[columns], shared, correlation, search.top))
     return pa.concat_tables(best)
 
 
+def _by_day(points: pa.StructArray) -> np.ndarray:
+    """A row per series and a column per day that any of them has."""
+    days, column = np.unique(points.field("day").flatten(), return_inverse=True)
+    values = np.full((len(points), len(days)), np.nan)
+    values[pc.list_parent_indices(points.field("day")), column] = points.field("value").flatten()
+    return values
+
+
 def _best_per_row(
     names: np.ndarray, partners: np.ndarray, shared: np.ndarray, correlation: np.ndarray, top: int
 ) -> pa.Table:

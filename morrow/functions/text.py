@@ -15,11 +15,6 @@ def tokens(text: Column | str) -> Column:
     return F.regexp_extract_all(text, F.lit(TOKEN), 0)
 
 
-def has_lower_case(text: Column | str) -> Column:
-    """Whether the text holds a lower-case letter of any script."""
-    return F.regexp_like(text, F.lit(LOWER_CASE_LETTER))
-
-
 def words(text: Column | str) -> Column:
     """The text's runs of letters and digits in lower case; empty entries mark adjacent separators."""
     return F.split(F.lower(text), OTHER_CHARACTER)

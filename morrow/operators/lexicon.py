@@ -1,8 +1,7 @@
 """Find the lexicon's tokens in whole texts.
 
 Texts are split at ASCII white space and stripped of outer ASCII punctuation. What is left is looked
-up in lower case. A lexicon of ordinary size is sent to the texts, so no token is ever shuffled; a
-larger one is joined to the tokens instead, with the same result.
+up in lower case. The lexicon is sent to the texts, so no token is ever shuffled.
 """
 
 import string
@@ -13,9 +12,10 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from morrow.functions.text import LOWER_CASE_LETTER, has_lower_case, tokens
+from morrow.functions.text import LOWER_CASE_LETTER
 
-MAX_SHIPPED_ENTRIES = 200_000
+# Some tens of megabytes, and hundreds of times the usual sentiment lexicon.
+MAX_SHIPPED_ENTRIES = 2_000_000
 
 _MATCH = "struct<position: int, kind: string, weight: double, shouted: boolean>"
 
@@ -24,11 +24,12 @@ def match_lexicon(rows: DataFrame, text: str, lexicon: DataFrame, max_shipped: i
     """Add each text's ``token_count`` and its ``matches`` in text order.
 
     A match has the token's ``position``, the entry's ``kind`` and ``weight``, and whether the token
-    is ``shouted``: without a lower-case letter, in a text that has one.
+    is ``shouted``: without a lower-case letter, in a text that has one. A lexicon of more than
+    ``max_shipped`` entries is refused.
     """
     entries = lexicon.select("token", "kind", "weight").where("token != ''").limit(max_shipped + 1).toArrow()
     if entries.num_rows > max_shipped:
-        return _match_by_join(rows, text, lexicon)
+        raise ValueError(f"the lexicon has more than {max_shipped} entries, too many to send to every task")
 
     @F.arrow_udf(f"token_count int, matches array<{_MATCH}>")
     def lookup(texts: pa.Array) -> pa.Array:
@@ -65,19 +66,3 @@ def _match_batch(texts: pa.Array, entries: pa.Table) -> pa.StructArray:
 
 def _has_lower_case(texts: pa.Array) -> np.ndarray:
     return pc.match_substring_regex(texts, LOWER_CASE_LETTER).to_numpy(zero_copy_only=False)
-
-
-def _match_by_join(rows: DataFrame, text: str, lexicon: DataFrame) -> DataFrame:
-    keyed = rows.withColumns({"digest": F.sha2(text, 256), "mixed_case": has_lower_case(text)})
-    words = keyed.select("digest", "mixed_case", F.posexplode(tokens(text)).alias("position", "word"))
-    match = F.struct("position", "kind", "weight", (F.col("mixed_case") & ~has_lower_case("word")).alias("shouted"))
-    matches = (
-        words.join(lexicon, F.lower("word") == F.col("token"))
-        .groupBy("digest")
-        .agg(F.sort_array(F.collect_set(match)).alias("matches"))
-    )
-    return keyed.join(matches, "digest", "left").select(
-        *rows.columns,
-        F.coalesce(F.array_size(tokens(text)), F.lit(0)).alias("token_count"),
-        F.coalesce("matches", F.array()).alias("matches"),
-    )

@@ -32,33 +32,35 @@ def planned_requests(runs: DataFrame) -> DataFrame:
     return month_ranges(runs, F.col("start_date"), last_day).select("run_id", "begin_date", "end_date", "topic")
 
 
-def page_fault() -> Column:
-    """Why a landed page cannot be read: 'rate_limited', 'http_error' or 'broken_body'; else null."""
-    return (
-        F.when(F.col("http_status") == HTTP_RATE_LIMITED, "rate_limited")
-        .when(F.col("http_status") != HTTP_OK, "http_error")
-        .when(~_is_one_json_object("body"), "broken_body")
-    )
-
-
-def faulty_pages(pages: DataFrame) -> DataFrame:
-    """The failed and broken pages, once each, with their raw bodies and ``verdict``."""
-    return pages.withColumn("verdict", page_fault()).where(F.isnotnull("verdict")).dropDuplicates(PAGE_KEY)
-
-
 def parse_pages(pages: DataFrame) -> DataFrame:
-    """Each landed page's ``verdict`` (a fault, 'no_docs' or 'ok') and its ``docs``, empty unless 'ok'."""
+    """Each landed page's ``verdict``, its ``docs``, empty unless 'ok', and if it is faulty, what ``landed``.
+
+    The faults are 'rate_limited', 'http_error' and 'broken_body'; a sound page may have 'no_docs'.
+    A body of the expected shape is parsed once. Only the others are looked at more closely.
+    """
+    status, as_expected = F.col("http_status"), _is_one_object(F.col("parsed"))
     # One entry that is no object voids the typed list; the entries are then decoded one by one.
-    docs = F.coalesce(_docs_as(DOC), F.transform(_docs_as("string"), lambda entry: F.from_json(entry, DOC)))
-    parsed = pages.withColumn("fault", page_fault()).withColumn(
-        "docs", F.coalesce(F.when(F.isnull("fault"), docs), F.array())
+    entries = F.from_json("body", "response struct<docs: array<string>>", _STRICT_JSON)["response"]["docs"]
+    docs = F.when(as_expected, F.col("parsed.values")[0]["response"]["docs"]).when(
+        F.isnull("fault"), F.transform(entries, lambda entry: F.from_json(entry, DOC))
+    )
+    fault = (
+        F.when(status == HTTP_RATE_LIMITED, "rate_limited")
+        .when(status != HTTP_OK, "http_error")
+        .when(~as_expected & ~F.exists(F.array(_parse_body()), _is_one_object), "broken_body")
+    )
+    parsed = (
+        pages.withColumn("parsed", F.when(status == HTTP_OK, _parse_body(f"response: struct<docs: array<{DOC}>>")))
+        .withColumn("fault", fault)
+        .withColumn("docs", F.coalesce(docs, F.array()))
     )
     verdict = F.coalesce("fault", F.when(F.size("docs") > 0, "ok").otherwise("no_docs"))
-    return parsed.select(*PAGE_KEY, "topic", verdict.alias("verdict"), "docs")
+    landed = F.when(F.isnotnull("fault"), F.struct(*pages.columns, F.col("fault").alias("verdict")))
+    return parsed.select(*PAGE_KEY, "topic", verdict.alias("verdict"), "docs", landed.alias("landed"))
 
 
-def walk_months(parsed: DataFrame, max_pages: int = PAGES_PER_MONTH) -> DataFrame:
-    """Per run and month: the ``MONTH_STATUS`` columns, and the ``pages`` read before paging stopped.
+def walk_months(parsed: DataFrame, max_pages: int = PAGES_PER_MONTH, **also: Column) -> DataFrame:
+    """Per run and month: the ``MONTH_STATUS`` columns, the ``pages`` read before paging stopped, and ``also``.
 
     A month has one slot per page number, so repeated pages collapse before the shuffle.
     """
@@ -70,6 +72,7 @@ def walk_months(parsed: DataFrame, max_pages: int = PAGES_PER_MONTH) -> DataFram
         slots("verdict").alias("verdicts"),
         slots("size(docs)").alias("sizes"),
         slots("struct(topic, docs)").alias("pages"),
+        *(aggregate.alias(name) for name, aggregate in also.items()),
     )
     stops = F.expr("array_append(transform(verdicts, verdict -> coalesce(verdict, 'absent')), 'cap')")
     return (
@@ -78,7 +81,7 @@ def walk_months(parsed: DataFrame, max_pages: int = PAGES_PER_MONTH) -> DataFram
         .withColumn("pages_read", F.expr("int(array_position(stops, stop_reason)) - 1"))
         .withColumn("committed", F.bool_and(F.col("stop_reason") != "rate_limited").over(RUN_MONTHS.so_far))
         .withColumn("articles", F.expr("if(committed, aggregate(slice(sizes, 1, pages_read), 0L, (a, b) -> a + b), 0)"))
-        .select(*MONTH_STATUS, F.expr("slice(pages, 1, pages_read) AS pages"))
+        .select(*MONTH_STATUS, F.expr("slice(pages, 1, pages_read) AS pages"), *also)
     )
 
 
@@ -102,12 +105,21 @@ def flatten(rows: DataFrame) -> DataFrame:
     return rows.selectExpr(*(f"`{'`.`'.join(path)}` AS `{'_'.join(path)}`" for path in leaves(rows.schema, ())))
 
 
-def _docs_as(entry_type: str) -> Column:
-    return F.from_json("body", f"response struct<docs: array<{entry_type}>>", _STRICT_JSON)["response"]["docs"]
+def _parse_body(*fields: str) -> Column:
+    """Spark stops reading after the first JSON value, so the body is listed with a marker that must come next.
+
+    The marker is the body's hash, which the body itself cannot hold.
+    """
+    marked = F.concat(F.lit('{"values":['), "body", F.lit(',{"end_of_body":"'), _marker(), F.lit('"}]}'))
+    value = ", ".join(["end_of_body: string", *fields])
+    options = _STRICT_JSON | {"columnNameOfCorruptRecord": "unreadable"}
+    return F.from_json(marked, f"`values` array<struct<{value}>>, unreadable string", options)
+
+
+def _is_one_object(parsed: Column) -> Column:
+    body, marker = (F.get(parsed["values"], place) for place in (0, 1))
+    return F.isnull(parsed["unreadable"]) & F.isnotnull(body) & marker["end_of_body"].eqNullSafe(_marker())
 
 
-def _is_one_json_object(text: str) -> Column:
-    """Spark stops reading after the first JSON value, so a marker is put behind it and must come next."""
-    marked = F.concat(F.lit("["), text, F.lit(',{"end_of_body":true}]'))
-    values = F.from_json(marked, "array<struct<end_of_body: boolean>>", _STRICT_JSON)
-    return values.eqNullSafe(F.expr("array(struct(boolean(NULL) AS end_of_body), struct(true AS end_of_body))"))
+def _marker() -> Column:
+    return F.xxhash64("body").cast("string")

@@ -12,7 +12,6 @@ from morrow.operators.pages import (
     PAGE_KEY,
     RUN_MONTHS,
     committed_articles,
-    faulty_pages,
     parse_pages,
     planned_requests,
     walk_months,
@@ -36,15 +35,16 @@ def article_page_validation(spark: SparkSession, data_dir: str, output_dir: str
 
     Writes ``page_verdicts``, and ``faulty_pages`` with the raw bodies of failed and broken pages.
     """
-    pages = Landed(spark, data_dir)["news_pages"]
-    verdicts = parse_pages(pages).selectExpr(
+    verdicts = parse_pages(Landed(spark, data_dir)["news_pages"]).selectExpr(
         *PAGE_KEY,
         "verdict",
         "size(docs) AS docs",
         "size(filter(docs, doc -> doc.abstract IS NULL OR doc.pub_date IS NULL)) AS incomplete_docs",
+        "landed",
     )
-    out = output_folder(spark, output_dir)
-    return save_all(out, page_verdicts=verdicts.distinct(), faulty_pages=faulty_pages(pages))["page_verdicts"]
+    verdicts, out = checkpoint(verdicts.dropDuplicates(PAGE_KEY)), output_folder(spark, output_dir)
+    faulty = verdicts.where("landed IS NOT NULL").select("landed.*")
+    return save_all(out, page_verdicts=verdicts.drop("landed"), faulty_pages=faulty)["page_verdicts"]
 
 
 def collection_month_status(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,12 +59,13 @@ def article_collection_run(spark: SparkSession, data_dir: str, output_dir: str |
     ``discarded_months``, and ``broken_pages`` with the bodies that could not be read.
     """
     pages, out = Landed(spark, data_dir)["news_pages"], output_folder(spark, output_dir)
-    broken = faulty_pages(pages).where("verdict = 'broken_body'")
-    months = save_all(out, months=walk_months(parse_pages(pages)), broken_pages=broken)["months"]
+    broken = F.collect_set(F.when(F.col("verdict") == "broken_body", F.col("landed")))
+    months = save(walk_months(parse_pages(pages), broken=broken), out / "months")
     articles = committed_articles(months)
     writes = [
         partial(write_shards, articles, "run_id", out / "shards"),
         partial(save, months.where("NOT committed").select(MONTH_STATUS), out / "discarded_months"),
+        partial(save, months.select(F.inline("broken")), out / "broken_pages"),
     ]
     run_together(spark, writes)
     return articles

@@ -42,7 +42,7 @@ def follow_collection(inbox: Folder, out: Folder) -> DataFrame:
     A body is parsed on arrival and stored in ``pages``, so walking a run again parses nothing.
     """
     arrivals = arriving(inbox, "news_pages")
-    no_pages = parse_pages(no_rows(out.spark, arrivals.schema))
+    no_pages = parse_pages(no_rows(out.spark, arrivals.schema)).drop("landed")
     no_months = walk_months(no_pages)
     pages = KeyedTable(out / "pages", no_pages.schema, ("run_id",))
     status = KeyedTable(out / "month_status", no_months.select(MONTH_STATUS).schema, ("run_id",))

@@ -6,7 +6,9 @@ import re
 import string
 
 import pytest
+from pyspark.sql import functions as F
 
+from morrow.functions.text import tokens
 from morrow.operators.articles import daily_mentions
 from morrow.operators.lexicon import match_lexicon
 from morrow.operators.pages import MONTH_STATUS, committed_articles, flatten, parse_pages, walk_months
@@ -63,8 +65,20 @@ def test_scores_equal_a_word_by_word_reading(texts, lexicon):
         assert score == score_word_by_word(text), text
 
 
-def test_a_lexicon_too_large_to_ship_is_joined_with_the_same_result(texts, lexicon):
-    assert_same_rows(match_lexicon(texts, "text", lexicon, max_shipped=3), match_lexicon(texts, "text", lexicon))
+def test_a_lexicon_too_large_to_ship_is_refused(texts, lexicon):
+    with pytest.raises(ValueError, match="more than 3 entries"):
+        match_lexicon(texts, "text", lexicon, max_shipped=3)
+
+
+def test_tokens_are_counted_as_the_text_function_splits_them(texts, lexicon):
+    assert match_lexicon(texts, "text", lexicon).where(F.col("token_count") != F.size(tokens("text"))).isEmpty()
+
+
+def test_no_key_in_a_body_passes_for_the_marker_behind_it(spark):
+    bodies = [f'{{"end_of_body": {value}, {answer("a")[1:]}' for value in ("true", '"1"', "[{}]")]
+    bodies += [answer("a") + ',{"end_of_body":"1"}]}', answer("a") + ",{}"]
+    pages = spark.createDataFrame([page(1, "2026-01", *body) for body in enumerate(bodies)], SCHEMAS["news_pages"])
+    assert tuples(parse_pages(pages), "page_no", "verdict") == list(enumerate(["ok"] * 3 + ["broken_body"] * 2))
 
 
 def test_an_empty_lexicon_scores_everything_zero(texts, lexicon):

@@ -7,7 +7,7 @@ import typing
 from collections.abc import Callable, Sequence
 from dataclasses import fields, is_dataclass, replace
 from datetime import UTC, date, datetime
-from types import UnionType
+from types import ModuleType, UnionType
 
 from pyspark.sql import DataFrame
 
@@ -25,6 +25,7 @@ from morrow.plans import (
     prices,
     screening,
     sentiment,
+    tailored,
     trend,
 )
 from morrow.session import get_session
@@ -39,22 +40,29 @@ from morrow.streaming import prices as price_streams
 Job = Callable[..., DataFrame]
 
 _BATCH = (daily, prices, macro, collection, articles, sentiment, panels, features, screening)
-_STUDIES = (trend, arma, boosted, comparison, archive)
+_STUDIES = (trend, arma, boosted, tailored, comparison, archive)
 _STREAMS = (price_streams, news_streams, macro_stream, panel_stream, archive_stream)
 
-JOBS: dict[str, Job] = {
-    name: function
-    for module in (*_BATCH, *_STUDIES, *_STREAMS)
-    for name, function in vars(module).items()
-    if inspect.isfunction(function) and not name.startswith("_") and "data_dir" in function.__annotations__
-}
 
+def jobs_of(*modules: ModuleType) -> dict[str, Job]:
+    """The public functions of the modules that take a ``data_dir``, by name."""
+    return {
+        name: function
+        for module in modules
+        for name, function in vars(module).items()
+        if inspect.isfunction(function) and not name.startswith("_") and "data_dir" in function.__annotations__
+        if function.__module__ == module.__name__
+    }
 
-def main(argv: Sequence[str] | None = None) -> None:
+
+JOBS = jobs_of(*_BATCH, *_STUDIES, *_STREAMS)
+
+
+def main(argv: Sequence[str] | None = None, jobs: dict[str, Job] = JOBS) -> None:
     """Run one job, keep its result in the output folder and show the first rows."""
-    parser = _parser()
+    parser = _parser(jobs)
     arguments = parser.parse_args(argv)
-    job = JOBS[arguments.job]
+    job = jobs[arguments.job]
     try:
         settings = parse_settings(job, arguments.set)
     except ValueError as error:
@@ -90,20 +98,20 @@ def parse_settings(job: Job, assignments: Sequence[str]) -> dict[str, object]:
     return settings
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(jobs: dict[str, Job]) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="morrow", description="Next-day price forecasts on Apache Spark.")
-    jobs = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in JOBS.items():
+    commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
+    for name, job in jobs.items():
         about = inspect.getdoc(job)
         defaults = [f"  {setting.name}={setting.default}" for setting in _settings_of(job).values()]
-        command = jobs.add_parser(
+        command = commands.add_parser(
             name,
             help=about.splitlines()[0],
             description=about,
             epilog="\n".join(["settings:", *defaults]) if defaults else None,
             formatter_class=argparse.RawDescriptionHelpFormatter,
         )
-        command.add_argument("data_dir", help="the folder of landed feeds")
+        command.add_argument("data_dir", help="the folder of input tables")
         command.add_argument("--output-dir", help="default: a new folder under spark.checkpoint.dir")
         command.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="change a setting")
     return parser
@@ -115,9 +123,10 @@ def _settings_of(job: Job) -> dict[str, inspect.Parameter]:
 
 def _parse(text: str, kind: type) -> object:
     if isinstance(kind, UnionType):
-        return _parse(text, typing.get_args(kind)[0])
+        lists = [member for member in typing.get_args(kind) if typing.get_args(member)]
+        return _parse(text, lists[0] if lists and "," in text else typing.get_args(kind)[0])
     if typing.get_args(kind):
-        return tuple(_parse(part, typing.get_args(kind)[0]) for part in text.split(","))
+        return tuple(_parse(part, typing.get_args(kind)[0]) for part in text.split(",") if part)
     if is_dataclass(kind):
         return kind(*(_parse(part, member.type) for part, member in zip(text.split(":"), fields(kind))))
     if kind is datetime:

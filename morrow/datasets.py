@@ -11,7 +11,7 @@ from morrow.operators.sentiment import append_history, daily_sentiment, prefer_f
 from morrow.operators.series import NEWS_DAYS, since
 from morrow.operators.versions import closes
 from morrow.session import broadcast_if_small
-from morrow.settings import FRESH_NEWS_START, NEWS_TOPIC, PAGES_PER_MONTH, PRODUCTION_START, RESEARCH_START
+from morrow.settings import FRESH_NEWS_START, PAGES_PER_MONTH, PRODUCTION_START, REGRESSORS, RESEARCH_START, Regressors
 from morrow.sources.landed import Landed
 
 
@@ -25,20 +25,21 @@ def production_closes(landed: Landed) -> DataFrame:
     return closes(landed["price_bars"], PRODUCTION_START)
 
 
-def numeric_panel(landed: Landed, start: date = RESEARCH_START) -> DataFrame:
+def numeric_panel(landed: Landed, start: date = RESEARCH_START, regressors: Regressors = REGRESSORS) -> DataFrame:
     """Prices and macro regressors on each ticker's trading days from ``start``."""
-    observations = regressor_observations(landed["index_bars"], landed["core_observations"])
-    return build_panel(landed["price_bars"], observations, start)
+    observations = regressor_observations(landed["index_bars"], landed["core_observations"], regressors)
+    return build_panel(landed["price_bars"], observations, start, regressors)
 
 
-def research_sentiment(landed: Landed, topic: str = NEWS_TOPIC) -> DataFrame:
+def research_sentiment(landed: Landed, topic: str) -> DataFrame:
     """One topic's daily sentiment over the stored article shards."""
     return daily_sentiment(landed["news_articles"].where(F.col("topic") == topic), landed["sentiment_lexicon"])
 
 
-def research_panel(landed: Landed) -> DataFrame:
+def research_panel(landed: Landed, regressors: Regressors = REGRESSORS) -> DataFrame:
     """The studies' panel with sentiment."""
-    return attach_sentiment(numeric_panel(landed), research_sentiment(landed))
+    sentiment = research_sentiment(landed, regressors.topic)
+    return attach_sentiment(numeric_panel(landed, RESEARCH_START, regressors), sentiment)
 
 
 def refreshed_sentiment(landed: Landed, topic: str | None = None) -> DataFrame:
@@ -53,7 +54,7 @@ def refreshed_sentiment(landed: Landed, topic: str | None = None) -> DataFrame:
     return append_history(landed["sentiment_history"].where(wanted), fresh)
 
 
-def production_panel(landed: Landed) -> DataFrame:
+def production_panel(landed: Landed, regressors: Regressors = REGRESSORS) -> DataFrame:
     """The daily job's panel with sentiment."""
-    sentiment = prefer_fresh(refreshed_sentiment(landed, NEWS_TOPIC))
-    return attach_sentiment(numeric_panel(landed, PRODUCTION_START), sentiment)
+    sentiment = prefer_fresh(refreshed_sentiment(landed, regressors.topic))
+    return attach_sentiment(numeric_panel(landed, PRODUCTION_START, regressors), sentiment)

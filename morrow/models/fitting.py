@@ -76,8 +76,11 @@ def fit_series(series: DataFrame, fit: Fit, returns: str) -> DataFrame:
 def _by_options(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[dict, pa.RecordBatch]]:
     for batch in batches:
         options = batch["options"].to_pylist() if "options" in batch.schema.names else [{}] * len(batch)
-        for choice in dict.fromkeys(tuple(row.items()) for row in options):
-            yield dict(choice), batch.filter([row == dict(choice) for row in options])
+        alike = {}
+        for row, choice in enumerate(options):
+            alike.setdefault(repr(choice), []).append(row)
+        for rows in alike.values():
+            yield options[rows[0]], batch.take(rows)
 
 
 def _last_windows(history: np.ndarray, shape: tuple[int, int], count: int) -> np.ndarray:

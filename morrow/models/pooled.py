@@ -1,7 +1,8 @@
 """One boosted-tree model for all tickers together, trained across the cluster by MLlib.
 
 Prices of different tickers are not comparable, so the model sees each price relative to the row's
-own and learns the next day's move. Nothing dated after a row enters its rescaling.
+own and learns the next day's log move in units of the ticker's recent volatility. Nothing dated
+after a row enters its rescaling.
 """
 
 import math
@@ -14,32 +15,40 @@ from pyspark.sql import DataFrame
 from morrow.operators.features import LABEL
 from morrow.operators.series import TRADING_DAYS
 from morrow.session import checkpoint
-from morrow.settings import TREES, TreeSettings
+from morrow.settings import TRADING_DAYS_PER_QUARTER, TREES, TreeSettings
 from morrow.sources.folders import Folder, current_version, new_version
 
-TRAINING_ROWS_PER_TASK = 5_000
-# The move is about the percent change while that is small, and damped beyond. Otherwise a few closes
-# in the wrong unit would dominate the squared error, and spoil the forecasts of every ticker.
-MOVE = f"asinh(100 * ln({LABEL} / price))"
-PRICE_AFTER_MOVE = "price * exp(sinh(predicted_move) / 100)"
+TRAINING_ROWS_PER_TASK = 250_000
+# The volatility of a price that has not moved lately.
+LEAST_VOLATILITY = 0.001
+MOVE = f"ln({LABEL} / price) / volatility"
+# The bound only keeps the result finite.
+PRICE_AFTER_MOVE = "price * exp(least(predicted_move * volatility, 50))"
+
+
+def with_volatility(rows: DataFrame) -> DataFrame:
+    """Add ``volatility``: the root mean square of the ticker's log moves over the quarter that ends with the row."""
+    moves = rows.withColumn("volatility", F.log(F.col("price") / TRADING_DAYS.lag("price")) ** 2)
+    recent = F.sqrt(TRADING_DAYS.rolling_mean("volatility", TRADING_DAYS_PER_QUARTER))
+    return moves.withColumn("volatility", F.greatest(recent, F.lit(LEAST_VOLATILITY)))
 
 
 def fit_pooled(training: DataFrame, features: list[str], settings: TreeSettings = TREES) -> PipelineModel | None:
-    """A pipeline that adds ``prediction`` in price units to complete feature rows; None without training rows.
+    """A pipeline that adds ``prediction`` in price units to complete feature rows ``with_volatility``.
 
-    MLlib has no leaf penalties, so those two settings do not apply.
+    It is None without training rows. MLlib has no leaf penalties, so those two settings do not apply.
     """
     count = training.count()
     if not count:
         return None
     ratios = {name: f"{name} / price" for name in features if name.startswith("price_lag_")}
-    ratios["price"] = "price / price_lag_1" if ratios else "1d"
+    ratios["price"] = f"price / {next(iter(ratios))}" if ratios else "1d"
     rescale = _adding(*(f"{ratio} AS relative_{name}" for name, ratio in ratios.items()))
     inputs = [f"relative_{name}" if name in ratios else name for name in features]
     assemble = VectorAssembler(inputCols=inputs, outputCol="features")
 
     # Row sampling follows the layout, so the layout is made a function of the training rows alone.
-    tasks = min(math.ceil(count / TRAINING_ROWS_PER_TASK), training.sparkSession.sparkContext.defaultParallelism)
+    tasks = math.ceil(count / TRAINING_ROWS_PER_TASK)
     laid_out = training.repartition(tasks, *TRADING_DAYS.columns).sortWithinPartitions(*TRADING_DAYS.columns)
     examples = assemble.transform(rescale.transform(laid_out))
     trees = GBTRegressor(

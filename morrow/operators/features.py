@@ -1,6 +1,6 @@
 """The model table: same-day values, a time index and lags, with the next close as label."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,12 +17,18 @@ def build_features(panel: DataFrame, lags: Lags = LAGS, last: int | None = None)
     Rows with nulls stay, so that each origin can decide what to train on. With ``last``, only that
     many rows at the end of each ticker are built, with the values they have in the whole table.
     """
-    reach = {"price": lags.price} | {c: lags.regressors for c in value_columns(panel, TRADING_DAYS) if c != "price"}
+    lagged = _lags_by_column(value_columns(panel, TRADING_DAYS), lags)
     labelled = panel.withColumns({LABEL: TRADING_DAYS.lead("price"), "t": TRADING_DAYS.index()})
     if last is None:
-        return add_lags(labelled, TRADING_DAYS, reach)
-    tail = labelled.withColumn("first_t", TRADING_DAYS.length() - last).where(f"t >= first_t - {max(reach.values())}")
-    return add_lags(tail, TRADING_DAYS, reach).where("t >= first_t").drop("first_t")
+        return add_lags(labelled, TRADING_DAYS, lagged)
+    tail = labelled.withColumn("first_t", TRADING_DAYS.length() - last).where(f"t >= first_t - {lags.reach}")
+    return add_lags(tail, TRADING_DAYS, lagged).where("t >= first_t").drop("first_t")
+
+
+def features_from(columns: Sequence[str], lags: Lags) -> list[str]:
+    """The ``feature_names`` that a panel with these value columns gives."""
+    lagged = (f"{name}_lag_{lag}" for name, rows in _lags_by_column(columns, lags).items() for lag in rows)
+    return [*columns, "t", *lagged]
 
 
 def feature_names(features: DataFrame) -> list[str]:
@@ -38,3 +44,7 @@ def feature_vector(names: Iterable[str]) -> Column:
 def is_complete(names: Iterable[str]) -> Column:
     """Whether none of the named columns is null."""
     return F.expr(" AND ".join(f"`{name}` IS NOT NULL" for name in names))
+
+
+def _lags_by_column(columns: Sequence[str], lags: Lags) -> dict[str, tuple[int, ...]]:
+    return {"price": lags.price} | {name: lags.regressors for name in columns if name != "price"}

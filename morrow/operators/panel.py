@@ -10,52 +10,51 @@ from morrow.operators.calendars import daily_yearly_change
 from morrow.operators.joins import align, attach_signal
 from morrow.operators.series import OBSERVATIONS, TRADING_DAYS, since
 from morrow.operators.versions import closes, usable_bars
-from morrow.settings import DAILY_SERIES, INDEX_TICKERS, MONTHLY_SERIES
+from morrow.settings import REGRESSORS, Regressors
 
-DAILY_REGRESSORS = (*DAILY_SERIES, *INDEX_TICKERS)
-REGRESSORS = (*DAILY_REGRESSORS, *(f"{name}_yoy" for name in MONTHLY_SERIES))
 
+def regressor_observations(
+    index_bars: DataFrame, core_observations: DataFrame, regressors: Regressors = REGRESSORS
+) -> DataFrame:
+    """Every landed version of the series and usable index closes behind the regressors, as observations."""
+    core = core_observations.where(F.col("series_id").isin(*regressors.daily, *regressors.monthly))
+    bars = usable_bars(index_bars).where(F.col("ticker").isin(*regressors.indices))
+    indices = bars.withColumnsRenamed({"ticker": "series_id", "trade_date": "obs_date", "close_price": "obs_value"})
+    return core.withColumn("obs_value", finite("obs_value")).unionByName(indices)
 
-def index_observations(index_bars: DataFrame) -> DataFrame:
-    """The usable closes of the panel's indices, in the shape of macro observations."""
-    bars = usable_bars(index_bars).where(F.col("ticker").isin(*INDEX_TICKERS))
-    return bars.withColumnsRenamed({"ticker": "series_id", "trade_date": "obs_date", "close_price": "obs_value"})
 
+def last_trading_day(bars: DataFrame, start: date | None = None) -> Column:
+    """The latest date, from ``start`` on, on which any ticker has a close, as a scalar subquery."""
+    return usable_bars(bars, start).agg(F.max("trade_date")).scalar()
 
-def regressor_observations(index_bars: DataFrame, core_observations: DataFrame) -> DataFrame:
-    """Every landed version of the series behind the panel's regressors, as one table of observations."""
-    core = core_observations.where(F.col("series_id").isin(*DAILY_SERIES, *MONTHLY_SERIES))
-    return core.withColumn("obs_value", finite("obs_value")).unionByName(index_observations(index_bars))
 
-
-def last_trading_day(bars: DataFrame) -> Column:
-    """The latest date on which any ticker has a close, as a scalar subquery."""
-    return usable_bars(bars).agg(F.max("trade_date")).scalar()
-
-
-def regressors_by_date(observations: DataFrame, start: date, last_day: Column) -> DataFrame:
-    """One row per ``trade_date`` from ``start``, with a column for each of the ``REGRESSORS``.
+def regressors_by_date(
+    observations: DataFrame, start: date, last_day: Column, regressors: Regressors = REGRESSORS
+) -> DataFrame:
+    """One row per ``trade_date`` from ``start``, with the regressors' columns.
 
     Daily series show on their own dates only. Monthly changes hold on every day up to ``last_day``,
     so they carry over weekends and over the start.
     """
-    changes = daily_yearly_change(observations.where(F.col("series_id").isin(*MONTHLY_SERIES)), last_day).select(
+    changes = daily_yearly_change(observations.where(F.col("series_id").isin(*regressors.monthly)), last_day).select(
         F.concat("series_id", F.lit("_yoy")).alias("series_id"),
         F.col("calendar_date").alias("obs_date"),
         F.col("filled_yoy").alias("obs_value"),
     )
     daily = since(observations.unionByName(changes, allowMissingColumns=True), OBSERVATIONS, start)
-    return align(daily, REGRESSORS).withColumnRenamed("obs_date", "trade_date")
+    return align(daily, regressors.columns).withColumnRenamed("obs_date", "trade_date")
 
 
-def build_panel(bars: DataFrame, observations: DataFrame, start: date) -> DataFrame:
+def build_panel(
+    bars: DataFrame, observations: DataFrame, start: date, regressors: Regressors = REGRESSORS
+) -> DataFrame:
     """One row per close from ``start``, with the regressors filled forward along the ticker's own rows.
 
     The start and the calendar apply before the fill: a daily value from before the start, or from
     a day on which the ticker did not trade, never shows.
     """
-    regressors = regressors_by_date(observations, start, last_trading_day(bars))
-    return attach_signal(closes(bars, start), regressors, TRADING_DAYS)
+    by_date = regressors_by_date(observations, start, last_trading_day(bars, start), regressors)
+    return attach_signal(closes(bars, start), by_date, TRADING_DAYS)
 
 
 def attach_sentiment(panel: DataFrame, daily: DataFrame) -> DataFrame:

@@ -83,8 +83,8 @@ def append_history(history: DataFrame, fresh: DataFrame) -> DataFrame:
 
 
 def prefer_fresh(appended: DataFrame) -> DataFrame:
-    """One topic's rows of ``append_history`` as one ``sentiment`` per day: on a clash, the fresh one."""
-    return appended.groupBy("news_date").agg(F.expr("max_by(sentiment, source = 'fresh') AS sentiment"))
+    """The rows of ``append_history`` as one ``sentiment`` per topic and day: on a clash, the fresh one."""
+    return appended.groupBy(*NEWS_DAYS.columns).agg(F.expr("max_by(sentiment, source = 'fresh') AS sentiment"))
 
 
 def _total_valence() -> Column:

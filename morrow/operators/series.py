@@ -5,7 +5,7 @@ what makes a window per series safe: however many versions of a hot key landed,
 what is left of it.
 """
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
 from datetime import date
 from functools import cached_property
@@ -120,16 +120,27 @@ def forward_fill(rows: DataFrame, timeline: Timeline, columns: Iterable[str]) ->
     return rows.withColumns({name: timeline.filled(name) for name in columns})
 
 
-def add_lags(rows: DataFrame, timeline: Timeline, lags: Mapping[str, int]) -> DataFrame:
-    """Append, for each column in ``lags``, its values from one to that many rows earlier as ``<column>_lag_<n>``."""
+def add_lags(rows: DataFrame, timeline: Timeline, lags: Mapping[str, Iterable[int]]) -> DataFrame:
+    """Append, for each column in ``lags``, its values so many rows earlier as ``<column>_lag_<n>``."""
     lagged = [
         f"{timeline.over(f'lag(`{column}`, {lag})')} AS `{column}_lag_{lag}`"
-        for column, count in lags.items()
-        for lag in range(1, count + 1)
+        for column, distances in lags.items()
+        for lag in distances
     ]
     return rows.selectExpr("*", *lagged)
 
 
+def summarise_earlier(
+    rows: DataFrame, timeline: Timeline, column: str, n: int, summary: Callable[[WindowSpec], Column]
+) -> DataFrame:
+    """Add ``earlier``: a ``summary`` over the series' last ``n`` rows before this one in which ``column`` is known."""
+    known = Timeline((*timeline.keys, "known"), timeline.time)
+    rows = rows.repartition(*timeline.keys).withColumn("known", F.isnotnull(column))
+    rows = rows.withColumn("earlier", F.when(F.col("known"), summary(known.trailing(n))))
+    before = timeline.ordered.rowsBetween(Window.unboundedPreceding, -1)
+    return rows.withColumn("earlier", F.last("earlier", ignorenulls=True).over(before)).drop("known")
+
+
 def last_n(rows: DataFrame, timeline: Timeline, n: int) -> DataFrame:
     """Each series' last ``n`` rows. Spark trims every partition before it shuffles."""
     from_end = F.row_number().over(Window.partitionBy(*timeline.keys).orderBy(F.desc(timeline.time)))

@@ -3,18 +3,18 @@
 from collections.abc import Sequence
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, WindowSpec
 from pyspark.sql import functions as F
 
 from morrow.functions.dates import in_period, month_start
-from morrow.functions.numbers import is_finite
+from morrow.functions.numbers import is_finite, is_usable_price
 from morrow.operators.accuracy import accuracy, forecast_error, percent_error, rank_by_mape, scored_forecasts
 from morrow.operators.joins import asof_join
 from morrow.operators.profile import value_range
-from morrow.operators.series import MODEL_FORECASTS, TRADING_DAYS, Timeline
+from morrow.operators.series import MODEL_FORECASTS, TRADING_DAYS, Timeline, summarise_earlier
 from morrow.operators.versions import closes, newest_forecasts, split_into_loads
-from morrow.session import checkpoint
-from morrow.settings import SCORED_YEAR, TRADING_DAYS_PER_MONTH
+from morrow.session import broadcast_if_small, checkpoint
+from morrow.settings import SCORED_YEAR, TRADING_DAYS_PER_MONTH, TRADING_DAYS_PER_YEAR
 from morrow.sources.folders import output_folder
 from morrow.sources.landed import Landed
 from morrow.sources.tables import KeyedTable, save
@@ -24,6 +24,8 @@ PUBLICATION_CUTOFFS = (datetime(2026, 4, 1, tzinfo=UTC), datetime(2026, 6, 24, t
 DRAW = 1e-9
 # An estimated quantile's rank is off by at most the number of rows over this.
 QUANTILE_ACCURACY = 10_000
+# In a blend, a model without any past error weighs as if it had this much.
+LEAST_ERROR = 1e-9
 
 
 def forecast_dashboard_feed(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -31,11 +33,11 @@ def forecast_dashboard_feed(spark: SparkSession, data_dir: str, output_dir: str
 
     Files hold disjoint ranges of tickers in order, so a filter on one ticker skips all other row groups.
     """
-    # Every row of the newest file is also the newest row of its date, so older files are reduced first.
-    dates = newest_forecasts(Landed(spark, data_dir)["forecast_archive"]).repartitionByRange("ticker")
-    newest = dates.withColumn("newest", F.max("published_at").over(MODEL_FORECASTS.whole))
+    published = Landed(spark, data_dir)["forecast_archive"]
+    files = published.groupBy(*MODEL_FORECASTS.keys).agg(F.max("published_at").alias("published_at"))
+    newest = newest_forecasts(published.join(broadcast_if_small(files), files.columns, "semi"))
     axis_min, axis_max = value_range(MODEL_FORECASTS, "prediction", "actual")
-    feed = newest.where("published_at = newest").select(
+    feed = newest.repartitionByRange("ticker").select(
         *MODEL_FORECASTS.columns,
         "prediction",
         "actual",
@@ -53,6 +55,7 @@ def forecast_history_merge(
     output_dir: str | None = None,
     *,
     cutoffs: Sequence[datetime] = PUBLICATION_CUTOFFS,
+    buckets: int | None = None,
 ) -> DataFrame:
     """Merge overlapping files, in loads split at ``cutoffs``, into one lasting ``history`` and return it.
 
@@ -60,8 +63,8 @@ def forecast_history_merge(
     stored too, and a load's dates are recounted from them, so repeating a load counts no file twice.
     """
     published, out = Landed(spark, data_dir)["forecast_archive"], output_folder(spark, output_dir)
-    publications = KeyedTable(out / "publications", published.schema, ("ticker",), "forecast_date")
-    history = KeyedTable(out / "history", _summarise(published).schema, ("ticker",), "forecast_date")
+    publications = KeyedTable(out / "publications", published.schema, ("ticker",), "forecast_date", buckets)
+    history = KeyedTable(out / "history", _summarise(published).schema, ("ticker",), "forecast_date", buckets)
     for load in split_into_loads(published, "published_at", cutoffs):
         publications.merge(load, lambda rows: rows.dropDuplicates([*MODEL_FORECASTS.columns, "published_at"]))
         dates = checkpoint(load.select(MODEL_FORECASTS.columns).distinct())
@@ -177,6 +180,59 @@ def approx_error_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def forecast_error_bands(
+    spark: SparkSession, data_dir: str, *, percent: int = 90, misses: int = TRADING_DAYS_PER_YEAR
+) -> DataFrame:
+    """Put a band around every archived forecast from its model's earlier errors, and tell if the close fell inside.
+
+    The ``margin`` is a quantile of the last ``misses`` relative errors, taken one rank higher than
+    usual so that the next error is covered ``percent`` times in a hundred (split conformal
+    prediction). With too few errors for that rank, there is no band.
+    """
+
+    def calibration(window: WindowSpec) -> Column:
+        count = F.count("miss").over(window).cast("int")
+        rank = F.ceil(percent * (count + 1) / 100).cast("int")
+        margin = F.get(F.sort_array(F.collect_list("miss").over(window)), rank - 1)
+        return F.struct(count.alias("rows"), margin.alias("margin"))
+
+    prediction, margin = F.col("prediction"), F.col("earlier.margin")
+    rows = (
+        newest_forecasts(Landed(spark, data_dir)["forecast_archive"])
+        .where(is_usable_price("prediction"))
+        .withColumn("actual", F.when(is_usable_price("actual"), F.col("actual")))
+        .withColumn("miss", F.abs(forecast_error()) / prediction)
+    )
+    return summarise_earlier(rows, MODEL_FORECASTS, "miss", misses, calibration).select(
+        *MODEL_FORECASTS.columns,
+        "prediction",
+        "actual",
+        F.coalesce("earlier.rows", F.lit(0)).alias("history_rows"),
+        margin,
+        (prediction * (1 - margin)).alias("band_low"),
+        (prediction * (1 + margin)).alias("band_high"),
+        (F.col("miss") <= margin + DRAW).alias("covered"),
+    )
+
+
+def forecast_model_blend(spark: SparkSession, data_dir: str, *, days: int = TRADING_DAYS_PER_MONTH) -> DataFrame:
+    """Combine the archived models into one forecast per ticker and day, weighted by their recent accuracy.
+
+    A model weighs the inverse of its mean relative error on its last scored ``days`` before the
+    forecast. One that has no such day yet takes no part.
+    """
+    newest = newest_forecasts(Landed(spark, data_dir)["forecast_archive"]).withColumn("error", percent_error() / 100)
+    rows = summarise_earlier(newest, MODEL_FORECASTS, "error", days, F.avg("error").over)
+    members = rows.where(F.isnotnull("prediction") & F.isnotnull("earlier"))
+    weight = 1 / F.greatest("earlier", F.lit(LEAST_ERROR))
+    mean = F.try_divide(F.sum(weight * F.col("prediction")), F.sum(weight))
+    return members.groupBy("ticker", "forecast_date").agg(
+        F.count("*").cast("int").alias("members"),
+        F.greatest(F.min("prediction"), F.least(F.max("prediction"), mean)).alias("prediction"),
+        F.max(F.when(F.isnotnull("error"), F.struct("published_at", "actual")))["actual"].alias("actual"),
+    )
+
+
 def _scored(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored_forecasts(Landed(spark, data_dir)["forecast_archive"])
 

@@ -103,3 +103,37 @@ WHERE isfinite(prediction) AND (actual IS NULL OR isnan(actual))
 SORTED_MONTHLY_ERRORS = f"""
 SELECT model_name, month_start, list(error_pct ORDER BY error_pct) AS errors FROM ({SCORED_FORECASTS}) GROUP BY ALL
 """
+
+FORECAST_ERROR_BANDS = f"""
+WITH kept AS (
+    SELECT ticker, model_name, forecast_date, prediction, if(isfinite(actual) AND actual > 0, actual, NULL) AS actual
+    FROM ({NEWEST_FORECASTS}) WHERE isfinite(prediction) AND prediction > 0
+), missed AS (SELECT *, abs(actual - prediction) / prediction AS miss FROM kept
+), history AS (
+    SELECT ticker, model_name, own.forecast_date, past.miss
+    FROM missed own JOIN missed past USING (ticker, model_name)
+    WHERE past.forecast_date < own.forecast_date AND past.miss IS NOT NULL
+    QUALIFY row_number() OVER (
+        PARTITION BY ticker, model_name, own.forecast_date ORDER BY past.forecast_date DESC) <= 252
+), margins AS (
+    SELECT ticker, model_name, forecast_date, count(*) AS n,
+        list(miss ORDER BY miss)[(9 * (count(*) + 1) + 9) // 10] AS margin
+    FROM history GROUP BY ALL
+)
+SELECT ticker, model_name, forecast_date, prediction, actual, coalesce(n, 0)::INT AS history_rows, margin,
+    prediction * (1 - margin) AS band_low, prediction * (1 + margin) AS band_high, miss <= margin + 1e-9 AS covered
+FROM missed LEFT JOIN margins USING (ticker, model_name, forecast_date)
+"""
+
+FORECAST_MODEL_BLEND = f"""
+WITH newest AS ({NEWEST_FORECASTS}), history AS (
+    SELECT own.*, past.error_pct / 100 AS past_error
+    FROM newest own JOIN newest past USING (ticker, model_name)
+    WHERE past.forecast_date < own.forecast_date AND past.error_pct IS NOT NULL AND isfinite(own.prediction)
+    QUALIFY row_number() OVER (
+        PARTITION BY ticker, model_name, own.forecast_date ORDER BY past.forecast_date DESC) <= 21
+), members AS (SELECT * EXCLUDE (past_error), 1 / greatest(avg(past_error), 1e-9) AS weight FROM history GROUP BY ALL)
+SELECT ticker, forecast_date, count(*)::INT AS members, sum(weight * prediction) / sum(weight) AS prediction,
+    last(actual ORDER BY published_at, actual) FILTER (error_pct IS NOT NULL) AS actual
+FROM members GROUP BY ticker, forecast_date
+"""

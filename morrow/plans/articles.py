@@ -15,7 +15,7 @@ from morrow.settings import FRESH_NEWS_START, NEWS_TOPIC
 from morrow.sources.csv_files import read_shards, write_shards
 from morrow.sources.folders import output_folder
 from morrow.sources.landed import Landed
-from morrow.sources.tables import KeyedTable, save
+from morrow.sources.tables import AppendedTable, save
 
 SHARD_CUTOFFS = (datetime(2025, 1, 1, tzinfo=UTC), datetime(2026, 3, 10, tzinfo=UTC))
 # The days that the frozen sentiment history covers.
@@ -39,20 +39,32 @@ def article_shards_roundtrip(spark: SparkSession, data_dir: str, output_dir: str
 
 
 def article_store_upsert(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, cutoffs: Sequence[datetime] = SHARD_CUTOFFS
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    cutoffs: Sequence[datetime] = SHARD_CUTOFFS,
+    max_growth: float = 0.25,
 ) -> DataFrame:
     """Merge overlapping shards, in loads split at ``cutoffs``, into the stored ``articles`` and return that table.
 
-    The store holds each article's newest version under each topic. Merging is repeatable, so after
-    a stop the job is simply run again.
+    The store gives each article's newest version under each topic. Its key holds no date, so a load
+    is reduced and appended, and the store is rewritten only once it has grown by ``max_growth``;
+    ``current_articles`` reads it. Merging is repeatable, so after a stop the job is simply run again.
     """
     articles = Landed(spark, data_dir)["news_articles"].selectExpr(
         "topic", "article_id", "shard_id", "abstract", "pub_date", "fetched_at", "fetched_at AS first_fetched_at"
     )
-    stored = KeyedTable(output_folder(spark, output_dir) / "articles", articles.schema, ("topic", "article_id"))
+    stored = AppendedTable(output_folder(spark, output_dir) / "articles", articles.schema)
     for load in split_into_loads(articles, "fetched_at", cutoffs):
-        stored.merge(load, lambda rows: newest_articles(rows, F.min("first_fetched_at").alias("first_fetched_at")))
-    return stored.read()
+        stored.append(current_articles(load))
+        stored.compact(current_articles, max_growth)
+    return current_articles(stored.read())
+
+
+def current_articles(stored: DataFrame) -> DataFrame:
+    """Rows of the article store, reduced to one per topic and article."""
+    return newest_articles(stored, F.min("first_fetched_at").alias("first_fetched_at"))
 
 
 def article_validation_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

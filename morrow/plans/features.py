@@ -8,17 +8,22 @@ from morrow.functions.dates import next_business_day
 from morrow.operators.features import LABEL, build_features, feature_names, feature_vector, is_complete
 from morrow.operators.series import TRADING_DAYS
 from morrow.operators.walk_forward import mark_origins, pack_windows, require_history, window_members
-from morrow.settings import DAILY_WALK, LAGS, RESEARCH_WALK, Lags, WalkForward
+from morrow.settings import DAILY_WALK, LAGS, REGRESSORS, RESEARCH_WALK, Lags, Regressors, WalkForward
 from morrow.sources.folders import output_folder
 from morrow.sources.landed import Landed
 from morrow.sources.tables import save
 
 
 def feature_matrix_build(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, lags: Lags = LAGS
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    lags: Lags = LAGS,
+    regressors: Regressors = REGRESSORS,
 ) -> DataFrame:
     """Write the model table, ``features``: each trading day's features with the next close as label."""
-    features = build_features(production_panel(Landed(spark, data_dir)), lags)
+    features = build_features(production_panel(Landed(spark, data_dir), regressors), lags)
     return save(features, output_folder(spark, output_dir) / "features")
 
 

@@ -8,12 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from morrow.datasets import numeric_panel, production_panel, research_sentiment
 from morrow.operators.calendars import every_day
 from morrow.operators.joins import align, join_by_date
-from morrow.operators.panel import DAILY_REGRESSORS, attach_sentiment, regressor_observations
+from morrow.operators.panel import attach_sentiment, regressor_observations
 from morrow.operators.profile import changed_values, null_counts, refuse_repeated_dates, row_counts
 from morrow.operators.series import TRADING_DAYS, since
 from morrow.operators.versions import closes, rejected_bars
 from morrow.session import run_together
-from morrow.settings import PRODUCTION_START, RESEARCH_START
+from morrow.settings import PRODUCTION_START, REGRESSORS, RESEARCH_START, Regressors
 from morrow.sources.csv_files import read_dated_csv, read_sentiment, write_dated_csv, write_sentiment
 from morrow.sources.folders import output_folder
 from morrow.sources.landed import Landed
@@ -22,19 +22,24 @@ from morrow.sources.tables import save, save_all
 EARLIER_RUN = datetime(2026, 6, 10, tzinfo=UTC)
 
 
-def daily_series_align(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_series_align(spark: SparkSession, data_dir: str, *, regressors: Regressors = REGRESSORS) -> DataFrame:
     """Line each ticker up with the daily regressors on all their dates, unfilled, to show where calendars differ."""
-    landed = Landed(spark, data_dir)
-    regressors = align(regressor_observations(landed["index_bars"], landed["core_observations"]), DAILY_REGRESSORS)
+    landed, names = Landed(spark, data_dir), [*regressors.daily, *regressors.indices]
+    by_date = align(regressor_observations(landed["index_bars"], landed["core_observations"], regressors), names)
     days = every_day(closes(landed["price_bars"]), TRADING_DAYS).selectExpr(
         "ticker", "calendar_date", "if(calendar_date = trade_date, price, NULL) AS price"
     )
-    aligned = join_by_date(days, regressors.withColumnRenamed("obs_date", "calendar_date"), "calendar_date")
-    return aligned.dropna(how="all", subset=["price", *DAILY_REGRESSORS])
+    aligned = join_by_date(days, by_date.withColumnRenamed("obs_date", "calendar_date"), "calendar_date")
+    return aligned.dropna(how="all", subset=["price", *names])
 
 
 def research_panel_build(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, start: date = RESEARCH_START
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    start: date = RESEARCH_START,
+    regressors: Regressors = REGRESSORS,
 ) -> DataFrame:
     """Put prices, daily regressors and delayed monthly changes on each ticker's trading days from ``start``.
 
@@ -42,28 +47,32 @@ def research_panel_build(
     """
     landed, out = Landed(spark, data_dir), output_folder(spark, output_dir)
     rejected = rejected_bars(since(landed.all_bars(), TRADING_DAYS, start))
-    panel = save_all(out, panel=numeric_panel(landed, start), rejected_bars=rejected)["panel"]
+    panel = save_all(out, panel=numeric_panel(landed, start, regressors), rejected_bars=rejected)["panel"]
     save(null_counts(panel, TRADING_DAYS), out / "null_counts")
     return panel
 
 
-def production_panel_build(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def production_panel_build(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, regressors: Regressors = REGRESSORS
+) -> DataFrame:
     """Write the daily job's ``panel``: prices, regressors and news sentiment, checked for repeated dates."""
-    panel = refuse_repeated_dates(production_panel(Landed(spark, data_dir)), TRADING_DAYS)
+    panel = refuse_repeated_dates(production_panel(Landed(spark, data_dir), regressors), TRADING_DAYS)
     return save(panel, output_folder(spark, output_dir) / "panel")
 
 
-def research_dataset_assembly(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def research_dataset_assembly(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, regressors: Regressors = REGRESSORS
+) -> DataFrame:
     """Hand the studies their data: export ``panel_csv`` and ``sentiment_csv``, then join the files by date.
 
     Writes the joined ``dataset`` and the ``row_counts`` before and after. A sentiment file that
     holds a date twice stops the job.
     """
     landed, out = Landed(spark, data_dir), output_folder(spark, output_dir)
-    panel = numeric_panel(landed)
+    panel = numeric_panel(landed, RESEARCH_START, regressors)
     exports = [
         partial(write_dated_csv, panel, TRADING_DAYS, out / "panel_csv"),
-        partial(write_sentiment, research_sentiment(landed), out / "sentiment_csv"),
+        partial(write_sentiment, research_sentiment(landed, regressors.topic), out / "sentiment_csv"),
     ]
     panel_files, sentiment_files = run_together(spark, exports)
     panel, sentiment = read_dated_csv(panel_files, panel.schema), read_sentiment(sentiment_files)

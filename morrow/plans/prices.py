@@ -60,7 +60,12 @@ def closes_load(
 
 
 def closes_upsert(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, cutoffs: Sequence[datetime] = DOWNLOAD_CUTOFFS
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    cutoffs: Sequence[datetime] = DOWNLOAD_CUTOFFS,
+    buckets: int | None = None,
 ) -> DataFrame:
     """Merge successive downloads, split at ``cutoffs``, into the stored ``closes`` and return that table.
 
@@ -68,7 +73,7 @@ def closes_upsert(
     simply run again.
     """
     bars = usable_bars(Landed(spark, data_dir)["price_bars"]).withColumn("first_fetched_at", F.col("fetched_at"))
-    stored = KeyedTable(output_folder(spark, output_dir) / "closes", bars.schema, ("ticker",), "trade_date")
+    stored = KeyedTable(output_folder(spark, output_dir) / "closes", bars.schema, ("ticker",), "trade_date", buckets)
     for download in split_into_loads(bars, "fetched_at", cutoffs):
         stored.merge(download, lambda rows: newest_bars(rows, F.min("first_fetched_at").alias("first_fetched_at")))
     return stored.read()

@@ -12,6 +12,7 @@ from morrow.operators.calendars import yearly_change
 from morrow.operators.features import LABEL, build_features, feature_names, feature_vector
 from morrow.operators.series import MONTHS, TRADING_DAYS, Timeline, value_columns
 from morrow.operators.versions import closes, usable_bars
+from morrow.session import broadcast_if_small
 from morrow.settings import RESEARCH_START, TRADING_DAYS_PER_YEAR
 from morrow.sources.landed import Landed
 
@@ -47,8 +48,9 @@ def sentiment_return_correlation(spark: SparkSession, data_dir: str) -> DataFram
     """Find which news topics lead which tickers: each day's sentiment against the price move that follows."""
     landed = Landed(spark, data_dir)
     next_return = TRADING_DAYS.lead("price") / F.col("price") - 1
-    returns = closes(landed["price_bars"]).withColumn("next_return", next_return).where(F.isnotnull("next_return"))
-    signals = landed["sentiment_history"].where(is_finite("sentiment"))
+    signals = broadcast_if_small(landed["sentiment_history"].where(is_finite("sentiment")))
+    prices = closes(landed["price_bars"], signals.agg(F.min("news_date")).first()[0])
+    returns = prices.withColumn("next_return", next_return).where(F.isnotnull("next_return"))
     return (
         returns.join(signals, F.col("trade_date") == F.col("news_date"))
         .groupBy("ticker", "topic")

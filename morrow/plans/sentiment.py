@@ -17,7 +17,7 @@ from morrow.operators.sentiment import daily_sentiment, mean_score, score_sentim
 from morrow.operators.series import NEWS_DAYS, TRADING_DAYS, in_time_order
 from morrow.plans import collection
 from morrow.session import run_together
-from morrow.settings import NEWS_TOPIC
+from morrow.settings import NEWS_TOPIC, PRODUCTION_START
 from morrow.sources.csv_files import read_shards, write_sentiment
 from morrow.sources.folders import current_version, output_folder
 from morrow.sources.landed import Landed
@@ -148,7 +148,8 @@ def sentiment_asof_trading_days(spark: SparkSession, data_dir: str, *, topic: st
     """Give every close the latest stored sentiment, weekend news included, beside the panel's same-day rule."""
     landed = Landed(spark, data_dir)
     signals = landed["sentiment_history"].where((F.col("topic") == topic) & is_finite("sentiment"))
-    calendar = every_day(signals, NEWS_DAYS, until=last_trading_day(landed["price_bars"])).selectExpr(
+    last_day = last_trading_day(landed["price_bars"], PRODUCTION_START)
+    calendar = every_day(signals, NEWS_DAYS, until=last_day).selectExpr(
         "calendar_date AS trade_date",
         "news_date AS asof_date",
         "sentiment AS asof_sentiment",

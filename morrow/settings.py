@@ -12,6 +12,7 @@ FRESH_NEWS_START = date(2026, 3, 10)
 SCORED_YEAR = 2025
 
 TRADING_DAYS_PER_MONTH = 21
+TRADING_DAYS_PER_QUARTER = 63
 TRADING_DAYS_PER_YEAR = 252
 
 NEWS_TOPIC = "economy"
@@ -60,12 +61,50 @@ DAILY_WALK = WalkForward(horizon=10, tomorrow=True)
 NEXT_DAY_WALK = WalkForward(horizon=0, tomorrow=True)
 
 
+@dataclass(frozen=True)
+class Regressors:
+    """What a panel holds beside the price: core series, index tickers, yearly changes of monthly series, and news."""
+
+    daily: tuple[str, ...] = DAILY_SERIES
+    indices: tuple[str, ...] = INDEX_TICKERS
+    monthly: tuple[str, ...] = MONTHLY_SERIES
+    topic: str = NEWS_TOPIC
+
+    def __post_init__(self):
+        series = [*self.daily, *self.indices, *self.monthly]
+        if not series or len(set(series)) < len(series):
+            raise ValueError(f"need at least one series, and none twice, got {self}")
+
+    @property
+    def columns(self) -> tuple[str, ...]:
+        """The numeric panel's columns after the price."""
+        return *self.daily, *self.indices, *(f"{name}_yoy" for name in self.monthly)
+
+
 @dataclass(frozen=True)
 class Lags:
-    """How many earlier rows of the price, and of each regressor, become features."""
+    """Which earlier rows of the price, and of each regressor, become features. A number n stands for 1 to n."""
+
+    price: int | tuple[int, ...] = 6
+    regressors: int | tuple[int, ...] = 3
+
+    def __post_init__(self):
+        for name, given in vars(self).items():
+            rows = tuple(range(1, given + 1) if isinstance(given, int) else sorted(set(given)))
+            if min(rows, default=1) < 1:
+                raise ValueError(f"a lag must look back by at least one row, got {given}")
+            object.__setattr__(self, name, rows)
 
-    price: int = 6
-    regressors: int = 3
+    @property
+    def reach(self) -> int:
+        """How many rows the furthest lag looks back."""
+        return max(self.price + self.regressors, default=0)
+
+    @property
+    def name(self) -> str:
+        """The name in ``LAG_SETS``, or else the lists, as in '1,5:2'."""
+        lists = ":".join(",".join(map(str, rows)) for rows in (self.price, self.regressors))
+        return next((name for name, lags in LAG_SETS.items() if lags == self), lists)
 
 
 @dataclass(frozen=True)
@@ -88,5 +127,22 @@ class TreeSettings:
             raise ValueError(f"learning rate and sampling shares must lie in (0, 1], got {self}")
 
 
+REGRESSORS = Regressors()
 LAGS = Lags()
+# The last few days, or else yesterday, a week ago and a month ago.
+LAG_SETS = {"recent": LAGS, "spaced": Lags(price=(1, 5, TRADING_DAYS_PER_MONTH), regressors=1)}
 TREES = TreeSettings()
+
+
+@dataclass(frozen=True)
+class Grid:
+    """A parameter search tries every combination of these, refitting on each of ``validation_days``."""
+
+    trees: tuple[int, ...] = (200, 400, 800)
+    depths: tuple[int, ...] = (3, 4)
+    learning_rates: tuple[float, ...] = (0.01, 0.05)
+    lag_sets: tuple[Lags, ...] = tuple(LAG_SETS.values())
+    validation_days: int = TRADING_DAYS_PER_QUARTER
+
+
+GRID = Grid()

@@ -1,9 +1,10 @@
-"""Parquet tables that are replaced whole, and keyed ones that are updated partition by partition."""
+"""Parquet tables that are replaced whole, appended to, or updated partition by partition."""
 
 import math
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from datetime import date
 from functools import partial
 from itertools import count
 
@@ -11,13 +12,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from morrow.session import run_together
+from morrow.session import checkpoint, run_together
 from morrow.sources.folders import Folder, current_version, find_version, new_version, scratch_folder
 
 Transform = Callable[[DataFrame], DataFrame]
 
 # Years divide a dated table further, so it needs this many times fewer buckets.
 TYPICAL_YEARS = 8
+BUCKETS_SETTING = "spark.morrow.table.buckets"
 
 
 def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
@@ -49,6 +51,14 @@ def load(table: Folder) -> DataFrame:
     return table.spark.read.schema(schema).parquet(version.folder.path)
 
 
+def given_table(spark: SparkSession, table: str | DataFrame) -> DataFrame:
+    """A table that a user hands to a job: a DataFrame, the folder of a job's table, or plain Parquet files."""
+    if isinstance(table, DataFrame):
+        return table
+    folder = Folder(spark, table)
+    return load(folder) if find_version(folder) else spark.read.parquet(table)
+
+
 @contextmanager
 def staging(spark: SparkSession) -> Iterator[Callable[..., DataFrame]]:
     """Give a function ``stage(rows, *partition_by)`` that computes rows once into a table in the shared folder.
@@ -67,13 +77,48 @@ def staging(spark: SparkSession) -> Iterator[Callable[..., DataFrame]]:
         yield stage
 
 
+@dataclass(frozen=True)
+class AppendedTable:
+    """A table that grows by whole writes, so that adding rows neither reads nor rewrites the others."""
+
+    folder: Folder
+    schema: StructType | str
+
+    def read(self) -> DataFrame:
+        """All rows; none before the first write."""
+        return _read_parts(self.folder, self.schema, list(self._sizes()))
+
+    def append(self, rows: DataFrame) -> None:
+        """Add ``rows``, all at once."""
+        self._write(rows, self._sizes())
+
+    def compact(self, combine: Transform, growth: float) -> None:
+        """Replace all rows by their ``combine``, if those appended exceed ``growth`` times those of the first write."""
+        first, *appended = self._sizes().values()
+        if sum(appended) > growth * first:
+            self._write(combine(self.read()), {})
+
+    def _sizes(self) -> dict[str, int]:
+        if not (version := find_version(self.folder)):
+            return {}
+        return dict.fromkeys(version.facts["parts"].values(), 0) | version.facts.get("rows", {})
+
+    def _write(self, rows: DataFrame, kept: dict[str, int]) -> None:
+        schema = no_rows(self.folder.spark, self.schema).schema
+        with new_version(self.folder) as version:
+            rows.select(schema.names).write.parquet(version.folder.path)
+            sizes = kept | {version.name: _read_parts(self.folder, schema, [version.name]).count()}
+            version.facts.update(schema=schema.jsonValue(), parts={path: path for path in sizes}, rows=sizes)
+
+
 @dataclass(frozen=True)
 class KeyedTable:
     """A table whose updates rewrite only the partitions they touch, and take effect all at once.
 
     A partition is a hash bucket of ``keys`` and, if the table is ``dated``, one year of that column.
     Last night's rows of all series thus rewrite one year, and one series' whole history one bucket.
-    The number of ``buckets`` follows the cluster's size, and stays what it was at the first write.
+    The number of ``buckets`` stays what it was at the first write. It defaults to the session's
+    ``spark.morrow.table.buckets``, and without that follows the cluster's size.
     """
 
     folder: Folder
@@ -82,10 +127,36 @@ class KeyedTable:
     dated: str | None = None
     buckets: int | None = None
 
-    def read(self) -> DataFrame:
-        """All rows; none before the first update."""
+    def read(self, since: date | None = None) -> DataFrame:
+        """All rows, or those dated from ``since``, whose earlier years stay unread; none before the first update."""
+        state = self._state()
+        if since is None:
+            return self._read(state, state["parts"])
+        recent = [part for part in state["parts"] if _place(part)[1] >= since.year]
+        return self._read(state, recent).where(F.col(self.dated) >= since)
+
+    def rows_from(self, starts: DataFrame) -> DataFrame:
+        """Each series' rows from the date that its row of ``starts`` has, read from those partitions alone."""
         state = self._state()
-        return self._read(state, state["parts"])
+        first_years = dict(sorted(map(_place, self._touched(state, starts)), reverse=True))
+        wanted = [part for part in state["parts"] if _place(part)[1] >= first_years.get(_place(part)[0], math.inf)]
+        rows = self._read(state, wanted).join(starts.withColumnRenamed(self.dated, "start"), list(self.keys))
+        return rows.where(F.col(self.dated) >= F.col("start")).drop("start")
+
+    def last_before(self, starts: DataFrame) -> DataFrame:
+        """Each series' last row before the date that its row of ``starts`` has. Years are read only while needed."""
+        state, keys = self._state(), list(self.keys)
+        found, sought = self._read(state, []), dict(sorted(map(_place, self._touched(state, starts))))
+        places = {part: _place(part) for part in state["parts"]}
+        for year in sorted({year for _, year in places.values()}, reverse=True):
+            if parts := [part for part, (bucket, own) in places.items() if own == year <= sought.get(bucket, 0)]:
+                rows = self._read(state, parts).join(starts.withColumnRenamed(self.dated, "start"), keys)
+                last = F.max_by(F.struct(*found.columns), self.dated).alias("last")
+                latest = rows.where(F.col(self.dated) < F.col("start")).groupBy(keys).agg(last).select("last.*")
+                found = found.unionByName(checkpoint(latest))
+                starts = starts.join(found, keys, "anti")
+                sought = dict(sorted(map(_place, self._touched(state, starts))))
+        return found
 
     def rows_of(self, keys: DataFrame) -> DataFrame:
         """The rows that match a row of ``keys``, read from their partitions alone."""
@@ -108,15 +179,12 @@ class KeyedTable:
         """Drop the stored rows that match a row of ``keys`` and put ``rows``, which match one, in their place."""
         self._rewrite(self._state(), keys, lambda stored: rows.unionByName(stored.join(keys, keys.columns, "anti")))
 
-    def bucket(self) -> Column:
-        """The number of the bucket that a row belongs in."""
-        return self._bucket(self._state())
-
     def _state(self) -> dict:
         if version := find_version(self.folder):
             return version.facts
-        cores = self.folder.spark.sparkContext.defaultParallelism
-        return {"buckets": self.buckets or math.ceil(cores / (TYPICAL_YEARS if self.dated else 1)), "parts": {}}
+        spark = self.folder.spark
+        by_cores = math.ceil(spark.sparkContext.defaultParallelism / (TYPICAL_YEARS if self.dated else 1))
+        return {"buckets": self.buckets or int(spark.conf.get(BUCKETS_SETTING, str(by_cores))), "parts": {}}
 
     def _bucket(self, state: dict) -> Column:
         return F.pmod(F.xxhash64(*self.keys), F.lit(state["buckets"]))
@@ -145,6 +213,12 @@ class KeyedTable:
             version.facts.update(state, schema=stored.schema.jsonValue(), parts=kept | written)
 
 
+def _place(part: str) -> tuple[str, int]:
+    """The bucket and the year of a dated table's partition."""
+    bucket, _, year = part.partition("_")
+    return bucket, int(year)
+
+
 def _among(parts: Iterable[str], touched: set[str]) -> set[str]:
     return {part for part in parts if part in touched or part.partition("_")[0] in touched}
 

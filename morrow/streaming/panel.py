@@ -1,16 +1,17 @@
 """The numeric panel, kept current from three streams: prices, indices and macro releases."""
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from morrow.operators.joins import attach_signal
-from morrow.operators.panel import REGRESSORS, last_trading_day, regressor_observations, regressors_by_date
-from morrow.operators.series import TRADING_DAYS
+from morrow.operators.joins import join_by_date
+from morrow.operators.panel import last_trading_day, regressor_observations, regressors_by_date
+from morrow.operators.series import TRADING_DAYS, forward_fill
 from morrow.operators.versions import as_closes, newest_bars, newest_observations, usable_bars
 from morrow.session import checkpoint, run_together
-from morrow.settings import PRODUCTION_START
+from morrow.settings import PRODUCTION_START, REGRESSORS, Regressors
 from morrow.sources.folders import Folder, output_folder
 from morrow.sources.landed import Landed
 from morrow.sources.tables import KeyedTable
@@ -18,44 +19,59 @@ from morrow.streaming.inbox import arriving, drain, replay
 
 FEEDS = ("price_bars", "index_bars", "core_observations")
 
-_PANEL = "ticker string, trade_date date, " + ", ".join(f"{name} double" for name in ("price", *REGRESSORS))
 
-
-def follow_panel(inbox: Folder, out: Folder, start: date = PRODUCTION_START) -> DataFrame:
+def follow_panel(
+    inbox: Folder, out: Folder, start: date = PRODUCTION_START, regressors: Regressors = REGRESSORS
+) -> DataFrame:
     """Merge each batch into the stored ``closes`` and ``observations``, and rewrite the ``panel`` rows it affects.
 
-    Values are only ever carried forward, so a batch affects no row dated before its own earliest
-    date, and a batch of prices alone affects only its tickers. The three streams share one query
-    and one checkpoint, which leaves the panel a single writer.
+    Values are only ever carried forward. So a ticker is rebuilt from the first date on which its
+    closes or the regressors changed, and its last panel row before that seeds the fill: a night's
+    rows leave earlier years unread. The three streams share one query and one checkpoint, which
+    leaves the panel a single writer.
     """
     bars = usable_bars(arriving(inbox, "price_bars"), start)
-    regressors = regressor_observations(arriving(inbox, "index_bars"), arriving(inbox, "core_observations"))
+    releases = regressor_observations(arriving(inbox, "index_bars"), arriving(inbox, "core_observations"), regressors)
+    values = ", ".join(f"`{name}` double" for name in ("price", *regressors.columns))
     closes = KeyedTable(out / "closes", bars.schema, TRADING_DAYS.keys, "trade_date")
-    observations = KeyedTable(out / "observations", regressors.schema, ("series_id",))
-    panel = KeyedTable(out / "panel", _PANEL, TRADING_DAYS.keys, "trade_date")
+    observations = KeyedTable(out / "observations", releases.schema, ("series_id",))
+    panel = KeyedTable(out / "panel", f"ticker string, trade_date date, {values}", TRADING_DAYS.keys, "trade_date")
 
     def apply(batch: DataFrame, _: int) -> None:
         batch = checkpoint(batch)
-        new_bars, new_observations = batch.where("ticker IS NOT NULL"), batch.where("series_id IS NOT NULL")
-        extent = batch.agg(F.min(F.coalesce("trade_date", "obs_date")), F.count("series_id") > 0)
-        (earliest, affects_all), *_ = run_together(
-            out.spark,
-            [
-                extent.first,
-                lambda: closes.merge(new_bars, newest_bars),
-                lambda: observations.merge(new_observations, newest_observations),
-            ],
-        )
-        prices = closes.read() if affects_all else closes.rows_of(new_bars.select("ticker").distinct())
-        by_date = regressors_by_date(observations.read(), start, last_trading_day(prices))
-        rows = attach_signal(as_closes(prices), by_date, TRADING_DAYS)
-        affected = checkpoint(rows.where(F.col("trade_date") >= earliest))
-        panel.replace(affected.select(TRADING_DAYS.columns), affected)
-
-    drain(bars.unionByName(regressors, allowMissingColumns=True), apply, out)
+        changed, released = batch.where("ticker IS NOT NULL"), batch.where("series_id IS NOT NULL")
+        merges = partial(closes.merge, changed, newest_bars), partial(observations.merge, released, newest_observations)
+        run_together(out.spark, merges)
+        if first := _first_changed_date(released, observations.read(), regressors):
+            changed = changed.unionByName(closes.read(since=first), allowMissingColumns=True)
+        starts = checkpoint(changed.groupBy("ticker").agg(F.min("trade_date").alias("trade_date")))
+
+        prices = closes.rows_from(starts)
+        by_date = regressors_by_date(observations.read(), start, last_trading_day(prices), regressors)
+        rows = join_by_date(as_closes(prices), by_date, "trade_date").withColumn("rebuilt", F.lit(True))
+        seeded = rows.unionByName(panel.last_before(starts), allowMissingColumns=True)
+        rebuilt = checkpoint(forward_fill(seeded, TRADING_DAYS, regressors.columns).where("rebuilt").drop("rebuilt"))
+        panel.replace(rebuilt.select(TRADING_DAYS.columns), rebuilt)
+
+    drain(bars.unionByName(releases, allowMissingColumns=True), apply, out)
     return panel.read()
 
 
-def stream_panel_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_panel_refresh(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, regressors: Regressors = REGRESSORS
+) -> DataFrame:
     """Keep the numeric panel current while prices, indices and macro releases arrive as separate streams."""
-    return replay(follow_panel, Landed(spark, data_dir), FEEDS, output_folder(spark, output_dir))
+    follow = partial(follow_panel, regressors=regressors)
+    return replay(follow, Landed(spark, data_dir), FEEDS, output_folder(spark, output_dir))
+
+
+def _first_changed_date(released: DataFrame, stored: DataFrame, regressors: Regressors) -> date | None:
+    """The first date whose regressors a batch can change.
+
+    A month that follows absent ones brings those into being too, so a monthly series changes from
+    its last date before the batch.
+    """
+    earliest = released.groupBy("series_id").agg(F.min("obs_date").alias("earliest"))
+    is_before = F.col("series_id").isin(*regressors.monthly) & (F.col("obs_date") < F.col("earliest"))
+    reach = F.coalesce(F.max(F.when(is_before, F.col("obs_date"))), F.min("earliest")).alias("reach")
+    return stored.join(earliest, "series_id").groupBy("series_id").agg(reach).agg(F.min("reach")).first()[0]

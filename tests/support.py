@@ -2,6 +2,8 @@
 
 import json
 import math
+import os
+import time
 import uuid
 from datetime import UTC, date, datetime, timedelta
 from pathlib import Path
@@ -82,9 +84,15 @@ def land(folder: Path, **feeds: list) -> str:
     return str(folder)
 
 
-def deliver(inbox, feed: str, rows: list) -> None:
+def deliver(inbox, feed: str, rows: list, days_old: int = 0) -> None:
     """Put one more file into a stream's inbox."""
-    _write(Path(inbox.path) / feed / f"{uuid.uuid4().hex}.parquet", feed, rows)
+    path, written = Path(inbox.path) / feed / f"{uuid.uuid4().hex}.parquet", time.time() - days_old * 86_400
+    _write(path, feed, rows)
+    os.utime(path, (written, written))
+
+
+def feed_rows(data_dir: str, feed: str) -> list[dict]:
+    return pq.read_table(f"{data_dir}/{feed}.parquet").to_pylist()
 
 
 def closes_of(spark, first: str = "2020-01-01", **series) -> DataFrame:

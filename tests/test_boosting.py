@@ -5,9 +5,17 @@ import pandas as pd
 import pyarrow as pa
 import pytest
 
-from morrow.models.boosting import Candidate, backtest_candidates, backtest_trees, feature_gains, forecast_next_day
+from morrow.models import pooled
+from morrow.models.boosting import (
+    Candidate,
+    backtest_candidates,
+    backtest_trees,
+    feature_gains,
+    forecast_next_day,
+    latest_models,
+)
 from morrow.models.kernels.trees import boost
-from morrow.models.pooled import fit_pooled, load_model, save_model
+from morrow.models.pooled import fit_pooled, load_model, save_model, with_volatility
 from morrow.operators.features import build_features, feature_names
 from morrow.settings import TREES, Lags, TreeSettings, WalkForward
 from tests import brute_force
@@ -32,7 +40,7 @@ def news_driven(spark):
 
 
 @pytest.mark.parametrize("changes", [{}, {"l1_penalty": 3, "l2_penalty": 10}, {"depth": 1}, {"depth": 4}])
-def test_boosting_equals_an_exhaustive_search_where_the_grid_holds_every_cut(changes):
+def test_boosting_equals_an_exhaustive_search_on_tied_values(changes):
     random, settings = np.random.default_rng(0), replace(UNSAMPLED, **changes)
     features = random.integers(3, size=(400, 5)).astype(float)
     labels = 50 + features[:, 0] * features[:, 1] - 2 * (features[:, 2] == 1) + random.normal(0, 0.3, 400)
@@ -40,7 +48,27 @@ def test_boosting_equals_an_exhaustive_search_where_the_grid_holds_every_cut(cha
     assert predict(features, labels, features[7], settings) == pytest.approx(expected, abs=1e-4)
 
 
-def test_the_shifting_grid_follows_a_smooth_relation_as_closely_as_an_exhaustive_search():
+@pytest.mark.parametrize("rare_rows", [2, 10, 40])
+def test_a_rare_value_that_determines_the_target_is_followed_at_either_end(rare_rows):
+    features = np.random.default_rng(rare_rows).normal(size=(504, 48))
+    is_rare = np.isin(np.arange(504), [*range(100, 100 + rare_rows), 503])
+    labels = np.where(is_rare, 50.0, 100.0)[:-1]
+    for determining in (~is_rare, is_rare):
+        features[:, 0] = determining
+        (exhaustive,) = brute_force.boosted_predictions(features[:-1], labels, features[-1], TREES)
+        assert predict(features[:-1], labels, features[-1]) == pytest.approx(exhaustive, abs=0.1 * 50)
+        assert exhaustive < 70
+
+
+def test_sampled_trees_on_distinct_values_equal_an_exhaustive_search():
+    random, settings = np.random.default_rng(4), replace(TREES, trees=30, depth=2, learning_rate=0.05)
+    features = random.normal(size=(500, 12))
+    labels = features[:, 0] * 3 + np.abs(features[:, 1]) + random.normal(0, 0.3, 500)
+    (expected,) = brute_force.boosted_predictions(features, labels, features[7], settings)
+    assert predict(features, labels, features[7], settings) == pytest.approx(expected, abs=1e-6)
+
+
+def test_the_trees_follow_a_smooth_relation_as_closely_as_an_exhaustive_search():
     features = np.random.default_rng(1).uniform(size=(503, 4))
     origins = np.column_stack([np.linspace(0.02, 0.98, 9), np.full((9, 3), 0.5)])
     windows = np.array([np.vstack([features, origin]) for origin in origins])
@@ -84,7 +112,7 @@ def test_trees_find_a_planted_signal_only_if_they_are_given_it(news_driven):
 
 
 def test_the_planted_feature_gains_most(news_driven):
-    gains = dict(tuples(feature_gains(news_driven), "feature", "gain"))
+    gains = dict(tuples(feature_gains(latest_models(news_driven)), "feature", "gain"))
     assert len(gains) == 12
     assert gains["sentiment"] > 0.8 * sum(gains.values())
 
@@ -116,10 +144,11 @@ def test_a_candidate_scores_like_a_backtest_with_its_settings(news_driven):
 def test_the_pooled_model_learns_across_price_levels_and_survives_saving(news_driven, out):
     features = build_features(news_driven, Lags(1, 1)).dropna()
     names = feature_names(features)
-    model = fit_pooled(features.where("t < 250"), names, TreeSettings(trees=4, learning_rate=0.4, column_sample=1))
+    training = with_volatility(features).where("t < 250")
+    model = fit_pooled(training, names, TreeSettings(trees=4, learning_rate=0.4, column_sample=1))
     save_model(model, names, out)
     dearer = news_driven.withColumn("price", news_driven.price * 40)
-    unseen = build_features(dearer, Lags(1, 1)).dropna().where("t >= 250")
+    unseen = with_volatility(build_features(dearer, Lags(1, 1))).dropna().where("t >= 250")
     trained, reloaded = (tuples(m.transform(unseen), "t", "prediction", "target") for m in (model, load_model(out)))
     assert trained == reloaded
     assert np.median([abs(prediction / target - 1) for _, prediction, target in trained]) < 0.005
@@ -128,7 +157,8 @@ def test_the_pooled_model_learns_across_price_levels_and_survives_saving(news_dr
 def test_one_tickers_wrong_units_do_not_spoil_the_pooled_model(spark):
     cents = np.where(np.random.default_rng(0).random(400) < 0.03, 100, 1)
     features = build_features(closes_of(spark, clean=random_walk(1, 400), dirty=random_walk(2, 400) * cents)).dropna()
-    model = fit_pooled(features.where("t < 300"), feature_names(features), TreeSettings(trees=3))
+    names, features = feature_names(features), with_volatility(features)
+    model = fit_pooled(features.where("t < 300"), names, TreeSettings(trees=3))
     errors = model.transform(features.where("t >= 300 AND ticker = 'clean'")).selectExpr(
         "median(abs(prediction / target - 1)) AS model", "median(abs(price / target - 1)) AS naive"
     )
@@ -136,7 +166,19 @@ def test_one_tickers_wrong_units_do_not_spoil_the_pooled_model(spark):
 
 
 def test_the_pooled_model_needs_one_training_row(news_driven):
-    features = build_features(news_driven, Lags(1, 1)).where("t = 5")
-    assert fit_pooled(features.limit(0), feature_names(features)) is None
-    scored = fit_pooled(features, feature_names(features), TreeSettings(trees=8, row_sample=0.4)).transform(features)
+    features = build_features(news_driven, Lags(1, 1))
+    names, row = feature_names(features), with_volatility(features).where("t = 5")
+    assert fit_pooled(row.limit(0), names) is None
+    scored = fit_pooled(row, names, TreeSettings(trees=8, row_sample=0.4)).transform(row)
     assert scored.first().prediction == pytest.approx(scored.first().target, rel=0.15)
+
+
+def test_the_pooled_model_is_the_same_on_any_number_of_cores(spark, news_driven, monkeypatch):
+    monkeypatch.setattr(pooled, "TRAINING_ROWS_PER_TASK", 50)
+    features, predictions = build_features(news_driven, Lags((2, 5), 1)).dropna(), []
+    rows = with_volatility(features)
+    for cores in (2, 4):
+        monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", cores)
+        model = fit_pooled(rows.repartition(cores), feature_names(features), TreeSettings(trees=3))
+        predictions.append(tuples(model.transform(rows), "t", "prediction"))
+    assert predictions[0] == predictions[1]

@@ -1,7 +1,7 @@
 import pytest
 
 from morrow.cli import JOBS, main, parse_settings
-from morrow.settings import Lags, TreeSettings
+from morrow.settings import Grid, Lags, Regressors, TreeSettings
 from morrow.sources.tables import load
 from tests.support import at, day
 
@@ -14,7 +14,10 @@ from tests.support import at, day
         ("daily_forecast_run", ["as_of=2026-06-01T06:00"], {"as_of": at("2026-06-01T06:00")}),
         ("history_sufficiency_check", ["strict=true"], {"strict": True}),
         ("closes_load", ["start=2020-01-01"], {"start": day("2020-01-01")}),
-        ("boosted_parameter_search", ["lag_sets=1:0,6:3"], {"lag_sets": (Lags(1, 0), Lags(6, 3))}),
+        ("boosted_parameter_search", ["grid.lag_sets=1:0,6:3"], {"grid": Grid(lag_sets=(Lags(1, 0), Lags(6, 3)))}),
+        ("daily_forecast_run", ["lags.price=1,5,21", "lags.regressors=2,"], {"lags": Lags((1, 5, 21), (2,))}),
+        ("daily_forecast_run", ["regressors.indices=vix"], {"regressors": Regressors(indices=("vix",))}),
+        ("tuned_forecast_run", ["given=/a,b"], {"given": "/a,b"}),
     ],
 )
 def test_settings_take_the_types_that_the_job_declares(job, assignments, expected):

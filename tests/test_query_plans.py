@@ -64,6 +64,17 @@ def test_filters_and_columns_reach_the_scan(plan_of):
     assert "LessThan(forecast_date,2026-01-01)" in plan_of(JOBS["model_comparison_report"])
 
 
+@pytest.mark.parametrize("name", ["panel_null_counts", "sentiment_asof_trading_days", "sentiment_return_correlation"])
+def test_every_scan_of_the_prices_skips_the_years_before_the_panel(plan_of, name):
+    scans = re.findall(r"FileScan.*price_bars.*", plan_of(JOBS[name]))
+    assert scans and all("GreaterThanOrEqual(trade_date,2023-01-0" in scan for scan in scans)
+
+
+def test_the_signals_are_the_broadcast_side(plan_of):
+    plan = plan_of(JOBS["sentiment_return_correlation"])
+    assert re.search(r"BroadcastHashJoin \[trade_date.*\[news_date.*BuildRight", plan)
+
+
 def test_texts_are_matched_once_and_only_daily_totals_are_shuffled(plan_of):
     plan = plan_of(JOBS["sentiment_late_revisions"])
     assert plan.count("ArrowEvalPython") == 1

@@ -46,7 +46,7 @@ def test_window_expressions_equal_pandas(spark, rows):
         (TRADING_DAYS.among_last(3), prices.cumcount(ascending=False) < 3),
         (TRADING_DAYS.every_nth(2), prices.cumcount() % 2 == 0),
     ]
-    lagged = add_lags(spark.createDataFrame(rows, SERIES), TRADING_DAYS, {"price": 2})
+    lagged = add_lags(spark.createDataFrame(rows, SERIES), TRADING_DAYS, {"price": (1, 2)})
     ours = lagged.withColumns({f"c{n}": column.cast("double") for n, (column, _) in enumerate(pairs)})
     ours = ours.toArrow().to_pandas().sort_values(TRADING_DAYS.columns)
     for n, (_, expected) in enumerate(pairs):

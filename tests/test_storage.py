@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from morrow.operators.series import TRADING_DAYS
 from morrow.session import broadcast_if_small, shared_path
 from morrow.sources import csv_files
-from morrow.sources.folders import current_version, output_folder, superseded_versions
-from morrow.sources.tables import KeyedTable, load, save
+from morrow.sources.folders import Folder, current_version, output_folder, superseded_versions
+from morrow.sources.tables import AppendedTable, KeyedTable, load, save, staging
 from tests.support import NAN, assert_same_rows, closes_of, day, tuples
 
 COUNTS = "id bigint, date date, n bigint"
@@ -92,6 +92,31 @@ def test_a_table_keeps_its_first_number_of_buckets(spark, counters):
     assert (totals(counters), counters.read().count()) == ([4] * 6, 18)
 
 
+def test_small_loads_are_appended_and_the_table_compacted_once_it_has_grown(spark, out):
+    table = AppendedTable(out, COUNTS)
+    for ids, stored_rows in ((range(10), 10), (range(2), 12), (range(2), 10)):
+        table.append(counts(spark, ids, 2025))
+        table.compact(add_up, growth=0.25)
+        assert load(out).count() == stored_rows
+        assert any("/v00000001/" in file for file in table.read().inputFiles()) == (len(out.names()) < 6)
+    assert tuples(table.read(), "n") == [(1,)] * 8 + [(3,)] * 2
+
+
+def test_staged_tables_go_with_their_block_even_if_it_fails(spark):
+    shared = Folder(spark, shared_path(spark))
+    before = set(shared.names())
+    with pytest.raises(InterruptedError), staging(spark) as stage:
+        assert tuples(stage(spark.range(2).selectExpr("id % 2 AS half", "id"), "half")) == [(0, 0), (1, 1)]
+        raise InterruptedError
+    assert set(shared.names()) <= before
+
+
+def test_no_dated_file_is_too_long_for_one_task(spark, out, monkeypatch):
+    monkeypatch.setattr(csv_files, "FILE_ROWS", 4)
+    files = csv_files.write_dated_csv(closes_of(spark, A=range(10)), TRADING_DAYS, out)
+    assert [[float(row[2]) for row in rows[1:]] for rows in csv_rows(files)] == [[0, 1, 2, 3], [4, 5, 6, 7], [8, 9]]
+
+
 def test_shards_from_other_tools_are_united_by_their_headers(spark, out):
     out.create()
     Path(out.path, "one.csv").write_bytes(b'web_url,abstract,headline.main\r\nx,"a, ""b""",top\r\n')

@@ -1,15 +1,23 @@
 """Late, corrected and repeated arrivals, and stops between any two writes. All rows are made up."""
 
 from functools import partial
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from morrow.cli import JOBS
+from morrow.datasets import numeric_panel
 from morrow.operators.series import TRADING_DAYS
+from morrow.plans.daily import daily_forecast_run
 from morrow.plans.macro_sql import MACRO_YOY_LAGGED
 from morrow.plans.panels_sql import RECENT_PANEL
-from morrow.sources.landed import SCHEMAS
+from morrow.session import run_together
+from morrow.settings import PRODUCTION_START
+from morrow.sources.landed import SCHEMAS, Landed
 from morrow.sources.tables import KeyedTable, load
+from morrow.streaming import archive, macro, news, panel, prices
 from morrow.streaming.inbox import arriving
 from morrow.streaming.macro import follow_yearly_changes
 from morrow.streaming.news import follow_collection, follow_daily_sentiment, stream_daily_sentiment
@@ -18,12 +26,14 @@ from morrow.streaming.prices import follow_price_lags
 from morrow.streaming.refresh import SeriesStream
 from tests.odd_feeds import LEXICON
 from tests.support import (
+    FEW_TREES,
     answer,
     article,
     assert_same_rows,
     at,
     bar,
     deliver,
+    feed_rows,
     land,
     nightly_bars,
     observation,
@@ -31,6 +41,7 @@ from tests.support import (
     run_sql,
     tuples,
 )
+from tests.test_sql_agreement import statement_of
 
 
 @pytest.fixture
@@ -127,6 +138,63 @@ def test_the_panel_equals_the_batch_panel_after_every_arrival(inbox, out, tmp_pa
     for step, (feed, rows) in enumerate(arrivals):
         deliver(inbox, feed, rows)
         so_far[feed] += rows
-        panel = follow_panel(inbox, out)
-        assert_same_rows(panel, run_sql(RECENT_PANEL, land(tmp_path / f"step{step}", **so_far)))
-    assert len({path.split("/")[-3] for path in panel.inputFiles()}) == 2
+        current = follow_panel(inbox, out)
+        assert_same_rows(current, run_sql(RECENT_PANEL, land(tmp_path / f"step{step}", **so_far)))
+    assert len({path.split("/")[-3] for path in current.inputFiles()}) == 2
+
+
+def test_a_release_after_absent_months_corrects_the_days_before_it(inbox, out):
+    months = {"2022-07-01": 100.0, "2022-08-01": 100.0, "2023-07-01": 102.0, "2023-08-01": 110.0}
+    deliver(inbox, "core_observations", [observation("cpi", *month) for month in months.items()])
+    deliver(inbox, "price_bars", [bar("A", "2023-10-02", 1.0), bar("A", "2023-10-31", 1.0)])
+    assert tuples(follow_panel(inbox, out), "cpi_yoy") == [(pytest.approx(2),)] * 2
+    deliver(inbox, "core_observations", [observation("cpi", "2023-11-01", 111.0)])
+    assert tuples(follow_panel(inbox, out), "cpi_yoy") == [(pytest.approx(10),)] * 2
+
+
+def test_the_panel_follows_the_sample_feeds_in_fetch_order_across_an_absent_month(spark, small_feeds, inbox, out):
+    feeds, since = {feed: feed_rows(small_feeds, feed) for feed in FEEDS}, at("1970-01-01")
+    for until in map(at, ("2025-04-02", "2025-04-25", "2025-05-25")):
+        for feed, rows in feeds.items():
+            deliver(inbox, feed, [row for row in rows if since <= row["fetched_at"] < until])
+        expected, since = numeric_panel(Landed(spark, small_feeds, until), PRODUCTION_START), until
+        assert_same_rows(follow_panel(inbox, out), expected)
+
+
+def test_a_night_neither_reads_nor_rewrites_earlier_years(inbox, out):
+    deliver(inbox, "core_observations", [observation("dxy", "2023-06-01", 5.0)])
+    deliver(inbox, "price_bars", [bar(ticker, date, 1.0) for ticker in "AB" for date in ("2023-06-01", "2024-06-03")])
+    deliver(inbox, "price_bars", [bar("A", "2025-03-03", 1.0)])
+    follow_panel(inbox, out)
+    oldest = [file for name in ("closes", "panel") for file in load(out / name).inputFiles() if "_2023/" in file]
+    contents = {Path(urlparse(file).path): Path(urlparse(file).path).read_bytes() for file in oldest}
+    for path in contents:
+        # Made unreadable on purpose, so that opening the file fails the test.
+        path.write_bytes(b"unreadable")
+    deliver(inbox, "price_bars", [bar("A", "2025-03-04", 2.0), bar("B", "2025-03-04", 3.0)])
+    deliver(inbox, "index_bars", [bar("vix", "2025-03-04", 20.0)])
+    current = follow_panel(inbox, out)
+    for path, content in contents.items():
+        path.write_bytes(content)
+    assert tuples(current.where("price > 1"), "ticker", "dxy", "vix") == [("A", 5, 20), ("B", 5, 20)]
+    assert oldest and set(oldest) <= {*current.inputFiles(), *load(out / "closes").inputFiles()}
+
+
+def test_every_stream_counts_a_month_old_file_that_arrives_after_a_fresh_one(spark, odd_feeds, monkeypatch):
+    def replay_fresh_then_old(follow, landed, feeds, out):
+        for half, days_old in enumerate((0, 30)):
+            for feed in feeds:
+                deliver(out / "inbox", feed, feed_rows(landed.path, feed)[half::2], days_old)
+            result = follow(out / "inbox", out)
+        return result
+
+    for module in (archive, macro, news, panel, prices):
+        monkeypatch.setattr(module, "replay", replay_fresh_then_old)
+
+    def check(name: str) -> None:
+        if statement := statement_of(name):
+            assert_same_rows(JOBS[name](spark, odd_feeds), run_sql(statement, odd_feeds))
+        else:
+            assert_same_rows(*(job(spark, odd_feeds, settings=FEW_TREES) for job in (JOBS[name], daily_forecast_run)))
+
+    assert len(run_together(spark, [partial(check, name) for name in JOBS if name.startswith("stream_")])) == 8

@@ -1,7 +1,8 @@
 """A quality classifier that needs no hand labels: heuristics vote, and a linear scorer learns from their verdict."""
 
-from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import batched, cycle, islice
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -10,8 +11,7 @@ from pyspark.sql import functions as F
 
 from morrow.llm.documents import packed, text_bytes, unpacked
 from morrow.llm.kernels.adam import Adam
-from morrow.llm.kernels.arrays import offsets_of
-from morrow.llm.kernels.texts import map_chunks, text_chunks
+from morrow.llm.kernels.texts import map_chunks
 from morrow.llm.kernels.weak_labels import FEATURES_PER_WORD, Labeller, LabelModel, WordTraits, good_chances, votes_of
 from morrow.llm.training import train_by_averaging
 
@@ -44,7 +44,7 @@ class QualitySettings:
     feature_bits: int = 16
     training_rows: int = 50_000
     rounds: int = 2
-    worker_words: int = 1_000_000
+    worker_bytes: int = 6_000_000
     learning_rate: float = 0.1
 
 
@@ -59,20 +59,22 @@ class QualityModel:
 def train_quality_model(documents: DataFrame, settings: QualitySettings = QualitySettings()) -> QualityModel:
     """Estimate from their agreement how accurate the labellers are, and train the scorer on their posterior labels.
 
-    Only the count of each combination of votes reaches the driver program, and there are at most 3 to the power of
-    the labellers. Texts without words teach nothing, and a corpus of none gives a model that scores all texts 0.5.
+    Only the count of each combination of votes is collected, and there are at most 3 to the power of the
+    labellers. Texts without words teach nothing, and a corpus of none gives a model that scores all texts 0.5.
     """
     labels, rows = _fit_labels(documents, settings.labellers)
 
     def fit(weights: np.ndarray, examples: pa.Table, progress: float) -> np.ndarray:
-        return _descend(weights, examples, settings.learning_rate * (1 - progress))
+        texts = examples["text"].to_pylist()
+        batches = [_Batch.of(some, labels, settings) for some in batched(filter(bytes.strip, texts), BATCH_DOCUMENTS)]
+        return _descend(weights, batches, settings.learning_rate * (1 - progress))
 
     draw = F.xxhash64("doc_id", "text")
     sample = documents.where(F.pmod(F.xxhash64(draw), F.lit(max(rows, 1))) < settings.training_rows)
-    examples = _examples(sample.select(draw.alias("draw"), text_bytes().alias("text")), labels, settings)
+    examples = sample.select(draw.alias("draw"), text_bytes().alias("text")).withColumn("size", F.length("text"))
     start = np.zeros((1 << settings.feature_bits) + 1, np.float32)
     weights = train_by_averaging(
-        examples, start, fit, rounds=1, epochs=settings.rounds, worker_size=settings.worker_words
+        examples, start, fit, rounds=1, epochs=settings.rounds, worker_size=settings.worker_bytes
     )
     return QualityModel(labels, weights)
 
@@ -112,32 +114,23 @@ def _fit_labels(documents: DataFrame, labellers: tuple[Labeller, ...]) -> tuple[
     return LabelModel.fit(votes, counts), int(counts.sum())
 
 
-def _examples(texts: DataFrame, labels: LabelModel, settings: QualitySettings) -> DataFrame:
-    """Per text with words: its ``draw``, its ``size`` in words, its posterior ``label`` and its ``features``."""
+class _Batch(NamedTuple):
+    features: np.ndarray
+    offsets: np.ndarray
+    posterior: np.ndarray
 
-    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for first_row, chunk in text_chunks(batch["text"]):
-                traits = WordTraits(chunk)
-                features = np.split(traits.features(settings.feature_bits).astype(np.uint32), traits.offsets[1:-1])
-                columns = {
-                    "draw": batch["draw"].slice(first_row, len(chunk)),
-                    "size": np.diff(traits.offsets),
-                    "label": labels.posterior(votes_of(traits, settings.labellers)),
-                    "features": [part.tobytes() for part in features],
-                }
-                yield pa.record_batch(columns)
-
-    return texts.mapInArrow(describe, "draw long, size long, label double, features binary").where(F.col("size") > 0)
+    @classmethod
+    def of(cls, texts: tuple[bytes, ...], labels: LabelModel, settings: QualitySettings) -> "_Batch":
+        traits = WordTraits(texts)
+        posterior = labels.posterior(votes_of(traits, settings.labellers))
+        return cls(traits.features(settings.feature_bits).ravel(), traits.offsets, posterior)
 
 
-def _descend(weights: np.ndarray, examples: pa.Table, rate: float) -> np.ndarray:
+def _descend(weights: np.ndarray, batches: list[_Batch], rate: float) -> np.ndarray:
     """Logistic regression towards soft labels."""
-    batches, optimiser = examples.combine_chunks().to_batches(BATCH_DOCUMENTS), Adam(weights, floor=1e-3)
-    for step in range(max(len(batches), MIN_STEPS)):
-        batch = batches[step % len(batches)]
-        sizes, features = batch["size"].to_numpy(), np.frombuffer(b"".join(batch["features"].to_pylist()), np.uint32)
-        errors = (good_chances(weights, features, offsets_of(sizes)) - batch["label"].to_numpy()) / BATCH_DOCUMENTS
+    optimiser = Adam(weights, floor=1e-3)
+    for features, offsets, posterior in islice(cycle(batches), max(len(batches), MIN_STEPS)):
+        errors, sizes = (good_chances(weights, features, offsets) - posterior) / BATCH_DOCUMENTS, np.diff(offsets)
         gradient = np.bincount(features, np.repeat(errors / sizes, sizes * FEATURES_PER_WORD), len(weights))
         gradient[-1] = errors.sum()
         optimiser.step(gradient.astype(np.float32), rate)

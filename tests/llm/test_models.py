@@ -31,7 +31,7 @@ def test_quality_agrees_with_hand_labels_on_unseen_documents(spark, medium_feeds
 
 def test_a_sampled_scorer_separates_junk_and_ignores_the_layout(spark):
     rows = numbered([junk(n) if n % 5 == 0 else prose(n) for n in range(900)])
-    settings = QualitySettings(training_rows=400, worker_words=20_000)
+    settings = QualitySettings(training_rows=400, worker_bytes=130_000)
     model = train_quality_model(frame(spark, rows), settings)
     assert (model.weights == train_quality_model(frame(spark, rows[::-1], 5), settings).weights).all()
     assert model.labels.prior == pytest.approx(0.8, abs=0.01)

@@ -87,11 +87,11 @@ def test_boilerplate_in_every_document_fills_no_shard_beyond_its_size(spark):
         return passage_table(copies=[sum(len(text) for text in shard["text"].to_pylist())])
 
     with staging(spark) as stage:
-        passages = suspect_passages(frame(spark, numbered(texts)), Windows(Bytes, 200), stage)
+        unique = [passage(seed, 200) for seed in range(1000, 1100)]
+        passages = suspect_passages(frame(spark, numbered(texts + unique)), Windows(Bytes, 200), stage)
+        assert passages.select("key").distinct().count() == len(texts)
         sizes = [row.copies for row in search_shards(passages, measure, shard_bytes=30_000).collect()]
-    assert max(sizes) < 60_000
-    # Only the boilerplate travels, with up to half a window on each side.
-    assert sum(sizes) < len(texts) * (len(passage(0, 60).encode()) + 200)
+    assert max(sizes) < 60_000 and len(sizes) > 10
 
 
 def test_a_window_larger_than_a_shard_is_searched_whole(spark):

@@ -103,7 +103,7 @@ def _in_blocks(series: DataFrame, search: PartnerSearch) -> tuple[DataFrame, int
     varies = F.array_max("points.value") - F.array_min("points.value") > search.min_spread
     series = series.where((F.size("points") >= search.min_shared) & varies)
     # Two plain arrays take a third of the bytes of one array of pairs.
-    series = checkpoint(series.withColumn("points", F.struct("points.day", "points.value")))
+    series = checkpoint(series.withColumn("points", F.expr("struct(points.day AS day, points.value AS value)")))
     cores = series.sparkSession.sparkContext.defaultParallelism
     blocks = math.ceil(max(series.count() / search.series_per_block, math.sqrt(cores)))
     return series.withColumn("block", F.pmod(F.xxhash64("name"), F.lit(blocks))), blocks

@@ -28,15 +28,19 @@ def closes(data_dir: str, feed: str = "price_bars", start: str = "1900") -> dict
     return {ticker: prices for ticker, prices in series.items() if len(prices)}
 
 
+def delayed_change(values: pd.Series) -> pd.Series:
+    monthly = values.resample("ME").last().ffill()
+    return (100 * (monthly / monthly.shift(12).replace(0, np.nan) - 1)).shift().dropna()
+
+
 @cache
 def panels(data_dir: str, start: str) -> dict[str, pd.DataFrame]:
     core, indices = pd.read_parquet(f"{data_dir}/core_observations.parquet"), closes(data_dir, "index_bars")
     columns = {name: newest(core[core.series_id == name], "obs_date", "obs_value") for name in (*DAILY, "cpi", "m2")}
     columns |= {name: indices[name] for name in ("sp500", "vix")}
+    every_day = pd.date_range("2004", "2027")
     for name in ("cpi", "m2"):
-        monthly = columns.pop(name).resample("ME").last().ffill()
-        change = (100 * (monthly / monthly.shift(12).replace(0, np.nan) - 1)).shift().dropna()
-        columns[f"{name}_yoy"] = change.reindex(pd.date_range("2004", "2027"), method="ffill")
+        columns[f"{name}_yoy"] = delayed_change(columns.pop(name)).reindex(every_day, method="ffill")
     regressors = pd.DataFrame(columns)
     return {t: prices.to_frame("price").join(regressors).ffill() for t, prices in closes(data_dir, start=start).items()}
 
@@ -122,6 +126,17 @@ def test_sentiment_return_correlation(check, odd_feeds):
     check("sentiment_return_correlation", [pair for pair in pairs if pair[2]])
 
 
+def test_candidate_regressor_screen(check, odd_feeds):
+    macro, expected = pd.read_parquet(f"{odd_feeds}/macro_observations.parquet"), []
+    changes = {name: delayed_change(newest(rows, "obs_date", "obs_value")) for name, rows in macro.groupby("series_id")}
+    for ticker, prices in closes(odd_feeds, start="2006").items():
+        pairs = [(name, *pearson(prices.resample("ME").last(), change)) for name, change in changes.items()]
+        qualified = [pair for pair in pairs if pair[1] >= 24 and not np.isnan(pair[2])]
+        ranked = sorted(qualified, key=lambda pair: (-round(abs(pair[2]), 9), pair[0]))
+        expected += [(ticker, rank, *pair) for rank, pair in enumerate(ranked[:5], start=1)]
+    check("candidate_regressor_screen", expected)
+
+
 def test_residual_autocorrelation(check, odd_feeds):
     expected = []
     for ticker, prices in closes(odd_feeds, start="2006").items():

@@ -1,10 +1,14 @@
 """Connected components by alternating large-star and small-star steps (Kiveris et al., 2014)."""
 
+import math
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# Links are far fewer and smaller than the documents for which a session's partitions are set.
+LINKS_PER_TASK = 1_000_000
+
 
 def connected_components(links: DataFrame, stage: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """``node`` and ``component``, its smallest node, for all other nodes that ``links`` between ``a`` and ``b`` join.
@@ -13,19 +17,25 @@ def connected_components(links: DataFrame, stage: Callable[[DataFrame], DataFram
     gathers a node's neighbours: minima are aggregated, and joined back as tables so that Spark can split a hub.
     """
     low, high, least = F.col("low"), F.col("high"), F.col("least")
-    edges = links.select(F.least("a", "b").alias("low"), F.greatest("a", "b").alias("high")).where(low < high)
-    edges = stage(edges.distinct())
+    edges = stage(links.select(F.least("a", "b").alias("low"), F.greatest("a", "b").alias("high")).where(low < high))
+    tasks = max(math.ceil(edges.count() / LINKS_PER_TASK), links.sparkSession.sparkContext.defaultParallelism)
+
+    def least_neighbours(edges: DataFrame) -> DataFrame:
+        minima = edges.groupBy("high").agg(F.min(low).alias("least"), (F.min(low) < F.max(low)).alias("forks"))
+        return stage(minima.coalesce(tasks))
+
     while True:
-        # Small star: all smaller neighbours of a node, and the node, attach to the least of them.
-        minima = stage(edges.groupBy("high").agg(F.min("low").alias("least"), F.count("*").alias("neighbours")))
-        forks = not minima.where(F.col("neighbours") > 1).isEmpty()
+        minima = least_neighbours(edges)
+        forks = not minima.where("forks").isEmpty()
         if forks:
-            moved = edges.join(minima, "high").select(F.when(low == least, high).otherwise(low).alias("high"), least)
-            edges = stage(moved.withColumnRenamed("least", "low").distinct())
-            minima = stage(edges.groupBy("high").agg(F.min("low").alias("least")))
+            # Small star: all smaller neighbours of a node, and the node, attach to the least of them.
+            moved = edges.join(minima, "high").coalesce(tasks)
+            moved = moved.select(least.alias("low"), F.when(low == least, high).otherwise(low).alias("high"))
+            edges = stage(moved.distinct().coalesce(tasks))
+            minima = least_neighbours(edges)
         # Large star: all larger neighbours of a node attach to its least neighbour.
-        lifted = edges.join(minima.select(high.alias("low"), least), "low", "left")
+        lifted = edges.join(minima.select(high.alias("low"), least), "low", "left").coalesce(tasks)
         lifted = lifted.groupBy(F.coalesce(least, low).alias("low"), "high").agg(F.count(least).alias("moves"))
-        edges = stage(lifted)
+        edges = stage(lifted.coalesce(tasks))
         if not forks and edges.where(F.col("moves") > 0).isEmpty():
             return edges.select(high.alias("node"), low.alias("component"))

@@ -31,7 +31,7 @@ from morrow.sources.tables import staging
 Stage = Callable[[DataFrame], DataFrame]
 
 # In a tile, a text counts as its shingles and this many more, which bounds the number of short texts.
-TEXT_OVERHEAD = 512
+TEXT_OVERHEAD = 2048
 CLUSTERS_PER_BATCH = 1000
 
 
@@ -115,14 +115,16 @@ def _signed_texts(documents: DataFrame, settings: NearSettings) -> DataFrame:
 
 
 def _components(documents: DataFrame, texts: DataFrame, settings: NearSettings, stage: Stage) -> DataFrame:
-    members = stage(_home_members(texts, settings, stage))
     distinct = documents.groupBy(text_key().alias("key")).agg(F.first(text_bytes()).alias("text"))
-    suspects = stage(texts.join(members, "node", "semi").join(distinct, "key").select("node", "signature", "text"))
+    suspects = _homes(texts, settings, stage).join(texts, "node").join(distinct, "key")
+    suspects = stage(suspects.select("node", "n_shingles", "homes", "signature", "text"))
+    weight = (F.col("n_shingles") + TEXT_OVERHEAD).alias("weight")
+    members = suspects.select("node", weight, "signature", F.explode("homes").alias("home"))
     homes = members.groupBy("home").agg(_blocks(F.sum("weight"), settings).alias("blocks"))
     crowded = stage(homes.where(F.col("blocks") > 1))
 
     components = connected_components(_links(_first_tiles(members, crowded), suspects, settings), stage)
-    grouped = stage(_with_group(members.join(crowded, "home", "semi"), components))
+    grouped = _with_group(members.join(crowded, "home", "semi"), components)
     divided = stage(_divided_homes(grouped, settings))
     if divided.isEmpty():
         return components
@@ -130,17 +132,17 @@ def _components(documents: DataFrame, texts: DataFrame, settings: NearSettings,
     return connected_components(links.union(components), stage)
 
 
-def _home_members(texts: DataFrame, settings: NearSettings, stage: Stage) -> DataFrame:
-    """``node``, ``weight`` and ``home`` for the homes of each text's prefix. A list of one text has no home."""
+def _homes(texts: DataFrame, settings: NearSettings, stage: Stage) -> DataFrame:
+    """The ``homes`` of the lists in each ``node``'s prefix, if any of these lists has a second text."""
     postings = texts.select("node", F.posexplode("signature").alias("coordinate", "value"))
     postings = postings.select("node", F.xxhash64("coordinate", "value").alias("list"))
     lists = postings.groupBy("list").agg(F.count("*").alias("length"), F.min("node").alias("home"))
     shared = postings.join(stage(lists.where(F.col("length") > 1)), "list")
     rarest_first = shared.groupBy("node").agg(F.sort_array(F.collect_list(F.struct("length", "home"))).alias("lists"))
     # The prefix is all lists but the ``matches`` - 1 longest.
-    prefix = F.slice("lists.home", 1, F.greatest(F.size("lists") - settings.matches + 1, F.lit(0)))
-    members = rarest_first.select("node", F.explode(F.array_distinct(prefix)).alias("home"))
-    return members.join(texts.select("node", (F.col("n_shingles") + TEXT_OVERHEAD).alias("weight")), "node")
+    prefix = F.size("lists") - settings.matches + 1
+    homes = F.array_distinct(F.slice("lists.home", 1, prefix))
+    return rarest_first.where(prefix > 0).select("node", homes.alias("homes"))
 
 
 def _blocks(weight: Column, settings: NearSettings) -> Column:
@@ -156,7 +158,7 @@ def _first_tiles(members: DataFrame, crowded: DataFrame) -> DataFrame:
     rows = members.join(crowded, "home", "left").fillna(1, "blocks")
     rows = rows.withColumn("deal", F.explode(F.sequence(F.lit(1), F.least("blocks", F.lit(2)))))
     tile = F.xxhash64("home", "deal", F.pmod(F.xxhash64("node", "home", "deal"), "blocks"))
-    return rows.select(tile.alias("tile"), "node", F.col("node").alias("group"))
+    return rows.select(tile.alias("tile"), "node", F.col("node").alias("group"), "signature")
 
 
 def _divided_homes(grouped: DataFrame, settings: NearSettings) -> DataFrame:
@@ -177,7 +179,7 @@ def _remaining_tiles(grouped: DataFrame, divided: DataFrame) -> DataFrame:
     meets = F.sequence(F.lit(0), F.when(inside, outer).otherwise(outer + F.col("inner")) - 1)
     rows = grouped.join(divided, "home").withColumn("other", F.explode(meets))
     tile = F.xxhash64("home", F.least(block, "other"), F.greatest(block, "other"))
-    return rows.select(tile.alias("tile"), "node", "group")
+    return rows.select(tile.alias("tile"), "node", "group", "signature")
 
 
 def _links(tiles: DataFrame, suspects: DataFrame, settings: NearSettings) -> DataFrame:
@@ -190,8 +192,8 @@ def _links(tiles: DataFrame, suspects: DataFrame, settings: NearSettings) -> Dat
     def by_shingles(tile: pa.RecordBatch) -> Partners:
         return ShingleSets(tile["text"].to_pylist(), settings.shingle_words, threshold).partners
 
-    candidates = _clusters(tiles.join(suspects.select("node", "signature"), "node"), by_signature)
-    candidates = candidates.select(F.col("cluster").alias("tile"), "node", "group").distinct()
+    candidates = _clusters(tiles, by_signature).select(F.col("cluster").alias("tile"), "node", "group")
+    candidates = candidates.repartition("node").distinct()
     confirmed = _clusters(candidates.join(suspects.select("node", "text"), "node"), by_shingles)
     return confirmed.select(F.col("least_group").alias("a"), F.col("group").alias("b"))
 

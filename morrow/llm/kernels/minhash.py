@@ -25,16 +25,22 @@ LISTS_PER_SKIP = 32
 Partners = Callable[[int, np.ndarray], np.ndarray]
 
 
-def signatures(texts: Sequence[bytes], shingle_words: int, coordinates: int) -> tuple[np.ndarray, np.ndarray]:
-    """Each text's number of distinct shingles, and a row with their least hash under each of so many permutations."""
+def signatures(
+    texts: Sequence[bytes], shingle_words: int, coordinates: int, minima: int = 1
+) -> tuple[np.ndarray, np.ndarray]:
+    """Each text's number of distinct shingles, and its row of ``coordinates``.
+
+    A coordinate's value stands for the least shingles under ``minima`` permutations of its own.
+    """
     words = Words(texts, bytes.lower)
     hashes, offsets = _shingles(words.hashes(), words.offsets, shingle_words, window_hashes)
     hashes, offsets = _as_sets(mix(hashes), offsets)
     sizes = np.diff(offsets)
-    minima, firsts = np.zeros((coordinates, len(sizes)), np.uint64), offsets[:-1][sizes > 0]
-    multipliers = mix(np.arange(1, coordinates + 1, dtype=np.uint64) * GOLDEN) | 1
-    minima[:, sizes > 0] = [np.minimum.reduceat(hashes * multiplier, firsts) for multiplier in multipliers]
-    return sizes, minima.T.view(np.int64)
+    values, firsts = np.zeros((coordinates, len(sizes)), np.uint64), offsets[:-1][sizes > 0]
+    multipliers = mix(np.arange(1, coordinates * minima + 1, dtype=np.uint64) * GOLDEN) | 1
+    least = np.array([np.minimum.reduceat(hashes * multiplier, firsts) for multiplier in multipliers])
+    values[:, sizes > 0] = mix(least).reshape(minima, coordinates, len(firsts)).sum(axis=0)
+    return sizes, values.T.view(np.int64)
 
 
 class PostingLists:

@@ -30,6 +30,8 @@ from morrow.sources.tables import staging
 
 Stage = Callable[[DataFrame], DataFrame]
 
+# Unrelated texts seldom share a value that stands for this many words.
+SELECTIVE_WORDS = 5
 # In a tile, a text counts as its shingles and this many more, which bounds the number of short texts.
 TEXT_OVERHEAD = 2048
 CLUSTERS_PER_BATCH = 1000
@@ -41,6 +43,9 @@ class NearSettings:
 
     A pair right at the threshold goes unnoticed with a chance of ``miss_rate`` at most, closer ones far more rarely.
     ``tile_shingles`` bounds a task's memory, not the result.
+
+    In a large corpus no shingle of two words is rare, so every posting list would grow with the corpus. With short
+    shingles, a coordinate's value therefore joins several minima (the super-shingles of Broder et al., 1997).
     """
 
     shingle_words: int = 5
@@ -55,10 +60,15 @@ class NearSettings:
         if not 0 < self.matches <= self.coordinates:
             raise ValueError(f"so few coordinates cannot keep that miss rate, got {self}")
 
+    @property
+    def minima(self) -> int:
+        """How many least shingles make up one coordinate's value."""
+        return math.ceil(SELECTIVE_WORDS / self.shingle_words)
+
     @property
     def matches(self) -> int:
         """In how many coordinates a candidate pair must agree: the most that the miss rate allows."""
-        n, p = self.coordinates, self.threshold
+        n, p = self.coordinates, self.threshold**self.minima
         at_most = accumulate(math.comb(n, k) * p**k * (1 - p) ** (n - k) for k in range(n + 1))
         return sum(chance <= self.miss_rate for chance in at_most)
 
@@ -100,8 +110,8 @@ def _signed_texts(documents: DataFrame, settings: NearSettings) -> DataFrame:
     """Per distinct text with words: ``key``, ``first_id``, ``n_shingles``, ``signature`` and a short ``node`` id."""
 
     def sign_chunk(texts: list[bytes]) -> pa.Array:
-        sizes, minima = signatures(texts, settings.shingle_words, settings.coordinates)
-        rows = list_array(minima.ravel(), np.arange(len(texts) + 1) * settings.coordinates)
+        sizes, values = signatures(texts, settings.shingle_words, settings.coordinates, settings.minima)
+        rows = list_array(values.ravel(), np.arange(len(texts) + 1) * settings.coordinates)
         return pa.StructArray.from_arrays([sizes, rows], ["n_shingles", "signature"])
 
     @F.arrow_udf("n_shingles long, signature array<long>")

@@ -1,8 +1,9 @@
 """The Spark session, and the few things that every job needs from it."""
 
 import tempfile
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +12,8 @@ from pyspark.sql import functions as F
 MAX_BROADCAST_ROWS = 1_000_000
 MAX_CONCURRENT_ACTIONS = 6
 
+_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def get_session(master: str | None = None, config: dict[str, str] | None = None) -> SparkSession:
     """A session for the jobs. They also run in any other session, whatever its time zone."""
@@ -50,6 +53,21 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+@contextmanager
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have a write in the block drop its shuffle files when it ends, not whenever garbage is next collected.
+
+    A session that has made this choice itself keeps it.
+    """
+    if undecided := spark.conf.get(_RELEASE_SHUFFLES, None) is None:
+        spark.conf.set(_RELEASE_SHUFFLES, "true")
+    try:
+        yield
+    finally:
+        if undecided:
+            spark.conf.unset(_RELEASE_SHUFFLES)
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, where they outlive any executor."""
     shared_path(rows.sparkSession)

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from morrow.session import checkpoint, run_together
+from morrow.session import checkpoint, releasing_shuffles, run_together
 from morrow.sources.folders import Folder, current_version, find_version, new_version, scratch_folder
 
 Transform = Callable[[DataFrame], DataFrame]
@@ -71,7 +71,8 @@ def staging(spark: SparkSession) -> Iterator[Callable[..., DataFrame]]:
 
         def stage(rows: DataFrame, *partition_by: str) -> DataFrame:
             path = (folder / str(next(numbers))).path
-            rows.write.parquet(path, partitionBy=list(partition_by) or None)
+            with releasing_shuffles(spark):
+                rows.write.parquet(path, partitionBy=list(partition_by) or None)
             return spark.read.schema(rows.schema).parquet(path).select(rows.columns)
 
         yield stage

@@ -22,15 +22,17 @@ from morrow.sources.folders import Folder, current_version, new_version
 TRAINING_ROWS_PER_TASK = 250_000
 # The volatility of a price that has not moved lately.
 LEAST_VOLATILITY = 0.001
-MOVE = f"ln({LABEL} / price) / volatility"
-# The bound only keeps the result finite.
-PRICE_AFTER_MOVE = "price * exp(least(predicted_move * volatility, 50))"
+# A move of more volatilities than this is nearly always a close in the wrong unit, and counts as this many.
+# Under squared error, a few of those would otherwise spoil the forecasts of every ticker.
+LARGEST_MOVE = 10
+MOVE = f"greatest(least(ln({LABEL} / price) / volatility, {LARGEST_MOVE}), -{LARGEST_MOVE})"
+PRICE_AFTER_MOVE = "price * exp(predicted_move * volatility)"
 
 
 def with_volatility(rows: DataFrame) -> DataFrame:
-    """Add ``volatility``: the root mean square of the ticker's log moves over the quarter that ends with the row."""
-    moves = rows.withColumn("volatility", F.log(F.col("price") / TRADING_DAYS.lag("price")) ** 2)
-    recent = F.sqrt(TRADING_DAYS.rolling_mean("volatility", TRADING_DAYS_PER_QUARTER))
+    """Add ``volatility``: the upper quartile of the ticker's absolute log moves in the quarter up to the row."""
+    moves = rows.withColumn("volatility", F.abs(F.log(F.col("price") / TRADING_DAYS.lag("price"))))
+    recent = F.percentile("volatility", 0.75).over(TRADING_DAYS.trailing(TRADING_DAYS_PER_QUARTER))
     return moves.withColumn("volatility", F.greatest(recent, F.lit(LEAST_VOLATILITY)))
 
 

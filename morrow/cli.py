@@ -11,6 +11,7 @@ from types import ModuleType, UnionType
 
 from pyspark.sql import DataFrame
 
+import morrow
 from morrow.plans import (
     archive,
     arma,
@@ -58,9 +59,9 @@ def jobs_of(*modules: ModuleType) -> dict[str, Job]:
 JOBS = jobs_of(*_BATCH, *_STUDIES, *_STREAMS)
 
 
-def main(argv: Sequence[str] | None = None, jobs: dict[str, Job] = JOBS) -> None:
+def main(argv: Sequence[str] | None = None, jobs: dict[str, Job] = JOBS, package: ModuleType = morrow) -> None:
     """Run one job, keep its result in the output folder and show the first rows."""
-    parser = _parser(jobs)
+    parser = _parser(jobs, package)
     arguments = parser.parse_args(argv)
     job = jobs[arguments.job]
     try:
@@ -98,8 +99,8 @@ def parse_settings(job: Job, assignments: Sequence[str]) -> dict[str, object]:
     return settings
 
 
-def _parser(jobs: dict[str, Job]) -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="morrow", description="Next-day price forecasts on Apache Spark.")
+def _parser(jobs: dict[str, Job], package: ModuleType) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog=package.__name__, description=package.__doc__.splitlines()[0])
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
     for name, job in jobs.items():
         about = inspect.getdoc(job)

@@ -1,7 +1,8 @@
 """The command line: ``python -m morrow.llm QUERY DATA_DIR [--output-dir DIR]``."""
 
+from morrow import llm
 from morrow.cli import jobs_of, main
 from morrow.llm import queries
 
 if __name__ == "__main__":
-    main(jobs=jobs_of(queries))
+    main(jobs=jobs_of(queries), package=llm)

@@ -1,4 +1,10 @@
-"""The steps from raw documents to training shards. Each takes the documents that the step before it kept."""
+"""The steps from raw documents to training shards. Each takes the documents that the step before it kept.
+
+Every step works on whole texts, passes further columns through under any name, and gives no rows for no rows. Rows
+without an id or a source are documents like any other. Texts that are null or have no words are rejected for their
+quality and give a mix nothing, but the other steps keep them. Repeated rows are reduced to one as near copies, and
+are otherwise treated each by itself.
+"""
 
 from collections.abc import Callable, Sequence
 

@@ -56,7 +56,7 @@ def keep_rows(documents: DataFrame, keys: DataFrame, *columns: str) -> DataFrame
 
 def one_per_key(rows: DataFrame) -> DataFrame:
     """Of packed rows with one ``row_key``, the first in the order of their other columns."""
-    rank = F.row_number().over(Window.partitionBy("row_key").orderBy(tie_break()))
+    rank = F.row_number().over(Window.partitionBy("row_key").orderBy(tie_break(F.col("row"))))
     return rows.withColumn("rank", rank).where(F.col("rank") == 1).drop("rank")
 
 
@@ -73,9 +73,9 @@ def unpacked(rows: DataFrame, **results: Column) -> DataFrame:
     return rows.select(row.alias("row")).select("row.*")
 
 
-def tie_break() -> Column:
-    """Orders packed rows that have equal texts by their other columns, whatever the types of those."""
-    return F.to_json(F.col("row").withField("text", F.col("row.text").isNull()))
+def tie_break(row: Column) -> Column:
+    """Orders documents with equal texts, given as structs, by their other columns, whatever the types of those."""
+    return F.to_json(row.withField("text", row["text"].isNull()))
 
 
 def _digest(content: Column) -> Column:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from morrow.llm.documents import packed, tie_break, unpacked
+from morrow.llm.documents import tie_break
 from morrow.llm.ordering import permuted, quotient, with_running_total
 
 
@@ -19,11 +19,15 @@ def assign_shards(documents: DataFrame, shards: int, seed: int = 0) -> DataFrame
     """
     if shards < 1:
         raise ValueError(f"need at least one shard, got {shards}")
-    rows = packed(documents, draw=F.xxhash64("doc_id", "text"), check=F.hash("text"))
-    numbered = with_running_total(rows, F.lit(1), ties=["check", tie_break()])
-    placed = numbered.select("row", permuted(F.col("before"), F.col("total"), F.lit(seed)).alias("position"))
-    position = F.col("position")
-    return unpacked(placed, shard=(position % shards).cast("int"), slot=quotient(position, shards))
+    # Columns go by position meanwhile, so that none clashes and those that nobody selects are not shuffled.
+    documents = documents.drop("shard", "slot")
+    given = [f"given_{place}" for place in range(len(documents.columns))]
+    order = F.xxhash64("doc_id", "text"), F.hash("text"), tie_break(F.struct("*"))
+    rows = documents.select("*", *order).toDF(*given, "draw", "check", "rest")
+    numbered = with_running_total(rows, F.lit(1), ties=["check", "rest"])
+    placed = numbered.withColumn("position", permuted(F.col("before"), F.col("total"), F.lit(seed)))
+    shard, slot = (F.col("position") % shards).cast("int"), quotient(F.col("position"), shards)
+    return placed.select(*given, shard, slot).toDF(*documents.columns, "shard", "slot")
 
 
 def write_shards(placed: DataFrame, path: str, rows_per_file: int = 100_000) -> None:

@@ -23,7 +23,7 @@ STATED = [name for name in JOBS if statement_of(name)]
 def test_only_fitted_models_and_estimates_lack_sql():
     unstated = ("adf_", "approx_", "arima_", "arma_", "boosted_", "daily_forecast_", "lag_mutual_")
     others = {name for name in JOBS if name not in STATED and not name.startswith(unstated)}
-    assert others == {"model_comparison_run", "stream_forecast_refresh"}
+    assert others == {"model_comparison_run", "screened_forecast_run", "stream_forecast_refresh", "tuned_forecast_run"}
 
 
 @pytest.fixture(scope="module")

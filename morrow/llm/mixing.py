@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from morrow.llm.documents import one_per_key, packed, row_key, unpacked, words
 from morrow.llm.ordering import permuted, quotient, with_running_total
-from morrow.session import broadcast_if_small, checkpoint
+from morrow.session import broadcast_if_small, checkpoint, shuffle_partitions
 
 
 @dataclass(frozen=True)
@@ -79,7 +79,7 @@ def mix_sources(documents: DataFrame, weights: DataFrame, settings: MixSettings
     """Plan a mix of ``documents`` by their ``source``; ``weights`` has a ``source`` and its ``weight`` per row.
 
     Sources share the volume by weight. One that would exceed its epochs stops there, and the others share the excess.
-    A source gives exactly its target, rounded down to a word, and repeats no block before it has given all. Blocks
+    A source gives exactly its target, rounded down to a word, and repeats blocks only if it has given all. Blocks
     are full, except the last of a source's stream and the last that it gives. The plan depends on the rows and the
     seed alone, not on their order or partitioning.
 
@@ -139,27 +139,37 @@ def _blocks_for(n_words: Column, settings: MixSettings) -> Column:
     return quotient(n_words + settings.block_words - 1, settings.block_words)
 
 
-def _slots(sources: DataFrame, settings: MixSettings) -> DataFrame:
-    """Per ``shard`` and ``slot``: the ``stream``, its ``epoch`` and ``block``, and the ``block_length`` to take.
+def _shard_counts(sources: DataFrame, settings: MixSettings) -> DataFrame:
+    """The ``count`` of each ``shard``'s slots that go to each ``stream``.
 
-    Scattering all sources' draws over all slots makes each shard's source counts multinomial, given that every
-    source's total is its target. Unconditioned counts would miss the target of a small source by far.
+    Scattering all sources' draws over all shards makes each shard's counts multinomial, given that every source's
+    total is its target. Unconditioned counts would miss the target of a small source by far.
     """
     draws, step = F.col("draws"), F.lit(settings.shard_blocks)
     batches = sources.where(draws > 0).withColumn("batch", F.explode(F.sequence(F.lit(0), draws - 1, step)))
-    tickets = batches.repartition("stream", "batch").withColumn(
-        "ticket", F.explode(F.sequence("batch", F.least(F.col("batch") + step, draws) - 1))
-    )
+    numbers = F.sequence("batch", F.least(F.col("batch") + step, draws) - 1)
+    tickets = _spread(batches, "batch").withColumn("ticket", F.explode(numbers))
     position = permuted(F.col("first_draw") + F.col("ticket"), F.col("all_draws"), F.lit(settings.seed))
-    scattered = tickets.select("stream", position.alias("position"))
-    shard, slot = quotient(F.col("position"), step), F.col("position") % step
-    slots = checkpoint(scattered.select("stream", shard.alias("shard"), slot.alias("slot")))
-
-    counts = slots.groupBy("stream", "shard").count()
-    earlier = F.sum("count").over(Window.partitionBy("stream").orderBy("shard")) - F.col("count")
-    slots = slots.join(counts.withColumn("earlier", earlier), ["stream", "shard"])
-    index = F.col("earlier") + F.row_number().over(Window.partitionBy("stream", "shard").orderBy("slot")) - 1
-    slots = slots.withColumn("index", index).join(sources, "stream")
+    return tickets.groupBy("stream", quotient(position, step).alias("shard")).count()
+
+
+def _spread(rows: DataFrame, part: str) -> DataFrame:
+    """Deal out rows that are about to multiply. By their few bytes, Spark would leave them in one task."""
+    return rows.repartition(shuffle_partitions(rows.sparkSession), "stream", part)
+
+
+def _slots(sources: DataFrame, settings: MixSettings) -> DataFrame:
+    """Per ``shard`` and ``slot``: the ``stream``, its ``epoch`` and ``block``, and the ``block_length`` to take."""
+    count, shard = F.col("count"), Window.partitionBy("shard")
+    starts = {
+        "in_stream": F.sum(count).over(Window.partitionBy("stream").orderBy("shard")) - count,
+        "in_shard": F.sum(count).over(shard.orderBy("stream")) - count,
+        "shard_size": F.sum(count).over(shard),
+    }
+    counts = _spread(_shard_counts(sources, settings).withColumns(starts), "shard").join(sources, "stream")
+    slot = permuted(F.col("in_shard") + F.col("nth"), F.col("shard_size"), F.xxhash64("shard", F.lit(settings.seed)))
+    slots = counts.withColumn("nth", F.explode(F.sequence(F.lit(0), count - 1)))
+    slots = slots.withColumns({"slot": slot, "index": F.col("in_stream") + F.col("nth")})
 
     size, length = F.col("source_size"), settings.block_words
     epoch, turn = quotient(F.col("index"), F.col("blocks")), F.col("index") % F.col("blocks")

@@ -26,8 +26,8 @@ def with_running_total(
     """Add ``before``, the sum of ``amount`` over earlier rows, and ``total``, its sum over all, per ``within`` group.
 
     Rows are ordered by their 64-bit hash ``draw`` and then by ``ties``. The leading bits of the hash cut each group
-    into even ranges that are summed apart, so a hot group spreads over all tasks. How many ranges there are does
-    not affect the result.
+    into even ranges that are summed apart, so a hot group spreads over all tasks; only rows with the very same
+    hash stay together. How many ranges there are does not affect the result.
     """
     bits = min(MAX_RANGE_BITS, (RANGES_PER_PARTITION * shuffle_partitions(rows.sparkSession)).bit_length())
     rows, cell = rows.withColumn("range", F.shiftright("draw", 64 - bits)), [*within, "range"]
@@ -49,8 +49,12 @@ def permuted(index: Column, size: Column, key: Column) -> Column:
     A Feistel network permutes the smallest square that holds the range, and a value that lands outside the range is
     permuted again until it is inside (cycle walking; Black and Rogaway, 2002).
     """
-    side = F.floor(F.sqrt(size - 1)) + 1
+    # As a lambda's argument, these are computed once and not in every round.
+    given = F.struct(size.alias("size"), (F.floor(F.sqrt(size - 1)) + 1).alias("side"), key.alias("key"))
+    return F.transform(F.array(given), lambda own: _walk(index, own["size"], own["side"], own["key"]))[0]
 
+
+def _walk(index: Column, size: Column, side: Column, key: Column) -> Column:
     def one_round(value: Column, number: Column) -> Column:
         left, right = quotient(value, side), value % side
         return right * side + (left + F.pmod(F.xxhash64(key, number, right), side)) % side

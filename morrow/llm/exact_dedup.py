@@ -96,7 +96,8 @@ def _merge(runs: DataFrame) -> DataFrame:
 
 
 def _compare_texts(texts: DataFrame, groups: DataFrame) -> None:
-    members = texts.select("text", *_identity()).join(groups.where(F.col("group_size") > 1), _IDENTITY, "semi")
-    extremes = members.groupBy("text_sha256").agg((F.min("text") != F.max("text")).alias("differ"))
+    digest, _, sha256 = _identity()
+    members = texts.select("text", digest).join(groups.where(F.col("group_size") > 1), "digest", "semi")
+    extremes = members.groupBy(sha256).agg((F.min("text") != F.max("text")).alias("differ"))
     if collisions := extremes.where("differ").count():
         raise DigestCollision(f"{collisions} groups hold different texts with equal digests")

@@ -88,10 +88,10 @@ def _grow(
     nodes, members = len(drawn), np.flatnonzero(drawn)
     node, targets = np.arange(nodes).repeat(drawn.shape[1]), residual.take(members)
     entries, splits, every_row = columns.entries[sampled], [], np.arange(drawn.size)
-    entries = _select(entries, drawn.take(columns.rows_of(entries)))
+    entries = _select(entries, _gather(drawn, columns.rows_of(entries)))
     for level in range(settings.depth):
         rows = columns.rows_of(entries)
-        boundaries = (entries[:, 1:] ^ entries[:, :-1]) > columns.row_mask
+        boundaries = (entries.ravel()[1:] ^ entries.ravel()[:-1]) > columns.row_mask
         split, column, place, gain = _best_splits(rows, boundaries, members, targets, node, nodes, settings)
         feature, threshold = np.zeros(nodes, np.intp), np.full(nodes, np.inf)
         feature[split] = sampled[column]
@@ -102,7 +102,7 @@ def _grow(
         is_upper = columns.values.take((feature * drawn.size).take(node) + every_row) > threshold.take(node)
         node, nodes = node + is_upper * nodes, 2 * nodes
         if level + 1 < settings.depth:
-            moved = is_upper.take(rows)
+            moved = _gather(is_upper, rows)
             entries = np.concatenate([_select(entries, ~moved), _select(entries, moved)], axis=1)
 
     total, count = (np.bincount(node.take(members), weights, nodes) for weights in (targets, None))
@@ -111,7 +111,12 @@ def _grow(
 
 
 def _select(entries: np.ndarray, chosen: np.ndarray) -> np.ndarray:
-    return entries.take(np.flatnonzero(chosen)).reshape(len(entries), -1)
+    return _gather(entries, np.flatnonzero(chosen)).reshape(len(entries), -1)
+
+
+def _gather(values: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """No place is out of range; wrapping is just a third faster than checking that."""
+    return values.take(places, mode="wrap")
 
 
 def _best_splits(
@@ -136,12 +141,12 @@ def _best_splits(
     steps = np.zeros(len(node), np.int32)
     steps[members] = rounded = np.rint(deviation / unit.take(own))
 
-    sums = steps.take(rows)
+    sums = _gather(steps, rows)
     # What rounding leaves over of one node must not run on into the next.
     sums[:, first[filled[1:]]] -= np.bincount(own, rounded, nodes)[filled[:-1]].astype(np.int32)
     sums = sums.cumsum(axis=1, dtype=np.int32)
     # Rows that average their node's mean are never worth a cut, so zero rules out a place between equal values.
-    sums[:, :-1] *= boundaries
+    sums.ravel()[:-1] *= boundaries
     extremes = np.array([sums.max(axis=0), sums.min(axis=0)])
 
     below = np.arange(1.0, len(members) + 1) - first.repeat(count)

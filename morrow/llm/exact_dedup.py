@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from morrow.llm.documents import SPACES, keep_rows, row_key, whole_text
 from morrow.llm.ordering import quotient
+from morrow.llm.salting import join_salted
 from morrow.session import checkpoint
 
 # Runs are sorted by the short digest. Entries merge only once the other two have confirmed that it tells the truth.
@@ -27,7 +28,7 @@ def exact_duplicates(documents: DataFrame, fan_in: int = 16, compare_texts: bool
     Texts are equal if they are identical once every run of ASCII white space is one space; ``text_sha256`` is the
     digest of that form. Of equal texts the row with the smallest id is kept. A round merges up to ``fan_in`` runs.
     With ``compare_texts``, the members of every group are finally compared byte for byte, which costs one shuffle
-    of the texts, and a difference raises ``DigestCollision``.
+    of each partition's distinct texts, and a difference raises ``DigestCollision``.
 
     A null text equals an empty one, and texts count whole, however long. A null id ranks after all others. Exactly
     one row of each group is kept, also where its id or the whole row is repeated. No rows give no rows.
@@ -47,7 +48,7 @@ def exact_duplicates(documents: DataFrame, fan_in: int = 16, compare_texts: bool
     if compare_texts:
         _compare_texts(texts, groups)
 
-    return entries.join(groups, _IDENTITY).select(
+    return join_salted(entries, groups, _IDENTITY).select(
         "rank.doc_id",
         F.col("keeper.doc_id").alias("keep_id"),
         "group_size",
@@ -96,8 +97,6 @@ def _merge(runs: DataFrame) -> DataFrame:
 
 
 def _compare_texts(texts: DataFrame, groups: DataFrame) -> None:
-    digest, _, sha256 = _identity()
-    members = texts.select("text", digest).join(groups.where(F.col("group_size") > 1), "digest", "semi")
-    extremes = members.groupBy(sha256).agg((F.min("text") != F.max("text")).alias("differ"))
-    if collisions := extremes.where("differ").count():
-        raise DigestCollision(f"{collisions} groups hold different texts with equal digests")
+    """Equal texts are in one group, so each group has just one text if there are as many groups as distinct texts."""
+    if surplus := texts.select("text").distinct().count() - groups.count():
+        raise DigestCollision(f"{surplus} texts were grouped with different texts that have equal digests")

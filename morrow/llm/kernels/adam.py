@@ -19,3 +19,23 @@ class Adam:
         self.mean += (1 - MOMENTUM) / (1 - MOMENTUM**self.steps) * (gradient - self.mean)
         self.square += (1 - SCALE_DECAY) / (1 - SCALE_DECAY**self.steps) * (gradient * gradient - self.square)
         self.parameters -= rate * self.mean / (np.sqrt(self.square) + self.floor)
+
+
+class RowAdam:
+    """Adam for a matrix of which each step concerns a few rows. The others, and their moments, rest meanwhile."""
+
+    def __init__(self, matrix: np.ndarray, floor: float):
+        self.floor, self.steps = floor, 0
+        self.tables = matrix, np.zeros(matrix.shape, matrix.dtype), np.zeros(matrix.shape, matrix.dtype)
+        # A row is written back much faster as one opaque value.
+        self.whole_row = np.dtype((np.void, matrix.strides[0]))
+
+    def step(self, rows: np.ndarray, gradient: np.ndarray, rate: float) -> None:
+        """Move the distinct ``rows`` against ``gradient``, which has a row for each."""
+        values, mean, square = (table.take(rows, axis=0) for table in self.tables)
+        part = Adam(values, self.floor)
+        part.mean, part.square, part.steps = mean, square, self.steps
+        part.step(gradient, rate)
+        self.steps = part.steps
+        for table, moved in zip(self.tables, (values, mean, square)):
+            table.view(self.whole_row).put(rows, moved.view(self.whole_row))

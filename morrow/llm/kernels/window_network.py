@@ -5,80 +5,72 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from morrow.llm.kernels.adam import Adam
-from morrow.llm.kernels.arrays import offsets_of, owners_of, ranges, segment_sums
+from morrow.llm.kernels.adam import Adam, RowAdam
+from morrow.llm.kernels.arrays import offsets_of, owners_of, ranges
 from morrow.llm.kernels.texts import Words
 
-# A token is predicted digit by digit, so it takes three softmaxes over 16 outcomes instead of one over 4096.
-DIGITS, DIGIT_BITS = 3, 4
+# A token is predicted digit by digit, so a million tokens take five softmaxes over 16 outcomes instead of a huge one.
+DIGIT_BITS = 4
 BRANCHES = 1 << DIGIT_BITS
-TOKENS = BRANCHES**DIGITS
-# What lies beyond the ends of a text, and any word outside the vocabulary.
-EDGE, RARE = 0, 1
-VOCABULARY_WORDS = TOKENS - 2
+# The tokens are what lies beyond the ends of a text, then the 256 bytes, then the words of the vocabulary.
+EDGE, FIRST_BYTE, FIRST_WORD = 0, 1, 257
+TOKEN_TYPE = np.uint32
 
 BATCH_TOKENS = 2048
-_SLOT_BITS = 18
-_SHIFTS = DIGIT_BITS * np.arange(DIGITS - 1, -1, -1)[:, None]
-_FIRST_NODES = offsets_of(BRANCHES ** np.arange(DIGITS - 1))[:, None]
 
 
 class Vocabulary:
-    """Tokens for the most frequent words, and the spelling of all others by a model of byte pairs."""
-
-    def __init__(self, hashes: np.ndarray, byte_pairs: np.ndarray):
-        """``hashes`` are those of the words in token order, and ``byte_pairs`` the corpus's 256 by 256 counts."""
-        self.order = np.argsort(hashes)
-        self.sorted_hashes = hashes[self.order]
-        self.first_in_slot = np.searchsorted(self.sorted_hashes >> (64 - _SLOT_BITS), np.arange(1 << _SLOT_BITS))
-        self.first_in_slot = self.first_in_slot.astype(np.uint16)
-        smoothed = byte_pairs + 0.5
-        self.spelling = np.log(smoothed / smoothed.sum(axis=1, keepdims=True)).astype(np.float32).ravel()
-
-    def tokens(self, words: Words) -> np.ndarray:
-        """Each word's token. The leading bits of its hash tell where in the sorted hashes to start looking."""
-        hashes, known = words.hashes(), np.append(self.sorted_hashes, ~np.uint64(0))
-        at = self.first_in_slot.take((hashes >> (64 - _SLOT_BITS)).view(np.int64)).astype(np.intp)
-        further = np.flatnonzero(known.take(at) < hashes)
-        at[further] = np.searchsorted(known, hashes[further])
-        return np.where(known.take(at) == hashes, np.append(self.order + 2, RARE).take(at), RARE).astype(np.uint16)
-
-    def log_spellings(self, words: Words, chosen: np.ndarray) -> np.ndarray:
-        """The log-probability of the bytes of each chosen word, and of its ending there."""
-        lengths = words.lengths[chosen] + 1
-        pairs = byte_pairs(words, chosen)
-        return segment_sums(self.spelling.take(pairs), offsets_of(lengths))
-
-
-def byte_pairs(words: Words, chosen: np.ndarray) -> np.ndarray:
-    """The pairs of neighbouring bytes in the chosen words, with a space at both ends, each as one number."""
-    lengths, data = words.lengths[chosen] + 1, np.frombuffer(words.data, np.uint8)
-    at, offsets = ranges(words.starts[chosen], lengths), offsets_of(lengths)
-    first, second = data.take(at - 1), data.take(at)
-    first[offsets[:-1]] = second[offsets[1:] - 1] = ord(" ")
-    return first.astype(np.uint16) << 8 | second
+    """One token for each known word. Any other is spelled: a token for each byte, and one for the space after it."""
+
+    def __init__(self, hashes: np.ndarray):
+        """``hashes`` are those of the known words, in token order."""
+        order, bits = np.argsort(hashes), len(hashes).bit_length() + 1
+        self.size, self.shift = FIRST_WORD + len(hashes), 64 - bits
+        self.sorted_hashes = np.append(hashes[order], ~np.uint64(0))
+        self.sorted_tokens = np.append(FIRST_WORD + order, EDGE).astype(TOKEN_TYPE)
+        slots = (hashes >> self.shift).view(np.int64)
+        self.first_in_slot = offsets_of(np.bincount(slots, minlength=1 << bits)).astype(TOKEN_TYPE)
+
+    def encode(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
+        """The tokens of all words, and the offsets of each word's among them."""
+        hashes = words.hashes()
+        # The leading bits of a hash tell where in the sorted hashes to start looking.
+        at = self.first_in_slot.take((hashes >> self.shift).view(np.int64)).astype(np.intp)
+        at += self.sorted_hashes.take(at) < hashes
+        further = np.flatnonzero(self.sorted_hashes.take(at) < hashes)
+        at[further] = np.searchsorted(self.sorted_hashes, hashes[further])
+        spelled, sizes = np.flatnonzero(self.sorted_hashes.take(at) != hashes), np.ones(len(hashes), np.int64)
+        sizes[spelled] = lengths = words.lengths[spelled] + 1
+        tokens, offsets = np.repeat(self.sorted_tokens.take(at), sizes), offsets_of(sizes)
+        letters = np.frombuffer(words.data, np.uint8).take(ranges(words.starts[spelled], lengths))
+        tokens[ranges(offsets[spelled], lengths)] = FIRST_BYTE + letters.astype(TOKEN_TYPE)
+        return tokens, offsets
 
 
 def padded(tokens: np.ndarray, offsets: np.ndarray, context: int) -> tuple[np.ndarray, np.ndarray]:
     """The texts' tokens with ``context`` edge tokens around each text, and where each token now lies."""
     positions = np.arange(len(tokens)) + context * (owners_of(offsets) + 1)
-    stream = np.full(len(tokens) + context * len(offsets), EDGE, np.uint16)
+    stream = np.full(len(tokens) + context * len(offsets), EDGE, TOKEN_TYPE)
     stream[positions] = tokens
     return stream, positions
 
 
 @dataclass(frozen=True)
 class Shape:
-    """``context`` tokens on each side are embedded, concatenated and passed through one rectified layer."""
+    """``context`` tokens on each side are embedded, concatenated and passed through one rectified layer.
+
+    ``tokens`` is the number of different tokens, which training takes from the vocabulary.
+    """
 
     context: int = 2
     embedding: int = 8
     hidden: int = 32
+    tokens: int = FIRST_WORD
 
     def layers(self) -> list[tuple[int, int]]:
         """The shapes of the embeddings, the hidden weights and bias, and the output weights."""
-        inputs = 2 * self.context * self.embedding
-        return [(TOKENS, self.embedding), (self.hidden, inputs), (self.hidden, 1), (DIGITS * BRANCHES, self.hidden)]
+        inputs, outputs = 2 * self.context * self.embedding, digits_for(self.tokens) * BRANCHES
+        return [(self.tokens, self.embedding), (self.hidden, inputs), (self.hidden, 1), (outputs, self.hidden)]
 
     def initial_parameters(self, seed: int) -> np.ndarray:
         """Random inner layers and zero output weights, with which the network is the unigram model."""
@@ -87,11 +79,23 @@ class Shape:
         return np.concatenate([random.normal(0, scale, size) for scale, size in zip(scales, sizes)], dtype=np.float32)
 
 
+def digits_for(tokens: int) -> int:
+    """How many digits tell so many tokens apart."""
+    return math.ceil((tokens - 1).bit_length() / DIGIT_BITS)
+
+
 def digit_priors(token_counts: np.ndarray) -> np.ndarray:
-    """The log-probability of each digit after each prefix of digits, by the counts: one column per prefix."""
-    below = [(token_counts + 0.5).reshape(BRANCHES**level, BRANCHES, -1).sum(axis=2) for level in range(DIGITS)]
-    counts = np.concatenate(below).T
-    return np.log(counts / counts.sum(axis=0)).astype(np.float32, order="C")
+    """The log-probability of each digit after each prefix of digits, by the counts: one row per prefix.
+
+    Shorter prefixes come first. A digit that leads to no token has no chance.
+    """
+    levels, below = [], token_counts + 0.5
+    for _ in range(digits_for(len(token_counts))):
+        counts = np.pad(below, (0, -len(below) % BRANCHES)).reshape(-1, BRANCHES)
+        below = counts.sum(axis=1)
+        levels.append(counts / below[:, None])
+    with np.errstate(divide="ignore"):
+        return np.log(np.concatenate(levels[::-1])).astype(np.float32)
 
 
 class WindowNetwork:
@@ -100,44 +104,64 @@ class WindowNetwork:
     def __init__(self, shape: Shape, priors: np.ndarray, parameters: np.ndarray):
         self.priors, self.parameters = priors, parameters
         self.neighbours = np.r_[-shape.context : 0, 1 : shape.context + 1]
+        self.shifts = DIGIT_BITS * np.arange(digits_for(shape.tokens))[::-1, None]
+        self.first_prefixes = offsets_of(((shape.tokens - 1) >> (self.shifts + DIGIT_BITS)) + 1)[:-1, None]
         parts = np.split(parameters, np.cumsum([math.prod(layer) for layer in shape.layers()])[:-1])
         self.embeddings, self.weights, self.bias, self.outputs = map(np.reshape, parts, shape.layers())
+        self.places = np.empty(shape.tokens, np.int32)
 
     def log_probabilities(self, stream: np.ndarray, positions: np.ndarray) -> np.ndarray:
         """The log-probability of the token at each position of a ``padded`` stream, given its neighbours."""
         logs = np.empty(len(positions))
         for first in range(0, len(positions), BATCH_TOKENS):
             *_, odds, sums, right = self._forward(stream, positions[first : first + BATCH_TOKENS])
-            logs[first : first + BATCH_TOKENS] = np.log((odds.take(right) / sums[:, 0]).prod(axis=0, dtype=float))
+            logs[first : first + BATCH_TOKENS] = np.log((odds.take(right) / sums.T).prod(axis=0, dtype=float))
         return logs
 
-    def gradient(self, stream: np.ndarray, positions: np.ndarray) -> np.ndarray:
-        """The gradient of the mean negative log-probability of the tokens at ``positions``."""
+    def gradient(self, stream: np.ndarray, positions: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The gradient of the mean negative log-probability of the tokens at ``positions``.
+
+        It comes as the distinct neighbours, the part of their embeddings, and that of the other layers. All other
+        embeddings have none, so the work does not grow with their number.
+        """
         context, inputs, hidden, odds, sums, right = self._forward(stream, positions)
-        odds *= 1 / sums
-        odds.reshape(-1)[right] -= 1
-        by_logit = odds.reshape(DIGITS * BRANCHES, -1)
-        by_hidden = (self.outputs.T @ by_logit) * (hidden > 0)
+        odds *= (1 / len(positions) / sums)[:, :, None]
+        odds.reshape(-1)[right] -= 1 / len(positions)
+        by_logit = odds.reshape(len(positions), -1)
+        by_hidden = (self.outputs.T @ by_logit.T) * (hidden > 0)
         by_input = (self.weights.T @ by_hidden).reshape(len(self.neighbours), -1, len(positions))
-        tokens = context.T.ravel()
-        by_embedding = [np.bincount(tokens, part.ravel(), TOKENS) for part in by_input.transpose(1, 0, 2)]
-        parts = np.transpose(by_embedding), by_hidden @ inputs, by_hidden.sum(axis=1), by_logit @ hidden.T
-        return np.concatenate([part.ravel() for part in parts], dtype=self.parameters.dtype) / len(positions)
+        tokens, places = self._distinct(context.ravel())
+        by_embedding = [np.bincount(places, part.ravel()) for part in by_input.transpose(1, 0, 2)]
+        parts = by_hidden @ inputs, by_hidden.sum(axis=1), (hidden @ by_logit).T
+        return tokens, np.stack(by_embedding, axis=1, dtype=odds.dtype), np.concatenate(parts, axis=None)
 
     def train(self, stream: np.ndarray, positions: np.ndarray, rate: float) -> None:
         """One pass over the positions, in their order."""
-        optimiser = Adam(self.parameters, floor=1e-5)
+        embeddings = RowAdam(self.embeddings, floor=1e-5)
+        layers = Adam(self.parameters[self.embeddings.size :], floor=1e-5)
         for first in range(0, len(positions), BATCH_TOKENS):
-            optimiser.step(self.gradient(stream, positions[first : first + BATCH_TOKENS]), rate)
+            tokens, by_embedding, by_layer = self.gradient(stream, positions[first : first + BATCH_TOKENS])
+            embeddings.step(tokens, by_embedding, rate)
+            layers.step(by_layer, rate)
+
+    def _distinct(self, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The distinct tokens and each token's place among them, found without sorting."""
+        numbers = np.arange(len(tokens), dtype=np.int32)
+        self.places[tokens] = numbers
+        distinct = tokens.compress(self.places.take(tokens) == numbers)
+        self.places[distinct] = numbers[: len(distinct)]
+        return distinct, self.places.take(tokens).astype(np.intp)
 
     def _forward(self, stream: np.ndarray, positions: np.ndarray) -> tuple[np.ndarray, ...]:
-        """Each layer's values; ``odds`` is (digit, outcome, token), and ``right`` its flat index of the true ones."""
-        count, tokens = len(positions), stream.take(positions).astype(np.intp)
-        context = stream.take(positions[:, None] + self.neighbours).astype(np.intp)
-        inputs = self.embeddings.take(context, axis=0).reshape(count, -1)
+        """Each layer's values; ``odds`` is (token, digit, outcome), and ``right`` its flat index of the true ones."""
+        count, digits, tokens = len(positions), len(self.shifts), stream.take(positions).astype(np.intp)
+        context = stream.take(positions + self.neighbours[:, None]).astype(np.intp)
+        inputs = self.embeddings.take(context.T, axis=0).reshape(count, -1)
         hidden = np.maximum(self.weights @ inputs.T + self.bias, 0)
-        logits = (self.outputs @ hidden).reshape(DIGITS, BRANCHES, count)
-        logits += self.priors.take(_FIRST_NODES + (tokens >> (_SHIFTS + DIGIT_BITS)), axis=1).transpose(1, 0, 2)
+        logits = (hidden.T @ self.outputs.T).reshape(count, digits, BRANCHES)
+        leading = tokens >> self.shifts
+        logits += self.priors.take((self.first_prefixes + (leading >> DIGIT_BITS)).T, axis=0)
         odds = np.exp(logits.clip(-40, 40, out=logits), out=logits)
-        digits = (tokens >> _SHIFTS) % BRANCHES + BRANCHES * np.arange(DIGITS)[:, None]
-        return context, inputs, hidden, odds, odds.sum(axis=1, keepdims=True), digits * count + np.arange(count)
+        sums = (odds.reshape(-1, BRANCHES) @ np.ones(BRANCHES, odds.dtype)).reshape(count, digits)
+        right = (leading & (BRANCHES - 1)) + BRANCHES * (np.arange(digits)[:, None] + digits * np.arange(count))
+        return context, inputs, hidden, odds, sums, right

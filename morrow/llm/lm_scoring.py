@@ -1,7 +1,7 @@
 """Score documents by masked pseudo-likelihood under a small network that is trained on the whole corpus."""
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -12,13 +12,12 @@ from morrow.llm.documents import packed, text_bytes, unpacked
 from morrow.llm.kernels.arrays import offsets_of, owners_of, ranges, segment_sums
 from morrow.llm.kernels.texts import Words, map_chunks, text_chunks
 from morrow.llm.kernels.window_network import (
-    RARE,
-    TOKENS,
-    VOCABULARY_WORDS,
+    FIRST_BYTE,
+    FIRST_WORD,
+    TOKEN_TYPE,
     Shape,
     Vocabulary,
     WindowNetwork,
-    byte_pairs,
     digit_priors,
     padded,
 )
@@ -31,7 +30,10 @@ PIECE_TOKENS = 4096
 
 @dataclass(frozen=True)
 class LmSettings:
-    """Every token is trained on ``epochs`` times; per epoch, the workers' networks are averaged ``rounds`` times."""
+    """Every token is trained on ``epochs`` times; per epoch, the workers' networks are averaged ``rounds`` times.
+
+    Each word that occurs ``min_count`` times has a token of its own, however many do. The others are spelled in bytes.
+    """
 
     shape: Shape = Shape()
     epochs: int = 1
@@ -39,11 +41,12 @@ class LmSettings:
     worker_tokens: int = 1_000_000
     learning_rate: float = 0.01
     seed: int = 0
+    min_count: int = 5
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """A trained model. Its size is fixed, about a megabyte, whatever the corpus."""
+    """A trained model. It grows with the corpus, by about 60 bytes for each word of its vocabulary."""
 
     shape: Shape
     vocabulary: Vocabulary
@@ -57,33 +60,36 @@ def train_language_model(documents: DataFrame, settings: LmSettings = LmSettings
     Words are taken without case and punctuation. Null and empty texts add nothing. A row that is repeated with its id
     is counted each time but trained on once. Without any words, the result is a model that knows none.
     """
-    vocabulary, priors = _count(documents)
+    vocabulary, priors = _count(documents, settings.min_count)
+    shape = replace(settings.shape, tokens=vocabulary.size)
 
     def fit(parameters: np.ndarray, pieces: pa.Table, progress: float) -> np.ndarray:
-        sizes, context = pieces["size"].to_numpy(), settings.shape.context
-        stream = np.frombuffer(b"".join(pieces["tokens"].to_pylist()), np.uint16)
+        sizes, context = pieces["size"].to_numpy(), shape.context
+        stream = np.frombuffer(b"".join(pieces["tokens"].to_pylist()), TOKEN_TYPE)
         positions = ranges(offsets_of(sizes + 2 * context)[:-1] + context, sizes)
-        network = WindowNetwork(settings.shape, priors, parameters)
+        network = WindowNetwork(shape, priors, parameters)
         shuffled = np.random.default_rng(settings.seed).permutation(positions)
         network.train(stream, shuffled, settings.learning_rate * (1 - progress))
         return network.parameters
 
     parameters = train_by_averaging(
-        _pieces(documents, vocabulary, settings.shape.context),
-        settings.shape.initial_parameters(settings.seed),
+        _pieces(documents, vocabulary, shape.context),
+        shape.initial_parameters(settings.seed),
         fit,
         rounds=settings.rounds,
         epochs=settings.epochs,
         worker_size=settings.worker_tokens,
+        large=True,
     )
-    return LanguageModel(settings.shape, vocabulary, priors, parameters)
+    return LanguageModel(shape, vocabulary, priors, parameters)
 
 
 def score_pseudo_likelihood(documents: DataFrame, model: LanguageModel) -> DataFrame:
     """Add ``n_tokens``, their summed ``log_likelihood``, and ``perplexity``, which is low for predictable text.
 
-    Every word of the whole text is predicted from the words on both sides of it. One outside the vocabulary is
-    predicted as rare and then spelled out, so gibberish does not pass for a common token. Nothing is shuffled.
+    Every token of the whole text is predicted from the tokens on both sides of it, and so is each byte of a word
+    outside the vocabulary. Such a word still counts once in ``n_tokens``: perplexity is per word, so gibberish does
+    not pass for a run of common bytes. Nothing is shuffled.
 
     A text that is null or has no words has no tokens, a log-likelihood of 0 and a null perplexity. Ids play no part,
     so repeated rows score alike. No rows give no rows.
@@ -91,11 +97,10 @@ def score_pseudo_likelihood(documents: DataFrame, model: LanguageModel) -> DataF
 
     def score_chunk(texts: list[bytes]) -> pa.Array:
         words, network = Words.folded(texts), WindowNetwork(model.shape, model.priors, model.parameters)
-        tokens = model.vocabulary.tokens(words)
-        logs = network.log_probabilities(*padded(tokens, words.offsets, model.shape.context))
-        rare = np.flatnonzero(tokens == RARE)
-        logs[rare] += model.vocabulary.log_spellings(words, rare)
-        return pa.StructArray.from_arrays([np.diff(words.offsets), segment_sums(logs, words.offsets)], ["n", "log"])
+        tokens, word_offsets = model.vocabulary.encode(words)
+        offsets = word_offsets[words.offsets]
+        logs = network.log_probabilities(*padded(tokens, offsets, model.shape.context))
+        return pa.StructArray.from_arrays([np.diff(words.offsets), segment_sums(logs, offsets)], ["n", "log"])
 
     @F.arrow_udf("n long, log double")
     def score(texts: pa.Array) -> pa.Array:
@@ -106,33 +111,45 @@ def score_pseudo_likelihood(documents: DataFrame, model: LanguageModel) -> DataF
     return unpacked(scored, n_tokens=count, log_likelihood=log, perplexity=F.exp(-F.try_divide(log, count)))
 
 
-def _count(documents: DataFrame) -> tuple[Vocabulary, np.ndarray]:
-    """The vocabulary and the tokens' prior, from exact counts of all words and of the byte pairs in them."""
+def _count(documents: DataFrame, min_count: int) -> tuple[Vocabulary, np.ndarray]:
+    """The vocabulary and the tokens' prior, from exact counts of all words and of the bytes of the spelled ones."""
     texts = documents.select(text_bytes().alias("text"))
-    partial = texts.mapInArrow(_count_batches, "is_word boolean, id long, n long")
+    partial = texts.mapInArrow(_count_words, "word binary, n long")
     with staging(documents.sparkSession) as stage:
-        counts = stage(partial.groupBy("is_word", "id").agg(F.sum("n").alias("n")))
-        frequent = counts.where("is_word").orderBy(F.desc("n"), "id").limit(VOCABULARY_WORDS).toArrow()
-        total = counts.where("is_word").agg(F.sum("n")).first()[0] or 0
-        pairs = counts.where(~F.col("is_word")).toArrow()
+        counts = stage(partial.groupBy("word").agg(F.sum("n").alias("n")))
+        known = counts.where(F.col("n") >= min_count).mapInArrow(_hash_words, "id long, n long").toArrow()
+        spelled = counts.where(F.col("n") < min_count).mapInArrow(_count_bytes, "byte long, n long")
+        letters = spelled.groupBy("byte").agg(F.sum("n").alias("n")).toArrow()
+
+    known = known.sort_by([("n", "descending"), ("id", "ascending")])
+    byte_counts = np.bincount(FIRST_BYTE + letters["byte"].to_numpy(), letters["n"].to_numpy(), FIRST_WORD)
+    priors = digit_priors(np.append(byte_counts, known["n"].to_numpy()))
+    return Vocabulary(known["id"].to_numpy().view(np.uint64)), priors
+
+
+def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def split(texts: list[bytes]) -> pa.Array:
+        words = Words.folded(texts)
+        buffers = [None, pa.py_buffer(offsets_of(words.lengths)), pa.py_buffer(words.data.translate(None, b" "))]
+        return pa.Array.from_buffers(pa.large_binary(), len(words.lengths), buffers)
 
-    pair_counts = np.bincount(pairs["id"].to_numpy(), pairs["n"].to_numpy(), 1 << 16).reshape(256, 256)
-    word_counts, token_counts = frequent["n"].to_numpy(), np.zeros(TOKENS)
-    token_counts[RARE], token_counts[2 : 2 + len(word_counts)] = total - word_counts.sum(), word_counts
-    return Vocabulary(frequent["id"].to_numpy().view(np.uint64), pair_counts), digit_priors(token_counts)
+    for batch in batches:
+        chunks = [split(texts) for _, texts in text_chunks(batch["text"])]
+        distinct, counts = pa.chunked_array(chunks, pa.large_binary()).value_counts().flatten()
+        yield pa.record_batch({"word": distinct.cast(pa.binary()), "n": counts})
+
+
+def _hash_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield pa.record_batch({"id": Words(batch["word"].to_pylist()).hashes().view(np.int64), "n": batch["n"]})
 
 
-def _count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _count_bytes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        hashes, pairs = [np.zeros(0, np.uint64)], np.zeros(1 << 16, np.int64)
-        for _, texts in text_chunks(batch["text"]):
-            words = Words.folded(texts)
-            hashes.append(words.hashes())
-            pairs += np.bincount(byte_pairs(words, np.arange(len(words.starts))), minlength=len(pairs))
-        seen = np.flatnonzero(pairs)
-        word_counts = np.unique(np.concatenate(hashes).view(np.int64), return_counts=True)
-        for is_word, (ids, counts) in ((True, word_counts), (False, (seen, pairs[seen]))):
-            yield pa.record_batch({"is_word": np.full(len(ids), is_word), "id": ids, "n": counts})
+        words = Words(batch["word"].to_pylist())
+        letters = np.frombuffer(words.data, np.uint8).take(ranges(words.starts, words.lengths + 1))
+        counts = np.bincount(letters, np.repeat(batch["n"].to_numpy(), words.lengths + 1), 256)
+        yield pa.record_batch({"byte": np.arange(256), "n": counts.astype(np.int64)})
 
 
 def _pieces(documents: DataFrame, vocabulary: Vocabulary, context: int) -> DataFrame:
@@ -142,11 +159,13 @@ def _pieces(documents: DataFrame, vocabulary: Vocabulary, context: int) -> DataF
         for batch in batches:
             for first_row, texts in text_chunks(batch["text"]):
                 words = Words.folded(texts)
-                stream, positions = padded(vocabulary.tokens(words), words.offsets, context)
-                counts = -(-np.diff(words.offsets) // PIECE_TOKENS)
+                encoded, word_offsets = vocabulary.encode(words)
+                offsets = word_offsets[words.offsets]
+                stream, positions = padded(encoded, offsets, context)
+                counts = -(-np.diff(offsets) // PIECE_TOKENS)
                 row, piece = owners_of(offsets_of(counts)), ranges(np.zeros_like(counts), counts)
-                firsts = words.offsets[row] + piece * PIECE_TOKENS
-                sizes = np.minimum(words.offsets[row + 1] - firsts, PIECE_TOKENS)
+                firsts = offsets[row] + piece * PIECE_TOKENS
+                sizes = np.minimum(offsets[row + 1] - firsts, PIECE_TOKENS)
                 tokens = [stream[at - context : at + n + context].tobytes() for at, n in zip(positions[firsts], sizes)]
                 columns = [batch["draw"].take(first_row + row), piece, sizes, pa.array(tokens, pa.binary())]
                 yield pa.record_batch(columns, ["draw", "piece", "size", "tokens"])

@@ -9,8 +9,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from morrow.llm.documents import read_table
+from morrow.llm.kernels.texts import Words
 from morrow.llm.lm_scoring import LmSettings, score_pseudo_likelihood, train_language_model
 from morrow.llm.quality import QualitySettings, drop_low_quality, score_quality, train_quality_model
+from morrow.llm.training import train_by_averaging
 from tests.llm.support import frame, has_its_columns, invented_words, numbered, odd_rows, prose, with_clashing_columns
 
 
@@ -72,6 +74,42 @@ def test_the_network_uses_both_sides_and_ignores_the_layout(spark):
     assert perplexities(replace(model, parameters=model.shape.initial_parameters(0)))[0] == pytest.approx(80, rel=0.05)
 
 
+def test_the_order_of_words_counts_however_rare_they_are(spark):
+    words = list(dict.fromkeys(invented_words(0, 12_000)))
+    common, scarce, single = words[:5000], words[5000:6000], words[6000:6500]
+    rows = numbered([" ".join(own) for own in [common] * 6 + [scarce] * 5 + [single]])
+    model = train_language_model(frame(spark, rows))
+    texts = [" ".join(own) for own in (scarce, scarce[::-1], single, single[::-1])]
+    scored = score_pseudo_likelihood(frame(spark, numbered(texts)), model).orderBy("doc_id").collect()
+    for forwards, backwards in (scored[:2], scored[2:]):
+        assert abs(forwards.log_likelihood - backwards.log_likelihood) > 0.01
+    sizes = np.diff(model.vocabulary.encode(Words([" ".join(common + scarce + single).encode()]))[1])
+    assert sizes.tolist() == [1] * 6000 + [len(word.encode()) + 1 for word in single]
+
+
+def test_spelled_words_are_predicted_from_their_neighbours(spark):
+    rows = numbered([phrases(n) for n in range(600)])
+    model = train_language_model(frame(spark, rows), LmSettings(rounds=1, min_count=10**9))
+    fluent = phrases(-1 - 2**20).split()
+    unseen = frame(spark, numbered([" ".join(fluent), " ".join(random.Random(0).sample(fluent, len(fluent)))]))
+    natural, shuffled = score_pseudo_likelihood(unseen, model).orderBy("doc_id").collect()
+    assert natural.n_tokens == shuffled.n_tokens == 200 and 1.5 * natural.perplexity < shuffled.perplexity
+
+
+def test_averaging_in_blocks_gives_the_plain_mean(spark):
+    def fit(parameters, examples, progress):
+        for draw in examples["draw"].to_pylist():
+            parameters[draw % 50 :: 7] += draw % 11 / 7
+        return parameters
+
+    examples, start = spark.range(12).selectExpr("id AS draw", "1 AS size"), np.ones(150_001, np.float32)
+    plain, in_blocks = (
+        train_by_averaging(examples, start, fit, rounds=1, epochs=1, worker_size=3, large=large)
+        for large in (False, True)
+    )
+    assert (plain != start).any() and np.allclose(plain, in_blocks, rtol=1e-6)
+
+
 def test_likelihood_of_odd_rows(spark):
     documents = with_clashing_columns(frame(spark, odd_rows())).withColumn("perplexity", F.lit("stale"))
     scored = score_pseudo_likelihood(documents, train_language_model(documents)).collect()

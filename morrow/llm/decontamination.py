@@ -24,7 +24,12 @@ _ARROW_LEAKS = pa.list_(pa.struct({"item_id": pa.int64(), "similarity": pa.float
 class LeakSettings:
     """A window is a leak if its weighted similarity with an item, on ``shingle_words`` words, reaches ``threshold``.
 
-    It is checked if its 64-bit fingerprint is within ``radius`` bits of the item's, which a verbatim copy always is.
+    A few edits take a short item below any useful threshold. So a window is also a leak if it differs from the item
+    by ``edit_share`` of its words at most, replaced, added or left out. That is rounded up, but never so many that
+    they could spoil every shingle: by default one edit from 6 words on, two from 9 and three from 12.
+
+    Windows whose 64-bit fingerprint is within ``radius`` bits of the item's, as a verbatim copy's always is, are
+    checked first. The other leaks are found by the shingles that they share with the item, so the radius loses none.
     Lookups per window grow with the number of items, 8 times as fast at a radius of 11 as at 7 and 137 times as fast
     as at 3. Tasks get an index of about ``index_bytes`` at most; a larger benchmark is searched in several passes.
     """
@@ -33,24 +38,27 @@ class LeakSettings:
     shingle_words: int = 3
     radius: int = 11
     index_bytes: int = 1 << 26
+    edit_share: float = 0.2
 
     def __post_init__(self):
         if not (0 < self.threshold <= 1 and 0 <= self.radius < 64 and min(self.shingle_words, self.index_bytes) > 0):
             raise ValueError(f"need a threshold in (0, 1], a radius from 0 to 63 and positive sizes, got {self}")
+        if not 0 <= self.edit_share < 1:
+            raise ValueError(f"need a share of edits in [0, 1), got {self}")
 
 
 def find_leaks(documents: DataFrame, benchmark: DataFrame, settings: LeakSettings = LeakSettings()) -> DataFrame:
     """Add ``leaks``: the ``item_id``, best ``similarity`` and ``first_word`` of each benchmark item in the document.
 
     Case and punctuation are ignored. Windows of about the items' lengths slide over the whole text, word by word.
-    Those whose SimHash lies near an item's are compared with it exactly, at the item's own length. Documents are not
-    shuffled unless the benchmark needs several passes.
+    Those whose SimHash lies near an item's, or that share enough shingles with it, are compared with it exactly, at
+    the item's own length. Documents are not shuffled unless the benchmark needs several passes.
 
     Null and empty texts leak nothing, and such items match nothing. A very short item matches wherever its words
     occur. Of several verbatim copies the first is given. Ids may be null or repeated, and no rows give no rows.
     """
-    # An item's text and word bounds, and two fingerprints that are each listed many times in every block's table.
-    size = 4 * F.octet_length(text_bytes()) + 2 * BLOCKS * len(flips_within(settings.radius)) * 4
+    # An item's text, word bounds and shingles, and two fingerprints, each listed many times in every block's table.
+    size = 12 * F.octet_length(text_bytes()) + 2 * BLOCKS * len(flips_within(settings.radius)) * 4
     passes = math.ceil((benchmark.agg(F.sum(size)).first()[0] or 1) / settings.index_bytes)
     if passes == 1:
         return documents.withColumn("leaks", _leaks(benchmark, settings))
@@ -74,8 +82,8 @@ def drop_contaminated(documents: DataFrame, benchmark: DataFrame, settings: Leak
 def _leaks(items: DataFrame, settings: LeakSettings) -> Column:
     """The leaks in each text of items that are few enough for one index."""
     items = items.select(F.col("item_id").cast("long"), text_bytes().alias("text")).distinct().toArrow()
-    ids = items["item_id"].to_pylist()
-    index = BenchmarkIndex(items["text"].to_pylist(), settings.radius, settings.shingle_words, settings.threshold)
+    ids, texts = items["item_id"].to_pylist(), items["text"].to_pylist()
+    index = BenchmarkIndex(texts, settings.radius, settings.shingle_words, settings.threshold, settings.edit_share)
 
     def search_chunk(texts: list[bytes]) -> pa.Array:
         found = [[(ids[item], *best) for item, best in matches.items()] for matches in index.matches(texts)]

@@ -6,10 +6,9 @@ from collections.abc import Iterator, Sequence
 import numpy as np
 
 from morrow.llm.kernels.arrays import offsets_of, ranges
+from morrow.llm.kernels.edited_copies import MAX_WEIGHT, ShingleIndex, edit_distances, sliding_similarities
 from morrow.llm.kernels.texts import Words
 
-# A word weighs its length up to this: the longer words of a language are its rarer ones.
-MAX_WEIGHT = 8
 # A window's weighted bit counts fit into 16 bits up to this length.
 MAX_WINDOW = 4095
 # Windows come in a ladder of lengths, each this much longer than the one before.
@@ -81,9 +80,12 @@ def flips_within(radius: int) -> np.ndarray:
 
 
 class BenchmarkIndex:
-    """Benchmark items, each indexed by its first and last window of the longest ladder length that fits into it."""
+    """Benchmark items, each indexed by its first and last window of the longest ladder length that fits into it.
 
-    def __init__(self, items: Sequence[bytes], radius: int, shingle_words: int, threshold: float):
+    Edits can move a fingerprint by any number of bits, so the copies beyond the radius are found by their shingles.
+    """
+
+    def __init__(self, items: Sequence[bytes], radius: int, shingle_words: int, threshold: float, edit_share: float):
         self.items, self.shingle_words, self.threshold = Words.folded(items), shingle_words, threshold
         hashes, weights = self.items.hashes(), np.minimum(self.items.lengths, MAX_WEIGHT)
         self.sizes, by_length = np.diff(self.items.offsets), {}
@@ -94,11 +96,15 @@ class BenchmarkIndex:
             by_length.setdefault(length, []).extend((windows[at], (item, at)) for at in sorted({0, size - length}))
         self.indexes = {n: HammingIndex(np.array([f for f, _ in rows]), radius) for n, rows in by_length.items()}
         self.origins = {n: [origin for _, origin in rows] for n, rows in by_length.items()}
+        leaving_a_shingle = np.maximum(self.sizes // shingle_words - 1, 0)
+        self.edits = np.minimum(np.ceil((edit_share * self.sizes).round(9)), leaving_a_shingle)
+        self.shingles = ShingleIndex(self.items, shingle_words, threshold, self.edits)
 
     def matches(self, texts: Sequence[bytes]) -> list[dict[int, tuple[float, int]]]:
         """For each text, the items that a window of it resembles: the best similarity, and that window's first word."""
         words, found = Words.folded(texts), [{} for _ in texts]
-        for _, row, item, start in sorted(self._candidates(words)):
+        hashes = words.hashes()
+        for _, row, item, start in sorted(self._candidates(words, hashes)):
             if (best := found[row].get(item, (0.0,))[0]) == 1:
                 continue
             first, end = max(start, words.offsets[row]), min(start + self.sizes[item], words.offsets[row + 1])
@@ -106,12 +112,29 @@ class BenchmarkIndex:
             similarity = weighted_similarity(words.between(first, end).split(), wanted, self.shingle_words)
             if similarity >= self.threshold and similarity > best:
                 found[row][item] = similarity, int(first - words.offsets[row])
+        for row, item, first, last in self.shingles.stretches(words, hashes):
+            if (best := found[row].get(item, (0.0,))[0]) == 1:
+                continue
+            for similarity, start in self._copies(words, row, item, first, last):
+                if similarity > best:
+                    best, found[row][item] = similarity, (similarity, start)
         return found
 
-    def _candidates(self, words: Words) -> set[tuple[int, int, int, int]]:
+    def _copies(self, words: Words, row: int, item: int, first: int, last: int) -> Iterator[tuple[float, int]]:
+        """Similarity and place in the text of each copy of the item that starts from word ``first`` to ``last``."""
+        (text_start, text_end), edits = words.offsets[row : row + 2].tolist(), int(self.edits[item])
+        wanted, begin = self.items.between(*self.items.offsets[item : item + 2]).split(), max(first, text_start)
+        stretch = words.between(begin, min(last + len(wanted) + edits, text_end)).split()
+        distances = edit_distances(stretch, wanted)
+        for start, similarity in sliding_similarities(stretch, wanted, self.shingle_words):
+            few_edits = start >= 0 and distances[start] <= edits
+            if first <= begin + start <= last and (similarity >= self.threshold or few_edits):
+                yield similarity, begin + max(start, 0) - text_start
+
+    def _candidates(self, words: Words, hashes: np.ndarray) -> set[tuple[int, int, int, int]]:
         """For windows whose fingerprint is near an item's: distance, text, item, and where the item would start."""
         lengths, found = list(self.indexes), set()
-        fingerprints = window_fingerprints(words.hashes(), np.minimum(words.lengths, MAX_WEIGHT), lengths)
+        fingerprints = window_fingerprints(hashes, np.minimum(words.lengths, MAX_WEIGHT), lengths)
         for length, queries in zip(lengths, fingerprints):
             for window, entry, distance in self.indexes[length].near(queries):
                 row = int(words.offsets.searchsorted(window, "right")) - 1

@@ -86,6 +86,21 @@ def test_lightly_edited_items_are_nearly_all_found(spark):
     assert sum(map(len, found)) >= 0.95 * len(items)
 
 
+def test_every_item_from_fifteen_words_up_survives_two_edits_or_losing_its_last_fifth(spark):
+    def copies(item: str, seed: int) -> list[str]:
+        # The items are spoilt on purpose for the test.
+        words = item.split()
+        added, dropped = [*words[:4], "x", *words[4:9], "y", *words[9:]], words[:4] + words[5:9] + words[10:]
+        shortened = words[: 4 * len(words) // 5]
+        return [edited(item, 1, seed), edited(item, 2, seed), *map(" ".join, (added, dropped, shortened))]
+
+    items = [prose(n, 15 + n % 45) for n in range(180)]
+    texts = [f"{prose(n + 500)} {copy} {prose(n + 900)}" for n, item in enumerate(items) for copy in copies(item, n)]
+    texts += [f"{prose(500)} {' '.join(words[: len(words) // 2])} {prose(900)}" for words in map(str.split, items)]
+    found = leaked_items(find_leaks(frame(spark, numbered(texts)), benchmark_of(spark, numbered(items))))
+    assert found == [[n] for n in range(len(items)) for _ in range(5)] + [[]] * len(items)
+
+
 def test_decontaminating_odd_rows_against_odd_items(spark):
     end_of_long_text = prose(6, 60_000)[-300:].split(" ", 1)[1]
     items = [(1, None), (2, ""), (3, "?!"), (None, end_of_long_text), (4, prose(7)), (4, prose(7)), (5, prose(9))]

@@ -1 +1 @@
-"""The array arithmetic that tasks apply to the bounded windows Spark hands them."""
+"""The arithmetic that tasks apply to the bounded windows Spark hands them, in NumPy or, for tight loops, Java."""

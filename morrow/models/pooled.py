@@ -22,10 +22,10 @@ from morrow.sources.folders import Folder, current_version, new_version
 TRAINING_ROWS_PER_TASK = 250_000
 # The volatility of a price that has not moved lately.
 LEAST_VOLATILITY = 0.001
-# A move of more volatilities than this is nearly always a close in the wrong unit, and counts as this many.
-# Under squared error, a few of those would otherwise spoil the forecasts of every ticker.
-LARGEST_MOVE = 10
-MOVE = f"greatest(least(ln({LABEL} / price) / volatility, {LARGEST_MOVE}), -{LARGEST_MOVE})"
+# A move of more volatilities than this is nearly always a close in the wrong unit.
+# Under squared error, a few of those at full size would spoil the forecasts of every ticker.
+LARGEST_MOVE = 10.0
+MOVE = f"ln({LABEL} / price) / volatility"
 PRICE_AFTER_MOVE = "price * exp(predicted_move * volatility)"
 
 
@@ -36,11 +36,23 @@ def with_volatility(rows: DataFrame) -> DataFrame:
     return moves.withColumn("volatility", F.greatest(recent, F.lit(LEAST_VOLATILITY)))
 
 
-def fit_pooled(training: DataFrame, features: list[str], settings: TreeSettings = TREES) -> PipelineModel | None:
+def clipped_labels(training: DataFrame, largest_move: float = LARGEST_MOVE) -> DataFrame:
+    """Per ticker: its ``train_rows``, how many labels ``fit_pooled`` has ``clipped``, and its ``largest_move``."""
+    size = F.abs(F.expr(MOVE))
+    counts = F.count("*").alias("train_rows"), F.count_if(size > largest_move).alias("clipped")
+    return training.groupBy("ticker").agg(*counts, F.max(size).alias("largest_move"))
+
+
+def fit_pooled(
+    training: DataFrame, features: list[str], settings: TreeSettings = TREES, largest_move: float = LARGEST_MOVE
+) -> PipelineModel | None:
     """A pipeline that adds ``prediction`` in price units to complete feature rows ``with_volatility``.
 
-    It is None without training rows. MLlib has no leaf penalties, so those two settings do not apply.
+    It is None without training rows. A label beyond ``largest_move`` volatilities, which may be infinite, counts as
+    that many. MLlib has no leaf penalties, so those two settings do not apply.
     """
+    if not largest_move > 0:
+        raise ValueError(f"the largest move must be positive, got {largest_move}")
     count = training.count()
     if not count:
         return None
@@ -54,6 +66,7 @@ def fit_pooled(training: DataFrame, features: list[str], settings: TreeSettings
     tasks = math.ceil(count / TRAINING_ROWS_PER_TASK)
     laid_out = training.repartition(tasks, *TRADING_DAYS.columns).sortWithinPartitions(*TRADING_DAYS.columns)
     examples = assemble.transform(rescale.transform(laid_out))
+    move = F.greatest(F.least(F.expr(MOVE), F.lit(largest_move)), F.lit(-largest_move))
     trees = GBTRegressor(
         labelCol="move",
         predictionCol="predicted_move",
@@ -63,7 +76,7 @@ def fit_pooled(training: DataFrame, features: list[str], settings: TreeSettings
         subsamplingRate=settings.row_sample,
         featureSubsetStrategy=str(float(settings.column_sample)),
         seed=settings.seed,
-    ).fit(checkpoint(examples.selectExpr("features", f"{MOVE} AS move")))
+    ).fit(checkpoint(examples.select("features", move.alias("move"))))
     return PipelineModel([rescale, assemble, trees, _adding(f"{PRICE_AFTER_MOVE} AS prediction")])
 
 

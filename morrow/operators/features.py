@@ -25,10 +25,11 @@ def build_features(panel: DataFrame, lags: Lags = LAGS, last: int | None = None)
     return add_lags(tail, TRADING_DAYS, lagged).where("t >= first_t").drop("first_t")
 
 
-def features_from(columns: Sequence[str], lags: Lags) -> list[str]:
-    """The ``feature_names`` that a panel with these value columns gives."""
-    lagged = (f"{name}_lag_{lag}" for name, rows in _lags_by_column(columns, lags).items() for lag in rows)
-    return [*columns, "t", *lagged]
+def feature_sources(columns: Sequence[str], lags: Lags) -> dict[str, tuple[str, int]]:
+    """The ``feature_names`` that a panel with these value columns gives, each with its column and lag."""
+    same_day = {name: (name, 0) for name in (*columns, "t")}
+    by_column = _lags_by_column(columns, lags)
+    return same_day | {f"{name}_lag_{lag}": (name, lag) for name, rows in by_column.items() for lag in rows}
 
 
 def feature_names(features: DataFrame) -> list[str]:

@@ -57,10 +57,14 @@ class Folder:
 
     def write_json(self, name: str, content: dict) -> None:
         """Add a small JSON file, which appears whole or not at all."""
+        self.write_bytes(name, json.dumps(content).encode())
+
+    def write_bytes(self, name: str, content: bytes) -> None:
+        """Add a small file, which appears whole or not at all."""
         draft = self / f"_{name}.draft"
         files, path = draft._open()
         with closing(files.create(path, False)) as stream:
-            stream.write(json.dumps(content).encode())
+            stream.write(content)
         draft.move_to(self / name)
 
     def _open(self):

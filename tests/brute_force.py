@@ -1,6 +1,9 @@
 """Slow, literal versions of the statistics, for tests to compare with."""
 
 import math
+from collections.abc import Iterator
+from itertools import count as count_from
+from itertools import islice
 
 import numpy as np
 
@@ -41,6 +44,20 @@ def arma_variance_and_forecast(series, intercept: float, ar, ma, skip: int) -> t
     return np.mean(np.square(errors[skip:])), expected(len(series))
 
 
+def gaussian_arma(series: np.ndarray, mu: float, ar, ma, sigma2: float) -> tuple[float, float, float]:
+    """The log-density of the series, and the next value's mean and deviation, from the whole covariance matrix."""
+    size, rows = max(len(ar), len(ma) + 1), len(series)
+    step, shock = np.eye(size, k=1), np.zeros(size)
+    step[: len(ar), 0], shock[: len(ma) + 1] = ar, [1, *ma]
+    state = np.linalg.solve(np.eye(size**2) - np.kron(step, step), np.kron(shock, shock)).reshape(size, size)
+    by_lag = sigma2 * np.array([(np.linalg.matrix_power(step, lag) @ state)[0, 0] for lag in range(rows + 1)])
+    joint = by_lag[np.abs(np.subtract.outer(range(rows + 1), range(rows + 1)))]
+    past, link, centred = joint[:-1, :-1], joint[-1, :-1], series - mu
+    density = rows * math.log(2 * math.pi) + np.linalg.slogdet(past)[1] + centred @ np.linalg.solve(past, centred)
+    weights = np.linalg.solve(past, link)
+    return -density / 2, mu + weights @ centred, math.sqrt(by_lag[0] - weights @ link)
+
+
 def autoregression_variance(series: np.ndarray, order: int, skip: int) -> float:
     rows = np.arange(skip, len(series))
     design = np.column_stack([np.ones(len(rows)), *(series[rows - k] for k in range(1, order + 1))])
@@ -57,9 +74,18 @@ def mutual_information(x: np.ndarray, y: np.ndarray, k: int = 3) -> float:
     return max(digamma(len(x)) + digamma(k) - marginal, 0)
 
 
+def uniform_draws(seed: int) -> Iterator[float]:
+    """The SplitMix64 generator."""
+    for number in count_from(1):
+        bits = (seed + number * 0x9E3779B97F4A7C15) % 2**64
+        bits = (bits ^ bits >> 30) * 0xBF58476D1CE4E5B9 % 2**64
+        bits = (bits ^ bits >> 27) * 0x94D049BB133111EB % 2**64
+        yield ((bits ^ bits >> 31) >> 11) / 2**53
+
+
 def boosted_predictions(features: np.ndarray, labels: np.ndarray, origins: np.ndarray, settings) -> np.ndarray:
     """Boosting with every cut of every sampled feature tried."""
-    rows, random = np.vstack([features, origins]), np.random.default_rng(settings.seed)
+    rows, random = np.vstack([features, origins]), uniform_draws(settings.seed)
     scores = np.full(len(rows), labels.mean())
 
     def leaf_value(total, count):
@@ -69,20 +95,23 @@ def boosted_predictions(features: np.ndarray, labels: np.ndarray, origins: np.nd
         return leaf_value(total, count) ** 2 * (count + settings.l2_penalty)
 
     def grow(drawn: np.ndarray, columns: np.ndarray, depth: int) -> np.ndarray:
-        total, count = (labels[drawn] - scores[drawn]).sum(), len(drawn)
-        best, is_left = merit(total, count), None
-        for column in columns if depth and count > 1 else ():
-            ordered = drawn[np.argsort(column[drawn])]
-            sums, sizes = (labels[ordered] - scores[ordered]).cumsum()[:-1], np.arange(1, count)
-            merits = (merit(sums, sizes) + merit(total - sums, count - sizes)) * (np.diff(column[ordered]) > 0)
-            if merits.max() > best:
-                best, is_left = merits.max(), column <= column[ordered[merits.argmax() :][:2]].mean()
-        if is_left is None:
-            return leaf_value(total, count)
+        errors, count = labels[drawn] - scores[drawn], len(drawn)
+        if not depth or count < 2:
+            return leaf_value(errors.sum(), count)
+        ascending, sizes = np.sort(columns[:, drawn]), np.arange(1, count)
+        sums = errors[np.argsort(columns[:, drawn])].cumsum(axis=1)[:, :-1]
+        merits = (merit(sums, sizes) + merit(errors.sum() - sums, count - sizes)) * (np.diff(ascending) > 0)
+        if merits.max() <= merit(errors.sum(), count):
+            return leaf_value(errors.sum(), count)
+        column, place = np.unravel_index(merits.argmax(), merits.shape)
+        is_left = columns[column] <= ascending[column, place : place + 2].mean()
         return np.where(is_left, *(grow(drawn[side[drawn]], columns, depth - 1) for side in (is_left, ~is_left)))
 
     for _ in range(settings.trees):
-        drawn = np.flatnonzero(random.random(len(labels) + 1)[:-1] < settings.row_sample)
-        columns = random.permutation(rows.T)[: int(rows.shape[1] * settings.column_sample)]
-        scores += settings.learning_rate * grow(drawn, columns, settings.depth)
+        drawn = np.flatnonzero(np.fromiter(random, float, len(labels)) < settings.row_sample)
+        columns, sampled = list(rows.T), int(rows.shape[1] * settings.column_sample)
+        for place, draw in enumerate(islice(random, sampled)):
+            other = place + int(draw * (len(columns) - place))
+            columns[place], columns[other] = columns[other], columns[place]
+        scores += settings.learning_rate * grow(drawn, np.array(columns[:sampled]), settings.depth)
     return scores[len(labels) :]

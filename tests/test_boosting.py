@@ -1,9 +1,11 @@
+import re
 from dataclasses import replace
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from morrow.models import pooled
 from morrow.models.boosting import (
@@ -14,19 +16,33 @@ from morrow.models.boosting import (
     forecast_next_day,
     latest_models,
 )
-from morrow.models.kernels.trees import boost
-from morrow.models.pooled import fit_pooled, load_model, save_model, with_volatility
+from morrow.models.pooled import clipped_labels, fit_pooled, load_model, save_model, with_volatility
+from morrow.models.trees import fit_trees, register_trees, score_trees, settings_struct
 from morrow.operators.features import build_features, feature_names
 from morrow.settings import TREES, Lags, TreeSettings, WalkForward
 from tests import brute_force
-from tests.support import FEW_TREES, NAN, closes_of, random_walk, tuples, weekdays
+from tests.support import FEW_TREES, INF, NAN, closes_of, random_walk, tuples, weekdays
 
 STEP = 10
 UNSAMPLED = TreeSettings(trees=25, depth=3, learning_rate=0.2, row_sample=1, column_sample=1)
 
 
-def predict(features, labels, origin, settings=TREES) -> float:
-    return boost(np.vstack([features, origin])[None], np.append(labels, NAN)[None], settings).predictions[0, -1]
+@pytest.fixture(scope="module")
+def predict_all(spark):
+    def fit_and_score(features, labels, origins, settings=TREES) -> np.ndarray:
+        register_trees(spark)
+        given = {"rows": [np.column_stack([features, labels]).ravel()], "origins": [np.ravel(origins).astype(float)]}
+        width = features.shape[1]
+        model = fit_trees(F.col("rows"), width + 1, F.lit(list(range(width))), settings_struct(settings))
+        scores = score_trees(model, F.col("origins"), F.lit(settings.trees))
+        return np.array(spark.createDataFrame(pa.table(given)).select(scores).first()[0])
+
+    return fit_and_score
+
+
+@pytest.fixture(scope="module")
+def predict(predict_all):
+    return lambda *arguments: predict_all(*arguments).item()
 
 
 @pytest.fixture(scope="module")
@@ -40,7 +56,7 @@ def news_driven(spark):
 
 
 @pytest.mark.parametrize("changes", [{}, {"l1_penalty": 3, "l2_penalty": 10}, {"depth": 1}, {"depth": 4}])
-def test_boosting_equals_an_exhaustive_search_on_tied_values(changes):
+def test_boosting_equals_an_exhaustive_search_on_tied_values(predict, changes):
     random, settings = np.random.default_rng(0), replace(UNSAMPLED, **changes)
     features = random.integers(3, size=(400, 5)).astype(float)
     labels = 50 + features[:, 0] * features[:, 1] - 2 * (features[:, 2] == 1) + random.normal(0, 0.3, 400)
@@ -49,7 +65,7 @@ def test_boosting_equals_an_exhaustive_search_on_tied_values(changes):
 
 
 @pytest.mark.parametrize("rare_rows", [2, 10, 40])
-def test_a_rare_value_that_determines_the_target_is_followed_at_either_end(rare_rows):
+def test_a_rare_value_that_determines_the_target_is_followed_at_either_end(predict, rare_rows):
     features = np.random.default_rng(rare_rows).normal(size=(504, 48))
     is_rare = np.isin(np.arange(504), [*range(100, 100 + rare_rows), 503])
     labels = np.where(is_rare, 50.0, 100.0)[:-1]
@@ -60,7 +76,7 @@ def test_a_rare_value_that_determines_the_target_is_followed_at_either_end(rare_
         assert exhaustive < 70
 
 
-def test_sampled_trees_on_distinct_values_equal_an_exhaustive_search():
+def test_sampled_trees_on_distinct_values_equal_an_exhaustive_search(predict):
     random, settings = np.random.default_rng(4), replace(TREES, trees=30, depth=2, learning_rate=0.05)
     features = random.normal(size=(500, 12))
     labels = features[:, 0] * 3 + np.abs(features[:, 1]) + random.normal(0, 0.3, 500)
@@ -69,32 +85,52 @@ def test_sampled_trees_on_distinct_values_equal_an_exhaustive_search():
     assert predict(features, labels, features[7], settings) == pytest.approx(expected, abs=1e-4)
 
 
-def test_the_trees_follow_a_smooth_relation_as_closely_as_an_exhaustive_search():
+def test_the_trees_follow_a_smooth_relation_as_closely_as_an_exhaustive_search(predict_all):
     features = np.random.default_rng(1).uniform(size=(503, 4))
     origins = np.column_stack([np.linspace(0.02, 0.98, 9), np.full((9, 3), 0.5)])
-    windows = np.array([np.vstack([features, origin]) for origin in origins])
-    labels = np.tile(np.append(100 * features[:, 0], NAN), (9, 1))
-    ours = np.abs(boost(windows, labels, TREES).predictions[:, -1] - 100 * origins[:, 0])
-    exhaustive = np.abs(brute_force.boosted_predictions(features, labels[0, :-1], origins, TREES) - 100 * origins[:, 0])
+    labels = 100 * features[:, 0]
+    ours = np.abs(predict_all(features, labels, origins) - 100 * origins[:, 0])
+    exhaustive = np.abs(brute_force.boosted_predictions(features, labels, origins, TREES) - 100 * origins[:, 0])
     assert ours.mean() < min(1, 1.25 * exhaustive.mean())
     assert ours.max() < 2 * exhaustive.max()
 
 
-def test_a_model_does_not_depend_on_its_batch():
-    random = np.random.default_rng(2)
-    features, labels = random.normal(size=(7, 90, 9)), random.normal(size=(7, 90)) * 10.0 ** np.arange(7)[:, None]
-    labels[:, -1], labels[2, :60], labels[4] = NAN, NAN, NAN
-    settings = replace(TREES, trees=60)
-    alone = [boost(x[None], y[None], settings).predictions[0] for x, y in zip(features, labels)]
-    np.testing.assert_array_equal(boost(features, labels, settings).predictions, alone)
+@pytest.mark.parametrize(("rows", "depth"), [(503, 4), (64, 9), (1300, 6)])
+def test_every_training_row_is_scored_as_by_an_exhaustive_search(predict_all, rows, depth):
+    random, settings = np.random.default_rng(rows), replace(UNSAMPLED, depth=depth, column_sample=0.8)
+    features = np.hstack([random.normal(size=(rows, 30)).cumsum(axis=0), random.integers(9, size=(rows, 18))])
+    labels = 2000 + 10 * features[:, 0] + features[:, 31] + random.standard_t(3, rows)
+    expected = brute_force.boosted_predictions(features, labels, features, settings)
+    np.testing.assert_allclose(predict_all(features, labels, features, settings), expected, rtol=1e-12)
+
+
+def test_a_model_does_not_depend_on_the_others_in_its_task(spark):
+    prices = {f"T{power}": random_walk(power, 90, 10.0**power) for power in range(7)}
+    walk, settings = WalkForward(window=60, horizon=3), replace(TREES, trees=60)
+    together = backtest_trees(closes_of(spark, **prices), walk, settings).where("ticker IN ('T0', 'T6')")
+    alone = [backtest_trees(closes_of(spark, **{name: prices[name]}), walk, settings) for name in ("T0", "T6")]
+    assert tuples(together) == tuples(alone[0]) + tuples(alone[1])
+
 
+def test_each_model_is_fitted_once_and_without_python_workers(news_driven, capsys):
+    backtest_trees(news_driven, WalkForward(100, 3), FEW_TREES).where("prediction > 0 AND train_rows > 5").explain()
+    plan = capsys.readouterr().out
+    assert plan.count("morrow_fit_trees") == 1
+    assert not re.search("Python|Arrow|Pandas", plan)
 
-def test_degenerate_windows_are_scored():
+
+def test_a_new_session_gets_the_learner_too(spark):
+    assert forecast_next_day(closes_of(spark.newSession(), A=[5] * 20), FEW_TREES).first().prediction == 5
+
+
+def test_degenerate_windows_are_scored(predict):
     features = np.arange(40.0).reshape(20, 2)
     assert predict(features, np.full(20, 0.1), features[0], FEW_TREES) == 0.1
     assert predict(features[:1], [3.0], features[5], FEW_TREES) == 3.0
     assert 0 < predict(features, features[:, 0], [NAN, NAN], FEW_TREES) < 38
     assert 30 < predict(features, features[:, 0], [1e9, 1e9], replace(FEW_TREES, l1_penalty=0, l2_penalty=0)) < 40
+    assert predict(features[:2], [1.0, 3.0], features[0], replace(FEW_TREES, row_sample=1e-9, l2_penalty=0)) == 2
+    assert predict(np.array([[0.0], [-0.0]]), [1.0, 3.0], [0.0], UNSAMPLED) == 2
 
 
 @pytest.mark.parametrize("fields", [{"trees": 0}, {"depth": 0}, {"row_sample": 0}, {"l1_penalty": -1}])
@@ -155,10 +191,16 @@ def test_the_pooled_model_learns_across_price_levels_and_survives_saving(news_dr
     assert np.median([abs(prediction / target - 1) for _, prediction, target in trained]) < 0.005
 
 
-def test_one_tickers_wrong_units_do_not_spoil_the_pooled_model(spark):
+@pytest.fixture(scope="module")
+def wrong_units(spark):
+    """The features of a clean ticker and of one whose closes are in cents now and then, and their names."""
     cents = np.where(np.random.default_rng(0).random(400) < 0.03, 100, 1)
     features = build_features(closes_of(spark, clean=random_walk(1, 400), dirty=random_walk(2, 400) * cents)).dropna()
-    names, features = feature_names(features), with_volatility(features)
+    return with_volatility(features), feature_names(features)
+
+
+def test_one_tickers_wrong_units_do_not_spoil_the_pooled_model(wrong_units):
+    features, names = wrong_units
     model = fit_pooled(features.where("t < 300"), names, TreeSettings(trees=3))
     errors = model.transform(features.where("t >= 300 AND ticker = 'clean'")).selectExpr(
         "median(abs(prediction / target - 1)) AS model", "median(abs(price / target - 1)) AS naive"
@@ -166,6 +208,17 @@ def test_one_tickers_wrong_units_do_not_spoil_the_pooled_model(spark):
     assert errors.where("model < 1.5 * naive").count() == 1
 
 
+@pytest.mark.parametrize(("largest_move", "clips"), [(10, True), (INF, False)])
+def test_clipping_the_pooled_labels_is_reported_and_can_be_switched_off(wrong_units, largest_move, clips):
+    features, names = wrong_units
+    rows = fit_pooled(features, names, TreeSettings(trees=1), largest_move).transform(features)
+    rows = rows.select("ticker", "price", "target", "volatility", "predicted_move").toArrow().to_pandas()
+    too_large = np.abs(np.log(rows.target / rows.price)) > largest_move * rows.volatility
+    assert (rows.predicted_move.abs().max() <= 10) == too_large.any() == clips
+    reported = tuples(clipped_labels(features, largest_move), "ticker", "clipped")
+    assert reported == [("clean", 0), ("dirty", too_large.sum())]
+
+
 def test_the_pooled_model_needs_one_training_row(news_driven):
     features = build_features(news_driven, Lags(1, 1))
     names, row = feature_names(features), with_volatility(features).where("t = 5")

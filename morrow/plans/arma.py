@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from morrow.datasets import research_closes
 from morrow.models.arima import MAX_ORDER, backtest_arima, backtest_selected_orders, best_orders, search_orders
 from morrow.models.diagnostics import MIN_TEST_ROWS, adf_test, rolling_adf_test
-from morrow.models.studies import arima_study
+from morrow.models.studies import arima_study, exact_arima_study
 from morrow.models.trend import detrend
 from morrow.operators.accuracy import backtest_accuracy
 from morrow.operators.series import FORECASTS, TRADING_DAYS
@@ -85,6 +85,32 @@ def arma_backtest_run(
     return saved["predictions"].select(*FORECASTS.columns, *columns)
 
 
+def arima_exact_likelihood_run(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    order: tuple[int, int, int] = ARIMA_ORDER,
+    window: int = RESEARCH_WALK.window,
+    horizon: int = RESEARCH_WALK.horizon,
+    degree: int = TREND_DEGREE,
+    year: int = SCORED_YEAR,
+) -> DataFrame:
+    """Fit every backtest window's residuals by exact likelihood, and forecast the next close with its uncertainty.
+
+    ``forecast_se`` is the standard error of the log price. Writes all ``models`` with their likelihood and forecast,
+    the ``troubled_fits`` that were flat, failed or did not converge, and the ``accuracy`` in ``year``. A restart in
+    the same folder keeps finished tickers.
+    """
+    out = output_folder(spark, output_dir)
+    study = exact_arima_study(WalkForward(window, horizon), order, degree)
+    fits = study.run(research_closes(Landed(spark, data_dir)), out / "finished")
+    troubled = fits.where("outcome != 'converged'").select(*FORECASTS.columns, "window_rows", "outcome")
+    models = save_all(out, models=fits, troubled_fits=troubled, accuracy=backtest_accuracy(fits, year))["models"]
+    results = ["sigma2", "log_likelihood", "residual_forecast", "forecast_se", "prediction", "actual"]
+    return models.selectExpr(*FORECASTS.columns, "trend_prediction", "mu", *_terms(order), *results)
+
+
 def arma_next_day_forecast(
     spark: SparkSession,
     data_dir: str,
@@ -101,10 +127,8 @@ def arma_next_day_forecast(
     out, closes = output_folder(spark, output_dir), research_closes(Landed(spark, data_dir))
     fits = save(backtest_arima(closes, replace(NEXT_DAY_WALK, window=window), order, degree), out / "coefficients")
     save(fits.where("NOT converged OR prediction IS NULL"), out / "not_converged")
-    p, _, q = order
-    terms = [f"{kind}[{lag}] AS {kind}{lag + 1}" for kind, count in (("ar", p), ("ma", q)) for lag in range(count)]
     return fits.selectExpr(
-        *FORECASTS.columns, "trend_prediction", "intercept", *terms, "sigma2", "residual_forecast", "prediction"
+        *FORECASTS.columns, "trend_prediction", "intercept", *_terms(order), "sigma2", "residual_forecast", "prediction"
     )
 
 
@@ -131,6 +155,12 @@ def arima_selected_order_backtest(
     return predictions
 
 
+def _terms(order: tuple[int, int, int]) -> list[str]:
+    """The coefficients in the arrays ``ar`` and ``ma`` as columns ``ar1``, ``ar2`` and so on."""
+    p, _, q = order
+    return [f"{kind}[{lag}] AS {kind}{lag + 1}" for kind, count in (("ar", p), ("ma", q)) for lag in range(count)]
+
+
 def _stationarity_report(windows: DataFrame, **also: str) -> DataFrame:
     counted = {"windows": "true", "not_stationary": "NOT stationary", "not_testable": "stationary IS NULL", **also}
     return windows.groupBy("ticker").agg(*(F.expr(f"count_if({rule}) AS {name}") for name, rule in counted.items()))

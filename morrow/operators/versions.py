@@ -72,6 +72,12 @@ def newest_forecasts(published: DataFrame) -> DataFrame:
     )
 
 
+def first_predictions(published: DataFrame) -> DataFrame:
+    """The finite ``prediction`` published first per ticker, model and date: the one that a reader could act on."""
+    known = published.where(is_finite("prediction"))
+    return known.groupBy(*MODEL_FORECASTS.columns).agg(F.min_by("prediction", "published_at").alias("prediction"))
+
+
 def split_into_loads(rows: DataFrame, arrival: str, cutoffs: Sequence[datetime]) -> list[DataFrame]:
     """The rows that arrived before the first cutoff, between each two, and after the last."""
     loads = []

@@ -12,8 +12,9 @@ from morrow.operators.accuracy import accuracy, forecast_error, percent_error, r
 from morrow.operators.joins import asof_join
 from morrow.operators.profile import value_range
 from morrow.operators.series import MODEL_FORECASTS, TRADING_DAYS, Timeline, summarise_earlier
-from morrow.operators.versions import closes, newest_forecasts, split_into_loads
-from morrow.session import broadcast_if_small, checkpoint
+from morrow.operators.trading import follow_forecasts, trading_outcomes
+from morrow.operators.versions import closes, first_predictions, newest_forecasts, split_into_loads
+from morrow.session import checkpoint
 from morrow.settings import SCORED_YEAR, TRADING_DAYS_PER_MONTH, TRADING_DAYS_PER_YEAR
 from morrow.sources.folders import output_folder
 from morrow.sources.landed import Landed
@@ -31,13 +32,14 @@ LEAST_ERROR = 1e-9
 def forecast_dashboard_feed(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the dashboard's ``feed``: each model's newest file with axis range, tick dates and tomorrow's marker.
 
-    Files hold disjoint ranges of tickers in order, so a filter on one ticker skips all other row groups.
+    A ticker's rows lie together in one file, in ticker order, so a filter on one ticker skips the other row groups.
     """
     published = Landed(spark, data_dir)["forecast_archive"]
     files = published.groupBy(*MODEL_FORECASTS.keys).agg(F.max("published_at").alias("published_at"))
-    newest = newest_forecasts(published.join(broadcast_if_small(files), files.columns, "semi"))
+    # Spark broadcasts the newest files' keys if their measured size allows, and otherwise joins by shuffle.
+    newest = newest_forecasts(published.join(files, files.columns, "semi"))
     axis_min, axis_max = value_range(MODEL_FORECASTS, "prediction", "actual")
-    feed = newest.repartitionByRange("ticker").select(
+    feed = newest.repartition("ticker").select(
         *MODEL_FORECASTS.columns,
         "prediction",
         "actual",
@@ -146,6 +148,19 @@ def forecast_vs_previous_close(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def forecast_trading_backtest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Tell whether following each archived model would have paid, day by day, beside simply holding the ticker.
+
+    Each day is traded on the first forecast published for it, and settled with the closes as they are known now.
+    Writes these ``trades``, and their ``outcomes`` per ticker and model.
+    """
+    landed, out = Landed(spark, data_dir), output_folder(spark, output_dir)
+    followed = follow_forecasts(first_predictions(landed["forecast_archive"]), closes(landed["price_bars"]))
+    trades = save(followed, out / "trades")
+    save(trading_outcomes(trades), out / "outcomes")
+    return trades
+
+
 def live_forecast_settlement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Match every published forecast for tomorrow with the close that followed.
 

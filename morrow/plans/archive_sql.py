@@ -137,3 +137,24 @@ SELECT ticker, forecast_date, count(*)::INT AS members, sum(weight * prediction)
     last(actual ORDER BY published_at, actual) FILTER (error_pct IS NOT NULL) AS actual
 FROM members GROUP BY ticker, forecast_date
 """
+
+FORECAST_TRADING_BACKTEST = f"""
+WITH predictions AS (
+    SELECT ticker, model_name, forecast_date, first(prediction ORDER BY published_at) AS prediction
+    FROM forecast_archive WHERE isfinite(prediction) GROUP BY ticker, model_name, forecast_date
+), moves AS (
+    SELECT ticker, trade_date AS forecast_date, price,
+        lag(price) OVER (PARTITION BY ticker ORDER BY trade_date) AS previous_close
+    FROM ({CLOSES})
+), days AS (
+    SELECT predictions.*, previous_close, sign(prediction - previous_close)::INTEGER AS "position",
+        price / previous_close - 1 AS market_return
+    FROM predictions JOIN moves USING (ticker, forecast_date) WHERE previous_close IS NOT NULL
+), stakes AS (
+    SELECT *, product(greatest(1 + "position" * market_return, 0)) OVER w AS equity,
+        product(1 + market_return) OVER w AS hold_equity
+    FROM days WINDOW w AS (PARTITION BY ticker, model_name ORDER BY forecast_date)
+)
+SELECT *, 1 - equity / greatest(max(equity) OVER w, 1) AS drawdown
+FROM stakes WINDOW w AS (PARTITION BY ticker, model_name ORDER BY forecast_date)
+"""

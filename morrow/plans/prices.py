@@ -11,6 +11,7 @@ from morrow.functions.numbers import is_usable_price
 from morrow.operators.calendars import every_day
 from morrow.operators.profile import coverage
 from morrow.operators.series import TRADING_DAYS, since
+from morrow.operators.spikes import SpikeRule, screen_days, suspect_bars, with_local_medians
 from morrow.operators.versions import closes, last_fetched, newest_bars, rejected_bars, split_into_loads, usable_bars
 from morrow.operators.walk_forward import refuse_short_histories
 from morrow.session import run_together
@@ -24,7 +25,7 @@ from morrow.settings import (
 )
 from morrow.sources.folders import output_folder
 from morrow.sources.landed import Landed
-from morrow.sources.tables import KeyedTable, save
+from morrow.sources.tables import KeyedTable, save, save_all, staging
 
 RUN_DATE = date(2026, 6, 26)
 DOWNLOAD_CUTOFFS = (datetime(2026, 1, 1, tzinfo=UTC), datetime(2026, 6, 1, tzinfo=UTC))
@@ -79,6 +80,28 @@ def closes_upsert(
     return stored.read()
 
 
+def closes_spike_screen(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, rule: SpikeRule = SpikeRule()
+) -> DataFrame:
+    """Set aside bars in the wrong unit or far off their neighbours, and give each day's best remaining close.
+
+    Writes this ``screen``, every spike in ``quarantine``, and the ``screened_closes``. Any job reads those instead
+    of the landed bars if the session's ``spark.morrow.feed.price_bars`` names their folder.
+    """
+    usable = usable_bars(Landed(spark, data_dir)["price_bars"])
+    with staging(spark) as stage:
+        days = stage(with_local_medians(usable, rule))
+        suspects = stage(suspect_bars(usable, days, rule))
+        judged = screen_days(days, suspects)
+        columns = "close_price AS price", "local_median", "spike_bars", "screened.close_price AS screened_price"
+        return save_all(
+            output_folder(spark, output_dir),
+            screen=judged.selectExpr(*TRADING_DAYS.columns, *columns),
+            quarantine=suspects.where("is_spike").drop("is_spike"),
+            screened_closes=judged.where(F.isnotnull("screened")).select(*TRADING_DAYS.columns, "screened.*"),
+        )["screen"]
+
+
 def closes_calendar_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Put every ticker on a gapless daily calendar, carrying the last close over weekends, holidays and halts."""
     return every_day(closes(Landed(spark, data_dir)["price_bars"]), TRADING_DAYS).select(

@@ -67,3 +67,17 @@ SELECT j.ticker, job, rows_needed, count(trade_date) AS rows_found, rows_found >
 FROM jobs j LEFT JOIN ({CLOSES}) c ON c.ticker = j.ticker AND trade_date >= start
 GROUP BY j.ticker, job, rows_needed
 """
+
+CLOSES_SPIKE_SCREEN = f"""
+WITH medians AS (
+    SELECT *, quantile_disc(price, 0.5) OVER (
+        PARTITION BY ticker ORDER BY trade_date ROWS BETWEEN 5 PRECEDING AND 5 FOLLOWING) AS local_median
+    FROM ({CLOSES})
+), bars AS (
+    SELECT *, close_price > 2 * local_median OR close_price < local_median / 2 AS is_spike
+    FROM price_bars JOIN medians USING (ticker, trade_date) WHERE {USABLE}
+)
+SELECT ticker, trade_date, price, local_median, count(*) FILTER (is_spike) AS spike_bars,
+    first(close_price ORDER BY fetched_at DESC, close_price DESC) FILTER (NOT is_spike) AS screened_price
+FROM bars GROUP BY ticker, trade_date, price, local_median
+"""

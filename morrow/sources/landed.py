@@ -5,6 +5,9 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from morrow.sources.tables import given_table
 
 _BARS = """ticker string, trade_date date, open_price double, high_price double, low_price double,
     close_price double, volume bigint, fetched_at timestamp"""
@@ -29,14 +32,21 @@ SCHEMAS = {
 
 @dataclass(frozen=True)
 class Landed:
-    """The feeds under ``path``. With ``before``, only what had been fetched by that instant."""
+    """The feeds under ``path``. With ``before``, only what had been fetched by that instant.
+
+    The session's ``spark.morrow.feed.<feed>`` may name a table to read instead, such as a cleaned version of the feed.
+    Columns that this table lacks are null.
+    """
 
     spark: SparkSession
     path: str
     before: datetime | None = None
 
     def __getitem__(self, feed: str) -> DataFrame:
-        rows = self.spark.read.schema(SCHEMAS[feed]).parquet(f"{self.path}/{feed}.parquet")
+        if replacement := self.spark.conf.get(f"spark.morrow.feed.{feed}", None):
+            rows = given_table(self.spark, replacement).to(StructType.fromDDL(SCHEMAS[feed]))
+        else:
+            rows = self.spark.read.schema(SCHEMAS[feed]).parquet(f"{self.path}/{feed}.parquet")
         if self.before is not None and "fetched_at" in rows.columns:
             return rows.where(F.col("fetched_at") < self.before)
         return rows

@@ -80,10 +80,14 @@ class Words:
 
     def codes(self) -> np.ndarray:
         """Numbers from 0 that are equal exactly where the words are."""
+        return self.array().dictionary_encode().indices.to_numpy()
+
+    def array(self) -> pa.Array:
+        """The words as an Arrow column."""
         bounds = np.column_stack([self.starts, self.starts + self.lengths]).ravel()
         buffers = [None, pa.py_buffer(np.append(bounds, len(self.data))), pa.py_buffer(self.data)]
         words_and_gaps = pa.Array.from_buffers(pa.large_binary(), len(bounds), buffers)
-        return words_and_gaps.take(np.arange(0, len(bounds), 2)).dictionary_encode().indices.to_numpy()
+        return words_and_gaps.take(np.arange(0, len(bounds), 2))
 
     def between(self, start: int, end: int) -> bytes:
         """The text from symbol ``start`` up to symbol ``end``."""

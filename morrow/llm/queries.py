@@ -1,8 +1,12 @@
 """Each corpus operator with its production settings, applied to a whole table of a corpus folder."""
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from morrow.llm.collocations import mine_collocations
+from morrow.llm.conversations import repair_segments, repaired_turns
 from morrow.llm.decontamination import find_leaks
 from morrow.llm.documents import read_table, text_bytes
 from morrow.llm.exact_dedup import exact_duplicates
@@ -13,7 +17,9 @@ from morrow.llm.quality import score_quality, train_quality_model
 from morrow.llm.sharding import assign_shards
 from morrow.llm.substring_dedup import remove_repeated_words
 from morrow.llm.suffix_dedup import remove_repeated_bytes
+from morrow.llm.token_blocks import read_token_blocks, write_token_blocks
 from morrow.llm.url_filter import ALLOW, BLOCK, UrlRule, judge_urls
+from morrow.sources.folders import output_folder
 
 REPEAT_WORDS = 35
 REPEAT_BYTES = 200
@@ -23,6 +29,7 @@ RECORD_BYTES = 16
 WORD_PAIRS = NearSettings(shingle_words=2, threshold=0.8)
 SOURCE_WEIGHTS = (5, 2, 1)
 MIX = MixSettings(volume=1.5, max_epochs=2)
+TOKENIZER_FILE, END_ID = "byte_bpe_50k.json", 2
 URL_RULES = (
     UrlRule(BLOCK, "net", "/"),
     UrlRule(ALLOW, "example.net", "/en/"),
@@ -105,6 +112,29 @@ def sharding(spark: SparkSession, data_dir: str) -> DataFrame:
     return placed.select("doc_id", "size", "text_crc32", law, "shard", "slot", grown)
 
 
+def token_output(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, tokenizer: str | None = None
+) -> DataFrame:
+    """Write all documents as coded ``tokens``, and give each one's place, length and checksum as read back.
+
+    ``tokenizer`` is a file's path. By default it is the byte-level one in the folder that TOKENIZER_DIR names.
+    """
+    output = output_folder(spark, output_dir) / "tokens"
+    tokenizer = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+    write_token_blocks(_texts(spark, data_dir), output, tokenizer, END_ID)
+    return read_token_blocks(output).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def conversation_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The turns of all conversations after the cheapest edits that make their roles alternate properly."""
+    return repaired_turns(repair_segments(read_table(spark, data_dir, "conversations")))
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per language: the phrases of two to five words that hold together best, with their counts and scores."""
+    return mine_collocations(read_table(spark, data_dir, "documents"))
+
+
 def production_mix(documents: DataFrame) -> Mix:
     """The mix of the documents' sources under the production weights."""
     return mix_sources(documents, cycled_weights(documents, SOURCE_WEIGHTS), MIX)

@@ -28,15 +28,15 @@ class LeakSettings:
     by ``edit_share`` of its words at most, replaced, added or left out. That is rounded up, but never so many that
     they could spoil every shingle: by default one edit from 6 words on, two from 9 and three from 12.
 
-    Windows whose 64-bit fingerprint is within ``radius`` bits of the item's, as a verbatim copy's always is, are
-    checked first. The other leaks are found by the shingles that they share with the item, so the radius loses none.
-    Lookups per window grow with the number of items, 8 times as fast at a radius of 11 as at 7 and 137 times as fast
-    as at 3. Tasks get an index of about ``index_bytes`` at most; a larger benchmark is searched in several passes.
+    Only places where a window's 64-bit fingerprint is within ``radius`` bits of the item's are checked. A verbatim
+    copy's always is, and an edited copy's the more surely, the smaller the share of words that changed. Lookups per
+    window grow with the number of items, 5 times as fast at a radius of 15 as at 11 and 41 times as fast as at 7.
+    Tasks get an index of about ``index_bytes`` at most; a larger benchmark is searched in several passes.
     """
 
     threshold: float = 0.6
     shingle_words: int = 3
-    radius: int = 11
+    radius: int = 15
     index_bytes: int = 1 << 26
     edit_share: float = 0.2
 
@@ -51,8 +51,8 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, settings: LeakSetting
     """Add ``leaks``: the ``item_id``, best ``similarity`` and ``first_word`` of each benchmark item in the document.
 
     Case and punctuation are ignored. Windows of about the items' lengths slide over the whole text, word by word.
-    Those whose SimHash lies near an item's, or that share enough shingles with it, are compared with it exactly, at
-    the item's own length. Documents are not shuffled unless the benchmark needs several passes.
+    Around those whose SimHash lies near an item's, the text is compared with the item exactly, at the item's own
+    length. Documents are not shuffled unless the benchmark needs several passes.
 
     Null and empty texts leak nothing, and such items match nothing. A very short item matches wherever its words
     occur. Of several verbatim copies the first is given. Ids may be null or repeated, and no rows give no rows.

@@ -1,58 +1,44 @@
-"""Every place where a text may hold an edited copy of an item, and how close each window there comes to the item."""
+"""The exact check of a place where a text may hold an edited copy of an item."""
 
 from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
 
-from morrow.llm.kernels.arrays import changes, offsets_of, owners_of, ranges, segment_sums, window_hashes
+from morrow.llm.kernels.arrays import GOLDEN, changes, offsets_of, owners_of, ranges, segment_sums, window_hashes
 from morrow.llm.kernels.texts import Words
 
 # A word weighs its length up to this: the longer words of a language are its rarer ones.
 MAX_WEIGHT = 8
+SHINGLES_PER_PASS = 1 << 17
 
 
-class ShingleIndex:
-    """Rules out only those windows that share too few shingles with an item to be a copy of it.
+class ItemShingles:
+    """The items as bags of shingles of ``width`` words, with each bag's ``counts`` of them and their ``weights``."""
 
-    A window that reaches the threshold holds that share of the weight of the item's shingles. One that is some edits
-    away lacks at most ``width`` of them per edit, which must leave one. Items shorter than a shingle are left out.
-    """
-
-    def __init__(self, items: Words, width: int, threshold: float, edits: np.ndarray):
+    def __init__(self, items: Words, width: int):
         self.width, self.counts = width, np.maximum(np.diff(items.offsets) - width + 1, 0)
         starts, offsets = ranges(items.offsets[:-1], self.counts), offsets_of(self.counts)
-        hashes, sums = window_hashes(items.hashes(), width)[starts], offsets_of(np.minimum(items.lengths, MAX_WEIGHT))
-        owners, weights = owners_of(offsets), sums[starts + width] - sums[starts]
-        self.least_weights = np.floor(threshold * segment_sums(weights, offsets))
-        self.least_counts = self.counts - width * edits
-        order = np.lexsort((owners, hashes))
-        order = order[changes(hashes[order]) | changes(owners[order])]
-        self.hashes, self.owners, self.weights = hashes[order], owners[order], weights[order]
-        bits = len(order).bit_length() + 4
-        self.shift, self.filled = 64 - bits, np.zeros(1 << bits, bool)
-        self.filled[self.hashes >> self.shift] = True
-
-    def stretches(self, words: Words, hashes: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
-        """Text, item, and the first and last word at which a copy may start. A cut-off one starts before its text."""
-        item, at, weight = self._shared(hashes)
-        keys, sums = item * 2 * len(hashes) + at, offsets_of(weight)
-        ends = keys.searchsorted(keys + np.minimum(self.counts[item], len(hashes)))
-        heavy = sums[ends] - sums[:-1] >= self.least_weights[item]
-        many = ends - np.arange(len(ends)) >= self.least_counts[item]
-        item, at = item[heavy | many], at[heavy | many]
-        row, first = words.offsets.searchsorted(at, "right") - 1, at - self.counts[item] + 1
-        opens = changes(item) | changes(row) | (first > np.roll(at, 1))
-        return zip(row[opens].tolist(), item[opens].tolist(), first[opens].tolist(), at[np.roll(opens, -1)].tolist())
+        keys = _keys(owners_of(offsets), window_hashes(items.hashes(), width)[starts])
+        sums = offsets_of(np.minimum(items.lengths, MAX_WEIGHT))
+        weights = sums[starts + width] - sums[starts]
+        keys, firsts, self.copies = np.unique(keys, return_index=True, return_counts=True)
+        self.keys, self.weight_of = np.append(keys, ~np.uint64(0)), weights[firsts]
+        self.weights = segment_sums(weights, offsets)
 
-    def _shared(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Item, position and weight of each shingle that the words share with an item, sorted by the first two."""
-        shingles = window_hashes(hashes, self.width)
-        at = np.flatnonzero(self.filled.take((shingles >> self.shift).view(np.int64)))
-        starts, ends = (self.hashes.searchsorted(shingles[at], side) for side in ("left", "right"))
-        at, entry = np.repeat(at, ends - starts), ranges(starts, ends - starts)
-        order = np.argsort(self.owners[entry], kind="stable")
-        return self.owners[entry[order]], at[order], self.weights[entry[order]]
+    def overlaps(self, shingles: np.ndarray, items: np.ndarray, firsts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """The number and the weight of the hashed ``shingles`` that each item shares with the words in its range."""
+        lengths, found = np.maximum(ends - firsts - self.width + 1, 0), []
+        passes = np.flatnonzero(changes(offsets_of(lengths)[:-1] // SHINGLES_PER_PASS))[1:]
+        for item, first, length in zip(*(np.split(values, passes) for values in (items, firsts, lengths))):
+            keys = _keys(item.repeat(length), shingles.take(ranges(first, length)))
+            places = self.keys.searchsorted(keys)
+            hits = (owners_of(offsets_of(length)) * len(self.keys) + places)[self.keys.take(places) == keys]
+            hits, times = np.unique(hits, return_counts=True)
+            owner, place = np.divmod(hits, len(self.keys))
+            times = np.minimum(times, self.copies[place])
+            found.append([np.bincount(owner, amount, len(item)) for amount in (times, times * self.weight_of[place])])
+        return np.hstack(found)
 
 
 def sliding_similarities(words: list[bytes], item: list[bytes], width: int) -> Iterator[tuple[int, float]]:
@@ -91,3 +77,7 @@ def edit_distances(words: list[bytes], item: list[bytes]) -> list[int]:
         rising, falling = (shrunk << 1 | ~(level | grown << 1)) & every, grown << 1 & level & every
         distances.append(distance)
     return distances[::-1]
+
+
+def _keys(items: np.ndarray, shingles: np.ndarray) -> np.ndarray:
+    return shingles + items.astype(np.uint64) * GOLDEN

@@ -1,12 +1,11 @@
 """SimHash fingerprints of sliding windows, their lookup by Hamming distance, and the exact check of what is found."""
 
-from collections import Counter
 from collections.abc import Iterator, Sequence
 
 import numpy as np
 
-from morrow.llm.kernels.arrays import offsets_of, ranges
-from morrow.llm.kernels.edited_copies import MAX_WEIGHT, ShingleIndex, edit_distances, sliding_similarities
+from morrow.llm.kernels.arrays import offsets_of, ranges, window_hashes
+from morrow.llm.kernels.edited_copies import MAX_WEIGHT, ItemShingles, edit_distances, sliding_similarities
 from morrow.llm.kernels.texts import Words
 
 # A window's weighted bit counts fit into 16 bits up to this length.
@@ -15,7 +14,10 @@ MAX_WINDOW = 4095
 LADDER_STEP = 1.25
 WINDOWS_PER_PASS = 2048
 MAX_LOOKUPS = 1 << 15
+CANDIDATES_PER_PASS = 1 << 13
 BLOCKS = 4
+# The starts around a candidate are checked in steps of an item's length over this.
+STEPS_PER_ITEM = 4
 
 _SIGNS = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1).astype(int) * 2 - 1
 # Row 256 * weight + byte holds, for each of the byte's bits, the greatest weight plus or minus that weight.
@@ -57,9 +59,9 @@ class HammingIndex:
             entries = (np.argsort(values, kind="stable") // len(flips)).astype(np.int32)
             self.tables.append((counts > 0, offsets_of(counts).astype(np.int32), entries))
 
-    def near(self, queries: np.ndarray) -> Iterator[tuple[int, int, int]]:
-        """Query, fingerprint and distance for every pair within the radius, once for each block that finds it."""
-        batch = max(1, MAX_LOOKUPS // (1 + (len(self.tables[0][2]) >> 16)))
+    def near(self, queries: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The numbers of the query and the fingerprint in every pair within the radius, some thousands at a time."""
+        batch, pairs = max(1, MAX_LOOKUPS // (1 + (len(self.tables[0][2]) >> 16))), []
         for first in range(0, len(queries), batch):
             blocks = queries[first : first + batch].view(np.uint16).reshape(-1, BLOCKS).T.astype(np.intp, order="C")
             for block, (filled, offsets, entries) in zip(blocks, self.tables):
@@ -70,7 +72,10 @@ class HammingIndex:
                 query, entry = np.repeat(first + query, counts), entries.take(ranges(starts, counts))
                 distance = np.bitwise_count(queries.take(query) ^ self.fingerprints.take(entry))
                 close = np.flatnonzero(distance <= self.radius)
-                yield from zip(query[close].tolist(), entry[close].tolist(), distance[close].tolist())
+                pairs.append(query[close] * len(self.fingerprints) + entry[close])
+            if sum(map(len, pairs)) >= CANDIDATES_PER_PASS or first + batch >= len(queries):
+                yield np.divmod(np.unique(np.concatenate(pairs)), len(self.fingerprints))
+                pairs = []
 
 
 def flips_within(radius: int) -> np.ndarray:
@@ -82,7 +87,8 @@ def flips_within(radius: int) -> np.ndarray:
 class BenchmarkIndex:
     """Benchmark items, each indexed by its first and last window of the longest ladder length that fits into it.
 
-    Edits can move a fingerprint by any number of bits, so the copies beyond the radius are found by their shingles.
+    A window of a text with a fingerprint near one of those says where the item would start. A fingerprint ignores
+    the order of words, so that place is rough: all starts in its step and in the two beside it are checked exactly.
     """
 
     def __init__(self, items: Sequence[bytes], radius: int, shingle_words: int, threshold: float, edit_share: float):
@@ -91,28 +97,19 @@ class BenchmarkIndex:
         self.sizes, by_length = np.diff(self.items.offsets), {}
         for item in np.flatnonzero(self.sizes).tolist():
             size, own = int(self.sizes[item]), slice(*self.items.offsets[item : item + 2])
-            length = _ladder_length(size)
+            length = ladder_length(size)
             (windows,) = window_fingerprints(hashes[own], weights[own], [length])
             by_length.setdefault(length, []).extend((windows[at], (item, at)) for at in sorted({0, size - length}))
         self.indexes = {n: HammingIndex(np.array([f for f, _ in rows]), radius) for n, rows in by_length.items()}
-        self.origins = {n: [origin for _, origin in rows] for n, rows in by_length.items()}
+        self.origins = {n: np.array([origin for _, origin in rows]) for n, rows in by_length.items()}
         leaving_a_shingle = np.maximum(self.sizes // shingle_words - 1, 0)
-        self.edits = np.minimum(np.ceil((edit_share * self.sizes).round(9)), leaving_a_shingle)
-        self.shingles = ShingleIndex(self.items, shingle_words, threshold, self.edits)
+        self.edits = np.minimum(np.ceil((edit_share * self.sizes).round(9)).astype(int), leaving_a_shingle)
+        self.shingles, self.single_words = ItemShingles(self.items, shingle_words), ItemShingles(self.items, 1)
 
     def matches(self, texts: Sequence[bytes]) -> list[dict[int, tuple[float, int]]]:
         """For each text, the items that a window of it resembles: the best similarity, and that window's first word."""
         words, found = Words.folded(texts), [{} for _ in texts]
-        hashes = words.hashes()
-        for _, row, item, start in sorted(self._candidates(words, hashes)):
-            if (best := found[row].get(item, (0.0,))[0]) == 1:
-                continue
-            first, end = max(start, words.offsets[row]), min(start + self.sizes[item], words.offsets[row + 1])
-            wanted = self.items.between(*self.items.offsets[item : item + 2]).split()
-            similarity = weighted_similarity(words.between(first, end).split(), wanted, self.shingle_words)
-            if similarity >= self.threshold and similarity > best:
-                found[row][item] = similarity, int(first - words.offsets[row])
-        for row, item, first, last in self.shingles.stretches(words, hashes):
+        for row, item, first, last in sorted(set(self._stretches(words))):
             if (best := found[row].get(item, (0.0,))[0]) == 1:
                 continue
             for similarity, start in self._copies(words, row, item, first, last):
@@ -120,43 +117,50 @@ class BenchmarkIndex:
                     best, found[row][item] = similarity, (similarity, start)
         return found
 
+    def _stretches(self, words: Words) -> Iterator[tuple[int, int, int, int]]:
+        """Text, item, and the first and last start around each candidate that may be a copy by what it shares.
+
+        A window that reaches the threshold holds that share of the weight of the item's shingles. One that is some
+        edits away lacks one of its words per edit at most, and the shingles that hold that word.
+        """
+        hashes = words.hashes()
+        shingles = window_hashes(hashes, self.shingle_words)
+        for row, item, start in self._candidates(words, hashes):
+            step, text_start = -(-self.sizes[item] // STEPS_PER_ITEM), words.offsets[row]
+            first = start - (start - text_start) % step - step
+            last = first + 3 * step - 1
+            end = np.minimum(last + self.sizes[item] + self.edits[item], words.offsets[row + 1])
+            stretches, edits = np.array([item, np.maximum(first, text_start), end]), self.edits[item]
+            shared, weight = self.shingles.overlaps(shingles, *stretches)
+            close = shared >= self.shingles.counts[item] - self.shingle_words * edits
+            shared_words, _ = self.single_words.overlaps(hashes, *stretches[:, close])
+            close[close] = shared_words >= (self.sizes[item] - edits)[close]
+            close |= weight >= np.floor(self.threshold * self.shingles.weights[item])
+            yield from zip(*(values[close].tolist() for values in (row, item, first, last)))
+
+    def _candidates(self, words: Words, hashes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """For windows whose fingerprint is near an item's, a batch at a time: text, item, and where it would start."""
+        fingerprints = window_fingerprints(hashes, np.minimum(words.lengths, MAX_WEIGHT), list(self.indexes))
+        for (length, index), queries in zip(self.indexes.items(), fingerprints):
+            for window, entry in index.near(queries):
+                row, (item, at) = words.offsets.searchsorted(window, "right") - 1, self.origins[length][entry].T
+                inside = window + length <= words.offsets[row + 1]
+                yield row[inside], item[inside], (window - at)[inside]
+
     def _copies(self, words: Words, row: int, item: int, first: int, last: int) -> Iterator[tuple[float, int]]:
         """Similarity and place in the text of each copy of the item that starts from word ``first`` to ``last``."""
         (text_start, text_end), edits = words.offsets[row : row + 2].tolist(), int(self.edits[item])
         wanted, begin = self.items.between(*self.items.offsets[item : item + 2]).split(), max(first, text_start)
         stretch = words.between(begin, min(last + len(wanted) + edits, text_end)).split()
         distances = edit_distances(stretch, wanted)
-        for start, similarity in sliding_similarities(stretch, wanted, self.shingle_words):
+        for start, similarity in sliding_similarities(stretch, wanted, min(self.shingle_words, len(wanted))):
             few_edits = start >= 0 and distances[start] <= edits
             if first <= begin + start <= last and (similarity >= self.threshold or few_edits):
                 yield similarity, begin + max(start, 0) - text_start
 
-    def _candidates(self, words: Words, hashes: np.ndarray) -> set[tuple[int, int, int, int]]:
-        """For windows whose fingerprint is near an item's: distance, text, item, and where the item would start."""
-        lengths, found = list(self.indexes), set()
-        fingerprints = window_fingerprints(hashes, np.minimum(words.lengths, MAX_WEIGHT), lengths)
-        for length, queries in zip(lengths, fingerprints):
-            for window, entry, distance in self.indexes[length].near(queries):
-                row = int(words.offsets.searchsorted(window, "right")) - 1
-                if window + length <= words.offsets[row + 1]:
-                    item, at = self.origins[length][entry]
-                    found.add((distance, row, item, window - at))
-        return found
-
-
-def weighted_similarity(window: list[bytes], item: list[bytes], shingle_words: int) -> float:
-    """The weighted Jaccard similarity of two bags of shingles, each shingle weighing as much as its words."""
-    width = min(shingle_words, len(item))
-    ours, theirs = (Counter(zip(*(words[skip:] for skip in range(width)))) for words in (window, item))
-    common = ours & theirs
-    return _weight(common) / _weight(ours | theirs) if common else 0.0
-
-
-def _weight(shingles: Counter) -> int:
-    return sum(count * min(len(word), MAX_WEIGHT) for shingle, count in shingles.items() for word in shingle)
-
 
-def _ladder_length(size: int) -> int:
+def ladder_length(size: int) -> int:
+    """The longest length of window that fits into so many words."""
     length = 1
     while (longer := max(length + 1, int(length * LADDER_STEP))) <= min(size, MAX_WINDOW):
         length = longer

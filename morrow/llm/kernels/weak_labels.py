@@ -2,14 +2,21 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
+from string import ascii_lowercase
+from typing import NamedTuple
 
 import numpy as np
 
-from morrow.llm.kernels.arrays import GOLDEN, changes, owners_of, segment_sums
-from morrow.llm.kernels.texts import Words
+from morrow.llm.kernels.arrays import GOLDEN, changes, mix, owners_of, segment_sums, window_hashes
+from morrow.llm.kernels.texts import Words, eight_bytes_at
 
 ABSTAIN, GOOD, BAD = range(3)
-FEATURES_PER_WORD = 4
+LETTERS = ascii_lowercase.encode()
+# Letters are numbered from 1 without case, other bytes are 0, and two such numbers of five bits make a pair.
+LETTER_PAIRS = 1 << 10
+# A pair of letters is rare if the corpus has it less than this share as often as random letters would.
+RARE_SHARE = 0.25
 
 _SPACE, _LOWER, _UPPER, _DIGIT, _PAUSE, _SHOUT, _QUOTE, _SYMBOL = range(8)
 # Every other ASCII character is a symbol, and every other byte part of a letter without case.
@@ -23,61 +30,127 @@ _CLASS_MEMBERS = {
     _QUOTE: b"'\"()-",
 }
 _OTHER_LETTER = 8
+_LITTER = b"<>#$%&*=|/!?0123"
 _CLASSES = bytes(
     next((kind for kind, members in _CLASS_MEMBERS.items() if byte in members), _SYMBOL + (byte > 127))
     for byte in range(256)
 )
 # A space is in no word, so its bit is free for letters without case.
 _CLASS_BITS = bytes(kind != _SPACE and 1 << kind % 8 for kind in _CLASSES)
+_LETTER_NUMBERS = bytes(LETTERS.find(bytes([byte]).lower()) + 1 for byte in range(256))
 _LETTER_BITS = 1 << _LOWER | 1 << _UPPER | 1 << _OTHER_LETTER % 8
 
 
+def letter_pairs(data: bytes) -> np.ndarray:
+    """For each byte but the last, the number of its pair with the next."""
+    letters = np.frombuffer(data.translate(_LETTER_NUMBERS), np.uint8)
+    return letters[:-1].astype(np.uint16) << 5 | letters[1:]
+
+
+def rare_among(pair_counts: np.ndarray) -> np.ndarray:
+    """Marks the pairs of letters from A to Z that a corpus with these counts hardly has. Other scripts have none."""
+    of_letters = np.all(np.isin(np.divmod(np.arange(LETTER_PAIRS), 32), range(1, len(LETTERS) + 1)), axis=0)
+    return of_letters & (pair_counts < RARE_SHARE * pair_counts[of_letters].mean())
+
+
+class Features(NamedTuple):
+    """Hashed features of texts: a row of ``slots`` per word, and per text the ``shares`` of words with each mark."""
+
+    slots: np.ndarray
+    offsets: np.ndarray
+    mark_slots: np.ndarray
+    shares: np.ndarray
+
+    def good_chances(self, weights: np.ndarray) -> np.ndarray:
+        """The logistic of the last weight plus, averaged over each text's words, the weights of their features."""
+        sums = segment_sums(weights.take(self.slots.ravel()), self.offsets * self.slots.shape[1])
+        means = sums / np.maximum(np.diff(self.offsets), 1) + np.vecdot(self.shares, weights[self.mark_slots])
+        return (1 + np.tanh((weights[-1] + means) / 2)) / 2
+
+    def gradient(self, errors: np.ndarray, size: int) -> np.ndarray:
+        """For each of so many weights, the sum over the texts of its feature times the text's error."""
+        words = np.diff(self.offsets)
+        by_slot = np.repeat(errors / np.maximum(words, 1), words * self.slots.shape[1])
+        gradient = np.bincount(self.slots.ravel(), by_slot, size).astype(float)
+        np.add.at(gradient, self.mark_slots, errors @ self.shares)
+        gradient[-1] = errors.sum()
+        return gradient
+
+
 class WordTraits:
-    """What the labellers and the scorer see of each word of some texts."""
+    """What the labellers and the scorer see of some texts' words, given the corpus's ``rare_pairs`` of letters."""
 
-    def __init__(self, texts: Sequence[bytes]):
-        words = Words(texts)
-        self.offsets, self.lengths, self.hashes = words.offsets, words.lengths, words.hashes()
+    def __init__(self, texts: Sequence[bytes], rare_pairs: np.ndarray):
+        self.words = words = Words(texts)
+        self.offsets, self.owners, self.hashes = words.offsets, owners_of(words.offsets), words.hashes()
         self.classes = np.bitwise_or.reduceat(np.frombuffer(words.data.translate(_CLASS_BITS), np.uint8), words.starts)
-        self.follows = ~changes(owners_of(self.offsets))
-        self.echoes = self.follows & ~changes(self.hashes)
-        self.seen = self._seen_before(self.hashes)
+        self.is_rare, self.follows = rare_pairs.take(letter_pairs(words.data)), ~changes(self.owners)
 
+    @cached_property
     def signs(self) -> dict[str, np.ndarray]:
-        """For each sign that a labeller can count, the words that show it."""
-        pairs = self.hashes + np.roll(self.hashes, 1) * GOLDEN * self.follows
-        return {
+        """For each sign that a labeller can go by, the number of each text's words that show it."""
+        rare_pairs = np.add.reduceat(self.is_rare, self.words.starts, dtype=np.int32)
+        marks = {
             "symbols": self._has(_SYMBOL),
             "no_letters": self.classes & _LETTER_BITS == 0,
-            "capitals": self._has(_UPPER) & ~self._has(_LOWER) & (self.lengths > 2),
+            "capitals": self._has(_UPPER) & ~self._has(_LOWER) & (self.words.lengths > 2),
             "shouts": self._has(_SHOUT),
             "decorated": self.classes & (255 ^ _LETTER_BITS ^ 1 << _PAUSE ^ 1 << _QUOTE) != 0,
             "no_lower_case": ~self._has(_LOWER) & (self._has(_UPPER) | ~self._has(_OTHER_LETTER)),
-            "echoes": self.echoes,
-            "seen_words": self.seen,
-            "seen_pairs": self._seen_before(pairs),
+            "digits": self._has(_DIGIT),
+            "echoes": self.follows & ~changes(self.hashes),
+            "seen_pairs": self._seen_before(2),
+            "seen_triples": self._seen_before(3),
+            "seen_passages": self._seen_before(8),
+            "odd_start": self.is_rare[self.words.starts],
+            "odd_spelling": rare_pairs > 0,
+            "garbled": rare_pairs > 1,
         }
+        return {sign: segment_sums(shown, self.offsets) for sign, shown in marks.items()}
 
-    def features(self, bits: int) -> np.ndarray:
-        """Hashed features, a row per word: the word, its shape, that with the previous shape, and its recurrence."""
-        shape = self.classes.astype(np.uint64) | np.minimum(self.lengths, 12).view(np.uint64) << 8
+    def features(self, bits: int) -> Features:
+        """Each word, its shape, that with the previous one's, its first and last three bytes, and each single sign."""
+        starts, lengths, eights = self.words.starts, self.words.lengths, eight_bytes_at(self.words.data)
+        shape = self.classes.astype(np.uint64) | np.minimum(lengths, 12).view(np.uint64) << 8
         transition = self.classes | (np.roll(self.classes, 1) * self.follows).astype(np.uint64) << 8
-        recurrence = (self.seen + 2 * self.echoes).view(np.uint64)
-        values = np.column_stack([self.hashes, shape | 1 << 16, transition | 2 << 16, recurrence | 3 << 16])
-        return (values * GOLDEN >> (64 - bits)).view(np.int64)
+        edge = np.minimum(lengths, 3)
+        first, last = (eights[at] & ((1 << 8 * edge) - 1).view(np.uint64) for at in (starts, starts + lengths - edge))
+        kinds = shape, transition, first, last, np.arange(len(self.signs), dtype=np.uint64)
+        *by_word, by_sign = (mix(values | kind << 32) for kind, values in enumerate(kinds, 1))
+        slots, mark_slots = ((each >> 64 - bits).astype(np.int32) for each in (np.c_[self.hashes, *by_word], by_sign))
+        shares = np.column_stack([*self.signs.values()]) / np.maximum(np.diff(self.offsets), 1)[:, None]
+        return Features(slots, self.offsets, mark_slots, shares)
 
     def _has(self, kind: int) -> np.ndarray:
         return self.classes & 1 << kind % 8 != 0
 
-    def _seen_before(self, hashes: np.ndarray, reach: int = 64) -> np.ndarray:
-        """Marks the values that also occur among the ``reach`` words before, in the same text."""
-        short = ((hashes >> 32) + owners_of(self.offsets).view(np.uint64)).astype(np.uint32)
-        seen = np.zeros(len(short), bool)
-        for back in range(1, reach + 1):
-            seen[back:] |= short[back:] == short[:-back]
+    def _seen_before(self, width: int) -> np.ndarray:
+        """Marks the words that end a run of ``width`` words which the same text has had before, however far back."""
+        runs, seen = window_hashes(self.hashes, width), np.zeros(len(self.hashes), bool)
+        firsts = np.flatnonzero(self.owners[: len(runs)] == self.owners[width - 1 :])
+        # Sorting brings equal runs of one text together, in the order of their places, which are the lowest bits.
+        bits, keys = len(seen).bit_length(), mix(runs[firsts] + self.owners[firsts].view(np.uint64) * GOLDEN)
+        keys = np.sort(keys >> bits << bits | firsts.view(np.uint64))
+        seen[(keys[~changes(keys >> bits)] & (1 << bits) - 1) + (width - 1)] = True
         return seen
 
 
+def spoilt(text: bytes, random: np.random.Generator) -> bytes:
+    """The text looped, with its letters scrambled, shouted, littered with symbols, or both of the last two."""
+    words, way = text.split(), random.integers(5)
+    if way == 0:
+        period = random.integers(1, len(words) // 5 + 2)
+        return b" ".join(words[:period] * (len(words) // period))
+    if way == 1:
+        codes, noise = np.frombuffer(text, np.uint8), random.choice(np.frombuffer(LETTERS, np.uint8), len(text))
+        return np.where((codes >= LETTERS[0]) & (codes <= LETTERS[-1]), noise, codes).tobytes()
+    if way == 2:
+        return b"! ".join(words).upper()
+    before, after = (bytes(random.choice(list(_LITTER), random.integers(1, 5)).tolist()) for _ in range(2))
+    littered = b" ".join(before + word + after for word in words)
+    return littered if way == 3 else littered.upper()
+
+
 @dataclass(frozen=True)
 class Labeller:
     """Votes by the share of words with a ``sign``: good up to one bound, bad from another, else not at all."""
@@ -90,10 +163,10 @@ class Labeller:
 
 def votes_of(traits: WordTraits, labellers: Sequence[Labeller]) -> np.ndarray:
     """One row of votes per text. A labeller abstains on a text that is too short for it."""
-    counts, signs = np.diff(traits.offsets), traits.signs()
+    counts, signs = np.diff(traits.offsets), traits.signs
     votes = np.full((len(counts), len(labellers)), ABSTAIN, np.uint8)
     for column, labeller in zip(votes.T, labellers):
-        shown = segment_sums(signs[labeller.sign], traits.offsets)
+        shown = signs[labeller.sign]
         column[shown <= labeller.good_up_to * counts] = GOOD
         column[shown >= labeller.bad_from * counts] = BAD
         column[counts < labeller.min_words] = ABSTAIN
@@ -135,9 +208,3 @@ class LabelModel:
         """For each row of votes, the chance that its text is good."""
         bad, good = self.vote_chances[:, np.arange(votes.shape[1]), votes].prod(axis=2)
         return self.prior * good / (self.prior * good + (1 - self.prior) * bad)
-
-
-def good_chances(weights: np.ndarray, features: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """The logistic of the last weight plus, averaged over each text's words, the weights of their features."""
-    sums = segment_sums(weights.take(features.ravel()), offsets * FEATURES_PER_WORD)
-    return (1 + np.tanh((weights[-1] + sums / np.maximum(np.diff(offsets), 1)) / 2)) / 2

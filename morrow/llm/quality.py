@@ -1,8 +1,9 @@
 """A quality classifier that needs no hand labels: heuristics vote, and a linear scorer learns from their verdict."""
 
+import zlib
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from itertools import batched, cycle, islice
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -11,11 +12,21 @@ from pyspark.sql import functions as F
 
 from morrow.llm.documents import packed, text_bytes, unpacked
 from morrow.llm.kernels.adam import Adam
-from morrow.llm.kernels.texts import map_chunks
-from morrow.llm.kernels.weak_labels import FEATURES_PER_WORD, Labeller, LabelModel, WordTraits, good_chances, votes_of
+from morrow.llm.kernels.texts import map_chunks, text_chunks
+from morrow.llm.kernels.weak_labels import (
+    LETTER_PAIRS,
+    Features,
+    Labeller,
+    LabelModel,
+    WordTraits,
+    letter_pairs,
+    rare_among,
+    spoilt,
+    votes_of,
+)
 from morrow.llm.training import train_by_averaging
 
-# Markup and link lists, shouting, and keyword stuffing each show to several labellers, and prose to none.
+# Markup and link lists, shouting, loops and stuffing, and gibberish each show to several labellers, and prose to none.
 LABELLERS = (
     Labeller("symbols", 0.05, 0.25, min_words=3),
     Labeller("no_letters", 0.1, 0.3, min_words=3),
@@ -24,11 +35,17 @@ LABELLERS = (
     Labeller("shouts", 0.1, 0.4, min_words=3),
     Labeller("no_lower_case", 0.15, 0.4, min_words=5),
     Labeller("echoes", 0.1, 0.3, min_words=5),
-    Labeller("seen_words", 0.5, 0.7, min_words=10),
-    Labeller("seen_pairs", 0.15, 0.5, min_words=10),
+    Labeller("seen_pairs", 0.3, 0.6, min_words=10),
+    Labeller("seen_triples", 0.2, 0.5, min_words=10),
+    Labeller("seen_passages", 0.2, 0.5, min_words=20),
+    Labeller("odd_start", 0.15, 0.35, min_words=10),
+    Labeller("odd_spelling", 0.4, 0.7, min_words=10),
+    Labeller("garbled", 0.2, 0.5, min_words=10),
 )
 
 BATCH_DOCUMENTS = 16
+# The scorer also sees a spoilt copy of every so many documents, to learn of junk that the corpus hardly has.
+SPOIL_EVERY = 6
 # A worker with few documents goes over them again until it has taken this many steps.
 MIN_STEPS = 200
 
@@ -50,8 +67,9 @@ class QualitySettings:
 
 @dataclass(frozen=True)
 class QualityModel:
-    """What was learnt about the labellers, in their order, and the scorer's weights with its bias last."""
+    """What was learnt about the labellers, in their order, and about spelling; the scorer's bias is its last weight."""
 
+    rare_pairs: np.ndarray
     labels: LabelModel
     weights: np.ndarray
 
@@ -59,14 +77,20 @@ class QualityModel:
 def train_quality_model(documents: DataFrame, settings: QualitySettings = QualitySettings()) -> QualityModel:
     """Estimate from their agreement how accurate the labellers are, and train the scorer on their posterior labels.
 
-    Only the count of each combination of votes is collected, and there are at most 3 to the power of the
-    labellers. Texts without words teach nothing, and a corpus of none gives a model that scores all texts 0.5.
+    The driver receives only the counts of pairs of letters and of combinations of votes, of which there are at most
+    3 to the power of the labellers. Texts without words teach nothing, and a corpus of none gives a model that
+    scores all texts 0.5.
     """
-    labels, rows = _fit_labels(documents, settings.labellers)
+    rare_pairs = rare_among(_count_letter_pairs(documents))
+    labels, rows = _fit_labels(documents, settings.labellers, rare_pairs)
+
+    def labelled(texts: tuple[bytes, ...]) -> tuple[Features, np.ndarray]:
+        random = np.random.default_rng(zlib.crc32(texts[0]))
+        traits = WordTraits([*texts, *(spoilt(text, random) for text in texts[::SPOIL_EVERY])], rare_pairs)
+        return traits.features(settings.feature_bits), labels.posterior(votes_of(traits, settings.labellers))
 
     def fit(weights: np.ndarray, examples: pa.Table, progress: float) -> np.ndarray:
-        texts = examples["text"].to_pylist()
-        batches = [_Batch.of(some, labels, settings) for some in batched(filter(bytes.strip, texts), BATCH_DOCUMENTS)]
+        batches = list(map(labelled, batched(filter(bytes.strip, examples["text"].to_pylist()), BATCH_DOCUMENTS)))
         return _descend(weights, batches, settings.learning_rate * (1 - progress))
 
     draw = F.xxhash64("doc_id", "text")
@@ -76,7 +100,7 @@ def train_quality_model(documents: DataFrame, settings: QualitySettings = Qualit
     weights = train_by_averaging(
         examples, start, fit, rounds=1, epochs=settings.rounds, worker_size=settings.worker_bytes
     )
-    return QualityModel(labels, weights)
+    return QualityModel(rare_pairs, labels, weights)
 
 
 def score_quality(documents: DataFrame, model: QualityModel, threshold: float = 0.5) -> DataFrame:
@@ -88,8 +112,8 @@ def score_quality(documents: DataFrame, model: QualityModel, threshold: float =
     weights, bits = model.weights, len(model.weights).bit_length() - 1
 
     def score_chunk(texts: list[bytes]) -> pa.Array:
-        traits = WordTraits(texts)
-        return pa.array(good_chances(weights, traits.features(bits), traits.offsets) * (np.diff(traits.offsets) > 0))
+        traits = WordTraits(texts, model.rare_pairs)
+        return pa.array(traits.features(bits).good_chances(weights) * (np.diff(traits.offsets) > 0))
 
     @F.arrow_udf("double")
     def score(texts: pa.Array) -> pa.Array:
@@ -103,10 +127,26 @@ def drop_low_quality(documents: DataFrame, model: QualityModel, threshold: float
     return unpacked(score_quality(packed(documents, text=F.col("text")), model, threshold).where("kept"))
 
 
-def _fit_labels(documents: DataFrame, labellers: tuple[Labeller, ...]) -> tuple[LabelModel, int]:
+def _count_letter_pairs(documents: DataFrame) -> np.ndarray:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(LETTER_PAIRS, np.int64)
+        for batch in batches:
+            for _, texts in text_chunks(batch["text"]):
+                counts += np.bincount(letter_pairs(b" ".join(texts)), minlength=LETTER_PAIRS)
+        yield pa.record_batch({"pair": np.arange(LETTER_PAIRS), "n": counts})
+
+    counted = documents.select(text_bytes().alias("text")).mapInArrow(count, "pair long, n long")
+    totals = counted.groupBy("pair").agg(F.sum("n").alias("n")).toArrow()
+    return np.bincount(totals["pair"].to_numpy(), totals["n"].to_numpy(), LETTER_PAIRS)
+
+
+def _fit_labels(documents: DataFrame, labellers: Sequence[Labeller], rare_pairs: np.ndarray) -> tuple[LabelModel, int]:
+    def vote_chunk(texts: list[bytes]) -> pa.Array:
+        return pa.array(map(bytes, votes_of(WordTraits(texts, rare_pairs), labellers)), pa.binary())
+
     @F.arrow_udf("binary")
     def vote(texts: pa.Array) -> pa.Array:
-        return map_chunks(texts, lambda some: pa.array(map(bytes, votes_of(WordTraits(some), labellers)), pa.binary()))
+        return map_chunks(texts, vote_chunk)
 
     patterns = sorted(documents.select(vote(text_bytes()).alias("votes")).groupBy("votes").count().collect())
     votes = np.array([list(votes) for votes, _ in patterns], np.intp).reshape(-1, len(labellers))
@@ -114,24 +154,10 @@ def _fit_labels(documents: DataFrame, labellers: tuple[Labeller, ...]) -> tuple[
     return LabelModel.fit(votes, counts), int(counts.sum())
 
 
-class _Batch(NamedTuple):
-    features: np.ndarray
-    offsets: np.ndarray
-    posterior: np.ndarray
-
-    @classmethod
-    def of(cls, texts: tuple[bytes, ...], labels: LabelModel, settings: QualitySettings) -> "_Batch":
-        traits = WordTraits(texts)
-        posterior = labels.posterior(votes_of(traits, settings.labellers))
-        return cls(traits.features(settings.feature_bits).ravel(), traits.offsets, posterior)
-
-
-def _descend(weights: np.ndarray, batches: list[_Batch], rate: float) -> np.ndarray:
+def _descend(weights: np.ndarray, batches: list[tuple[Features, np.ndarray]], rate: float) -> np.ndarray:
     """Logistic regression towards soft labels."""
     optimiser = Adam(weights, floor=1e-3)
-    for features, offsets, posterior in islice(cycle(batches), max(len(batches), MIN_STEPS)):
-        errors, sizes = (good_chances(weights, features, offsets) - posterior) / BATCH_DOCUMENTS, np.diff(offsets)
-        gradient = np.bincount(features, np.repeat(errors / sizes, sizes * FEATURES_PER_WORD), len(weights))
-        gradient[-1] = errors.sum()
-        optimiser.step(gradient.astype(np.float32), rate)
+    for features, posterior in islice(cycle(batches), max(len(batches), MIN_STEPS)):
+        errors = (features.good_chances(weights) - posterior) / BATCH_DOCUMENTS
+        optimiser.step(features.gradient(errors, len(weights)).astype(np.float32), rate)
     return weights

@@ -13,6 +13,7 @@ CHUNK_BYTES = 1 << 17
 
 _IN_WORD = bytes(byte not in b" \t\n\v\f\r" for byte in range(256))
 _PUNCTUATION_TO_SPACE = bytes(byte if byte > 127 or chr(byte).isalnum() else 32 for byte in range(256))
+_IN_LETTERS = bytes(byte > 127 or chr(byte).isalnum() for byte in range(256))
 _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
 
@@ -94,6 +95,24 @@ class Words:
         return self.data[self.starts[start] : self.starts[end - 1] + self.lengths[end - 1]]
 
 
+class Units(Words):
+    """All of some texts in units: each run of letters and digits, as it is written, and each other byte by itself.
+
+    Only the one space right before a run is left out, as part of it.
+    """
+
+    def __init__(self, texts: Sequence[bytes]):
+        self.data = b" ".join([b"", *texts, b""])
+        self.text_starts = offsets_of([len(text) + 1 for text in texts])
+        inside = np.frombuffer(self.data.translate(_IN_LETTERS), bool)
+        follows, precedes = np.roll(inside, 1), np.roll(inside, -1)
+        alone = ~inside & ~(precedes & (np.frombuffer(self.data, np.uint8) == ord(" ")))
+        alone[self.text_starts] = False
+        self.starts = np.flatnonzero(alone | inside & ~follows)
+        self.lengths = np.flatnonzero(alone | inside & ~precedes) + 1 - self.starts
+        self.offsets = np.searchsorted(self.starts, self.text_starts)
+
+
 def _blank_punctuation(data: bytes) -> bytes:
     codes = np.frombuffer(data.translate(_PUNCTUATION_TO_SPACE), np.uint8).copy()
     # In UTF-8, Latin-1 punctuation starts with C2, general punctuation with E2 80 and CJK punctuation with E3 80.

@@ -20,7 +20,7 @@ BATCH_TOKENS = 2048
 
 
 class Vocabulary:
-    """One token for each known word. Any other is spelled: a token for each byte, and one for the space after it."""
+    """One token for each known word. Any other is spelled: a token for each byte, and a space's to end it."""
 
     def __init__(self, hashes: np.ndarray):
         """``hashes`` are those of the known words, in token order."""
@@ -43,6 +43,7 @@ class Vocabulary:
         sizes[spelled] = lengths = words.lengths[spelled] + 1
         tokens, offsets = np.repeat(self.sorted_tokens.take(at), sizes), offsets_of(sizes)
         letters = np.frombuffer(words.data, np.uint8).take(ranges(words.starts[spelled], lengths))
+        letters[lengths.cumsum() - 1] = ord(" ")
         tokens[ranges(offsets[spelled], lengths)] = FIRST_BYTE + letters.astype(TOKEN_TYPE)
         return tokens, offsets
 
@@ -59,18 +60,26 @@ def padded(tokens: np.ndarray, offsets: np.ndarray, context: int) -> tuple[np.nd
 class Shape:
     """``context`` tokens on each side are embedded, concatenated and passed through one rectified layer.
 
-    ``tokens`` is the number of different tokens, which training takes from the vocabulary.
+    ``tokens`` is the number of different tokens, which training takes from the vocabulary. There are ``max_rows``
+    embeddings at most: one each for the first half as many tokens, the frequent ones, and the rest for all others.
     """
 
     context: int = 2
     embedding: int = 8
     hidden: int = 32
     tokens: int = FIRST_WORD
+    max_rows: int = 1 << 15
+
+    def rows_of(self, tokens: np.ndarray) -> np.ndarray:
+        """The embedding of each token."""
+        half = self.max_rows // 2
+        return np.minimum(tokens, half + tokens % half)
 
     def layers(self) -> list[tuple[int, int]]:
         """The shapes of the embeddings, the hidden weights and bias, and the output weights."""
         inputs, outputs = 2 * self.context * self.embedding, digits_for(self.tokens) * BRANCHES
-        return [(self.tokens, self.embedding), (self.hidden, inputs), (self.hidden, 1), (outputs, self.hidden)]
+        rows = min(self.tokens, self.max_rows)
+        return [(rows, self.embedding), (self.hidden, inputs), (self.hidden, 1), (outputs, self.hidden)]
 
     def initial_parameters(self, seed: int) -> np.ndarray:
         """Random inner layers and zero output weights, with which the network is the unigram model."""
@@ -102,13 +111,13 @@ class WindowNetwork:
     """Corrects the corpus's digit frequencies by what the neighbours say. A token never sees itself."""
 
     def __init__(self, shape: Shape, priors: np.ndarray, parameters: np.ndarray):
-        self.priors, self.parameters = priors, parameters
+        self.shape, self.priors, self.parameters = shape, priors, parameters
         self.neighbours = np.r_[-shape.context : 0, 1 : shape.context + 1]
         self.shifts = DIGIT_BITS * np.arange(digits_for(shape.tokens))[::-1, None]
         self.first_prefixes = offsets_of(((shape.tokens - 1) >> (self.shifts + DIGIT_BITS)) + 1)[:-1, None]
         parts = np.split(parameters, np.cumsum([math.prod(layer) for layer in shape.layers()])[:-1])
         self.embeddings, self.weights, self.bias, self.outputs = map(np.reshape, parts, shape.layers())
-        self.places = np.empty(shape.tokens, np.int32)
+        self.places = np.empty(len(self.embeddings), np.int32)
 
     def log_probabilities(self, stream: np.ndarray, positions: np.ndarray) -> np.ndarray:
         """The log-probability of the token at each position of a ``padded`` stream, given its neighbours."""
@@ -121,7 +130,7 @@ class WindowNetwork:
     def gradient(self, stream: np.ndarray, positions: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The gradient of the mean negative log-probability of the tokens at ``positions``.
 
-        It comes as the distinct neighbours, the part of their embeddings, and that of the other layers. All other
+        It comes as the neighbours' distinct embeddings, the part of those, and that of the other layers. All other
         embeddings have none, so the work does not grow with their number.
         """
         context, inputs, hidden, odds, sums, right = self._forward(stream, positions)
@@ -155,7 +164,7 @@ class WindowNetwork:
     def _forward(self, stream: np.ndarray, positions: np.ndarray) -> tuple[np.ndarray, ...]:
         """Each layer's values; ``odds`` is (token, digit, outcome), and ``right`` its flat index of the true ones."""
         count, digits, tokens = len(positions), len(self.shifts), stream.take(positions).astype(np.intp)
-        context = stream.take(positions + self.neighbours[:, None]).astype(np.intp)
+        context = self.shape.rows_of(stream.take(positions + self.neighbours[:, None])).astype(np.intp)
         inputs = self.embeddings.take(context.T, axis=0).reshape(count, -1)
         hidden = np.maximum(self.weights @ inputs.T + self.bias, 0)
         logits = (hidden.T @ self.outputs.T).reshape(count, digits, BRANCHES)

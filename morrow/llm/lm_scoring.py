@@ -1,5 +1,6 @@
 """Score documents by masked pseudo-likelihood under a small network that is trained on the whole corpus."""
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 
 from morrow.llm.documents import packed, text_bytes, unpacked
 from morrow.llm.kernels.arrays import offsets_of, owners_of, ranges, segment_sums
-from morrow.llm.kernels.texts import Words, map_chunks, text_chunks
+from morrow.llm.kernels.texts import Units, map_chunks, text_chunks
 from morrow.llm.kernels.window_network import (
     FIRST_BYTE,
     FIRST_WORD,
@@ -32,7 +33,10 @@ PIECE_TOKENS = 4096
 class LmSettings:
     """Every token is trained on ``epochs`` times; per epoch, the workers' networks are averaged ``rounds`` times.
 
-    Each word that occurs ``min_count`` times has a token of its own, however many do. The others are spelled in bytes.
+    A large corpus gets more rounds: one for every doubling of its tokens beyond ``worker_tokens``.
+
+    The ``max_words`` most frequent words that occur ``min_count`` times have a token each. All others are spelled in
+    bytes, so these two bound the model's size but leave nothing out.
     """
 
     shape: Shape = Shape()
@@ -42,11 +46,12 @@ class LmSettings:
     learning_rate: float = 0.01
     seed: int = 0
     min_count: int = 5
+    max_words: int = 200_000
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """A trained model. It grows with the corpus, by about 60 bytes for each word of its vocabulary."""
+    """A trained model. With the default settings it takes under 7 MB, whatever the corpus."""
 
     shape: Shape
     vocabulary: Vocabulary
@@ -57,11 +62,13 @@ class LanguageModel:
 def train_language_model(documents: DataFrame, settings: LmSettings = LmSettings()) -> LanguageModel:
     """Count all words of all documents for the vocabulary, then train the network on every token.
 
-    Words are taken without case and punctuation. Null and empty texts add nothing. A row that is repeated with its id
-    is counted each time but trained on once. Without any words, the result is a model that knows none.
+    Words keep their case, and each mark, symbol, line break and extra space is a word too. Null and empty texts add
+    nothing. A row that is repeated with its id is counted each time but trained on once. Without any words, the
+    result is a model that knows none.
     """
-    vocabulary, priors = _count(documents, settings.min_count)
-    shape = replace(settings.shape, tokens=vocabulary.size)
+    vocabulary, counts = _count(documents, settings)
+    shape, priors = replace(settings.shape, tokens=vocabulary.size), digit_priors(counts)
+    doublings = int(counts.sum() // settings.worker_tokens).bit_length() - 1
 
     def fit(parameters: np.ndarray, pieces: pa.Table, progress: float) -> np.ndarray:
         sizes, context = pieces["size"].to_numpy(), shape.context
@@ -76,77 +83,82 @@ def train_language_model(documents: DataFrame, settings: LmSettings = LmSettings
         _pieces(documents, vocabulary, shape.context),
         shape.initial_parameters(settings.seed),
         fit,
-        rounds=settings.rounds,
+        rounds=max(settings.rounds, doublings),
         epochs=settings.epochs,
         worker_size=settings.worker_tokens,
-        large=True,
     )
     return LanguageModel(shape, vocabulary, priors, parameters)
 
 
 def score_pseudo_likelihood(documents: DataFrame, model: LanguageModel) -> DataFrame:
-    """Add ``n_tokens``, their summed ``log_likelihood``, and ``perplexity``, which is low for predictable text.
+    """Add ``n_tokens``, their summed ``log_likelihood``, their ``perplexity``, and the text's ``bits_per_byte``.
 
-    Every token of the whole text is predicted from the tokens on both sides of it, and so is each byte of a word
-    outside the vocabulary. Such a word still counts once in ``n_tokens``: perplexity is per word, so gibberish does
-    not pass for a run of common bytes. Nothing is shuffled.
+    Every token of the whole text is predicted from the tokens on both sides of it: words, marks and symbols, and
+    each byte of a word outside the vocabulary. Both measures are low for predictable text. Rank by ``bits_per_byte``,
+    which does not depend on how many tokens a text takes. Nothing is shuffled.
 
-    A text that is null or has no words has no tokens, a log-likelihood of 0 and a null perplexity. Ids play no part,
-    so repeated rows score alike. No rows give no rows.
+    A null or empty text has no tokens, a log-likelihood of 0 and null measures. Any other has finite ones, also if
+    it is all symbols or one very long word. Ids play no part, so repeated rows score alike. No rows give no rows.
     """
 
     def score_chunk(texts: list[bytes]) -> pa.Array:
-        words, network = Words.folded(texts), WindowNetwork(model.shape, model.priors, model.parameters)
+        words, network = Units(texts), WindowNetwork(model.shape, model.priors, model.parameters)
         tokens, word_offsets = model.vocabulary.encode(words)
         offsets = word_offsets[words.offsets]
         logs = network.log_probabilities(*padded(tokens, offsets, model.shape.context))
-        return pa.StructArray.from_arrays([np.diff(words.offsets), segment_sums(logs, offsets)], ["n", "log"])
+        sizes = np.diff(words.text_starts) - 1
+        return pa.StructArray.from_arrays([np.diff(offsets), segment_sums(logs, offsets), sizes], ["n", "log", "bytes"])
 
-    @F.arrow_udf("n long, log double")
+    @F.arrow_udf("n long, log double, bytes long")
     def score(texts: pa.Array) -> pa.Array:
         return map_chunks(texts, score_chunk)
 
     count, log = F.col("score.n"), F.col("score.log")
     scored = packed(documents, score=score(text_bytes()))
-    return unpacked(scored, n_tokens=count, log_likelihood=log, perplexity=F.exp(-F.try_divide(log, count)))
+    perplexity, bits = F.exp(-F.try_divide(log, count)), -F.try_divide(log / math.log(2), "score.bytes")
+    return unpacked(scored, n_tokens=count, log_likelihood=log, perplexity=perplexity, bits_per_byte=bits)
 
 
-def _count(documents: DataFrame, min_count: int) -> tuple[Vocabulary, np.ndarray]:
-    """The vocabulary and the tokens' prior, from exact counts of all words and of the bytes of the spelled ones."""
+def _count(documents: DataFrame, settings: LmSettings) -> tuple[Vocabulary, np.ndarray]:
+    """The vocabulary and each token's count, from exact counts of all words and of the bytes of the spelled ones."""
     texts = documents.select(text_bytes().alias("text"))
     partial = texts.mapInArrow(_count_words, "word binary, n long")
     with staging(documents.sparkSession) as stage:
         counts = stage(partial.groupBy("word").agg(F.sum("n").alias("n")))
-        known = counts.where(F.col("n") >= min_count).mapInArrow(_hash_words, "id long, n long").toArrow()
-        spelled = counts.where(F.col("n") < min_count).mapInArrow(_count_bytes, "byte long, n long")
+        is_known = F.col("n") >= _least_count(counts, settings)
+        known = counts.where(is_known).mapInArrow(_hash_words, "id long, n long").toArrow()
+        spelled = counts.where(~is_known).mapInArrow(_count_bytes, "byte long, n long")
         letters = spelled.groupBy("byte").agg(F.sum("n").alias("n")).toArrow()
 
     known = known.sort_by([("n", "descending"), ("id", "ascending")])
     byte_counts = np.bincount(FIRST_BYTE + letters["byte"].to_numpy(), letters["n"].to_numpy(), FIRST_WORD)
-    priors = digit_priors(np.append(byte_counts, known["n"].to_numpy()))
-    return Vocabulary(known["id"].to_numpy().view(np.uint64)), priors
+    return Vocabulary(known["id"].to_numpy().view(np.uint64)), np.append(byte_counts, known["n"].to_numpy())
 
 
-def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    def split(texts: list[bytes]) -> pa.Array:
-        words = Words.folded(texts)
-        buffers = [None, pa.py_buffer(offsets_of(words.lengths)), pa.py_buffer(words.data.translate(None, b" "))]
-        return pa.Array.from_buffers(pa.large_binary(), len(words.lengths), buffers)
+def _least_count(counts: DataFrame, settings: LmSettings) -> int:
+    """The least count that no more than ``max_words`` words reach. N words have under √(2 N) different counts."""
+    words = 0
+    for count, alike in sorted(counts.groupBy("n").count().collect(), reverse=True):
+        if (words := words + alike) > settings.max_words:
+            return max(count + 1, settings.min_count)
+    return settings.min_count
 
+
+def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        chunks = [split(texts) for _, texts in text_chunks(batch["text"])]
+        chunks = [Units(texts).array() for _, texts in text_chunks(batch["text"])]
         distinct, counts = pa.chunked_array(chunks, pa.large_binary()).value_counts().flatten()
         yield pa.record_batch({"word": distinct.cast(pa.binary()), "n": counts})
 
 
 def _hash_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        yield pa.record_batch({"id": Words(batch["word"].to_pylist()).hashes().view(np.int64), "n": batch["n"]})
+        yield pa.record_batch({"id": Units(batch["word"].to_pylist()).hashes().view(np.int64), "n": batch["n"]})
 
 
 def _count_bytes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        words = Words(batch["word"].to_pylist())
+        words = Units(batch["word"].to_pylist())
         letters = np.frombuffer(words.data, np.uint8).take(ranges(words.starts, words.lengths + 1))
         counts = np.bincount(letters, np.repeat(batch["n"].to_numpy(), words.lengths + 1), 256)
         yield pa.record_batch({"byte": np.arange(256), "n": counts.astype(np.int64)})
@@ -158,7 +170,7 @@ def _pieces(documents: DataFrame, vocabulary: Vocabulary, context: int) -> DataF
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first_row, texts in text_chunks(batch["text"]):
-                words = Words.folded(texts)
+                words = Units(texts)
                 encoded, word_offsets = vocabulary.encode(words)
                 offsets = word_offsets[words.offsets]
                 stream, positions = padded(encoded, offsets, context)

@@ -9,29 +9,30 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from morrow.llm.ordering import quotient
 from morrow.session import releasing_shuffles, shuffle_partitions
 from morrow.sources.tables import staging
 
 # Changes are summed as multiples of this, so that the order in which tasks finish cannot alter a model.
 RESOLUTION = 2.0**-24
-# A place within a block of parameters fits into 16 bits.
-BLOCK_PARAMETERS = 1 << 16
+# The workers' changes are summed up a tree, so many at a time.
+FAN_IN = 8
 
 # Given parameters that it may change, one worker's examples, and the share of all rounds that is done: new parameters.
 Fit = Callable[[np.ndarray, pa.Table, float], np.ndarray]
 
 
 def train_by_averaging(
-    examples: DataFrame, start: np.ndarray, fit: Fit, *, rounds: int, epochs: int, worker_size: int, large: bool = False
+    examples: DataFrame, start: np.ndarray, fit: Fit, *, rounds: int, epochs: int, worker_size: int
 ) -> np.ndarray:
     """The parameters after ``epochs`` passes over all ``examples``, each of which has a hash ``draw`` and a ``size``.
 
     The draw deals examples to ``rounds``, and within a round to workers of about ``worker_size``. Each worker runs
     ``fit`` from the current parameters, and the mean of the results starts the next round. The model depends on the
     examples alone, not on the cluster. Identical examples count once, and without any, ``start`` is the result.
-    The changes to a ``large`` model travel in blocks instead of one row per parameter.
+    However many workers there are, a task adds up only a few of their changes, and the driver receives one sum.
     """
-    spark, parameters, average = examples.sparkSession, start, _averaged_in_blocks if large else _averaged
+    spark, parameters = examples.sparkSession, start
     with staging(spark) as stage:
         examples = stage(examples.distinct().withColumn("round", F.pmod("draw", F.lit(rounds))), "round")
         sizes = sorted(examples.groupBy("round").agg(F.sum("size")).collect())
@@ -40,51 +41,27 @@ def train_by_averaging(
             dealt = examples.where(F.col("round") == number).withColumn("draw", F.xxhash64("draw", F.lit(epoch)))
             dealt = dealt.withColumn("worker", F.pmod("draw", F.lit(workers)).cast("int"))
             dealt = dealt.repartitionById(min(workers, shuffle_partitions(spark)), "worker")
-            parameters = average(dealt, parameters, fit, done / (epochs * len(sizes)))
+            parameters = _averaged(dealt, workers, parameters, fit, done / (epochs * len(sizes)))
     return parameters
 
 
-def _averaged(dealt: DataFrame, parameters: np.ndarray, fit: Fit, progress: float) -> np.ndarray:
+def _averaged(dealt: DataFrame, workers: int, parameters: np.ndarray, fit: Fit, progress: float) -> np.ndarray:
     def work(examples: pa.Table) -> pa.Table:
         # The appended one counts the workers.
         change = np.append(fit(parameters.copy(), examples.sort_by("draw"), progress) - parameters, 1.0)
         steps = np.rint(change / RESOLUTION).astype(np.int64)
-        return pa.table({"parameter": np.flatnonzero(steps), "steps": steps[steps != 0]})
-
-    changes = dealt.groupBy("worker").applyInArrow(work, "parameter long, steps long")
-    summed = changes.groupBy("parameter").agg(F.sum("steps").alias("steps")).toArrow()
-    totals = np.zeros(len(parameters) + 1)
-    totals[summed["parameter"].to_numpy()] = summed["steps"].to_numpy()
-    return (parameters + totals[:-1] / totals[-1]).astype(parameters.dtype)
+        return pa.table({"worker": examples["worker"][:1], "steps": [steps.tobytes()]})
 
+    def add_up(changes: pa.Table) -> pa.Table:
+        steps = sum(np.frombuffer(own.as_buffer(), np.int64) for own in changes["steps"])
+        return pa.table({"worker": changes["worker"][:1], "steps": [steps.tobytes()]})
 
-def _averaged_in_blocks(dealt: DataFrame, parameters: np.ndarray, fit: Fit, progress: float) -> np.ndarray:
-    """Parameters are dealt to the blocks in turn, so that those which every worker changes spread evenly."""
-    blocks, dtype = math.ceil(len(parameters) / BLOCK_PARAMETERS), parameters.dtype
-
-    def work(examples: pa.Table) -> pa.Table:
-        change = fit(parameters.copy(), examples.sort_by("draw"), progress)
-        change -= parameters
-        changed = np.flatnonzero(change != 0)
-        block = (changed % blocks).astype(np.min_scalar_type(blocks))
-        parts = np.split(changed[np.argsort(block, kind="stable")], np.bincount(block, minlength=blocks).cumsum()[:-1])
-        places = [(part // blocks).astype(np.uint16).tobytes() for part in parts]
-        changes = [change.take(part).tobytes() for part in parts]
-        return pa.table({"block": np.arange(blocks), "places": places, "changes": changes})
-
-    def mean(workers: pa.Table) -> pa.Table:
-        steps = np.zeros(BLOCK_PARAMETERS, np.int64)
-        for places, changes in zip(workers["places"].to_pylist(), workers["changes"].to_pylist()):
-            own = np.rint(np.frombuffer(changes, dtype) / RESOLUTION).astype(np.int64)
-            steps[np.frombuffer(places, np.uint16)] += own
-        change = (steps * RESOLUTION / len(workers)).astype(dtype)
-        return pa.table({"block": workers["block"][:1], "change": [change.tobytes()]})
-
-    sent = dealt.groupBy("worker").applyInArrow(work, "block long, places binary, changes binary")
+    sums = dealt.groupBy("worker").applyInArrow(work, "worker int, steps binary")
+    while workers > 1:
+        parents, workers = quotient(F.col("worker"), FAN_IN).cast("int"), math.ceil(workers / FAN_IN)
+        gathered = sums.withColumn("worker", parents).repartitionById(workers, "worker")
+        sums = gathered.groupBy("worker").applyInArrow(add_up, sums.schema)
     with releasing_shuffles(dealt.sparkSession):
-        means = sent.groupBy("block").applyInArrow(mean, "block long, change binary").collect()
-    averaged = parameters.copy()
-    for row in means:
-        own = averaged[row.block :: blocks]
-        own += np.frombuffer(row.change, dtype, len(own))
-    return averaged
+        (root,) = sums.collect()
+    totals = np.frombuffer(root.steps, np.int64)
+    return (parameters + totals[:-1] / totals[-1]).astype(parameters.dtype)

@@ -3,13 +3,15 @@
 import random
 from collections import Counter
 from dataclasses import replace
+from string import ascii_lowercase
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from morrow.llm import training
 from morrow.llm.documents import read_table
-from morrow.llm.kernels.texts import Words
+from morrow.llm.kernels.texts import Units, Words
 from morrow.llm.lm_scoring import LmSettings, score_pseudo_likelihood, train_language_model
 from morrow.llm.quality import QualitySettings, drop_low_quality, score_quality, train_quality_model
 from morrow.llm.training import train_by_averaging
@@ -23,6 +25,10 @@ def junk(seed: int) -> str:
     return " ".join(spoilt[seed % 3])
 
 
+def marked_up(words: list[str]) -> list[str]:
+    return [f"<<##{word.upper()}!!!$$>>" for word in words]
+
+
 def test_quality_agrees_with_hand_labels_on_unseen_documents(spark, medium_feeds):
     documents, labels = (read_table(spark, medium_feeds, name) for name in ("documents", "labels"))
     model = train_quality_model(documents.join(labels, "doc_id", "anti"))
@@ -30,6 +36,12 @@ def test_quality_agrees_with_hand_labels_on_unseen_documents(spark, medium_feeds
     kept = dict(judged.groupBy("truth").agg(F.avg(F.col("kept").cast("int"))).collect())
     assert kept[1] >= 0.99 and kept[0] <= 0.1
 
+    # Kinds of junk that the corpus does not have, made on purpose from one of its good documents.
+    words, draw = judged.where("truth = 1 AND n_chars > 3000").orderBy("doc_id").first().text.split(), random.Random(0)
+    gibberish = ["".join(draw.choices(ascii_lowercase, k=len(word))) for word in words]
+    texts = [" ".join(own) for own in (words, marked_up(words), words[:60] * 50, words[:70] * 50, words * 9, gibberish)]
+    assert [row.doc_id for row in drop_low_quality(frame(spark, numbered(texts)), model).collect()] == [0]
+
 
 def test_a_sampled_scorer_separates_junk_and_ignores_the_layout(spark):
     rows = numbered([junk(n) if n % 5 == 0 else prose(n) for n in range(900)])
@@ -93,30 +105,44 @@ def test_spelled_words_are_predicted_from_their_neighbours(spark):
     fluent = phrases(-1 - 2**20).split()
     unseen = frame(spark, numbered([" ".join(fluent), " ".join(random.Random(0).sample(fluent, len(fluent)))]))
     natural, shuffled = score_pseudo_likelihood(unseen, model).orderBy("doc_id").collect()
-    assert natural.n_tokens == shuffled.n_tokens == 200 and 1.5 * natural.perplexity < shuffled.perplexity
+    assert natural.n_tokens == shuffled.n_tokens == len(" ".join(fluent).encode()) + 1
+    assert np.exp((natural.log_likelihood - shuffled.log_likelihood) / len(fluent)) > 1.5
+
+
+def test_every_symbol_counts_and_a_bounded_vocabulary_leaves_nothing_out(spark):
+    model = train_language_model(frame(spark, numbered([prose(n) for n in range(600)])), LmSettings(max_words=300))
+    assert 257 + 250 < model.vocabulary.size <= 257 + 300
+    clean = prose(999)
+    # All texts but the first are spoilt or nonsense on purpose.
+    texts = [clean, " ".join(marked_up(clean.split())), clean.upper(), clean.replace(" ", " ~ ")]
+    texts += ["<>{}##", "語" * 40, "x" * 300, "z" * 200_000, " ", "\n\t"]
+    first, *others = score_pseudo_likelihood(frame(spark, numbered(texts)), model).orderBy("doc_id").collect()
+    assert all(first.bits_per_byte < row.bits_per_byte < np.inf and 1 < row.perplexity < np.inf for row in others)
+    assert [row.n_tokens for row in others[4:7]] == [121, 301, 200_001]
 
 
-def test_averaging_in_blocks_gives_the_plain_mean(spark):
+def test_averaging_up_a_tree_gives_the_plain_mean(spark, monkeypatch):
     def fit(parameters, examples, progress):
         for draw in examples["draw"].to_pylist():
             parameters[draw % 50 :: 7] += draw % 11 / 7
         return parameters
 
     examples, start = spark.range(12).selectExpr("id AS draw", "1 AS size"), np.ones(150_001, np.float32)
-    plain, in_blocks = (
-        train_by_averaging(examples, start, fit, rounds=1, epochs=1, worker_size=3, large=large)
-        for large in (False, True)
-    )
-    assert (plain != start).any() and np.allclose(plain, in_blocks, rtol=1e-6)
+    dealt = examples.selectExpr("xxhash64(draw, 0) AS draw").toArrow()
+    plain = start + (fit(start.copy(), dealt, 0) - start) / len(set(dealt["draw"].to_numpy() % 6))
+    monkeypatch.setattr(training, "FAN_IN", 2)
+    averaged = train_by_averaging(examples, start, fit, rounds=1, epochs=1, worker_size=2)
+    assert (plain != start).any() and np.allclose(plain, averaged, rtol=1e-6)
 
 
 def test_likelihood_of_odd_rows(spark):
     documents = with_clashing_columns(frame(spark, odd_rows())).withColumn("perplexity", F.lit("stale"))
-    scored = score_pseudo_likelihood(documents, train_language_model(documents)).collect()
+    model = train_language_model(documents)
+    scored = score_pseudo_likelihood(documents, model).collect()
     assert Counter(row[:3] for row in scored) == Counter(odd_rows()) and all(map(has_its_columns, scored))
-    assert max(row.n_tokens for row in scored) == 60_000
+    assert max(row.n_tokens for row in scored) == len(model.vocabulary.encode(Units([prose(6, 60_000).encode()]))[0])
     for row in scored:
-        if (row.text or "").strip():
+        if row.text:
             assert row.perplexity == pytest.approx(np.exp(-row.log_likelihood / row.n_tokens)) and row.perplexity > 1
         else:
             assert (row.n_tokens, row.log_likelihood, row.perplexity) == (0, 0, None)
@@ -127,4 +153,4 @@ def test_models_of_no_rows_score_no_rows_and_new_ones(spark):
     quality, language = train_quality_model(nothing), train_language_model(nothing)
     assert score_quality(nothing, quality).collect() == score_pseudo_likelihood(nothing, language).collect() == []
     assert score_quality(one, quality).first().quality == 0.5
-    assert score_pseudo_likelihood(one, language).first().n_tokens == 2
+    assert score_pseudo_likelihood(one, language).first().n_tokens == len("Some words . ")

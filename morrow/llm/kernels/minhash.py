@@ -25,6 +25,13 @@ LISTS_PER_SKIP = 32
 Partners = Callable[[int, np.ndarray], np.ndarray]
 
 
+def shingle_hashes(texts: Sequence[bytes], shingle_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of each text's distinct shingles, end to end, and where each text's start."""
+    words = Words(texts, bytes.lower)
+    hashes, offsets = _shingles(words.hashes(), words.offsets, shingle_words, window_hashes)
+    return _as_sets(mix(hashes), offsets)
+
+
 def signatures(
     texts: Sequence[bytes], shingle_words: int, coordinates: int, minima: int = 1
 ) -> tuple[np.ndarray, np.ndarray]:
@@ -32,9 +39,7 @@ def signatures(
 
     A coordinate's value stands for the least shingles under ``minima`` permutations of its own.
     """
-    words = Words(texts, bytes.lower)
-    hashes, offsets = _shingles(words.hashes(), words.offsets, shingle_words, window_hashes)
-    hashes, offsets = _as_sets(mix(hashes), offsets)
+    hashes, offsets = shingle_hashes(texts, shingle_words)
     sizes = np.diff(offsets)
     values, firsts = np.zeros((coordinates, len(sizes)), np.uint64), offsets[:-1][sizes > 0]
     multipliers = mix(np.arange(1, coordinates * minima + 1, dtype=np.uint64) * GOLDEN) | 1

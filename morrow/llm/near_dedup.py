@@ -5,8 +5,9 @@ common, two signatures that match often enough share one of their first few, so
 home is its first text; near copies share most lists and so meet in one or two homes. There a task counts collisions,
 and texts that match often enough are compared on their full shingle sets. Tasks emit spanning links, never pairs.
 
-A home too large for one task is dealt into tiles twice over, which connects a crowd of near copies in linear work. What
-stays outside the home's largest group is then compared with all the rest, tile by tile, so no link is lost.
+A home too large for one task is dealt into tiles twice over, which connects a crowd of near copies in linear work.
+Where it stays divided, as pages of one template do, its texts get new and far smaller homes by their rarest shingles.
+What is outside such a home's largest group is then compared with all the rest, tile by tile, so no link is lost.
 """
 
 import math
@@ -17,14 +18,15 @@ from itertools import accumulate, batched
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from morrow.llm.components import connected_components
 from morrow.llm.documents import keep_rows, row_key, text_bytes, text_key
 from morrow.llm.kernels.arrays import groups_of, list_array, mix
-from morrow.llm.kernels.minhash import Partners, PostingLists, ShingleSets, join_groups, signatures
+from morrow.llm.kernels.minhash import Partners, PostingLists, ShingleSets, join_groups, shingle_hashes, signatures
 from morrow.llm.kernels.texts import map_chunks
+from morrow.llm.salting import join_salted
 from morrow.session import checkpoint
 from morrow.sources.tables import staging
 
@@ -60,6 +62,11 @@ class NearSettings:
         if not 0 < self.matches <= self.coordinates:
             raise ValueError(f"so few coordinates cannot keep that miss rate, got {self}")
 
+    @property
+    def ratio(self) -> Fraction:
+        """The threshold as a fraction, so that it is met or missed exactly."""
+        return Fraction(self.threshold).limit_denominator(10**6)
+
     @property
     def minima(self) -> int:
         """How many least shingles make up one coordinate's value."""
@@ -135,11 +142,16 @@ def _components(documents: DataFrame, texts: DataFrame, settings: NearSettings,
 
     components = connected_components(_links(_first_tiles(members, crowded), suspects, settings), stage)
     grouped = _with_group(members.join(crowded, "home", "semi"), components)
+    unsettled = grouped.join(_divided_homes(grouped, settings), "home", "semi")
+    unsettled = stage(unsettled.select("node", "group").distinct())
+    if unsettled.isEmpty():
+        return components
+    grouped = stage(_rare_homes(suspects.join(unsettled, "node"), settings, stage).select("*", weight))
     divided = stage(_divided_homes(grouped, settings))
     if divided.isEmpty():
         return components
-    links = _links(_remaining_tiles(grouped, divided), suspects, settings)
-    return connected_components(links.union(components), stage)
+    tiles = _remaining_tiles(grouped, divided).join(suspects.select("node", "signature"), "node")
+    return connected_components(_links(tiles, suspects, settings).union(components), stage)
 
 
 def _homes(texts: DataFrame, settings: NearSettings, stage: Stage) -> DataFrame:
@@ -155,6 +167,40 @@ def _homes(texts: DataFrame, settings: NearSettings, stage: Stage) -> DataFrame:
     return rarest_first.where(prefix > 0).select("node", homes.alias("homes"))
 
 
+def _rare_homes(texts: DataFrame, settings: NearSettings, stage: Stage) -> DataFrame:
+    """The ``home`` of each list on which a text may meet a partner from another ``group``, by an exact filter.
+
+    With shingles ordered from rare to common, two linked texts have a first one in common. Each holds all that they
+    share from there on, which bounds how large its partner can be (Xiao et al., 2008). The smaller text could thus
+    also link with one of its own size there, and is a host of that shingle's list. A template's lists have no host
+    unless the template is nearly all of a page.
+    """
+    linked, of = settings.ratio.as_integer_ratio()
+    size, group = F.col("n_shingles"), F.col("group")
+
+    def hash_chunk(texts: list[bytes]) -> pa.Array:
+        hashes, offsets = shingle_hashes(texts, settings.shingle_words)
+        return list_array(hashes.view(np.int64), offsets)
+
+    @F.arrow_udf("array<long>")
+    def shingles(texts: pa.Array) -> pa.Array:
+        return map_chunks(texts, hash_chunk)
+
+    def may_link(partner_size: Column) -> Column:
+        return F.col("remaining") * (linked + of) >= (size + partner_size) * linked
+
+    postings = stage(texts.select("node", group, size, F.explode(shingles("text")).alias("list")))
+    lists = postings.groupBy("list").agg(F.count("*").alias("length"), (F.min(group) < F.max(group)).alias("mixed"))
+    commonest_first = Window.partitionBy("node").orderBy(F.desc("length"), "list")
+    shared = join_salted(postings, stage(lists.where("mixed")), ["list"])
+    shared = shared.withColumn("remaining", F.row_number().over(commonest_first).cast("long"))
+    prefixes = stage(shared.where(F.col("remaining") * of >= size * linked))
+    hosts = prefixes.where(may_link(size)).groupBy("list")
+    hosts = stage(hosts.agg(F.min(size).alias("smallest"), F.min("node").alias("home")))
+    hosted = join_salted(prefixes, hosts, ["list"]).where(may_link(F.col("smallest")))
+    return hosted.select("node", group, size, "home").distinct()
+
+
 def _blocks(weight: Column, settings: NearSettings) -> Column:
     return F.ceil(weight / settings.tile_shingles)
 
@@ -189,18 +235,17 @@ def _remaining_tiles(grouped: DataFrame, divided: DataFrame) -> DataFrame:
     meets = F.sequence(F.lit(0), F.when(inside, outer).otherwise(outer + F.col("inner")) - 1)
     rows = grouped.join(divided, "home").withColumn("other", F.explode(meets))
     tile = F.xxhash64("home", F.least(block, "other"), F.greatest(block, "other"))
-    return rows.select(tile.alias("tile"), "node", "group", "signature")
+    return rows.select(tile.alias("tile"), "node", "group")
 
 
 def _links(tiles: DataFrame, suspects: DataFrame, settings: NearSettings) -> DataFrame:
     """Links ``a``, ``b`` that span what is connected within each tile. Only candidates' texts are fetched."""
-    threshold = Fraction(settings.threshold).limit_denominator(10**6)
 
     def by_signature(tile: pa.RecordBatch) -> Partners:
         return PostingLists(tile["signature"].flatten().to_numpy().reshape(len(tile), -1), settings.matches).partners
 
     def by_shingles(tile: pa.RecordBatch) -> Partners:
-        return ShingleSets(tile["text"].to_pylist(), settings.shingle_words, threshold).partners
+        return ShingleSets(tile["text"].to_pylist(), settings.shingle_words, settings.ratio).partners
 
     candidates = _clusters(tiles, by_signature).select(F.col("cluster").alias("tile"), "node", "group")
     candidates = candidates.repartition("node").distinct()

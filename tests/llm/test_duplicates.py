@@ -9,7 +9,7 @@ from itertools import pairwise
 import pytest
 from pyspark.sql import functions as F
 
-from morrow.llm import exact_dedup
+from morrow.llm import exact_dedup, near_dedup
 from morrow.llm.components import connected_components
 from morrow.llm.exact_dedup import DigestCollision, drop_exact_duplicates, exact_duplicates
 from morrow.llm.near_dedup import NearSettings, drop_near_duplicates, near_duplicates
@@ -109,6 +109,34 @@ def test_a_crowd_beyond_one_tile_keeps_the_links_of_its_outliers(spark):
     assert 5 < len(set(components.values())) < 30
 
 
+def templated(count: int) -> list[str]:
+    """Pages that share a template without being near copies; every tenth also has a near copy of its own."""
+    pages = [f"{passage(0, 100)} {passage(n + 1, 20)}" for n in range(count)]
+    return pages + [f"{page} more" for page in pages[::10]]
+
+
+def test_a_template_crowd_takes_linear_work_and_keeps_its_links(spark, monkeypatch):
+    dealt, links = [], near_dedup._links
+    monkeypatch.setattr(near_dedup, "_links", lambda tiles, *rest: dealt.append(tiles.count()) or links(tiles, *rest))
+    settings, work = NearSettings(tile_shingles=20_000), []
+    for count in (150, 300):
+        assert len(set(assert_like_all_pairs(spark, templated(count), settings).values())) == count
+        work.append(sum(dealt) - sum(work))
+    assert work[1] < 2.3 * work[0]
+
+
+def test_pages_that_are_nearly_all_template_link_with_the_crowd_as_far_as_they_reach(spark):
+    texts = [f"{passage(0, 100)} {passage(n + 1, 9 + n % 15)}" for n in range(120)]
+    components = assert_like_all_pairs(spark, texts, NearSettings(tile_shingles=5_000))
+    assert Counter(components.values())[0] == 7 * 8
+
+
+def test_null_and_repeated_ids_each_get_their_row(spark):
+    rows = [(None, prose(1)), (5, prose(1) + " More."), (5, prose(1) + " More."), (None, prose(2)), (3, None), (3, "")]
+    marks = tuples(near_duplicates(frame(spark, rows)), "doc_id", "component_id", "kept")
+    assert marks == [(None, None, True), (None, 5, False), *[(3, 3, True)] * 2, *[(5, 5, True)] * 2]
+
+
 def test_near_duplicates_of_odd_rows(spark):
     rows = [*odd_rows(), (7, prose(7) + " More.", "a"), (0, prose(6, 60_000) + " More.", None)]
     kept = drop_near_duplicates(with_clashing_columns(frame(spark, rows))).collect()

@@ -33,8 +33,12 @@ def assign_shards(documents: DataFrame, shards: int, seed: int = 0) -> DataFrame
 def write_shards(placed: DataFrame, path: str, rows_per_file: int = 100_000) -> None:
     """Write the rows of ``assign_shards`` to a new Parquet folder as ``shard=S/part=P``, each file in slot order.
 
-    Slot ``n`` is row ``n % rows_per_file`` of part ``n // rows_per_file``. No task writes a whole shard.
+    Slot ``n`` is row ``n % rows_per_file`` of part ``n // rows_per_file``. No task writes a whole shard. If the rows
+    have a column ``part`` of their own, it stays, and the folders are named ``part_=P``. No rows give no files.
     """
-    parts = placed.withColumn("part", quotient(F.col("slot"), rows_per_file))
-    in_order = parts.repartition("shard", "part").sortWithinPartitions("shard", "part", "slot")
-    in_order.write.partitionBy("shard", "part").parquet(path)
+    part, taken = "part", {name.lower() for name in placed.columns}
+    while part in taken:
+        part += "_"
+    parts = placed.withColumn(part, quotient(F.col("slot"), rows_per_file))
+    in_order = parts.repartition("shard", part).sortWithinPartitions("shard", part, "slot")
+    in_order.write.partitionBy("shard", part).parquet(path)

@@ -1,63 +1,107 @@
 """The steps from raw documents to training shards. Each takes the documents that the step before it kept.
 
-Every step works on whole texts, passes further columns through under any name, and gives no rows for no rows. Rows
-without an id or a source are documents like any other. Texts that are null or have no words are rejected for their
-quality and give a mix nothing, but the other steps keep them. Repeated rows are reduced to one as near copies, and
-are otherwise treated each by itself.
+Every step works on whole texts and gives no rows for no rows. Further columns pass through under any name, except
+that the last step's ``shard`` and ``slot`` replace earlier ones. Rows without an id or a source are documents like any
+other. Texts that are null or have no words are rejected for their quality and give a mix nothing, but the other steps
+keep them. Repeated rows are reduced to one as near copies, and are otherwise treated each by itself.
 """
 
+import hashlib
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from morrow.llm.decontamination import drop_contaminated
+from morrow.llm.decontamination import LeakSettings, drop_contaminated
 from morrow.llm.documents import read_table
-from morrow.llm.near_dedup import drop_near_duplicates
-from morrow.llm.quality import drop_low_quality, train_quality_model
-from morrow.llm.queries import SHARDS, production_mix
-from morrow.llm.sharding import assign_shards
-from morrow.sources.folders import find_version, output_folder
-from morrow.sources.tables import load, save
+from morrow.llm.near_dedup import NearSettings, drop_near_duplicates
+from morrow.llm.quality import QualitySettings, drop_low_quality, train_quality_model
+from morrow.llm.queries import MIX, SHARDS, SOURCE_WEIGHTS, production_mix
+from morrow.llm.sharding import assign_shards, write_shards
+from morrow.sources.folders import find_version, new_version, output_folder
+from morrow.sources.tables import load
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
 
+def _write_parquet(rows: DataFrame, path: str) -> None:
+    rows.write.parquet(path)
+
+
+@dataclass(frozen=True)
+class Recipe:
+    """A stage's decorator: the ``settings`` and further ``tables`` that decide its result, and how to ``write`` it."""
+
+    settings: tuple = ()
+    tables: tuple[str, ...] = ()
+    write: Callable[[DataFrame, str], None] = _write_parquet
+
+    def __call__(self, stage: Stage) -> Stage:
+        stage.recipe = self
+        return stage
+
+
 def run_stages(
     spark: SparkSession, stages: Sequence[tuple[str, Stage]], data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Apply the stages to a folder's documents. Each one's result is written as a table, and read by the next.
 
-    Run again with the same ``output_dir``, it goes on after the last stage that had finished.
+    A table records a fingerprint of all that went into it: the input files' paths, sizes and times, and the names
+    and settings of the stages so far. Run again with the same ``output_dir``, a stage is computed only if its table
+    is missing or has another fingerprint. So a stopped run resumes, and a new benchmark leaves the first stages alone.
     """
     out, documents = output_folder(spark, output_dir), read_table(spark, data_dir, "documents")
+    fingerprint = _fingerprint_of_files(documents)
     for name, stage in stages:
-        table = out / name
-        documents = load(table) if find_version(table) else save(stage(spark, documents, data_dir), table)
+        table, recipe = out / name, getattr(stage, "recipe", Recipe())
+        others = [_fingerprint_of_files(read_table(spark, data_dir, other)) for other in recipe.tables]
+        fingerprint = hashlib.sha256(repr((fingerprint, name, recipe.settings, others)).encode()).hexdigest()
+        version = find_version(table)
+        if version is None or version.facts.get("fingerprint") != fingerprint:
+            rows = stage(spark, documents, data_dir)
+            with new_version(table) as version:
+                recipe.write(rows, version.folder.path)
+                version.facts.update(schema=rows.schema.jsonValue(), fingerprint=fingerprint)
+        # Folders of shards add a column of their own, and put theirs last.
+        stored, names = load(table), StructType.fromJson(version.facts["schema"]).names
+        documents = stored.to(StructType([stored.schema[column] for column in names]))
     return documents
 
 
+def _fingerprint_of_files(table: DataFrame) -> str:
+    about = table.metadataColumn("_metadata")
+    files = table.select(F.xxhash64(about.file_path, about.file_size, about.file_modification_time).alias("file"))
+    return str(files.distinct().agg(F.bit_xor("file")).first()[0])
+
+
+@Recipe(settings=(QualitySettings(),))
 def keep_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Train the quality classifier on the documents and drop those it rejects, which includes texts without words."""
     return drop_low_quality(docs, train_quality_model(docs))
 
 
+@Recipe(settings=(NearSettings(),))
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the row with the smallest id of each group that five-word shingles link at a similarity of 0.8."""
     return drop_near_duplicates(docs)
 
 
+@Recipe(settings=(LeakSettings(),), tables=("benchmark",))
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop the documents that hold an item of the folder's benchmark. Texts without words stay."""
     return drop_contaminated(docs, read_table(spark, data_dir, "benchmark"))
 
 
+@Recipe(settings=(SOURCE_WEIGHTS, MIX))
 def mix_to_weights(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Give each document as often, and as much of it, as the mix takes; ``n_chars`` is that of the text given."""
     mixed = production_mix(docs).documents()
     return mixed.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else mixed
 
 
+@Recipe(settings=(SHARDS,), write=write_shards)
 def deal_into_shards(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Add each row's ``shard`` and ``slot``. The repeats of a document land apart."""
     return assign_shards(docs, SHARDS)

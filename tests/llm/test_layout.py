@@ -1,11 +1,14 @@
 """Permutations, shards and mixes."""
 
+import math
 import random
+import struct
 from collections import Counter, defaultdict
 
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from morrow.llm.mixing import MixSettings, cycled_weights, mix_sources
@@ -14,6 +17,7 @@ from morrow.llm.sharding import assign_shards, write_shards
 from tests.llm.support import frame, has_its_columns, numbered, odd_rows, with_clashing_columns, words_of
 from tests.support import tuples
 
+INT, LONG = struct.Struct("<i").pack, struct.Struct("<q").pack
 SMALL_BLOCKS = MixSettings(volume=1.5, max_epochs=2, block_words=16, shard_blocks=50)
 
 
@@ -24,6 +28,31 @@ def other_session(spark):
     return session
 
 
+def spark_hash(*values: bytes) -> int:
+    """Spark's xxhash64 of several values, given in their binary form."""
+    seed = 42
+    for value in values:
+        seed = xxhash.xxh64_intdigest(value, seed)
+    return seed - (seed >> 63 << 64)
+
+
+def feistel(index: int, size: int, key: bytes) -> int:
+    side = math.isqrt(size - 1) + 1
+    while True:
+        left, right = divmod(index, side)
+        for number in range(1, 9):
+            left, right = right, (left + spark_hash(key, INT(number), LONG(right))) % side
+        if (index := left * side + right) < size:
+            return index
+
+
+def test_shards_equal_numbering_permuting_and_dealing_in_plain_loops(spark):
+    rows = numbered([f"text {n % 7}" for n in range(211)])
+    in_order = sorted(rows, key=lambda row: spark_hash(LONG(row[0]), row[1].encode()))
+    expected = [(doc_id, *divmod(feistel(number, 211, INT(5)), 8)) for number, (doc_id, _) in enumerate(in_order)]
+    assert tuples(assign_shards(frame(spark, rows), 8, seed=5), "doc_id", "slot", "shard") == sorted(expected)
+
+
 def test_every_size_is_permuted_onto_itself(spark):
     sizes = spark.createDataFrame([(size,) for size in [*range(1, 70), 1025, 5000]], "size long")
     rows = sizes.withColumn("index", F.explode(F.sequence(F.lit(0), F.col("size") - 1)))
@@ -62,6 +91,14 @@ def test_written_shards_are_in_slot_order(spark, tmp_path):
     assert pq.ParquetFile(file).read()["slot"].to_pylist() == list(range(20, 30))
 
 
+def test_written_shards_keep_a_column_named_part_and_may_be_empty(spark, tmp_path):
+    placed = assign_shards(frame(spark, numbered(["x"] * 5)), 2).withColumn("Part", F.lit("mine"))
+    write_shards(placed, str(tmp_path / "some"))
+    assert set(tuples(spark.read.parquet(str(tmp_path / "some")), "Part", "part_")) == {("mine", 0)}
+    write_shards(placed.limit(0), str(tmp_path / "none"))
+    assert not list((tmp_path / "none").rglob("*.parquet"))
+
+
 def traceable_rows() -> list[tuple]:
     """Every word names its document and its place there."""
     draw = random.Random(0)
@@ -86,6 +123,27 @@ def reshared_targets(sizes: dict) -> dict:
             del weights[source]
 
 
+def plain_blocks(streams: dict, targets: dict) -> list[tuple]:
+    """Shard, slot, source and words of each block under ``SMALL_BLOCKS``, given each source's words end to end."""
+    tickets, drawn, blocks = [], {}, []
+    for source in sorted(streams, key=lambda source: (source is not None, source)):
+        words, own, wanted = streams[source], [], int(targets[source])
+        full, name = len(words) // 16, [] if source is None else [source.encode()]
+        while wanted:
+            epoch, turn = divmod(len(own), math.ceil(len(words) / 16))
+            block = feistel(turn, full, LONG(spark_hash(*name, LONG(epoch), INT(0)))) if turn < full else turn
+            own.append(words[16 * block :][: min(16, wanted)])
+            wanted -= len(own[-1])
+        tickets, drawn[source] = tickets + [source] * len(own), iter(own)
+    shards = defaultdict(list)
+    for number, source in enumerate(tickets):
+        shards[feistel(number, len(tickets), INT(0)) // 50].append(source)
+    for shard, sources in sorted(shards.items()):
+        key = LONG(spark_hash(LONG(shard), INT(0)))
+        blocks += [(shard, feistel(n, len(sources), key), own, next(drawn[own])) for n, own in enumerate(sources)]
+    return sorted(blocks)
+
+
 def test_targets_blocks_and_documents_tell_the_same_mix(spark, other_session):
     rows, sizes, taken = traceable_rows(), Counter(), Counter()
     mix = mix_of(spark, rows)
@@ -108,6 +166,10 @@ def test_targets_blocks_and_documents_tell_the_same_mix(spark, other_session):
     per_document = Counter(int(word.split(":")[0]) for word in in_blocks.elements())
     assert per_document == Counter({row.doc_id: row.taken for row in usage})
     assert Counter(word for row in mix.documents().collect() for word in row.text.split()) == in_blocks
+    streams = defaultdict(list)
+    for row in sorted(mix.layout.collect(), key=lambda row: row.before):
+        streams[row.stream.source] += words_of(rows[row.doc_id][1])
+    assert sorted(map(tuple, blocks)) == plain_blocks(streams, {row.source: row.target for row in usage})
     assert sorted(mix_of(other_session, rows[::-1], partitions=7).blocks().collect()) == sorted(blocks)
 
 

@@ -4,6 +4,7 @@ import hashlib
 import re
 import zlib
 from collections import Counter
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
@@ -12,8 +13,10 @@ import pytest
 
 import corpus_pipeline
 from morrow.llm import queries, queries_sql
+from morrow.llm.stages import Recipe, deal_into_shards, keep_uncontaminated, run_stages
+from morrow.sources.folders import current_version
 from morrow.sources.tables import load
-from tests.llm.support import frame, has_its_columns, odd_rows, repeated_marks, with_clashing_columns, words_of
+from tests.llm.support import frame, has_its_columns, odd_rows, prose, repeated_marks, with_clashing_columns, words_of
 from tests.support import assert_same_rows, tuples
 
 STATED = {
@@ -40,6 +43,20 @@ def test_query_equals_its_sql(spark, medium_feeds, query):
         assert_same_rows(query(spark, medium_feeds), pa.table(database.sql(STATED[query])))
 
 
+def test_the_url_filter_equals_trying_every_rule(spark, medium_feeds):
+    expected = []
+    for page_id, url in texts_of(medium_feeds, "pages").items():
+        host, slash, path = url.partition("://")[2].split("?")[0].split("#")[0].partition("/")
+        host, path = host.lower(), slash + path
+        fitting = [
+            (rule.host + rule.path, rule.verdict)
+            for rule in queries.URL_RULES
+            if f".{host}".endswith(f".{rule.host}") and path.startswith(rule.path)
+        ]
+        expected.append((page_id, host, path, *max(fitting, key=lambda fit: len(fit[0]), default=(None, "allow"))))
+    assert len({row[3] for row in expected}) > 2 and tuples(queries.url_filter(spark, medium_feeds)) == expected
+
+
 def test_suffix_array_dedup_equals_counting_every_window(spark, small_feeds):
     texts, expected = {doc_id: text.encode() for doc_id, text in texts_of(small_feeds).items()}, []
     for (doc_id, text), marks in zip(texts.items(), repeated_marks(list(texts.values()), 200)):
@@ -92,6 +109,29 @@ def test_each_stage_takes_effect_and_a_stopped_pipeline_resumes(spark, medium_fe
     assert after == pytest.approx(1.5 * before, abs=20)
     assert Counter(tuples(result, *documents.columns)) == mixed
     assert tuples(result, "slot", "shard") == [divmod(n, 40) for n in range(mixed.total())]
+    (file,) = Path(current_version(out / "sharding").folder.path).glob("shard=7/*/*.parquet")
+    in_file = pq.ParquetFile(file).read().select(["slot", "doc_id", "text"]).to_pylist()
+    assert [tuple(row.values()) for row in in_file] == tuples(result.where("shard = 7"), "slot", "doc_id", "text")
+
+
+def test_a_rerun_recomputes_just_the_stages_whose_input_or_settings_changed(spark, tmp_path, out):
+    def write(table: str, key: str, seeds: list[int]) -> None:
+        pq.write_table(pa.table({key: seeds, "text": list(map(prose, seeds))}), tmp_path / f"{table}.parquet")
+
+    def run(least_id: int = 0) -> tuple[list[int], list[int]]:
+        first = Recipe(settings=(least_id,))(lambda spark, docs, data_dir: docs.where(docs.doc_id >= least_id))
+        stages = [("first", first), ("clean", keep_uncontaminated), ("shards", deal_into_shards)]
+        kept = [doc_id for (doc_id,) in tuples(run_stages(spark, stages, str(tmp_path), out.path), "doc_id")]
+        return kept, [int(current_version(out / name).name[1:]) for name, _ in stages]
+
+    write("documents", "doc_id", [1, 2, 3])
+    write("benchmark", "item_id", [2])
+    assert run() == run() == ([1, 3], [1, 1, 1])
+    write("benchmark", "item_id", [3])
+    assert run() == ([1, 2], [1, 2, 2])
+    write("documents", "doc_id", [1, 3, 4])
+    assert run() == ([1, 4], [2, 3, 3])
+    assert run(least_id=2) == ([4], [3, 4, 4])
 
 
 @pytest.mark.parametrize("rows", [odd_rows(), []], ids=["odd", "none"])

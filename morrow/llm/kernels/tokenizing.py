@@ -1,14 +1,13 @@
 """Texts to token ids with a tokenizer of the ``tokenizers`` library, which sees each distinct word only once."""
 
 import json
-from array import array
 from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import batched
+from itertools import batched, pairwise
 
 import numpy as np
 import pyarrow as pa
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, pre_tokenizers
 
 from morrow.llm.kernels.arrays import offsets_of
 
@@ -20,44 +19,54 @@ PIECES_PER_CALL = 256
 # a stop after it, and how it splits either side does not depend on the other. Bits mark the two kinds of place.
 _ENDS = bytes((32 < byte < 127) | bytes([byte]).isalpha() << 1 for byte in range(256))
 _BEGINS = bytes((byte in b" \n") | (byte in b".,;:!?") << 1 for byte in range(256))
+# A byte-level vocabulary writes each byte as one of these letters, unless it has one of these options.
+_BYTE_LETTERS = pre_tokenizers.ByteLevel.alphabet()
+_VARIANTS = ("dropout", "continuing_subword_prefix", "end_of_word_suffix")
 
 
 @dataclass(frozen=True)
 class TokenizerFile:
-    """A tokenizer's JSON, its number of ids, and whether it encodes a text exactly as it does the text's words."""
+    """A tokenizer's JSON, the bytes that each id stands for, and whether it encodes a text as it does its words."""
 
     content: str
-    ids: int
+    id_bytes: np.ndarray
     by_words: bool
 
     @classmethod
     def parse(cls, content: str) -> "TokenizerFile":
         """Inspect the content of a tokenizer file."""
-        spec = json.loads(content)
+        spec, vocabulary = json.loads(content), Tokenizer.from_str(content).get_vocab()
         splitter = spec.get("pre_tokenizer") or {}
         plain = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True)
-        alters = spec.get("normalizer") or splitter.get("add_prefix_space") or spec["model"].get("dropout")
+        plain = plain and spec["model"].get("type") == "BPE" and vocabulary.keys() >= set(_BYTE_LETTERS)
+        alters = spec.get("normalizer") or splitter.get("add_prefix_space") or any(map(spec["model"].get, _VARIANTS))
         spans_words = any(
             token["lstrip"] or token["rstrip"] or token["single_word"] or _word_edges(token["content"].encode()).any()
             for token in spec.get("added_tokens", ())
         )
-        ids = max(Tokenizer.from_str(content).get_vocab().values()) + 1
-        return cls(content, ids, bool(plain and not alters and not spans_words))
+        id_bytes = np.bincount(list(vocabulary.values()), list(map(len, vocabulary))).astype(np.int32)
+        for token in spec.get("added_tokens", ()):
+            id_bytes[vocabulary[token["content"]]] = len(token["content"].encode())
+        return cls(content, id_bytes, bool(plain and not alters and not spans_words))
 
 
 class TextEncoder:
     """Encodes whole texts, without special tokens, padding or truncation, as the bytes of unsigned ``id_type`` ids."""
 
     def __init__(self, file: TokenizerFile, id_type: np.dtype):
-        self.tokenizer, self.by_words, self.id_code = Tokenizer.from_str(file.content), file.by_words, id_type.char
+        self.tokenizer, self.file, self.id_type = Tokenizer.from_str(file.content), file, id_type
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.known: dict[bytes, bytes] = {}
 
     def encode(self, texts: Sequence[bytes]) -> pa.Array:
-        """The ids of each text."""
+        """The ids of each text. Bytes that are not UTF-8 count as the replacement character."""
+        texts = [text.decode(errors="replace") for text in texts]
+        if not self.file.by_words:
+            return pa.array([self._ids(text).tobytes() for text in texts], pa.large_binary())
+        texts = [text.encode() for text in texts]
         data, text_starts = b"".join(texts), offsets_of([len(text) for text in texts])
-        edges = _word_edges(data) if self.by_words else np.zeros(len(data) + 1, bool)
+        edges = _word_edges(data)
         edges[text_starts] = True
         bounds = np.flatnonzero(edges)
         pieces = _binaries(bounds, pa.py_buffer(data)).dictionary_encode()
@@ -67,12 +76,24 @@ class TextEncoder:
         return _binaries(np.frombuffer(id_starts, np.int64)[bounds.searchsorted(text_starts)], ids)
 
     def _learn(self, pieces: list[bytes]) -> None:
-        if len(self.known) > MAX_REMEMBERED or not self.by_words:
+        """Most pieces can be cut apart in any order, and are encoded end to end, which halves the library's work."""
+        if len(self.known) > MAX_REMEMBERED:
             self.known.clear()
-        for new in batched([piece for piece in pieces if piece not in self.known], PIECES_PER_CALL):
-            texts = [piece.decode(errors="replace") for piece in new]
-            encoded = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-            self.known.update(zip(new, [array(self.id_code, each.ids).tobytes() for each in encoded]))
+        joinable = []
+        for piece in set(pieces).difference(self.known):
+            if _BEGINS[piece[0]] & _ENDS[piece[-1]] & 1:
+                joinable.append(piece)
+            else:
+                self.known[piece] = self._ids(piece.decode()).tobytes()
+        for some in batched(joinable, PIECES_PER_CALL):
+            ids = self._ids(b"".join(some).decode())
+            cuts = offsets_of(self.file.id_bytes[ids]).searchsorted(offsets_of(list(map(len, some)))) * ids.itemsize
+            packed = ids.tobytes()
+            self.known.update(zip(some, [packed[start:end] for start, end in pairwise(cuts.tolist())]))
+
+    def _ids(self, text: str) -> np.ndarray:
+        (encoded,) = self.tokenizer.encode_batch_fast([text], add_special_tokens=False)
+        return np.array(encoded.ids, self.id_type)
 
 
 def _word_edges(data: bytes) -> np.ndarray:

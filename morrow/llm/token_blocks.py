@@ -64,7 +64,7 @@ def write_token_blocks(
     if end_id < 0:
         raise ValueError(f"an id cannot be negative, got {end_id}")
     tokenizer = TokenizerFile.parse(Path(tokenizer_path).read_text(encoding="utf-8"))
-    id_count = max(tokenizer.ids, end_id + 1)
+    id_count = max(len(tokenizer.id_bytes), end_id + 1)
     id_type = np.min_scalar_type(id_count - 1)
     with staging(output.spark) as stage, new_version(output) as version:
         tokens = stage(_tokenised(documents, tokenizer, id_type, end_id))

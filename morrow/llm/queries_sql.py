@@ -57,3 +57,31 @@ reach (doc_id, other) AS (
 SELECT doc_id, n AS n_shingles, min(other) AS component_id, doc_id = min(other) AS kept
 FROM reach JOIN sizes USING (doc_id) GROUP BY doc_id, n
 """
+
+PHRASE_COLLOCATIONS = rf"""
+WITH pieces AS (
+    SELECT coalesce(lang, 'und') AS lang,
+        regexp_extract_all(unnest(regexp_split_to_array(translate(text, {_LOWER_CASE}), '[.,;:!?\x0A-\x0D]')),
+            '[^\x20\x09]+') AS words
+    FROM documents),
+starts AS (SELECT lang, words, unnest(range(1, len(words) + 1)) AS first FROM pieces),
+counts AS (
+    SELECT lang, words[first : first + size - 1] AS words, count(*) AS f
+    FROM starts, range(1, 6) sizes (size) WHERE first + size - 1 <= len(starts.words) GROUP BY ALL HAVING f >= 100),
+totals AS (SELECT lang, sum(len(words))::BIGINT AS n FROM pieces GROUP BY lang),
+candidates AS (SELECT lang, words, array_to_string(words, ' ') AS phrase, f AS a FROM counts WHERE len(words) > 1),
+cuts AS (
+    SELECT *, unnest(range(1, len(words))) AS k FROM candidates own
+    WHERE NOT EXISTS (
+        SELECT 1 FROM candidates longer
+        WHERE longer.lang = own.lang AND len(longer.words) > len(own.words) AND longer.a >= own.a
+            AND contains(' ' || longer.phrase || ' ', ' ' || own.phrase || ' '))),
+scored AS (
+    SELECT cuts.lang, phrase, a, x.f AS l, y.f AS r, n, (1000::HUGEINT * a * n // (x.f::HUGEINT * y.f))::BIGINT AS score
+    FROM cuts JOIN totals USING (lang)
+    JOIN counts x ON x.lang = cuts.lang AND x.words = cuts.words[1 : k]
+    JOIN counts y ON y.lang = cuts.lang AND y.words = cuts.words[k + 1 :]
+    QUALIFY row_number() OVER (PARTITION BY cuts.lang, phrase ORDER BY score, k) = 1)
+SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank, * EXCLUDE (lang)
+FROM scored QUALIFY rank <= 2000
+"""

@@ -24,6 +24,7 @@ STATED = {
     queries.exact_dedup: queries_sql.EXACT_DEDUP,
     queries.url_filter: queries_sql.URL_FILTER,
     queries.minhash_near_dedup: queries_sql.MINHASH_NEAR_DEDUP,
+    queries.phrase_collocations: queries_sql.PHRASE_COLLOCATIONS,
 }
 
 

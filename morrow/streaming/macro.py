@@ -9,15 +9,17 @@ from morrow.settings import HISTORY_START
 from morrow.sources.folders import Folder, output_folder
 from morrow.sources.landed import Landed
 from morrow.streaming.inbox import arriving, replay
-from morrow.streaming.refresh import SeriesStream
+from morrow.streaming.refresh import LookBack, SeriesStream
 
 _CHANGES = "series_id string, month_end date, month_value double, yoy double, yoy_lagged double"
+# A month's delayed change needs the value that was last known 13 months before it.
+_LOOK_BACK = LookBack(1 + 13, "count(DISTINCT month(obs_date)) FILTER (WHERE obs_value IS NOT NULL)")
 
 
 def follow_yearly_changes(inbox: Folder, out: Folder) -> DataFrame:
     """Keep ``yearly_changes`` current. A revision also reaches the months filled from it, and those a year on."""
     observations = since(arriving(inbox, "macro_observations"), OBSERVATIONS, HISTORY_START)
-    stream = SeriesStream(observations, OBSERVATIONS, newest_observations, out)
+    stream = SeriesStream(observations, OBSERVATIONS, newest_observations, out, _LOOK_BACK)
     return stream.upsert_dates("yearly_changes", _CHANGES, yearly_change, "month_end")
 
 

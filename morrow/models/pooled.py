@@ -1,25 +1,25 @@
-"""One boosted-tree model for all tickers together, trained across the cluster by MLlib.
+"""One boosted-tree model for all tickers together, trained across the cluster.
 
 Prices of different tickers are not comparable, so the model sees each price relative to the row's
 own and learns the next day's log move in units of the ticker's recent volatility. Nothing dated
 after a row enters its rescaling.
 """
 
-import math
+from dataclasses import dataclass
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.feature import SQLTransformer, VectorAssembler
-from pyspark.ml.regression import GBTRegressor
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from morrow.models.histogram_trees import fit_on_histograms
+from morrow.models.trees import MODEL, SETTINGS, register_trees, score_trees, settings_struct
 from morrow.operators.features import LABEL
 from morrow.operators.series import TRADING_DAYS
 from morrow.session import checkpoint
 from morrow.settings import TRADING_DAYS_PER_QUARTER, TREES, TreeSettings
 from morrow.sources.folders import Folder, current_version, new_version
 
-TRAINING_ROWS_PER_TASK = 250_000
+# A task holds about 64 bytes for each.
+TRAINING_ROWS_PER_TASK = 500_000
 # The volatility of a price that has not moved lately.
 LEAST_VOLATILITY = 0.001
 # A move of more volatilities than this is nearly always a close in the wrong unit.
@@ -29,6 +29,27 @@ MOVE = f"ln({LABEL} / price) / volatility"
 PRICE_AFTER_MOVE = "price * exp(predicted_move * volatility)"
 
 
+@dataclass(frozen=True)
+class PooledModel:
+    """A table whose one row has the ``settings`` and the ``model``, and the names of its features in order."""
+
+    table: DataFrame
+    features: list[str]
+
+    def transform(self, rows: DataFrame) -> DataFrame:
+        """Add ``predicted_move``, and ``prediction`` in price units, to feature rows ``with_volatility``.
+
+        The model is far larger than a row, so it scores a year of a ticker at a time.
+        """
+        register_trees(rows.sparkSession)
+        entry = F.struct(F.struct(*rows.columns).alias("row"), _rescaled(self.features).alias("values"))
+        years = rows.groupBy("ticker", F.year("trade_date")).agg(F.collect_list(entry).alias("entries"))
+        years = years.withColumn("model", self.table.select("model").scalar())
+        moves = score_trees(F.col("model"), F.flatten("entries.values"), F.size("model.roots"))
+        scored = years.select(F.inline(F.arrays_zip(F.col("entries.row").alias("row"), moves.alias("predicted_move"))))
+        return scored.select("row.*", "predicted_move").withColumn("prediction", F.expr(PRICE_AFTER_MOVE))
+
+
 def with_volatility(rows: DataFrame) -> DataFrame:
     """Add ``volatility``: the upper quartile of the ticker's absolute log moves in the quarter up to the row."""
     moves = rows.withColumn("volatility", F.abs(F.log(F.col("price") / TRADING_DAYS.lag("price"))))
@@ -45,52 +66,40 @@ def clipped_labels(training: DataFrame, largest_move: float = LARGEST_MOVE) -> D
 
 def fit_pooled(
     training: DataFrame, features: list[str], settings: TreeSettings = TREES, largest_move: float = LARGEST_MOVE
-) -> PipelineModel | None:
-    """A pipeline that adds ``prediction`` in price units to complete feature rows ``with_volatility``.
+) -> PooledModel | None:
+    """The model of complete feature rows ``with_volatility``, or None if there are none.
 
-    It is None without training rows. A label beyond ``largest_move`` volatilities, which may be infinite, counts as
-    that many. MLlib has no leaf penalties, so those two settings do not apply.
+    A label beyond ``largest_move`` volatilities, which may be infinite, counts as that many. The first tree is the
+    starting estimate and counts in full. The model does not depend on the rows' order or the cluster's size.
     """
     if not largest_move > 0:
         raise ValueError(f"the largest move must be positive, got {largest_move}")
-    count = training.count()
-    if not count:
-        return None
-    ratios = {name: f"{name} / price" for name in features if name.startswith("price_lag_")}
-    ratios["price"] = f"price / {next(iter(ratios))}" if ratios else "1d"
-    rescale = _adding(*(f"{ratio} AS relative_{name}" for name, ratio in ratios.items()))
-    inputs = [f"relative_{name}" if name in ratios else name for name in features]
-    assemble = VectorAssembler(inputCols=inputs, outputCol="features")
-
-    # Row sampling follows the layout, so the layout is made a function of the training rows alone.
-    tasks = math.ceil(count / TRAINING_ROWS_PER_TASK)
-    laid_out = training.repartition(tasks, *TRADING_DAYS.columns).sortWithinPartitions(*TRADING_DAYS.columns)
-    examples = assemble.transform(rescale.transform(laid_out))
-    move = F.greatest(F.least(F.expr(MOVE), F.lit(largest_move)), F.lit(-largest_move))
-    trees = GBTRegressor(
-        labelCol="move",
-        predictionCol="predicted_move",
-        maxIter=settings.trees,
-        maxDepth=settings.depth,
-        stepSize=settings.learning_rate,
-        subsamplingRate=settings.row_sample,
-        featureSubsetStrategy=str(float(settings.column_sample)),
-        seed=settings.seed,
-    ).fit(checkpoint(examples.select("features", move.alias("move"))))
-    return PipelineModel([rescale, assemble, trees, _adding(f"{PRICE_AFTER_MOVE} AS prediction")])
-
-
-def save_model(model: PipelineModel, features: list[str], output: Folder) -> None:
-    """Replace the stored model. The features' order is part of the pipeline, and recorded beside it."""
+    examples = training.select(
+        F.xxhash64(*TRADING_DAYS.columns).alias("key"),
+        _rescaled(features).alias("values"),
+        F.greatest(F.least(F.expr(MOVE), F.lit(largest_move)), F.lit(-largest_move)).alias("label"),
+    )
+    table = fit_on_histograms(checkpoint(examples), settings, TRAINING_ROWS_PER_TASK, first_rate=1)
+    return None if table is None else PooledModel(table.withColumn("settings", settings_struct(settings)), features)
+
+
+def save_model(model: PooledModel, output: Folder) -> None:
+    """Replace the stored model. The features' order is recorded beside it."""
     with new_version(output) as version:
-        model.save(version.folder.path)
-        version.facts["features"] = features
+        model.table.write.parquet(version.folder.path)
+        version.facts.update(schema=model.table.schema.jsonValue(), features=model.features)
 
 
-def load_model(output: Folder) -> PipelineModel:
+def load_model(output: Folder) -> PooledModel:
     """The model that ``save_model`` stored last."""
-    return PipelineModel.load(current_version(output).folder.path)
+    version = current_version(output)
+    table = output.spark.read.schema(f"model {MODEL}, settings {SETTINGS}").parquet(version.folder.path)
+    return PooledModel(table, version.facts["features"])
 
 
-def _adding(*columns: str) -> SQLTransformer:
-    return SQLTransformer(statement=f"SELECT *, {', '.join(columns)} FROM __THIS__")
+def _rescaled(features: list[str]) -> Column:
+    """The features as an array, with earlier prices relative to the row's own, and that relative to the nearest."""
+    lags = [name for name in features if name.startswith("price_lag_")]
+    ratios = {name: F.col(name) / F.col("price") for name in lags}
+    ratios["price"] = F.col("price") / F.col(lags[0]) if lags else F.lit(1.0)
+    return F.array(*(ratios.get(name, F.col(name)) for name in features)).cast("array<double>")

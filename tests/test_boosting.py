@@ -183,7 +183,7 @@ def test_the_pooled_model_learns_across_price_levels_and_survives_saving(news_dr
     names = feature_names(features)
     training = with_volatility(features).where("t < 250")
     model = fit_pooled(training, names, TreeSettings(trees=4, learning_rate=0.4, column_sample=1))
-    save_model(model, names, out)
+    save_model(model, out)
     dearer = news_driven.withColumn("price", news_driven.price * 40)
     unseen = with_volatility(build_features(dearer, Lags(1, 1))).dropna().where("t >= 250")
     trained, reloaded = (tuples(m.transform(unseen), "t", "prediction", "target") for m in (model, load_model(out)))

@@ -15,6 +15,7 @@ from pyspark.sql.types import StructType
 from morrow.models.kernels.dependence import shared_correlations
 from morrow.operators.series import Timeline
 from morrow.session import checkpoint
+from morrow.sources.tables import staging
 
 MAX_TASKS_PER_CORE = 64
 # A tile is compared in squares of this many series a side, so that blocks can be large and their copies few.
@@ -23,12 +24,16 @@ SERIES_PER_SQUARE = 1_500
 
 @dataclass(frozen=True)
 class PartnerSearch:
-    """A partner needs ``min_shared`` dates in common, over which both sides vary by more than ``min_spread``."""
+    """A partner needs ``min_shared`` dates in common, over which both sides vary by more than ``min_spread``.
+
+    ``series_per_block`` bounds a task's memory and ``copies_per_pass`` the shuffle files; neither changes the result.
+    """
 
     top: int
     min_shared: int
     min_spread: float = 0.0
     series_per_block: int = 12_000
+    copies_per_pass: int = 16
 
 
 def correlation_matrix(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
@@ -68,34 +73,50 @@ def strongest_partners(series: DataFrame, search: PartnerSearch, candidates: Dat
 
     The search is exact, yet no pair becomes a row. Both sides are hashed into blocks; a task takes
     a tile of one block from each, compares them by matrix products and emits only each series'
-    best. Those are then ranked across tiles.
+    best. A block is copied for each of its tiles, so where there are many, they are worked off in passes.
+    Each pass merges its finds into the best so far, and then drops its shuffle files.
     """
     left, rows = _in_blocks(series, search)
     if among_themselves := candidates is None:
         # One tile serves both of its blocks, so only half of all tiles are needed.
-        tiles = rows * (rows + 1) // 2
+        tiles, copies = rows * (rows + 1) // 2, rows
         members = _meeting(left, rows).selectExpr(
             "name", "points", "least(block, other) AS row", "greatest(block, other) AS col", "block <= other AS is_left"
         )
     else:
         right, columns = _in_blocks(candidates, search)
-        tiles = rows * columns
+        tiles, copies = rows * columns, 2 * rows * columns / (rows + columns)
         left = _meeting(left, columns).selectExpr("name", "points", "block AS row", "other AS col", "true AS is_left")
         right = _meeting(right, rows).selectExpr("name", "points", "other AS row", "block AS col", "false AS is_left")
         members = left.unionByName(right)
 
-    tasks = min(tiles, MAX_TASKS_PER_CORE * series.sparkSession.sparkContext.defaultParallelism)
-    best = (
-        members.repartition(tasks, "row", "col")
-        .groupBy("row", "col")
-        .applyInArrow(
-            lambda tile: _best_in_tile(tile, search, among_themselves),
-            "name string, partner string, pair_rows bigint, correlation double, strength double",
+    cores = series.sparkSession.sparkContext.defaultParallelism
+    passes = min(math.ceil(copies / search.copies_per_pass), math.ceil(tiles / cores))
+    tasks = min(math.ceil(tiles / passes), MAX_TASKS_PER_CORE * cores)
+
+    def finds(number: int) -> DataFrame:
+        return (
+            members.where((F.col("row") + F.col("col")) % passes == number)
+            .repartition(tasks, "row", "col")
+            .groupBy("row", "col")
+            .applyInArrow(
+                lambda tile: _best_in_tile(tile, search, among_themselves),
+                "name string, partner string, pair_rows bigint, correlation double, strength double",
+            )
         )
-    )
+
+    best = _ranked(finds(0), search.top)
+    if passes > 1:
+        with staging(series.sparkSession) as stage:
+            for number in range(1, passes):
+                best = _ranked(stage(best.drop("rank")).union(finds(number)), search.top)
+            best = checkpoint(best)
+    return best.select("name", "rank", "partner", "pair_rows", "correlation")
+
+
+def _ranked(finds: DataFrame, top: int) -> DataFrame:
     rank = F.row_number().over(Window.partitionBy("name").orderBy(F.desc("strength"), "partner"))
-    ranked = best.select("name", rank.alias("rank"), "partner", "pair_rows", "correlation")
-    return ranked.where(F.col("rank") <= search.top)
+    return finds.withColumn("rank", rank).where(F.col("rank") <= top)
 
 
 def _in_blocks(series: DataFrame, search: PartnerSearch) -> tuple[DataFrame, int]:

@@ -1,8 +1,11 @@
+from unittest.mock import patch
+
 import numpy as np
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from morrow.models import correlation
 from morrow.models.correlation import PartnerSearch, series_vectors, strongest_partners
 from morrow.models.diagnostics import adf_test, lag_information
 from morrow.models.kernels.residuals import dickey_fuller, p_values
@@ -113,3 +116,18 @@ def test_strongest_partners_equal_a_comparison_of_all_pairs(spark, series_per_bl
     assert rows == expected
     listed = {(name, other): value for name, _, other, _, value in rows}
     assert all(listed.get((other, name), value) == value for (name, other), value in listed.items())
+
+
+@pytest.mark.parametrize("has_candidates", [False, True])
+def test_a_search_in_passes_finds_what_one_pass_does(spark, has_candidates, monkeypatch):
+    def vectors(prefix: str, count: int):
+        prices = {f"{prefix}{n}": random_walk(count + n, 30) for n in range(count)}
+        return series_vectors(closes_of(spark, **prices), TRADING_DAYS, "price")
+
+    series, candidates = vectors("s", 24), vectors("c", 20) if has_candidates else None
+    at_once = strongest_partners(series, PartnerSearch(top=3, min_shared=20), candidates).toArrow()
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 2)
+    with patch.object(correlation, "_ranked", wraps=correlation._ranked) as merges:
+        in_passes = strongest_partners(series, PartnerSearch(3, 20, series_per_block=4, copies_per_pass=2), candidates)
+    assert merges.call_count == 3
+    assert_same_rows(in_passes, at_once)

@@ -1,27 +1,32 @@
 """Texts to token ids with a tokenizer of the ``tokenizers`` library, which sees each distinct word only once."""
 
 import json
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
-from itertools import batched, pairwise
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer, pre_tokenizers
 
 from morrow.llm.kernels.arrays import offsets_of
 
-# With about 160 bytes each. A task that has met more starts afresh.
+# A task keeps the ids of the first so many distinct pieces that it meets, at about 40 bytes each.
 MAX_REMEMBERED = 1_000_000
-PIECES_PER_CALL = 256
+WORDS_PER_CALL = 256
 
 # The byte-level split pattern never joins a printable character to a space or line break after it, nor a letter to
 # a stop after it, and how it splits either side does not depend on the other. Bits mark the two kinds of place.
 _ENDS = bytes((32 < byte < 127) | bytes([byte]).isalpha() << 1 for byte in range(256))
 _BEGINS = bytes((byte in b" \n") | (byte in b".,;:!?") << 1 for byte in range(256))
+# The first bytes of the two-byte characters from U+00C0 on, none of which is white space.
+_ENDS_NEXT = bytes(0xC3 <= byte <= 0xDF for byte in range(256))
+# A space and then Latin, Greek or Cyrillic letters, which the split pattern leaves in one piece.
+_PLAIN_WORD = "^ [A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u024f\u03a3-\u03ce\u0400-\u045f]+$"
 # A byte-level vocabulary writes each byte as one of these letters, unless it has one of these options.
 _BYTE_LETTERS = pre_tokenizers.ByteLevel.alphabet()
-_VARIANTS = ("dropout", "continuing_subword_prefix", "end_of_word_suffix")
+_VARIANTS = ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")
 
 
 @dataclass(frozen=True)
@@ -57,39 +62,44 @@ class TextEncoder:
         self.tokenizer, self.file, self.id_type = Tokenizer.from_str(file.content), file, id_type
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.known: dict[bytes, bytes] = {}
+        self.pieces = self.ids = pa.array([], pa.large_binary())
 
     def encode(self, texts: Sequence[bytes]) -> pa.Array:
         """The ids of each text. Bytes that are not UTF-8 count as the replacement character."""
-        texts = [text.decode(errors="replace") for text in texts]
         if not self.file.by_words:
-            return pa.array([self._ids(text).tobytes() for text in texts], pa.large_binary())
-        texts = [text.encode() for text in texts]
+            return self._one_by_one(text.decode(errors="replace") for text in texts)
+        texts = [text.decode(errors="replace").encode() for text in texts]
         data, text_starts = b"".join(texts), offsets_of([len(text) for text in texts])
         edges = _word_edges(data)
         edges[text_starts] = True
-        bounds = np.flatnonzero(edges)
-        pieces = _binaries(bounds, pa.py_buffer(data)).dictionary_encode()
-        distinct = pieces.dictionary.to_numpy(zero_copy_only=False).tolist()
-        self._learn(distinct)
-        _, id_starts, ids = pa.array(map(self.known.get, distinct), pa.large_binary()).take(pieces.indices).buffers()
+        bounds, known = np.flatnonzero(edges), len(self.pieces)
+        coded = pa.concat_arrays([self.pieces, _binaries(bounds, pa.py_buffer(data))]).dictionary_encode()
+        piece_ids = pa.concat_arrays([self.ids, self._encode_pieces(coded.dictionary[known:].cast(pa.large_string()))])
+        self.pieces, self.ids = coded.dictionary[:MAX_REMEMBERED], piece_ids[:MAX_REMEMBERED]
+        _, id_starts, ids = piece_ids.take(coded.indices[known:]).buffers()
         return _binaries(np.frombuffer(id_starts, np.int64)[bounds.searchsorted(text_starts)], ids)
 
-    def _learn(self, pieces: list[bytes]) -> None:
-        """Most pieces can be cut apart in any order, and are encoded end to end, which halves the library's work."""
-        if len(self.known) > MAX_REMEMBERED:
-            self.known.clear()
-        joinable = []
-        for piece in set(pieces).difference(self.known):
-            if _BEGINS[piece[0]] & _ENDS[piece[-1]] & 1:
-                joinable.append(piece)
-            else:
-                self.known[piece] = self._ids(piece.decode()).tobytes()
-        for some in batched(joinable, PIECES_PER_CALL):
-            ids = self._ids(b"".join(some).decode())
-            cuts = offsets_of(self.file.id_bytes[ids]).searchsorted(offsets_of(list(map(len, some)))) * ids.itemsize
-            packed = ids.tobytes()
-            self.known.update(zip(some, [packed[start:end] for start, end in pairwise(cuts.tolist())]))
+    def _encode_pieces(self, pieces: pa.Array) -> pa.Array:
+        is_word = pc.match_substring_regex(pieces, _PLAIN_WORD).to_numpy(zero_copy_only=False)
+        others, words = self._one_by_one(pieces.filter(~is_word).to_pylist()), self._end_to_end(pieces.filter(is_word))
+        places = np.where(is_word, len(others) + is_word.cumsum(), (~is_word).cumsum()) - 1
+        return pa.concat_arrays([others, words]).take(places)
+
+    def _one_by_one(self, texts: Iterable[str]) -> pa.Array:
+        return pa.array([self._ids(text).tobytes() for text in texts], pa.large_binary())
+
+    def _end_to_end(self, words: pa.Array) -> pa.Array:
+        """Plain words need no splitting. Unless a token comes to span two of them, each is merged as if alone."""
+        bounds = offsets_of(pc.binary_length(words).to_numpy())
+        data, calls = "".join(words.to_numpy(zero_copy_only=False)).encode(), [*bounds[::WORDS_PER_CALL], bounds[-1]]
+        self.tokenizer.pre_tokenizer.use_regex = False
+        ids = np.concatenate([self._ids(data[start:end].decode()) for start, end in pairwise(calls)])
+        self.tokenizer.pre_tokenizer.use_regex = True
+        token_bounds = offsets_of(self.file.id_bytes[ids])
+        cuts = token_bounds.searchsorted(bounds)
+        if not np.array_equal(token_bounds[cuts], bounds):
+            return self._one_by_one(words.to_pylist())
+        return _binaries(cuts * ids.itemsize, pa.py_buffer(ids))
 
     def _ids(self, text: str) -> np.ndarray:
         (encoded,) = self.tokenizer.encode_batch_fast([text], add_special_tokens=False)
@@ -98,8 +108,9 @@ class TextEncoder:
 
 def _word_edges(data: bytes) -> np.ndarray:
     """For each position and for the end, whether the text can be cut there."""
-    ends, begins = (b"\0" + data).translate(_ENDS), (data + b"\0").translate(_BEGINS)
-    return np.frombuffer(ends, np.uint8) & np.frombuffer(begins, np.uint8) != 0
+    padded = b"\0\0" + data + b"\0"
+    ends_next, ends, begins = (np.frombuffer(padded.translate(kind), np.uint8) for kind in (_ENDS_NEXT, _ENDS, _BEGINS))
+    return (ends_next[:-2] | ends[1:-1]) & begins[2:] != 0
 
 
 def _binaries(offsets: np.ndarray, data: pa.Buffer) -> pa.Array:

@@ -27,7 +27,7 @@ from morrow.llm.kernels.tokenizing import TextEncoder, TokenizerFile
 from morrow.sources.folders import Folder, Version, current_version, new_version
 from morrow.sources.tables import staging
 
-CHUNK_BYTES = 1 << 22
+CHUNK_BYTES = 1 << 23
 
 BLOCKS = """run int, offset long, first_id long, last_id long, doc_ids array<long>, lengths array<long>,
     words binary, states binary, cursors array<long>, checksums array<long>"""

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from morrow.llm import queries
+from morrow.llm.kernels import tokenizing
 from morrow.llm.kernels.rans import Coder, DamagedBlock, scaled_frequencies
 from morrow.llm.kernels.tokenizing import TextEncoder, TokenizerFile
 from morrow.llm.token_blocks import BlockSettings, read_token_blocks, write_token_blocks
@@ -100,6 +101,24 @@ def test_encoding_by_words_equals_encoding_whole_texts(byte_level):
     check()
 
 
+def test_every_two_byte_character_is_encoded_as_in_a_whole_text(byte_level, monkeypatch):
+    monkeypatch.setattr(tokenizing, "MAX_REMEMBERED", 500)
+    encoder = TextEncoder(TokenizerFile.parse(Path(byte_level).read_text()), np.dtype("<u4"))
+    texts = [f" the{letter}re {letter} a{letter}  {letter}s{letter}\n" for letter in map(chr, range(0x80, 0x800))]
+    for _ in range(2):
+        found = encoder.encode([text.encode() for text in texts]).to_pylist()
+        assert [ids + bytes(4) for ids in found] == plain_ids(byte_level, texts, 0)
+
+
+def test_a_merge_across_a_space_never_joins_two_words(byte_level):
+    spec = json.loads(Tokenizer.from_file(byte_level).to_str())
+    spec["model"]["vocab"]["aĠ"] = 60_000
+    spec["model"]["merges"].insert(0, ["a", "Ġ"])
+    content, text = json.dumps(spec), " sofa area idea"
+    (found,) = TextEncoder(TokenizerFile.parse(content), np.dtype("<u2")).encode([text.encode()]).to_pylist()
+    assert np.frombuffer(found, "<u2").tolist() == Tokenizer.from_str(content).encode(text).ids
+
+
 def test_a_tokenizer_whose_tokens_span_words_sees_whole_texts(byte_level):
     spec = json.loads(Path(byte_level).read_text())
     spec["added_tokens"][0]["content"] = "end of text"

@@ -12,6 +12,7 @@ from morrow.operators.accuracy import accuracy, forecast_error, percent_error, r
 from morrow.operators.joins import asof_join
 from morrow.operators.profile import value_range
 from morrow.operators.series import MODEL_FORECASTS, TRADING_DAYS, Timeline, summarise_earlier
+from morrow.operators.significance import DEPENDENT_DAYS, gaps_to_best
 from morrow.operators.trading import follow_forecasts, trading_outcomes
 from morrow.operators.versions import closes, first_predictions, newest_forecasts, split_into_loads
 from morrow.session import checkpoint
@@ -80,6 +81,13 @@ def model_comparison_report(spark: SparkSession, data_dir: str, *, year: int = S
     return scores.drop("mean_error").withColumn("mape_rank", rank_by_mape("model_name"))
 
 
+def model_significance_report(
+    spark: SparkSession, data_dir: str, *, year: int = SCORED_YEAR, dependent_days: int = DEPENDENT_DAYS
+) -> DataFrame:
+    """Tell which archived models trail their ticker's best one in a year by more than chance would explain."""
+    return gaps_to_best(_scored(spark, data_dir).where(in_period("forecast_date", year)), dependent_days)
+
+
 def forecast_monthly_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track each archived model's error, bias and directional accuracy month by month."""
     scored = _scored(spark, data_dir).withColumn("month_start", month_start("forecast_date"))

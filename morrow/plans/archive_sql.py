@@ -49,6 +49,30 @@ WITH moves AS (
 SELECT *, (row_number() OVER (PARTITION BY ticker ORDER BY round(mape, 9), model_name))::INT AS mape_rank FROM scores
 """
 
+WEIGHTED_LAGS = " + ".join(f"(1 - {lag} / 6) * lag(deviation, {lag}, 0) OVER w" for lag in range(1, 6))
+
+MODEL_SIGNIFICANCE_REPORT = f"""
+WITH scored AS (
+    SELECT * FROM ({SCORED_FORECASTS}) WHERE year(forecast_date) = 2025
+), rivals AS (
+    SELECT ticker, model_name, arg_min(model_name, mape_rank) OVER (PARTITION BY ticker) AS best_model
+    FROM ({MODEL_COMPARISON_REPORT}) QUALIFY model_name != best_model
+), gaps AS (
+    SELECT ticker, own.model_name, forecast_date, own.error_pct - best.error_pct AS gap,
+        gap - avg(gap) OVER (PARTITION BY ticker, own.model_name) AS deviation
+    FROM scored own JOIN rivals USING (ticker, model_name) JOIN scored best USING (ticker, forecast_date)
+    WHERE best.model_name = best_model
+), products AS (
+    SELECT *, deviation * (deviation + 2 * ({WEIGHTED_LAGS})) AS product
+    FROM gaps WINDOW w AS (PARTITION BY ticker, model_name ORDER BY forecast_date)
+)
+SELECT ticker, model_name, best_model, count(gap) AS shared_days, avg(gap) AS mape_gap,
+    sqrt(sum(product)) / shared_days AS standard_error,
+    if(shared_days >= 21 AND standard_error > 1e-9, mape_gap / standard_error, NULL) AS dm_statistic,
+    dm_statistic > 1.96 AS significantly_worse
+FROM rivals LEFT JOIN products USING (ticker, model_name) GROUP BY ticker, model_name, best_model
+"""
+
 FORECAST_MONTHLY_ACCURACY = f"""
 WITH moves AS (
     SELECT *, {HIT} FROM ({SCORED_FORECASTS})

@@ -3,6 +3,7 @@
 import zlib
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import batched
 from typing import NamedTuple
 
 import numpy as np
@@ -101,21 +102,28 @@ class Transducer:
     @classmethod
     def from_bytes(cls, content: bytes) -> "Transducer":
         """The transducer that ``to_bytes`` wrote."""
-        columns, rest = [], memoryview(content)
-        while rest:
-            count = int.from_bytes(rest[:4], "little")
-            starts, rest = offsets_of(np.frombuffer(rest, "<u4", count, 4)), rest[4 + 4 * count :]
-            columns.append(_binaries(starts, bytes(rest[: starts[-1]])))
-            rest = rest[starts[-1] :]
-        return cls(columns[0], columns[1:])
+        plain = pa.input_stream(pa.py_buffer(content), compression="zstd").read()
+        count = int.from_bytes(plain[:8], "little")
+        sizes = np.frombuffer(plain, "<i8", count, 8)
+        parts = np.split(np.frombuffer(plain, np.uint8, offset=8 + sizes.nbytes), sizes.cumsum()[:-1])
+        layers = []
+        for degrees, labels, targets, weights in batched(map(_unpacked, parts[2:]), 4):
+            arcs = np.empty(len(labels), ARC)
+            arcs["label"], arcs["target"], arcs["weight"] = labels.cumsum(), targets.cumsum(), weights
+            layers.append(_binaries(offsets_of(degrees) * ARC.itemsize, arcs.view(np.uint8)))
+        return cls(_binaries(offsets_of(_unpacked(parts[0])), parts[1]), layers)
 
     def to_bytes(self) -> bytes:
-        """For the alphabet and then each layer: its number of entries, their lengths, and the entries."""
-        parts = []
-        for column in (self.alphabet, *self.layers):
-            starts, data = _contents(column)
-            parts += [np.append(len(column), np.diff(starts)).astype("<u4"), data]
-        return b"".join(parts)
+        """The words' lengths and bytes, and per layer its states' numbers of arcs and the arcs' fields, compressed.
+
+        Labels and targets mostly rise in small steps, so those steps are stored.
+        """
+        starts, words = _contents(self.alphabet)
+        parts = [_packed(np.diff(starts)), words]
+        for starts, arcs in map(_arcs, self.layers):
+            parts += map(_packed, (np.diff(starts), _steps(arcs["label"]), _steps(arcs["target"]), arcs["weight"]))
+        header = np.array([len(parts), *map(len, parts)], "<i8")
+        return pa.compress(b"".join([header, *parts]), "zstd", asbytes=True)
 
     def weighted_paths(self) -> tuple[Paths, np.ndarray]:
         """All sequences that have a count, and their counts."""
@@ -152,6 +160,20 @@ def union(transducers: Sequence[Transducer]) -> tuple[Paths, np.ndarray]:
     return Paths(words.dictionary, np.hstack(labels)), np.concatenate(weights)
 
 
+def _steps(numbers: np.ndarray) -> np.ndarray:
+    return np.concatenate([numbers[:1], numbers[1:] - numbers[:-1]])
+
+
+def _packed(numbers: np.ndarray) -> bytes:
+    """The width that holds all of some integers, then their lowest bytes, their next ones, and so on."""
+    width = np.min_scalar_type(-1 - np.abs(numbers).max(initial=0)).itemsize
+    return bytes([width]) + numbers.astype(f"<i{width}").view(np.uint8).reshape(-1, width).T.tobytes()
+
+
+def _unpacked(packed: np.ndarray) -> np.ndarray:
+    return packed[1:].reshape(packed[0], -1).T.ravel().view(f"<i{packed[0]}")
+
+
 def _binaries(starts: np.ndarray, data: np.ndarray | bytes) -> pa.Array:
     offsets = pa.array(starts, pa.int32()).buffers()[1]
     return pa.Array.from_buffers(pa.binary(), len(starts) - 1, [None, offsets, pa.py_buffer(data)])

@@ -30,7 +30,7 @@ Stage = Callable[[DataFrame], DataFrame]
 # The language and three words.
 PREFIX_LENGTH = 4
 # A round cuts a range into 2 to the power of this many finer ones at most.
-ROUND_BITS = 6
+ROUND_BITS = 8
 # The filter of frequent pairs has 16 bits or more for each, but 32 MB at most. Beyond that it lets more pairs pass.
 MAX_FILTER_BITS = 28
 LOOKUPS_PER_TASK = 500_000

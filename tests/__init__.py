@@ -1,0 +1,4 @@
+import os
+
+# NumPy's threads wait for each other on cores that Spark keeps busy, which can make a small solve take seconds.
+os.environ.setdefault("OPENBLAS_NUM_THREADS", "1")

@@ -16,6 +16,8 @@ from morrow.session import checkpoint
 
 # Runs are sorted by the short digest. Entries merge only once the other two have confirmed that it tells the truth.
 _IDENTITY = ["digest", "text_bytes", "text_sha256"]
+# The filter of digests that have copies is broadcast as this many 64-bit words at most.
+FILTER_WORDS = 1 << 19
 
 
 class DigestCollision(RuntimeError):
@@ -28,7 +30,7 @@ def exact_duplicates(documents: DataFrame, fan_in: int = 16, compare_texts: bool
     Texts are equal if they are identical once every run of ASCII white space is one space; ``text_sha256`` is the
     digest of that form. Of equal texts the row with the smallest id is kept. A round merges up to ``fan_in`` runs.
     With ``compare_texts``, the members of every group are finally compared byte for byte, which costs one shuffle
-    of each partition's distinct texts, and a difference raises ``DigestCollision``.
+    of those texts that have copies, and a difference raises ``DigestCollision``.
 
     A null text equals an empty one, and texts count whole, however long. A null id ranks after all others. Exactly
     one row of each group is kept, also where its id or the whole row is repeated. No rows give no rows.
@@ -97,6 +99,17 @@ def _merge(runs: DataFrame) -> DataFrame:
 
 
 def _compare_texts(texts: DataFrame, groups: DataFrame) -> None:
-    """Equal texts are in one group, so each group has just one text if there are as many groups as distinct texts."""
-    if surplus := texts.select("text").distinct().count() - groups.count():
+    """Equal texts are in one group, so each group has just one text if there are as many groups as distinct texts.
+
+    A group of one needs no comparison. Both sides pass the same filter of the larger groups' digests, so the counts
+    stay comparable whatever else it lets through.
+    """
+    word, bit = F.pmod(F.shiftright("digest", 6), F.lit(FILTER_WORDS)), F.expr("shiftleft(1L, int(digest & 63))")
+    marks = checkpoint(groups.where("group_size > 1").groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits")))
+
+    def passing(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("word", word).join(F.broadcast(marks), "word").where(bit.bitwiseAND(F.col("bits")) != 0)
+
+    distinct_texts = passing(texts.select("text", *_identity())).select("text").distinct()
+    if surplus := distinct_texts.count() - passing(groups).count():
         raise DigestCollision(f"{surplus} texts were grouped with different texts that have equal digests")

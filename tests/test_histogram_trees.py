@@ -26,7 +26,8 @@ def fit(spark, features, labels, settings, rows_per_task=10**6, partitions=3):
 
 def predictions(model, features) -> np.ndarray:
     register_trees(model.sparkSession)
-    rows = model.sparkSession.createDataFrame(pa.table({"rows": [features.ravel()]})).withColumn("model", model.scalar())
+    rows = model.sparkSession.createDataFrame(pa.table({"rows": [features.ravel()]}))
+    rows = rows.withColumn("model", model.scalar())
     return np.array(rows.select(score_trees(F.col("model"), F.col("rows"), F.size("model.roots"))).first()[0])
 
 

@@ -33,14 +33,14 @@ LEAST_ERROR = 1e-9
 def forecast_dashboard_feed(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the dashboard's ``feed``: each model's newest file with axis range, tick dates and tomorrow's marker.
 
-    A ticker's rows lie together in one file, in ticker order, so a filter on one ticker skips the other row groups.
+    Each file holds its own range of tickers, in order, so a filter on one ticker skips the other files.
     """
     published = Landed(spark, data_dir)["forecast_archive"]
     files = published.groupBy(*MODEL_FORECASTS.keys).agg(F.max("published_at").alias("published_at"))
     # Spark broadcasts the newest files' keys if their measured size allows, and otherwise joins by shuffle.
     newest = newest_forecasts(published.join(files, files.columns, "semi"))
     axis_min, axis_max = value_range(MODEL_FORECASTS, "prediction", "actual")
-    feed = newest.repartition("ticker").select(
+    feed = newest.repartitionByRange("ticker").select(
         *MODEL_FORECASTS.columns,
         "prediction",
         "actual",

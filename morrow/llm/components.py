@@ -6,6 +6,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from morrow.llm.salting import join_salted
+
 # Links are far fewer and smaller than the documents for which a session's partitions are set.
 LINKS_PER_TASK = 1_000_000
 
@@ -14,7 +16,7 @@ def connected_components(links: DataFrame, stage: Callable[[DataFrame], DataFram
     """``node`` and ``component``, its smallest node, for all other nodes that ``links`` between ``a`` and ``b`` join.
 
     A step moves the ends of links to smaller nodes and never adds a link, until every component is a star. Nothing
-    gathers a node's neighbours: minima are aggregated, and joined back as tables so that Spark can split a hub.
+    gathers a node's neighbours: minima are aggregated, and joined back with the links of a hub spread over tasks.
     """
     low, high, least = F.col("low"), F.col("high"), F.col("least")
     edges = stage(links.select(F.least("a", "b").alias("low"), F.greatest("a", "b").alias("high")).where(low < high))
@@ -29,12 +31,12 @@ def connected_components(links: DataFrame, stage: Callable[[DataFrame], DataFram
         forks = not minima.where("forks").isEmpty()
         if forks:
             # Small star: all smaller neighbours of a node, and the node, attach to the least of them.
-            moved = edges.join(minima, "high").coalesce(tasks)
+            moved = join_salted(edges, minima, ["high"]).coalesce(tasks)
             moved = moved.select(least.alias("low"), F.when(low == least, high).otherwise(low).alias("high"))
             edges = stage(moved.distinct().coalesce(tasks))
             minima = least_neighbours(edges)
         # Large star: all larger neighbours of a node attach to its least neighbour.
-        lifted = edges.join(minima.select(high.alias("low"), least), "low", "left").coalesce(tasks)
+        lifted = join_salted(edges, minima.select(high.alias("low"), least), ["low"], "left").coalesce(tasks)
         lifted = lifted.groupBy(F.coalesce(least, low).alias("low"), "high").agg(F.count(least).alias("moves"))
         edges = stage(lifted.coalesce(tasks))
         if not forks and edges.where(F.col("moves") > 0).isEmpty():

@@ -104,9 +104,10 @@ def _marked(documents: DataFrame, settings: NearSettings) -> DataFrame:
         grouped = stage(_with_group(texts.drop("signature"), components))
         rank = F.struct(F.isnull("first_id").alias("last"), "first_id", "key")
         leaders = stage(grouped.groupBy("group").agg(F.min(rank).alias("leader")))
-        results = checkpoint(grouped.join(leaders, "group").select("key", "n_shingles", "leader"))
+        results = checkpoint(join_salted(grouped, leaders, ["group"]).select("key", "n_shingles", "leader"))
 
-    rows = documents.select("doc_id", row_key().alias("row_key"), text_key().alias("key")).join(results, "key", "left")
+    rows = documents.select("doc_id", row_key().alias("row_key"), text_key().alias("key"))
+    rows = join_salted(rows, results, ["key"], "left")
     component = F.when(F.isnull("leader"), F.col("doc_id")).otherwise(F.col("leader.first_id"))
     leads = F.isnull("leader") | (F.col("leader.key") == F.col("key"))
     marks = {"component_id": component, "kept": component.eqNullSafe(F.col("doc_id")), "leads": leads}
@@ -141,8 +142,8 @@ def _components(documents: DataFrame, texts: DataFrame, settings: NearSettings,
     crowded = stage(homes.where(F.col("blocks") > 1))
 
     components = connected_components(_links(_first_tiles(members, crowded), suspects, settings), stage)
-    grouped = _with_group(members.join(crowded, "home", "semi"), components)
-    unsettled = grouped.join(_divided_homes(grouped, settings), "home", "semi")
+    grouped = stage(_with_group(join_salted(members.drop("signature"), crowded, ["home"], "semi"), components))
+    unsettled = join_salted(grouped, _divided_homes(grouped, settings), ["home"], "semi")
     unsettled = stage(unsettled.select("node", "group").distinct())
     if unsettled.isEmpty():
         return components
@@ -159,7 +160,7 @@ def _homes(texts: DataFrame, settings: NearSettings, stage: Stage) -> DataFrame:
     postings = texts.select("node", F.posexplode("signature").alias("coordinate", "value"))
     postings = postings.select("node", F.xxhash64("coordinate", "value").alias("list"))
     lists = postings.groupBy("list").agg(F.count("*").alias("length"), F.min("node").alias("home"))
-    shared = postings.join(stage(lists.where(F.col("length") > 1)), "list")
+    shared = join_salted(postings, stage(lists.where(F.col("length") > 1)), ["list"])
     rarest_first = shared.groupBy("node").agg(F.sort_array(F.collect_list(F.struct("length", "home"))).alias("lists"))
     # The prefix is all lists but the ``matches`` - 1 longest.
     prefix = F.size("lists") - settings.matches + 1
@@ -211,7 +212,7 @@ def _with_group(nodes: DataFrame, components: DataFrame) -> DataFrame:
 
 def _first_tiles(members: DataFrame, crowded: DataFrame) -> DataFrame:
     """A home is one tile. A crowded one is dealt into blocks in two ways, so that its blocks overlap."""
-    rows = members.join(crowded, "home", "left").fillna(1, "blocks")
+    rows = join_salted(members, crowded, ["home"], "left").fillna(1, "blocks")
     rows = rows.withColumn("deal", F.explode(F.sequence(F.lit(1), F.least("blocks", F.lit(2)))))
     tile = F.xxhash64("home", "deal", F.pmod(F.xxhash64("node", "home", "deal"), "blocks"))
     return rows.select(tile.alias("tile"), "node", F.col("node").alias("group"), "signature")
@@ -233,7 +234,7 @@ def _remaining_tiles(grouped: DataFrame, divided: DataFrame) -> DataFrame:
     inside, draw, outer = F.col("group") == F.col("largest"), F.xxhash64("node"), F.col("outer")
     block = F.when(inside, outer + F.pmod(draw, "inner")).otherwise(F.pmod(draw, outer))
     meets = F.sequence(F.lit(0), F.when(inside, outer).otherwise(outer + F.col("inner")) - 1)
-    rows = grouped.join(divided, "home").withColumn("other", F.explode(meets))
+    rows = join_salted(grouped, divided, ["home"]).withColumn("other", F.explode(meets))
     tile = F.xxhash64("home", F.least(block, "other"), F.greatest(block, "other"))
     return rows.select(tile.alias("tile"), "node", "group")
 

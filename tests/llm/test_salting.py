@@ -5,7 +5,9 @@ from pyspark.sql import functions as F
 
 from morrow.llm import salting
 from morrow.llm.exact_dedup import exact_duplicates
+from morrow.llm.near_dedup import near_duplicates
 from morrow.llm.salting import join_salted
+from tests.llm.support import edited, frame, numbered, passage
 
 ROWS = 48_000
 
@@ -61,3 +63,12 @@ def test_exact_duplicates_are_the_same_when_every_group_is_split(spark, monkeypa
     monkeypatch.setattr(salting, "SAMPLED_SHARE", 1.0)
     monkeypatch.setattr(salting, "HOT_ROWS", 2)
     assert tally(exact_duplicates(documents)) == unsplit
+
+
+def test_near_duplicates_are_right_when_every_list_home_and_hub_is_split(spark, monkeypatch):
+    monkeypatch.setattr(salting, "SAMPLED_SHARE", 1.0)
+    monkeypatch.setattr(salting, "HOT_ROWS", 2)
+    page = passage(0, 400)
+    texts = [page] * 4 + [edited(page, 1, seed) for seed in range(6)] + [passage(1, 400), None, None, ""]
+    found = {row.doc_id: row.component_id for row in near_duplicates(frame(spark, numbered(texts))).collect()}
+    assert found == dict(enumerate([0] * 10 + [10, 11, 12, 13]))

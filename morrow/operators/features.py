@@ -32,6 +32,11 @@ def feature_sources(columns: Sequence[str], lags: Lags) -> dict[str, tuple[str,
     return same_day | {f"{name}_lag_{lag}": (name, lag) for name, rows in by_column.items() for lag in rows}
 
 
+def source_of(feature: Column) -> Column:
+    """The name of the panel column behind a feature's name."""
+    return F.regexp_replace(feature, r"_lag_\d+$", "")
+
+
 def feature_names(features: DataFrame) -> list[str]:
     """The features of a model table, in the one order that training and scoring both use."""
     return [name for name in value_columns(features, TRADING_DAYS) if name != LABEL]

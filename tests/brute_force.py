@@ -103,7 +103,8 @@ def boosted_predictions(features: np.ndarray, labels: np.ndarray, origins: np.nd
         merits = (merit(sums, sizes) + merit(errors.sum() - sums, count - sizes)) * (np.diff(ascending) > 0)
         if merits.max() <= merit(errors.sum(), count):
             return leaf_value(errors.sum(), count)
-        column, place = np.unravel_index(merits.argmax(), merits.shape)
+        # Cuts that part the rows alike differ by rounding alone, and the first of them counts.
+        column, place = np.argwhere(merits >= merits.max() * (1 - 1e-13))[0]
         is_left = columns[column] <= ascending[column, place : place + 2].mean()
         return np.where(is_left, *(grow(drawn[side[drawn]], columns, depth - 1) for side in (is_left, ~is_left)))
 

@@ -3,6 +3,9 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from morrow.llm.digest_filter import DigestFilter
+from morrow.session import checkpoint
+
 SPACES = r"[\x20\x09-\x0D]+"
 WORD = r"[^\x20\x09-\x0D]+"
 KEY_BYTES = 16
@@ -48,16 +51,18 @@ def with_results(documents: DataFrame, key: Column, results: DataFrame) -> DataF
     return unpacked(joined, **{name: F.col(name) for name in added})
 
 
-def keep_rows(documents: DataFrame, keys: DataFrame, *columns: str) -> DataFrame:
-    """One document for each ``row_key(*columns)`` that is in the column ``row_key`` of ``keys``."""
-    rows = one_per_key(packed(documents, row_key=row_key(*columns)))
-    return unpacked(rows.join(keys, "row_key", "semi"))
-
+def kept_once(documents: DataFrame, verdicts: DataFrame, *columns: str) -> DataFrame:
+    """One ``packed`` document, with its ``row_key(*columns)``, for each such key that is kept.
 
-def one_per_key(rows: DataFrame) -> DataFrame:
-    """Of packed rows with one ``row_key``, the first in the order of their other columns."""
-    rank = F.row_number().over(Window.partitionBy("row_key").orderBy(tie_break(F.col("row"))))
-    return rows.withColumn("rank", rank).where(F.col("rank") == 1).drop("rank")
+    ``verdicts`` has a row for every document, with its ``doc_id``, its ``row_key`` and whether it is ``kept``. Only
+    documents whose id may be that of a dropped or repeated row are shuffled; all others stay where they are.
+    """
+    digest = F.xxhash64("doc_id").alias("digest")
+    tally = verdicts.groupBy("row_key", digest).agg(F.count("*").alias("copies"), F.bool_or("kept").alias("kept"))
+    exceptions = checkpoint(tally.where("copies > 1 OR NOT kept"))
+    doubtful, rows = DigestFilter(exceptions), packed(documents, digest=digest, row_key=row_key(*columns))
+    settled = _one_per_key(doubtful.passing(rows)).join(exceptions.where("NOT kept"), "row_key", "anti")
+    return doubtful.failing(rows).unionByName(settled).drop("digest")
 
 
 def packed(documents: DataFrame, **columns: Column) -> DataFrame:
@@ -78,5 +83,11 @@ def tie_break(row: Column) -> Column:
     return F.to_json(row.withField("text", row["text"].isNull()))
 
 
+def _one_per_key(rows: DataFrame) -> DataFrame:
+    """Of packed rows with one ``row_key``, the first in the order of their other columns."""
+    rank = F.row_number().over(Window.partitionBy("row_key").orderBy(tie_break(F.col("row"))))
+    return rows.withColumn("rank", rank).where(F.col("rank") == 1).drop("rank")
+
+
 def _digest(content: Column) -> Column:
     return F.unhex(F.substring(F.sha2(content, 256), 1, 2 * KEY_BYTES))

@@ -9,15 +9,14 @@ a text has, no merge sees more of them than it has incoming runs.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from morrow.llm.documents import SPACES, keep_rows, row_key, whole_text
+from morrow.llm.digest_filter import DigestFilter
+from morrow.llm.documents import SPACES, kept_once, row_key, unpacked, whole_text
 from morrow.llm.ordering import quotient
 from morrow.llm.salting import join_salted
 from morrow.session import checkpoint
 
 # Runs are sorted by the short digest. Entries merge only once the other two have confirmed that it tells the truth.
 _IDENTITY = ["digest", "text_bytes", "text_sha256"]
-# The filter of digests that have copies is broadcast as this many 64-bit words at most.
-FILTER_WORDS = 1 << 19
 
 
 class DigestCollision(RuntimeError):
@@ -62,7 +61,7 @@ def exact_duplicates(documents: DataFrame, fan_in: int = 16, compare_texts: bool
 
 def drop_exact_duplicates(documents: DataFrame, fan_in: int = 16, compare_texts: bool = True) -> DataFrame:
     """The rows that ``exact_duplicates`` keeps, unchanged and with all their columns."""
-    return keep_rows(documents, exact_duplicates(documents, fan_in, compare_texts).where("kept"))
+    return unpacked(kept_once(documents, exact_duplicates(documents, fan_in, compare_texts)))
 
 
 def _normalised() -> Column:
@@ -104,12 +103,7 @@ def _compare_texts(texts: DataFrame, groups: DataFrame) -> None:
     A group of one needs no comparison. Both sides pass the same filter of the larger groups' digests, so the counts
     stay comparable whatever else it lets through.
     """
-    word, bit = F.pmod(F.shiftright("digest", 6), F.lit(FILTER_WORDS)), F.expr("shiftleft(1L, int(digest & 63))")
-    marks = checkpoint(groups.where("group_size > 1").groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits")))
-
-    def passing(rows: DataFrame) -> DataFrame:
-        return rows.withColumn("word", word).join(F.broadcast(marks), "word").where(bit.bitwiseAND(F.col("bits")) != 0)
-
-    distinct_texts = passing(texts.select("text", *_identity())).select("text").distinct()
-    if surplus := distinct_texts.count() - passing(groups).count():
+    copied = DigestFilter(groups.where("group_size > 1"))
+    distinct_texts = copied.passing(texts.select("text", *_identity())).select("text").distinct()
+    if surplus := distinct_texts.count() - copied.passing(groups).count():
         raise DigestCollision(f"{surplus} texts were grouped with different texts that have equal digests")

@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from morrow.llm.documents import one_per_key, packed, row_key, unpacked, words
+from morrow.llm.documents import kept_once, row_key, unpacked, words
 from morrow.llm.ordering import permuted, quotient, with_running_total
 from morrow.session import broadcast_if_small, checkpoint, shuffle_partitions
 
@@ -71,7 +71,7 @@ class Mix:
         return unpacked(self._texts().join(uses, "row_key"), text=text)
 
     def _texts(self) -> DataFrame:
-        rows = one_per_key(packed(self.corpus, row_key=row_key("source")))
+        rows = kept_once(self.corpus, self.layout.withColumn("kept", F.lit(True)), "source")
         return rows.withColumn("text", F.col("row.text"))
 
 

@@ -22,7 +22,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from morrow.llm.components import connected_components
-from morrow.llm.documents import keep_rows, row_key, text_bytes, text_key
+from morrow.llm.digest_filter import DigestFilter
+from morrow.llm.documents import kept_once, row_key, text_bytes, text_key, unpacked
 from morrow.llm.kernels.arrays import groups_of, list_array, mix
 from morrow.llm.kernels.minhash import Partners, PostingLists, ShingleSets, join_groups, shingle_hashes, signatures
 from morrow.llm.kernels.texts import map_chunks
@@ -94,7 +95,8 @@ def near_duplicates(documents: DataFrame, settings: NearSettings = NearSettings(
 
 def drop_near_duplicates(documents: DataFrame, settings: NearSettings = NearSettings()) -> DataFrame:
     """One unchanged row of each group of ``near_duplicates``, with the smallest id, also where that id is repeated."""
-    return keep_rows(documents, _marked(documents, settings).where(F.col("kept") & F.col("leads")))
+    verdicts = _marked(documents, settings).withColumn("kept", F.col("kept") & F.col("leads"))
+    return unpacked(kept_once(documents, verdicts))
 
 
 def _marked(documents: DataFrame, settings: NearSettings) -> DataFrame:
@@ -133,9 +135,7 @@ def _signed_texts(documents: DataFrame, settings: NearSettings) -> DataFrame:
 
 
 def _components(documents: DataFrame, texts: DataFrame, settings: NearSettings, stage: Stage) -> DataFrame:
-    distinct = documents.groupBy(text_key().alias("key")).agg(F.first(text_bytes()).alias("text"))
-    suspects = _homes(texts, settings, stage).join(texts, "node").join(distinct, "key")
-    suspects = stage(suspects.select("node", "n_shingles", "homes", "signature", "text"))
+    suspects = stage(_suspects(documents, texts, stage(_homes(texts, settings, stage))))
     weight = (F.col("n_shingles") + TEXT_OVERHEAD).alias("weight")
     members = suspects.select("node", weight, "signature", F.explode("homes").alias("home"))
     homes = members.groupBy("home").agg(_blocks(F.sum("weight"), settings).alias("blocks"))
@@ -155,6 +155,15 @@ def _components(documents: DataFrame, texts: DataFrame, settings: NearSettings,
     return connected_components(_links(tiles, suspects, settings).union(components), stage)
 
 
+def _suspects(documents: DataFrame, texts: DataFrame, homes: DataFrame) -> DataFrame:
+    """The nodes that have ``homes``, each with the ``text`` of its first document. Few other texts are shuffled."""
+    housed = homes.join(texts, "node")
+    firsts = DigestFilter(housed.select(F.xxhash64("first_id").alias("digest")))
+    wanted = firsts.passing(documents.select("text", F.xxhash64("doc_id").alias("digest")))
+    distinct = wanted.groupBy(text_key().alias("key")).agg(F.first(text_bytes()).alias("text"))
+    return housed.join(distinct, "key").select("node", "n_shingles", "homes", "signature", "text")
+
+
 def _homes(texts: DataFrame, settings: NearSettings, stage: Stage) -> DataFrame:
     """The ``homes`` of the lists in each ``node``'s prefix, if any of these lists has a second text."""
     postings = texts.select("node", F.posexplode("signature").alias("coordinate", "value"))

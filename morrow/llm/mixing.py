@@ -54,7 +54,7 @@ class Mix:
         """The mix itself: per ``shard`` and ``slot``, the ``source`` and the ``words`` of one block."""
         stretches = self.segments.groupBy("row_key").agg(F.collect_list(F.struct("*")).alias("stretches"))
         cut = _cut(lambda stretch, part: stretch.withField("words", part))
-        parts = self._texts().join(stretches, "row_key").select(F.inline(cut))
+        parts = self._with_texts(stretches).select(F.inline(cut))
         in_order = F.array_sort(F.collect_list(F.struct("before", "words")))
         return parts.groupBy("shard", "slot", "stream.source").agg(F.flatten(in_order["words"]).alias("words"))
 
@@ -68,11 +68,11 @@ class Mix:
         uses = self.segments.groupBy("row_key", "before", "epoch").agg(stretches, whole)
         excerpt = F.array_join(F.flatten(_cut(lambda _, part: part)), " ")
         text = F.when(F.col("whole"), F.col("row.text")).otherwise(excerpt)
-        return unpacked(self._texts().join(uses, "row_key"), text=text)
+        return unpacked(self._with_texts(uses), text=text)
 
-    def _texts(self) -> DataFrame:
+    def _with_texts(self, wanted: DataFrame) -> DataFrame:
         rows = kept_once(self.corpus, self.layout.withColumn("kept", F.lit(True)), "source")
-        return rows.withColumn("text", F.col("row.text"))
+        return rows.join(wanted, "row_key").withColumn("text", F.col("row.text"))
 
 
 def mix_sources(documents: DataFrame, weights: DataFrame, settings: MixSettings = MixSettings()) -> Mix:

@@ -1,21 +1,20 @@
 """Boosted trees on any number of rows: tasks count their rows into histograms, and Spark adds those up.
 
 The objective and the settings are those of ``morrow.models.trees``, and so is the ``MODEL`` that comes out. Cuts lie
-between the quantiles of each feature over all rows. The rows are binned and shuffled once, into blocks of about a
-byte per value; from then on only histograms move, whose size the settings alone decide.
+between the quantiles of each feature over all rows. The rows are binned once, into blocks of about a byte per value,
+which the executors keep. While trees grow only histograms move, whose size the settings alone decide.
 """
 
 import math
 from contextlib import ExitStack
 from dataclasses import dataclass
-from itertools import product
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from morrow.jvm import JavaFunctions, call_with_struct
+from morrow.jvm import JavaFunctions, call_with_struct, java_row
 from morrow.models.trees import HELPERS, MODEL, settings_struct
 from morrow.settings import TreeSettings
 from morrow.sources.tables import staging
@@ -23,22 +22,13 @@ from morrow.sources.tables import staging
 BINS = 256
 # A histogram doubles with every level. At this depth it takes half a megabyte per feature.
 MAX_DEPTH = 8
-# The blocks are written again after so many trees. Until then, tasks apply the newer trees as they read.
-TREES_PER_REWRITE = 8
+# The blocks are written again after so many trees. Until then, a block that was lost has the newer trees applied.
+TREES_PER_REWRITE = 100
 
 _NODE = np.dtype([("feature", "<f8"), ("value", "<f8"), ("gain", "<f8")])
-_ENCODE, _TALLY, _SUBTRACT = "morrow_encode_bins", "morrow_tally_bins", "morrow_subtract_trees"
-_GROW_LEVEL, _GROW_ALONE = "morrow_grow_level", "morrow_grow_alone"
+_ENCODE, _GROW_ALONE = "morrow_encode_bins", "morrow_grow_alone"
 _KERNEL = JavaFunctions(
-    "morrow.models.kernels.PooledTrees",
-    {
-        _ENCODE: ("Encode", "binary"),
-        _TALLY: ("Tally", "array<bigint>"),
-        _SUBTRACT: ("Subtract", "binary"),
-        _GROW_LEVEL: ("GrowLevel", "binary"),
-        _GROW_ALONE: ("GrowAlone", "binary"),
-    },
-    HELPERS,
+    "morrow.models.kernels.PooledTrees", {_ENCODE: ("Encode", "binary"), _GROW_ALONE: ("GrowAlone", "binary")}, HELPERS
 )
 
 
@@ -49,7 +39,7 @@ def fit_on_histograms(
 
     An example has an array of finite feature ``values``, a finite ``label``, and a 64-bit hash as its ``key``, which
     decides the trees that draw it. Examples are read several times, so they should come from a table or a checkpoint.
-    The model is the same whatever their order and whatever ``rows_per_task``, which only bounds a task's memory.
+    The model is the same whatever their order and whatever ``rows_per_task``, which only bounds a block's size.
     A ``first_rate`` replaces the learning rate for the first tree.
     """
     if settings.depth > MAX_DEPTH:
@@ -67,11 +57,13 @@ def fit_on_histograms(
     _KERNEL.register(spark)
     residual = F.col("label") - base
     record = call_with_struct(_ENCODE, values=F.col("values"), cuts=cuts.tobytes(), key=F.col("key"), residual=residual)
-    tasks = math.ceil(rows / rows_per_task)
+    # Every level waits for the slowest core, so all get the same number of blocks.
+    cores = spark.sparkContext.defaultParallelism
+    tasks = 1 if rows <= rows_per_task else cores * math.ceil(rows / (cores * rows_per_task))
     records = examples.select(F.pmod("key", F.lit(tasks)).cast("int").alias("task"), record.alias("record"))
     blocks = records.repartitionById(tasks, "task").groupBy("task").agg(F.listagg("record").alias("block"))
     booster = _Booster(settings, first_rate or settings.learning_rate, len(cuts), unit)
-    nodes = booster.grow_alone(blocks) if tasks == 1 else booster.grow_together(blocks)
+    nodes = booster.grow_alone(blocks) if tasks == 1 else booster.grow_together(blocks, cores)
 
     summary = {"train_rows": min(rows, 2**31 - 1), "target_min": lowest, "target_max": highest, "base": base}
     fields = summary | {"medians": medians} | _model_trees(nodes, cuts)
@@ -91,44 +83,34 @@ class _Booster:
     def grow_alone(self, blocks: DataFrame) -> np.ndarray:
         """A single block waits for no other, so all its trees take one job."""
         nodes = self._leaves(self.settings.trees)
-        return _nodes_from(blocks, self._call(_GROW_ALONE, nodes, 0, block=F.col("block"))).reshape(nodes.shape)
+        grown = call_with_struct(_GROW_ALONE, block=F.col("block"), **self._arguments(nodes, 0))
+        (row,) = blocks.select(grown.alias("nodes")).collect()
+        return np.frombuffer(row.nodes, _NODE).reshape(nodes.shape)
 
-    def grow_together(self, blocks: DataFrame) -> np.ndarray:
+    def grow_together(self, blocks: DataFrame, cores: int) -> np.ndarray:
         """Each level takes one job. The blocks are cached, and lie in the shared folder in case an executor is lost."""
-        finished = []
+        spark, finished = blocks.sparkSession, []
+        grower, schema = _KERNEL.instance(spark, "GrowTogether"), blocks._jdf.schema()
         with ExitStack() as in_use:
             for earlier in range(0, self.settings.trees, TREES_PER_REWRITE):
                 # The previous blocks go as soon as these are written.
                 with in_use.pop_all():
-                    blocks = in_use.enter_context(staging(blocks.sparkSession))(blocks).cache()
-                    in_use.callback(blocks.unpersist)
+                    staged = in_use.enter_context(staging(spark))(blocks)
+                    held = grower.hold(staged.repartitionById(cores, "task")._jdf.javaRDD(), self.width)
+                    in_use.callback(grower.release, held)
                 nodes = self._leaves(min(TREES_PER_REWRITE, self.settings.trees - earlier))
-                for tree, level in product(range(len(nodes)), range(self.settings.depth)):
-                    nodes = self._grow_level(blocks, nodes, earlier, tree=tree, level=level)
-                finished.append(nodes)
-                blocks = blocks.select(self._call(_SUBTRACT, nodes, earlier, block=F.col("block")).alias("block"))
+                grown = grower.grow(held, java_row(spark, **self._arguments(nodes, earlier)))
+                finished.append(np.frombuffer(grown, _NODE).reshape(nodes.shape))
+                rest = grower.subtract(held, java_row(spark, **self._arguments(finished[-1], earlier)))
+                blocks = DataFrame(spark._jsparkSession.createDataFrame(rest, schema), spark)
         return np.concatenate(finished)
 
-    def _grow_level(self, blocks: DataFrame, nodes: np.ndarray, earlier: int, **step: int) -> np.ndarray:
-        histogram = self._call(_TALLY, nodes, earlier, block=F.col("block"), **step)
-        entries = blocks.select(F.posexplode_outer(histogram).alias("place", "amount")).where("amount != 0")
-        sums = entries.groupBy("place").agg(F.sum("amount").alias("sum"))
-        gathered = sums.agg(F.collect_list(F.struct("place", "sum")).alias("sums"))
-        grown = self._call(_GROW_LEVEL, nodes, earlier, sums=F.col("sums"), **step)
-        return _nodes_from(gathered, grown).reshape(nodes.shape)
-
     def _leaves(self, trees: int) -> np.ndarray:
         return np.full((trees, 2 ** (self.settings.depth + 1) - 1), np.array((-1, 0, 0), _NODE))
 
-    def _call(self, function: str, nodes: np.ndarray, earlier: int, **arguments: Column | int) -> Column:
-        """Call a function about the trees that have these ``nodes`` and come after so many ``earlier`` ones."""
-        fixed = vars(self) | {"settings": settings_struct(self.settings)}
-        return call_with_struct(function, nodes=nodes.tobytes(), earlier=earlier, **fixed, **arguments)
-
-
-def _nodes_from(one_row: DataFrame, nodes: Column) -> np.ndarray:
-    (row,) = one_row.select(nodes.alias("nodes")).collect()
-    return np.frombuffer(row.nodes, _NODE)
+    def _arguments(self, nodes: np.ndarray, earlier: int) -> dict[str, Column | bytes | float]:
+        """What describes the trees that have these ``nodes`` and come after so many ``earlier`` ones."""
+        return vars(self) | {"settings": settings_struct(self.settings), "nodes": nodes.tobytes(), "earlier": earlier}
 
 
 def _cuts_and_medians(examples: DataFrame, rows: int) -> tuple[np.ndarray, list[float]]:

@@ -18,7 +18,7 @@ from morrow.session import checkpoint
 from morrow.settings import TRADING_DAYS_PER_QUARTER, TREES, TreeSettings
 from morrow.sources.folders import Folder, current_version, new_version
 
-# A task holds about 64 bytes for each.
+# A task holds about 90 bytes for each.
 TRAINING_ROWS_PER_TASK = 500_000
 # The volatility of a price that has not moved lately.
 LEAST_VOLATILITY = 0.001

@@ -50,6 +50,18 @@ def test_many_blocks_give_the_very_model_of_one_and_leave_no_tables(spark, monke
     assert not [name for name in Folder(spark, shared_path(spark)).names() if name.startswith("scratch")]
 
 
+def test_each_further_level_on_many_blocks_takes_one_job(spark):
+    features, context, jobs = np.random.default_rng(3).normal(size=(2000, 4)), spark.sparkContext, []
+    for trees in (1, 11):
+        context.setLocalProperty("spark.jobGroup.id", f"{trees} trees")
+        try:
+            fit(spark, features, features[:, 0], replace(UNSAMPLED, trees=trees), rows_per_task=450)
+        finally:
+            context.setLocalProperty("spark.jobGroup.id", None)
+        jobs.append(len(context.statusTracker().getJobIdsForGroup(f"{trees} trees")))
+    assert jobs[1] - jobs[0] == pytest.approx(10 * UNSAMPLED.depth, abs=5)
+
+
 def test_skewed_features_and_a_rare_value_are_followed(spark):
     random = np.random.default_rng(2)
     features = np.column_stack([random.lognormal(0, 3, 5000), np.arange(5000) < 6, random.normal(size=(5000, 3))])

@@ -45,7 +45,8 @@ def _neighbour_distances(x: np.ndarray, y: np.ndarray, k: int) -> np.ndarray:
             np.minimum(ranked[1:], np.maximum(ranked[:-1], distance), out=ranked[1:])
             np.minimum(ranked[0], distance, out=ranked[0])
 
-    margin = len(x) + SCAN_STEP
+    # A scan may stop a whole step beyond either end, and a window of one more step must still fit there.
+    margin = near + 2 * SCAN_STEP
     xs, ys = (sliding_window_view(np.pad(side, margin, constant_values=np.inf), SCAN_STEP) for side in (x, y))
     for way in (1, -1):
         points, apart = np.arange(len(x)), near

@@ -95,6 +95,14 @@ def test_mutual_information_of_a_gaussian_process_and_of_tied_values(spark):
     assert [row[-1] for row in rows] == pytest.approx(expected, abs=0.05)
 
 
+def test_the_fewest_pairs_are_estimated_even_if_a_point_has_its_neighbours_at_the_far_end(spark):
+    prices = {f"s{seed}": random_walk(seed, 31) for seed in range(100)}
+    rows = tuples(lag_information(closes_of(spark, **prices), TRADING_DAYS, "price"))
+    expected = {name: brute_force.mutual_information(own[:-1], own[1:]) for name, own in prices.items()}
+    assert {row[1:3] for row in rows} == {(1, 30)}
+    assert {row[0]: row[3] for row in rows} == pytest.approx(expected, abs=1e-9)
+
+
 @pytest.mark.parametrize("series_per_block", [4, 1000])
 def test_strongest_partners_equal_a_comparison_of_all_pairs(spark, series_per_block, monkeypatch):
     monkeypatch.setattr("morrow.models.correlation.SERIES_PER_SQUARE", 5)

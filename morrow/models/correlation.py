@@ -18,8 +18,10 @@ from morrow.session import checkpoint
 from morrow.sources.tables import staging
 
 MAX_TASKS_PER_CORE = 64
-# A tile is compared in squares of this many series a side, so that blocks can be large and their copies few.
-SERIES_PER_SQUARE = 1_500
+# A tile is compared in squares of this many series a side, so that its working memory does not grow with its blocks.
+SERIES_PER_SQUARE = 256
+
+_FIND = np.dtype([("partner", "i8"), ("pair_rows", "i8"), ("correlation", "f8"), ("strength", "f8")])
 
 
 @dataclass(frozen=True)
@@ -135,47 +137,44 @@ def _meeting(series: DataFrame, blocks: int) -> DataFrame:
 
 
 def _best_in_tile(tile: pa.Table, search: PartnerSearch, among_themselves: bool) -> pa.Table:
-    by_name, is_left = pc.sort_indices(tile["name"]).to_numpy(), tile["is_left"].to_numpy()
+    """Series go by their numbers in name order here, and each keeps only its best partners so far."""
+    by_name = pc.sort_indices(tile["name"]).to_numpy()
+    is_left = tile["is_left"].to_numpy()[by_name]
     left, right = (
         np.split(side, range(SERIES_PER_SQUARE, len(side), SERIES_PER_SQUARE))
-        for side in (by_name[is_left[by_name]], by_name[~is_left[by_name]])
+        for side in (np.flatnonzero(is_left), np.flatnonzero(~is_left))
     )
     on_diagonal = among_themselves and tile["row"][0] == tile["col"][0]
-    names, points, best = tile["name"].to_numpy(), tile["points"].combine_chunks(), []
+    points = tile["points"].combine_chunks()
+    best = np.full((len(tile), min(search.top, len(tile))), np.array((0, 0, np.nan, np.nan), _FIND))
     for rows, columns in combinations_with_replacement(left, 2) if on_diagonal else product(left, right):
-        values = np.split(_by_day(points.take(np.append(rows, columns))), [len(rows)])
+        values = np.split(_by_day(points.take(by_name[np.append(rows, columns)])), [len(rows)])
         shared, correlation = shared_correlations(*values, search.min_shared, search.min_spread)
         if rows is columns:
             correlation = (correlation + correlation.T) / 2
             np.fill_diagonal(correlation, np.nan)
         elif among_themselves:
-            best.append(_best_per_row(names[columns], names[rows], shared.T, correlation.T, search.top))
-        best.append(_best_per_row(names[rows], names[columns], shared, correlation, search.top))
-    return pa.concat_tables(best)
+            best[columns] = _improved(best[columns], rows, shared.T, correlation.T)
+        best[rows] = _improved(best[rows], columns, shared, correlation)
+    series, place = np.nonzero(~np.isnan(best["strength"]))
+    found, names = {field: best[field][series, place] for field in _FIND.names}, tile["name"].take(by_name)
+    return pa.table({"name": names.take(series)} | found | {"partner": names.take(found["partner"])})
 
 
 def _by_day(points: pa.StructArray) -> np.ndarray:
     """A row per series and a column per day that any of them has."""
-    days, column = np.unique(points.field("day").flatten(), return_inverse=True)
-    values = np.full((len(points), len(days)), np.nan)
-    values[pc.list_parent_indices(points.field("day")), column] = points.field("value").flatten()
+    days = points.field("day").flatten().to_numpy()
+    days = days - days.min(initial=0)
+    occurs = np.bincount(days) > 0
+    values = np.full((len(points), occurs.sum()), np.nan)
+    values[pc.list_parent_indices(points.field("day")), (occurs.cumsum() - 1)[days]] = points.field("value").flatten()
     return values
 
 
-def _best_per_row(
-    names: np.ndarray, partners: np.ndarray, shared: np.ndarray, correlation: np.ndarray, top: int
-) -> pa.Table:
-    """The partners are in name order, so a stable sort breaks ties by name."""
-    strength = np.abs(correlation).round(9)
-    best = np.argsort(-strength, axis=1, kind="stable")[:, :top]
-    row, place = np.nonzero(~np.isnan(np.take_along_axis(strength, best, axis=1)))
-    partner = best[row, place]
-    return pa.table(
-        {
-            "name": pa.array(names[row], pa.string()),
-            "partner": pa.array(partners[partner], pa.string()),
-            "pair_rows": shared[row, partner],
-            "correlation": correlation[row, partner],
-            "strength": strength[row, partner],
-        }
-    )
+def _improved(best: np.ndarray, partners: np.ndarray, shared: np.ndarray, correlation: np.ndarray) -> np.ndarray:
+    """Each row's ``best`` after it has met further partners. Those are in name order, which breaks ties."""
+    strength, top = np.abs(correlation).round(9), best.shape[1]
+    strongest = np.argsort(-strength, axis=1, kind="stable")[:, :top]
+    fields = (np.take_along_axis(cells, strongest, axis=1) for cells in (shared, correlation, strength))
+    met = np.hstack([best, np.rec.fromarrays([partners[strongest], *fields], dtype=_FIND)])
+    return np.take_along_axis(met, np.lexsort((met["partner"], -met["strength"]))[:, :top], axis=1)

@@ -28,7 +28,8 @@ _FIND = np.dtype([("partner", "i8"), ("pair_rows", "i8"), ("correlation", "f8"),
 class PartnerSearch:
     """A partner needs ``min_shared`` dates in common, over which both sides vary by more than ``min_spread``.
 
-    ``series_per_block`` bounds a task's memory and ``copies_per_pass`` the shuffle files; neither changes the result.
+    ``series_per_block`` and ``points_per_block`` bound a task's memory, however long the series are, and
+    ``copies_per_pass`` the shuffle files. None of them changes the result.
     """
 
     top: int
@@ -36,6 +37,7 @@ class PartnerSearch:
     min_spread: float = 0.0
     series_per_block: int = 12_000
     copies_per_pass: int = 16
+    points_per_block: int = 2_000_000
 
 
 def correlation_matrix(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
@@ -128,7 +130,8 @@ def _in_blocks(series: DataFrame, search: PartnerSearch) -> tuple[DataFrame, int
     # Two plain arrays take a third of the bytes of one array of pairs.
     series = checkpoint(series.withColumn("points", F.expr("struct(points.day AS day, points.value AS value)")))
     cores = series.sparkSession.sparkContext.defaultParallelism
-    blocks = math.ceil(max(series.count() / search.series_per_block, math.sqrt(cores)))
+    count, points = series.agg(F.count("*"), F.sum(F.size("points.day"))).first()
+    blocks = math.ceil(max(count / search.series_per_block, (points or 0) / search.points_per_block, math.sqrt(cores)))
     return series.withColumn("block", F.pmod(F.xxhash64("name"), F.lit(blocks))), blocks
 
 

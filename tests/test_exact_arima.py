@@ -42,6 +42,14 @@ def test_likelihood_and_forecast_follow_from_the_reported_parameters(spark, orde
         assert fit.mu == 0 or order[1] == 0
 
 
+@pytest.mark.parametrize("order", [(2, 0, 2), (1, 0, 2), (2, 0, 1), (2, 0, 0)])
+def test_the_likelihood_stays_exact_long_after_the_factors_have_converged(spark, order):
+    prices = np.exp(0.01 * simulate([0.6, -0.2], [0.3, 0.1], 601))
+    (fit,) = backtest_exact_arima(closes_of(spark, A=prices), WalkForward(600, 1), order).collect()
+    expected = brute_force.gaussian_arma(brute_force.residuals(prices[:-1]), fit.mu, fit.ar, fit.ma, fit.sigma2)
+    assert (fit.log_likelihood, fit.residual_forecast, fit.forecast_se) == pytest.approx(expected, abs=1e-8)
+
+
 def test_no_neighbour_and_no_pure_autoregression_is_more_likely(spark):
     for fit, series in fits_with_residuals(spark, (2, 0, 2)):
         best = np.array([fit.mu, *fit.ar, *fit.ma, fit.sigma2])

@@ -112,6 +112,15 @@ def test_every_training_row_is_scored_as_by_an_exhaustive_search(predict_all, ro
     np.testing.assert_allclose(predict_all(features, labels, features, settings), expected, rtol=1e-12)
 
 
+@pytest.mark.parametrize("rows", [127, 128, 129])
+def test_a_step_within_a_run_of_equal_values_does_not_hide_the_best_real_cut(predict_all, rows):
+    random, time = np.random.default_rng(rows), np.arange(rows)
+    features = np.column_stack([np.zeros(rows), time // 50, -(time // 30), random.normal(size=rows)])
+    labels = 100 + 20 * (time > 74) + random.normal(size=rows)
+    expected = brute_force.boosted_predictions(features, labels, features, UNSAMPLED)
+    np.testing.assert_allclose(predict_all(features, labels, features, UNSAMPLED), expected, rtol=1e-12)
+
+
 def test_a_model_does_not_depend_on_the_others_in_its_task(spark):
     prices = {f"T{power}": random_walk(power, 90, 10.0**power) for power in range(7)}
     walk, settings = WalkForward(window=60, horizon=3), replace(TREES, trees=60)

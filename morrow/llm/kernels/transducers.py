@@ -14,6 +14,7 @@ from morrow.llm.kernels.arrays import GOLDEN, changes, list_array, mix, offsets_
 
 # An arc's weight is the count of the sequence that ends with it.
 ARC = np.dtype([("label", "<i4"), ("target", "<i4"), ("weight", "<i8")])
+NO_WORDS = pa.array([], pa.binary())
 
 
 class Paths(NamedTuple):
@@ -35,10 +36,10 @@ class Paths(NamedTuple):
         is_word = self.labels.T > 0
         return list_array(self.alphabet.take(self.labels.T[is_word] - 1), offsets_of(is_word.sum(axis=1)))
 
-    def take(self, chosen: np.ndarray) -> "Paths":
-        """The sequences with these numbers, over just the words that they use."""
+    def take(self, chosen: np.ndarray, shared: int = 0) -> "Paths":
+        """The sequences with these numbers, over just the first ``shared`` words and the others that they use."""
         labels, is_used = self.labels.take(chosen, axis=1), np.zeros(len(self.alphabet) + 1, bool)
-        is_used[labels] = True
+        is_used[labels] = is_used[: shared + 1] = True
         used, renamed = np.flatnonzero(is_used[1:]), np.zeros(len(is_used), np.int32)
         renamed[used + 1] = np.arange(1, len(used) + 1)
         return Paths(self.alphabet.take(used), renamed.take(labels))
@@ -65,14 +66,16 @@ class Paths(NamedTuple):
 class Transducer:
     """``layers`` hold the states at each depth, each state as its ``ARC`` records in label order.
 
-    Paths start in the one state of the first layer. No two states of a layer are equal.
+    Paths start in the one state of the first layer. No two states of a layer are equal. The first ``shared`` words of
+    the ``alphabet`` are known to every reader, and so are not stored.
     """
 
     alphabet: pa.Array
     layers: list[pa.Array]
+    shared: int = 0
 
     @classmethod
-    def build(cls, paths: Paths, weights: np.ndarray, least: int = 1) -> "Transducer":
+    def build(cls, paths: Paths, weights: np.ndarray, least: int = 1, shared: int = 0) -> "Transducer":
         """Map each sequence to the sum of its weights, unless that is below ``least``.
 
         In sorted order, a sequence adds arcs only beyond the prefix that it shares with the one before it, and a
@@ -83,7 +86,7 @@ class Transducer:
         order = keys.argsort()
         firsts = np.flatnonzero(changes(keys.take(order)))
         sums = np.add.reduceat(weights.take(order), firsts)
-        (alphabet, labels), sums = paths.take(order.take(firsts[sums >= least])), sums[sums >= least]
+        (alphabet, labels), sums = paths.take(order.take(firsts[sums >= least]), shared), sums[sums >= least]
 
         has_left, adding = np.zeros(len(sums), bool), [np.zeros(1, np.intp)]
         for at_depth in labels:
@@ -97,11 +100,11 @@ class Transducer:
             starts = np.append(own.searchsorted(adding[depth - 1]), len(own))
             register = _binaries(starts * ARC.itemsize, arcs.view(np.uint8)).dictionary_encode()
             layers, targets = [register.dictionary, *layers], register.indices.to_numpy()
-        return cls(alphabet, layers)
+        return cls(alphabet, layers, shared)
 
     @classmethod
-    def from_bytes(cls, content: bytes) -> "Transducer":
-        """The transducer that ``to_bytes`` wrote."""
+    def from_bytes(cls, content: bytes, shared_words: pa.Array = NO_WORDS) -> "Transducer":
+        """The transducer that ``to_bytes`` wrote, given the words that it left out."""
         plain = pa.input_stream(pa.py_buffer(content), compression="zstd").read()
         count = int.from_bytes(plain[:8], "little")
         sizes = np.frombuffer(plain, "<i8", count, 8)
@@ -111,19 +114,22 @@ class Transducer:
             arcs = np.empty(len(labels), ARC)
             arcs["label"], arcs["target"], arcs["weight"] = labels.cumsum(), targets.cumsum(), weights
             layers.append(_binaries(offsets_of(degrees) * ARC.itemsize, arcs.view(np.uint8)))
-        return cls(_binaries(offsets_of(_unpacked(parts[0])), parts[1]), layers)
+        own_words = _binaries(offsets_of(_unpacked(parts[0])), parts[1])
+        return cls(pa.concat_arrays([shared_words, own_words]), layers, len(shared_words))
 
     def to_bytes(self) -> bytes:
         """The words' lengths and bytes, and per layer its states' numbers of arcs and the arcs' fields, compressed.
 
-        Labels and targets mostly rise in small steps, so those steps are stored.
+        Labels and targets mostly rise in small steps, so those steps are stored. Letters are compressed apart from
+        the numbers, with which a small transducer would otherwise share one code table.
         """
-        starts, words = _contents(self.alphabet)
+        starts, words = _contents(self.alphabet[self.shared :])
         parts = [_packed(np.diff(starts)), words]
         for starts, arcs in map(_arcs, self.layers):
             parts += map(_packed, (np.diff(starts), _steps(arcs["label"]), _steps(arcs["target"]), arcs["weight"]))
         header = np.array([len(parts), *map(len, parts)], "<i8")
-        return pa.compress(b"".join([header, *parts]), "zstd", asbytes=True)
+        frames = [header, parts[0]], [words], parts[2:]
+        return b"".join(pa.compress(b"".join(frame), "zstd", asbytes=True) for frame in frames)
 
     def weighted_paths(self) -> tuple[Paths, np.ndarray]:
         """All sequences that have a count, and their counts."""

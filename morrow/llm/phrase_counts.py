@@ -4,6 +4,9 @@ A path is a language followed by the words of a phrase; the language alone has t
 ordered by a hash of their first three words and cut into equal ranges, so a hot language, word or pair of words
 spreads over all ranges, while the phrases that extend one triple share their states.
 
+Ranges grow in number with the corpus, so a word must not be spelled out anew for each. The commonest words are listed
+once for all transducers. Of a path's other words, the longest leads the hash, which keeps that word's paths together.
+
 Each shard of text builds a transducer per range, and those of a range are united, summing their weights. Where there
 are many ranges, that takes several rounds of finer and finer ones, so that no transducer is tiny and no task large.
 Words and pairs are counted first. A longer phrase is then counted only where all its pairs may be frequent, which
@@ -17,6 +20,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,6 +33,14 @@ Stage = Callable[[DataFrame], DataFrame]
 
 # The language and three words.
 PREFIX_LENGTH = 4
+# A word decides only so many bits of a hash, so that its paths spread further as ranges get finer.
+LEADING_BITS = 8
+# A word beyond this many commonest ones makes up under a thousandth of the text, too little to crowd a range.
+COMMON_WORDS = 1024
+# A longer word neither counts as common nor leads a hash.
+SHORT_WORD_BYTES = 64
+# Common words are found in about this share of the text, taken in excerpts of bounded size.
+SAMPLED_SHARE, EXCERPT_BYTES = 0.01, 10_000
 # A round cuts a range into 2 to the power of this many finer ones at most.
 ROUND_BITS = 8
 # The filter of frequent pairs has 16 bits or more for each, but 32 MB at most. Beyond that it lets more pairs pass.
@@ -46,14 +58,16 @@ class PhraseCounts:
 
     transducers: DataFrame
     bits: int
+    common: pa.Array
 
     def paths(self) -> DataFrame:
-        """Every ``path``, as an array of bytes, with its ``count`` and its ``hash``."""
+        """Every ``path``, as an array of bytes, with its ``count`` and the ``hash`` of its first words."""
+        common = self.common
 
         def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 for content in batch["transducer"]:
-                    paths, counts = Transducer.from_bytes(content.as_py()).weighted_paths()
+                    paths, counts = Transducer.from_bytes(content.as_py(), common).weighted_paths()
                     hashes = paths.prefix_hashes(PREFIX_LENGTH).view(np.int64)
                     yield pa.record_batch({"path": paths.to_lists(), "count": counts, "hash": hashes})
 
@@ -64,15 +78,15 @@ class PhraseCounts:
 
         The rows go to their ranges' transducers. A range that very many rows ask for is copied to several tasks.
         """
-        bits, columns = self.bits, rows.columns
+        bits, common, columns = self.bits, self.common, rows.columns
 
         @F.arrow_udf("long")
         def range_of(lists: pa.Array) -> pa.Array:
-            return pa.array(_ranges_of(Paths.from_lists(lists), bits))
+            return pa.array(_ranges_of(Paths.from_lists(lists), common, bits))
 
         def compose(asking: pa.Table, answering: pa.Table) -> pa.Table:
             wanted = Paths.from_lists(asking[path].combine_chunks())
-            found = (Transducer.from_bytes(content.as_py()).compose(wanted) for content in answering["transducer"])
+            found = (Transducer.from_bytes(each.as_py(), common).compose(wanted) for each in answering["transducer"])
             return asking.select(columns).append_column("count", pa.array(sum(found, np.zeros(len(asking), np.int64))))
 
         asking = stage(rows.withColumns({"range": range_of(path), "draw": F.xxhash64(F.monotonically_increasing_id())}))
@@ -89,25 +103,26 @@ def count_phrases(texts: DataFrame, max_words: int, min_count: int, shard_bytes:
 
     A task holds the phrases of about ``shard_bytes`` of text at a time. Those below ``min_count`` are dropped last.
     """
-    shards = math.ceil((texts.agg(F.sum(F.octet_length("text"))).first()[0] or 1) / shard_bytes)
+    size, common = _size_and_common_words(texts, shard_bytes)
+    shards = math.ceil((size or 1) / shard_bytes)
     bits = (shards - 1).bit_length()
-    count = partial(_count, texts, bits=bits, min_count=min_count, shard_bytes=shard_bytes)
-    short = PhraseCounts(stage(count(_Shard.words_and_pairs)), bits)
+    count = partial(_count, texts, common=common, bits=bits, min_count=min_count, shard_bytes=shard_bytes)
+    short = PhraseCounts(stage(count(_Shard.words_and_pairs)), bits, common)
     if max_words <= 2:
         return short
     may_be_frequent = _filter_of(stage(short.paths().where(F.size("path") == 3).select("hash")))
     longer = stage(count(partial(_Shard.longer_phrases, may_be_frequent=may_be_frequent, max_words=max_words)))
-    return PhraseCounts(short.transducers.union(longer), bits)
+    return PhraseCounts(short.transducers.union(longer), bits, common)
 
 
 class _Shard:
     """The words of some texts as labels, each with its language's and whether it ``goes_on`` into the next word."""
 
-    def __init__(self, langs: list[bytes], texts: list[bytes]):
-        words = Words(texts, lambda data: data.translate(_FOLDED))
-        coded = pa.concat_arrays([pa.array(langs, pa.large_binary()), words.array()]).dictionary_encode()
+    def __init__(self, langs: list[bytes], texts: list[bytes], common: pa.Array):
+        words, listed = _words_of(texts), pa.array([*common.to_pylist(), *langs], pa.large_binary())
+        coded = pa.concat_arrays([listed, words.array()]).dictionary_encode()
         self.alphabet = coded.dictionary.cast(pa.binary())
-        self.text_langs, self.words = np.split(coded.indices.to_numpy() + 1, [len(langs)])
+        _, self.text_langs, self.words = np.split(coded.indices.to_numpy() + 1, [len(common), len(listed)])
         self.text_sizes = np.diff(words.offsets)
         self.langs = self.text_langs.repeat(self.text_sizes)
         breaks = np.flatnonzero(np.frombuffer(words.data, np.uint8) == ord("\n"))
@@ -144,8 +159,41 @@ class _Shard:
         return Paths(self.alphabet, np.hstack(padded))
 
 
+def _words_of(texts: list[bytes]) -> Words:
+    return Words(texts, lambda data: data.translate(_FOLDED))
+
+
+def _size_and_common_words(texts: DataFrame, shard_bytes: int) -> tuple[int, pa.Array]:
+    """The bytes of all texts, and the commonest words of a sample. Both decide where paths meet, but never a count.
+
+    The bytes are tallied under the empty word, so that one scan gives both.
+    """
+
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.record_batch({"word": [b""], "count": [batch["size"].sum(min_count=0).as_py()]})
+            for _, some in text_chunks(batch["excerpt"].drop_null(), shard_bytes):
+                words, counts = _words_of(some).array().value_counts().flatten()
+                yield pa.record_batch({"word": words.cast(pa.binary()), "count": counts})
+
+    size = F.octet_length("text")
+    is_drawn = F.rand(0) < SAMPLED_SHARE * F.greatest(size / EXCERPT_BYTES, F.lit(1))
+    excerpt = F.when(is_drawn, F.substring("text", 1, EXCERPT_BYTES))
+    counts = texts.select(size.alias("size"), excerpt.alias("excerpt")).mapInArrow(tally, "word binary, count long")
+    repeated = counts.where((F.col("count") > 1) & (F.octet_length("word") <= SHORT_WORD_BYTES))
+    ranked = repeated.groupBy("word").agg(F.sum("count").alias("count")).orderBy(F.desc("count"), "word")
+    tallies = {bytes(word): count for word, count in ranked.take(COMMON_WORDS + 1)}
+    total = tallies.pop(b"", 0)
+    return total, pa.array(list(tallies), pa.binary())
+
+
 def _count(
-    texts: DataFrame, collect: Callable[[_Shard], tuple[Paths, np.ndarray]], bits: int, min_count: int, shard_bytes: int
+    texts: DataFrame,
+    collect: Callable[[_Shard], tuple[Paths, np.ndarray]],
+    common: pa.Array,
+    bits: int,
+    min_count: int,
+    shard_bytes: int,
 ) -> DataFrame:
     """One transducer per range with the frequent ones of the paths that ``collect`` finds in the shards.
 
@@ -158,34 +206,51 @@ def _count(
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, some in text_chunks(batch["text"], shard_bytes):
-                found = collect(_Shard(batch["lang"].slice(first, len(some)).to_pylist(), some))
-                yield from _by_range(*found, fineness[0], batch["lane"][0].as_py()).to_batches()
+                found = collect(_Shard(batch["lang"].slice(first, len(some)).to_pylist(), some, common))
+                yield from _by_range(*found, common, fineness[0], batch["lane"][0].as_py()).to_batches()
 
-    def uniting(finer: int, least: int) -> Callable[[pa.Table], pa.Table]:
+    def uniting(coarse: int, finer: int) -> Callable[[pa.Table], pa.Table]:
         def unite(group: pa.Table) -> pa.Table:
-            united = union([Transducer.from_bytes(content.as_py()) for content in group["transducer"]])
-            return _by_range(*united, finer, group["lane"][0].as_py(), least)
+            united = union([Transducer.from_bytes(content.as_py(), common) for content in group["transducer"]])
+            if coarse < bits:
+                return _by_range(*united, common, finer, group["lane"][0].as_py())
+            frequent = Transducer.build(*united, min_count, len(common))
+            return group.select(["range", "lane"])[:1].append_column("transducer", pa.array([frequent.to_bytes()]))
 
         return unite
 
     transducers = texts.withColumn("lane", F.spark_partition_id()).mapInArrow(build, _TRANSDUCERS)
     for coarse, finer in zip(fineness, [*fineness[1:], bits]):
         lanes = transducers.withColumn("lane", F.col("lane") % (1 << bits - coarse)).groupBy("range", "lane")
-        transducers = lanes.applyInArrow(uniting(finer, min_count if coarse == bits else 1), _TRANSDUCERS)
+        transducers = lanes.applyInArrow(uniting(coarse, finer), _TRANSDUCERS)
     return transducers
 
 
-def _ranges_of(paths: Paths, bits: int) -> np.ndarray:
-    return (paths.prefix_hashes(PREFIX_LENGTH) >> np.uint64(64 - bits)).view(np.int64)
+def _leaders(paths: Paths, common: pa.Array) -> np.ndarray:
+    """The label of the longest among each path's first words that is neither common nor overlong; else 0."""
+    lengths = pc.binary_length(paths.alphabet).to_numpy()
+    may_lead = (lengths <= SHORT_WORD_BYTES) & ~pc.is_in(paths.alphabet, common).to_numpy(zero_copy_only=False)
+    lengths, leaders = np.append(0, lengths * may_lead).astype(np.uint8), np.zeros(paths.labels.shape[1], np.int32)
+    for labels in paths.labels[1:PREFIX_LENGTH]:
+        leaders = np.where(lengths.take(labels) > lengths.take(leaders), labels, leaders)
+    return leaders
+
+
+def _ranges_of(paths: Paths, common: pa.Array, bits: int) -> np.ndarray:
+    hashes, leaders = paths.prefix_hashes(PREFIX_LENGTH), _leaders(paths, common)
+    words = Paths(paths.alphabet, np.arange(len(paths.alphabet) + 1)[None])
+    hashes >>= (leaders > 0) * np.uint8(LEADING_BITS)
+    hashes ^= words.prefix_hashes(1)[leaders]
+    return (hashes >> np.uint64(64 - bits)).view(np.int64)
 
 
-def _by_range(paths: Paths, weights: np.ndarray, bits: int, lane: int, least: int = 1) -> pa.Table:
-    """The rows of ``_TRANSDUCERS`` for the ranges that some paths fall into."""
-    ranges = _ranges_of(paths, bits)
+def _by_range(paths: Paths, weights: np.ndarray, common: pa.Array, bits: int, lane: int) -> pa.Table:
+    """The rows of ``_TRANSDUCERS`` for the ranges that some paths fall into. Their alphabet starts with ``common``."""
+    ranges, build = _ranges_of(paths, common, bits), partial(Transducer.build, shared=len(common))
     order = ranges.astype(np.min_scalar_type(1 << bits)).argsort(kind="stable")
     firsts = np.flatnonzero(changes(ranges.take(order)))
     built = [
-        Transducer.build(paths._replace(labels=paths.labels.take(own, axis=1)), weights.take(own), least).to_bytes()
+        build(paths._replace(labels=paths.labels.take(own, axis=1)), weights.take(own)).to_bytes()
         for own in np.split(order, firsts)[1:]
     ]
     lanes = np.full(len(built), lane, np.int64)

@@ -109,6 +109,51 @@ def test_collocations_of_odd_rows_equal_counting_every_phrase(spark, chosen, mon
     assert tuples(mine_collocations(documents_of(spark, rows), chosen)) == expected
 
 
+@pytest.mark.parametrize("share", [0.0, 1.0], ids=["nothing sampled", "all sampled"])
+def test_the_choice_of_common_words_changes_no_result(spark, share, monkeypatch):
+    for name, value in {"SAMPLED_SHARE": share, "COMMON_WORDS": 20, "ROUND_BITS": 2}.items():
+        monkeypatch.setattr(phrase_counts, name, value)
+    rows = [*stock_phrases(), *odd_rows(), *[(0, f"ba {'x' * 300} again", None)] * 5]
+    chosen = CollocationSettings(min_count=3, shard_bytes=50_000)
+    expected = plain_collocations([row[1:] for row in rows], chosen)
+    assert tuples(mine_collocations(documents_of(spark, rows), chosen)) == expected
+
+
+def range_sizes(spark, words: list[str], *bits: int) -> list[list[int]]:
+    """For each number of ``bits``, the bytes that one shard of these words sends to each range."""
+    texts = [" ".join(words[at : at + 100]).encode() for at in range(0, len(words), 100)]
+    size, common = phrase_counts._size_and_common_words(spark.createDataFrame(pa.table({"text": texts})), 1 << 23)
+    assert size == sum(map(len, texts))
+    found = phrase_counts._Shard([b"en"] * len(texts), texts, common).words_and_pairs()
+    tables = (phrase_counts._by_range(*found, common, each, 0) for each in bits)
+    return [list(map(len, table["transducer"].to_pylist())) for table in tables]
+
+
+def zipf_words(count: int) -> list[str]:
+    return random.Random(0).choices(invented_words(0, 20_000), [1 / rank for rank in range(1, 20_001)], k=count)
+
+
+def test_more_ranges_add_little_to_what_a_shard_sends(spark, monkeypatch):
+    monkeypatch.setattr(phrase_counts, "SAMPLED_SHARE", 0.3)
+    few, many = map(sum, range_sizes(spark, zipf_words(500_000), 2, 5))
+    assert many < 1.5 * few
+
+
+@pytest.mark.parametrize("hot", ["Hottest-of-all-the-words", "x" * 100], ids=["long", "overlong"])
+def test_a_hot_word_spreads_over_all_ranges(spark, hot):
+    words = [word if at % 5 else hot for at, word in enumerate(zipf_words(200_000))]
+    (sizes,) = range_sizes(spark, words, 4)
+    assert len(sizes) == 16 and max(sizes) < 1.3 * np.mean(sizes)
+
+
+def test_a_path_has_the_same_nested_ranges_over_any_alphabet():
+    common, words = pa.array([b"of"]), [word.encode() for word in invented_words(0, 2000)]
+    rows = [(b"en", b"of", b"the-longest-word-of-each-path", word) for word in words]
+    coarse, fine = (phrase_counts._ranges_of(paths_of(rows), common, bits) for bits in (8, 12))
+    assert len(set(coarse)) == 1 and len(set(fine)) == 16 and (fine >> 4 == coarse).all()
+    assert (phrase_counts._ranges_of(paths_of(rows[::-7]), common, 12) == fine[::-7]).all()
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None, None), (2, "Too rare to count.", "en")]], ids=["none", "rare"])
 def test_without_candidates_there_are_no_rows(spark, rows):
     assert mine_collocations(documents_of(spark, rows)).collect() == []

adf_rolling_stationarity: drop unused early closes before shuffling

Symptom: The job shuffled 83 MB, written and read, for 69 MB of price bars.
Evidence: All 2.46 million closes went through two shuffles, of 39 and 31 MB, though the windows use only each ticker's last 829.
Fix: Read the dates first to find the month from which each ticker is needed, and filter the bars right after the scan. The broadcast holds one date per hash bucket of tickers, 262,144 at most. adf_window_warnings runs the same code.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 645 -> 599 s, shuffle 0.94 -> 0.27 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.44 GB, longest task 41 -> 40 s, peak JVM execution memory of a task 235 -> 101 MB; at 6 GB of input CPU 2917 -> 2025 s, shuffle 5.70 -> 1.65 GB, spill 0.00 -> 0.00 GB, read 1.41 -> 2.64 GB, longest task 53 -> 38 s, peak JVM execution memory of a task 369 -> 268 MB; with hot keys, at 1 GB of input CPU 596 -> 586 s, shuffle 0.81 -> 0.28 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.46 GB, longest task 38 -> 40 s, peak JVM execution memory of a task 201 -> 101 MB.

@@ -13,8 +13,12 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from morrow.functions.dates import month_start
 from morrow.functions.numbers import direction
 
+# ``recent_rows`` broadcasts at most this many dates, however many series there are.
+SERIES_BUCKETS = 1 << 18
+
 
 @dataclass(frozen=True)
 class Timeline:
@@ -147,6 +151,23 @@ def last_n(rows: DataFrame, timeline: Timeline, n: int) -> DataFrame:
     return rows.withColumn("from_end", from_end).where(F.col("from_end") <= n).drop("from_end")
 
 
+def recent_rows(rows: DataFrame, timeline: Timeline, n: int) -> DataFrame:
+    """Each series' last ``n`` rows and maybe some earlier ones, picked by date so that the rest is never shuffled.
+
+    ``rows`` are read twice, first for their dates alone. Spark takes both steps straight to the scan, ahead of any
+    choice among versions. Series that share a hash bucket all start at the earliest date that one of them needs.
+    """
+    day, bucket = F.col(timeline.time), F.pmod(F.xxhash64(*timeline.keys), F.lit(SERIES_BUCKETS))
+    # Unlike a distinct count, this shuffles one row per month instead of one per day.
+    days = F.expr(f"bit_count(bit_or(shiftleft(1L, day(`{timeline.time}`)))) AS days")
+    months = rows.groupBy(*timeline.keys, month_start(day).alias("month")).agg(days)
+    later = Window.partitionBy(*timeline.keys).orderBy(F.desc("month")).rowsBetween(Window.unboundedPreceding, -1)
+    needed = months.withColumn("later_days", F.sum("days").over(later)).where(F.zeroifnull("later_days") < n)
+    starts = needed.groupBy(bucket.alias("series_bucket")).agg(F.min("month").alias("needed_from"))
+    is_needed = (bucket == F.col("series_bucket")) & (day.isNull() | (day >= F.col("needed_from")))
+    return rows.join(F.broadcast(starts), is_needed, "semi")
+
+
 def in_time_order(rows: DataFrame, timeline: Timeline) -> DataFrame:
     """Bring each series together in time order, without a global sort."""
     return rows.repartition(*timeline.keys).sortWithinPartitions(*timeline.columns)

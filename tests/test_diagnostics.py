@@ -5,13 +5,16 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from morrow.models import correlation
+from morrow.datasets import research_closes
+from morrow.models import correlation, diagnostics
 from morrow.models.correlation import PartnerSearch, series_vectors, strongest_partners
-from morrow.models.diagnostics import adf_test, lag_information
+from morrow.models.diagnostics import adf_test, lag_information, rolling_adf_test
 from morrow.models.kernels.residuals import dickey_fuller, p_values
 from morrow.operators.series import TRADING_DAYS
 from morrow.plans.arma import adf_differencing_advice, adf_rolling_stationarity, adf_window_warnings
 from morrow.plans.screening import lag_mutual_information
+from morrow.settings import WalkForward
+from morrow.sources.landed import Landed
 from morrow.sources.tables import load
 from tests import brute_force
 from tests.support import NAN, assert_same_rows, closes_of, land, nightly_bars, random_walk, tuples, weekdays
@@ -40,6 +43,19 @@ def test_rolling_test_equals_separate_regressions(spark, feeds, out):
     assert sum(row.not_stationary for row in report.collect()) == [row[-1] for row in rows].count(False)
 
 
+@pytest.mark.parametrize("walk", [WalkForward(40, 25), WalkForward(42, 0, tomorrow=True)], ids=["backtest", "next day"])
+def test_leaving_out_early_closes_changes_no_rolling_test(spark, tmp_path, walk, monkeypatch):
+    prices = {f"{rows} rows": random_walk(rows, rows) for rows in (1, 30, 64, 65, 66, *range(130, 155))}
+    prices |= {None: random_walk(4, 200), "": random_walk(5, 200), "failing": [*random_walk(6, 100), *[NAN, 0] * 50]}
+    bars = [row for name, own in prices.items() for row in nightly_bars(name, "2020-01-01", own)]
+    rows = research_closes(Landed(spark, land(tmp_path, price_bars=bars * 2)))
+    tests = rolling_adf_test(rows, walk).toArrow()
+    assert rolling_adf_test(rows.limit(0), walk).isEmpty()
+    monkeypatch.setattr(diagnostics, "recent_rows", lambda rows, *_: rows)
+    assert_same_rows(tests, rolling_adf_test(rows, walk), 0)
+    assert {None, "", "failing"} < set(tests["ticker"].to_pylist())
+
+
 def test_advice_tests_three_forms_of_each_history(spark, feeds):
     rows = tuples(adf_differencing_advice(spark, feeds))
     assert [row[0] for row in rows] == ["flat"] * 3 + ["long"] * 3 + ["short"] * 3

@@ -50,6 +50,13 @@ def test_packing_a_series_for_python_adds_no_shuffle(plan_of):
     assert shuffle_keys(plan_of(JOBS["residual_autocorrelation"])) == ["ticker", "ticker, trade_date"]
 
 
+def test_closes_before_the_first_window_are_dropped_before_any_price_is_shuffled(plan_of, monkeypatch):
+    monkeypatch.setattr("morrow.models.fitting.checkpoint", lambda rows: rows)
+    plan = plan_of(JOBS["adf_window_warnings"])
+    _, before_the_shuffle = re.split(r"Exchange hashpartitioning\(ticker#\d+, trade_date#", plan)
+    assert re.search("BroadcastHashJoin.*LeftSemi", before_the_shuffle)
+
+
 def test_the_model_table_shuffles_prices_twice_before_it_widens_them(plan_of):
     plan = plan_of(lambda spark, data_dir: build_features(production_panel(Landed(spark, data_dir))))
     assert [keys for keys in shuffle_keys(plan) if "ticker" in keys] == ["ticker", "ticker, trade_date"]

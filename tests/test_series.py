@@ -13,7 +13,7 @@ from morrow.operators.accuracy import accuracy
 from morrow.operators.calendars import every_day, month_ranges, yearly_change
 from morrow.operators.joins import asof_join, attach_signal
 from morrow.operators.profile import refuse_repeated_dates
-from morrow.operators.series import FORECASTS, TRADING_DAYS, add_lags, last_n
+from morrow.operators.series import FORECASTS, TRADING_DAYS, add_lags, last_n, recent_rows
 from morrow.operators.walk_forward import is_origin, mark_origins, pack_windows, require_history, window_members
 from morrow.settings import WalkForward
 from morrow.sources.landed import SCHEMAS
@@ -92,6 +92,25 @@ def test_a_signal_with_a_date_twice_is_refused(spark):
         attach_signal(closes_of(spark, "2024-01-04", A=[1, 2]), signal, TRADING_DAYS).collect()
 
 
+def test_recent_rows_start_with_the_month_that_each_series_needs(spark, monkeypatch):
+    dates = {
+        "daily": weekdays("2024-01-01", 45),
+        "ended": [day("1969-06-30"), day("1969-07-01"), day("1969-07-30"), day("1969-07-31")],
+        "repeated": [day("2023-01-31"), day("2023-06-30"), day("2024-01-31"), day("2024-02-01")] * 3,
+        "short": [None, day("2020-01-01")],
+        "undated": [None],
+        None: weekdays("2024-01-31", 4),
+    }
+    starts = {"daily": "2024-02-01", "ended": "1969-07-01", "repeated": "2023-06-01", None: "2024-02-01"}
+    given = [(name, when, 1.0) for name, own in dates.items() for when in own]
+    rows = spark.createDataFrame(given, SERIES)
+    expected = [row for row in tuples(rows) if row[0] not in starts or row[1] >= day(starts[row[0]])]
+    assert tuples(recent_rows(rows, TRADING_DAYS, 3)) == expected
+    assert recent_rows(rows.limit(0), TRADING_DAYS, 3).isEmpty()
+    monkeypatch.setattr("morrow.operators.series.SERIES_BUCKETS", 1)
+    assert tuples(recent_rows(rows, TRADING_DAYS, 3)) == [row for row in tuples(rows) if row[1] != day("1969-06-30")]
+
+
 def test_a_series_with_a_date_twice_is_refused(spark):
     closes = closes_of(spark, A=[1, 2], B=[3])
     assert refuse_repeated_dates(closes, TRADING_DAYS).count() == 3

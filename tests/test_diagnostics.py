@@ -44,7 +44,7 @@ def test_rolling_test_equals_separate_regressions(spark, feeds, out):
 
 
 @pytest.mark.parametrize("walk", [WalkForward(40, 25), WalkForward(42, 0, tomorrow=True)], ids=["backtest", "next day"])
-def test_leaving_out_early_closes_changes_no_rolling_test(spark, tmp_path, walk, monkeypatch):
+def test_neither_early_closes_nor_the_size_of_blocks_change_a_rolling_test(spark, tmp_path, walk, monkeypatch):
     prices = {f"{rows} rows": random_walk(rows, rows) for rows in (1, 30, 64, 65, 66, *range(130, 155))}
     prices |= {None: random_walk(4, 200), "": random_walk(5, 200), "failing": [*random_walk(6, 100), *[NAN, 0] * 50]}
     bars = [row for name, own in prices.items() for row in nightly_bars(name, "2020-01-01", own)]
@@ -53,9 +53,19 @@ def test_leaving_out_early_closes_changes_no_rolling_test(spark, tmp_path, walk,
     assert rolling_adf_test(rows.limit(0), walk).isEmpty()
     monkeypatch.setattr(diagnostics, "recent_rows", lambda rows, *_: rows)
     assert_same_rows(tests, rolling_adf_test(rows, walk), 0)
+    monkeypatch.setattr(diagnostics, "TESTS_PER_BLOCK", 7)
+    assert_same_rows(tests, rolling_adf_test(rows, walk), 0)
     assert {None, "", "failing"} < set(tests["ticker"].to_pylist())
 
 
+def test_a_rolling_test_is_sent_each_close_once_and_no_forecast_fields(spark, feeds):
+    with patch.object(diagnostics, "fit_windows", wraps=diagnostics.fit_windows) as fitting:
+        rolling_adf_test(research_closes(Landed(spark, feeds)))
+    blocks = fitting.call_args.args[0]
+    assert tuples(blocks.select("ticker", F.size("history"))) == [("flat", 39), ("long", 828), ("short", 69)]
+    assert blocks.select(F.inline("origins")).columns == ["origin_date", "window_rows"]
+
+
 def test_advice_tests_three_forms_of_each_history(spark, feeds):
     rows = tuples(adf_differencing_advice(spark, feeds))
     assert [row[0] for row in rows] == ["flat"] * 3 + ["long"] * 3 + ["short"] * 3

research_dataset_assembly: count rows while the dataset is written

Symptom: On 0.09 GB of feeds the job read 16.28 million rows to return 2.46 million.
Evidence: The row count report parsed the whole panel CSV a second time and scanned the saved dataset, 2.46 million rows each.
Fix: Count the rows before and after the join in the stage that writes the dataset, and hand those counts to row_counts. The report is the same.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 641 -> 698 s, shuffle 1.92 -> 1.92 GB, spill 0.00 -> 0.00 GB, read 6.27 -> 3.62 GB, longest task 12 -> 13 s, peak JVM execution memory of a task 369 -> 369 MB; at 6 GB of input CPU 2267 -> 2644 s, shuffle 11.55 -> 11.55 GB, spill 0.00 -> 0.00 GB, read 37.79 -> 21.84 GB, longest task 23 -> 31 s, peak JVM execution memory of a task 772 -> 772 MB; with hot keys, at 1 GB of input CPU 570 -> 582 s, shuffle 1.61 -> 1.61 GB, spill 0.00 -> 0.00 GB, read 5.34 -> 3.13 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -9,7 +9,7 @@ from morrow.datasets import numeric_panel, production_panel, research_sentiment
 from morrow.operators.calendars import every_day
 from morrow.operators.joins import align, join_by_date
 from morrow.operators.panel import attach_sentiment, regressor_observations
-from morrow.operators.profile import changed_values, null_counts, refuse_repeated_dates, row_counts
+from morrow.operators.profile import Counted, changed_values, null_counts, refuse_repeated_dates, row_counts
 from morrow.operators.series import TRADING_DAYS, since
 from morrow.operators.versions import closes, rejected_bars
 from morrow.session import run_together
@@ -76,8 +76,11 @@ def research_dataset_assembly(
     ]
     panel_files, sentiment_files = run_together(spark, exports)
     panel, sentiment = read_dated_csv(panel_files, panel.schema), read_sentiment(sentiment_files)
-    dataset = save(attach_sentiment(panel, sentiment), out / "dataset")
-    save(row_counts(panel=panel, sentiment=sentiment, dataset=dataset), out / "row_counts")
+    # The fill needs this shuffle anyway. Asking for it here puts both counts into the stage that writes.
+    before = Counted(panel.repartition(*TRADING_DAYS.keys))
+    after = Counted(attach_sentiment(before.rows, sentiment))
+    dataset = save(after.rows, out / "dataset")
+    save(row_counts(panel=before, sentiment=sentiment, dataset=after), out / "row_counts")
     return dataset
 
 
